@@ -17,7 +17,7 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def sql_result(data_dir: str, sql: str) -> pa.Table:
-    return duckdb_over(data_dir).execute(sql).to_arrow_table()
+    return duckdb_over(data_dir).sql(sql).to_arrow_table()
 
 
 def _plain(value: object) -> object:
@@ -55,7 +55,9 @@ def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFram
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> int:
+    """Compare a result with what DuckDB makes of the statement, and return the number of rows."""
     expected = sql_result(data_dir, sql)
     assert result.columns == expected.column_names
     assert_same_rows(result, expected)
+    return expected.num_rows

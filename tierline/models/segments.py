@@ -32,7 +32,8 @@ def user_segments(silver: DataFrame, segments: int = 4, seed: int = 1) -> DataFr
     """Cluster users with k-means on the shares that the event types have among their events."""
     shares = [F.avg(is_type(kind).cast("int")).alias(name) for name, kind in SHARE_BY_TYPE.items()]
     users = checkpointed(silver.groupBy("user_id").agg(*shares))
-    if users.isEmpty():
+    # Spark's k-means needs at least two different points.
+    if len(users.select(*SHARE_BY_TYPE).distinct().take(2)) < 2:
         return users.withColumn("segment", F.lit(0))
     points = users.withColumn("features", array_to_vector(F.array(*SHARE_BY_TYPE)))
     clustering = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment")

@@ -1,12 +1,14 @@
 """Small general steps on DataFrames."""
 
-from collections.abc import Iterable, Mapping, Sequence
+import json
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, StructType
 
 from tierline.functions.times import date_literal
+from tierline.schema import Fields, ddl
 
 
 def one_row(spark: SparkSession, **columns: Column) -> DataFrame:
@@ -15,18 +17,19 @@ def one_row(spark: SparkSession, **columns: Column) -> DataFrame:
     )
 
 
-def empty_frame(spark: SparkSession, fields: Mapping[str, str | DataType]) -> DataFrame:
-    nulls = [F.lit(None).cast(kind).alias(name) for name, kind in fields.items()]
-    return spark.range(1, numPartitions=1).select(nulls).limit(0)
+def empty_frame(spark: SparkSession, schema: Fields | StructType) -> DataFrame:
+    return records_frame(spark, [], schema).limit(0)
 
 
-def date_array(dates: Iterable[str]) -> Column:
-    text = ",".join(dates)
-    return (F.split(F.lit(text), ",") if text else F.array()).cast("array<date>")
+def records_frame(spark: SparkSession, records: Sequence[dict], schema: Fields | StructType) -> DataFrame:
+    """Make a frame of a few records, such as one for each date, without starting Python workers."""
+    kind = ArrayType(schema) if isinstance(schema, StructType) else f"array<struct<{ddl(schema)}>>"
+    rows = F.inline(F.from_json(F.lit(json.dumps(records)), kind))
+    return spark.range(1, numPartitions=1).select(rows)
 
 
 def dates_frame(spark: SparkSession, column: str, dates: Iterable[str]) -> DataFrame:
-    return one_row(spark, **{column: F.explode(date_array(dates))})
+    return records_frame(spark, [{column: day} for day in dates], {column: "date"})
 
 
 def on_dates(column: str, dates: Iterable[str]) -> Column:

@@ -62,10 +62,10 @@ def fixed_point(constants: DataFrame, links: DataFrame, tolerance: float = 1e-10
     then extrapolates from their changes (reduced rank extrapolation), which saves most of the steps
     that plain iteration takes. Only a small matrix of inner products leaves Spark.
     """
-    changes = [F.col(f"x{step + 1}") - F.col(f"x{step}") for step in range(STEPS_PER_CYCLE)]
-    last = F.col(f"x{STEPS_PER_CYCLE}")
-    products = F.array(*(F.sum(first * second) for first in changes for second in changes))
-    residual = F.max(F.abs(changes[-1]) / F.greatest(F.abs(last), F.lit(1.0)))
+    changes = [f"(x{step + 1} - x{step})" for step in range(STEPS_PER_CYCLE)]
+    last = f"x{STEPS_PER_CYCLE}"
+    products = ", ".join(f"sum({first} * {second})" for first in changes for second in changes)
+    residual = f"max(abs({changes[-1]}) / greatest(abs({last}), 1))"
 
     with staging_folder(links.sparkSession, "fixed-point") as folder:
         # A link without a weight from each node to itself carries its constant and history along.
@@ -74,12 +74,12 @@ def fixed_point(constants: DataFrame, links: DataFrame, tolerance: float = 1e-10
         estimate = system.where(F.isnotnull("b")).select(F.col("source").alias("node"), F.col("b").alias("x"))
         for cycle in range(MAX_CYCLES):
             history = staged(_iterate(system, estimate), f"{folder}/{cycle}")
-            largest, inner_products = history.agg(residual, products).first()
+            largest, inner_products = history.selectExpr(residual, f"array({products})").first()
             if largest is None or largest <= tolerance:
-                return checkpointed(history.select("node", last.alias("x")))
+                return checkpointed(history.selectExpr("node", f"{last} AS x"))
             weights = _extrapolation(np.reshape(inner_products, (len(changes), -1)))
-            correction = sum(weight * change for weight, change in zip(weights, changes))
-            estimate = history.select("node", (last + correction).alias("x"))
+            correction = sum(F.expr(change) * weight for change, weight in zip(changes, weights))
+            estimate = history.select("node", (F.col(last) + correction).alias("x"))
     raise RuntimeError(f"No convergence in {MAX_CYCLES * STEPS_PER_CYCLE} steps")
 
 
@@ -87,10 +87,8 @@ def _iterate(system: DataFrame, estimate: DataFrame) -> DataFrame:
     """Take a cycle's steps, keeping the estimate as `x0` and each step's result beside it."""
     history = estimate.withColumnRenamed("x", "x0")
     for step in range(STEPS_PER_CYCLE):
-        earlier = [
-            F.max(F.when(F.isnotnull("b"), F.col(name))).alias(name) for name in history.columns[1:]
-        ]
-        inflow = F.sum(F.coalesce("b", F.col("weight") * F.col(f"x{step}"))).alias(f"x{step + 1}")
+        earlier = [F.expr(f"max(if(b IS NULL, NULL, x{n})) AS x{n}") for n in range(step + 1)]
+        inflow = F.expr(f"sum(coalesce(b, weight * x{step})) AS x{step + 1}")
         joined = system.join(history.withColumnRenamed("node", "source"), "source")
         history = joined.groupBy(F.col("target").alias("node")).agg(*earlier, inflow)
     return history

@@ -52,8 +52,9 @@ def stamp_items(items: DataFrame, lineage: Lineage) -> DataFrame:
     """
     stamps = lineage.columns()
     item = F.when(F.col("item").startswith("{"), F.col("item"))
-    own = F.coalesce(json_text.without_fields(item, list(stamps)), item, F.lit("{}"))
+    cleared = F.when(item.contains('"_'), json_text.without_fields(item, list(stamps)))
+    own = F.coalesce(cleared, item, F.lit("{}"))
     added = F.to_json(F.struct(*(value.alias(name) for name, value in stamps.items())))
     opened = F.regexp_replace(own, r"\}\z", ",")
     line = F.regexp_replace(F.concat(opened, F.substr(added, F.lit(2))), r"\A\{,", "{")
-    return items.withColumn("line", line).drop("item")
+    return items.withColumn("line", json_text.evaluated_once(line)).drop("item")

@@ -22,6 +22,10 @@ from tierline.sources.raw import RawZone
 logger = logging.getLogger(__name__)
 
 
+class ExtractionError(RuntimeError):
+    """Some runs ended without having received all their pages."""
+
+
 @dataclass(frozen=True)
 class Extraction:
     """`outcomes` says how every run ended, and `landed` holds those that succeeded."""
@@ -29,8 +33,11 @@ class Extraction:
     outcomes: DataFrame
     landed: Scope
 
-    def failed(self) -> DataFrame:
-        return self.outcomes.where(F.col("outcome") != "ok")
+    def raise_if_failed(self) -> None:
+        failed = self.outcomes.where(F.col("outcome") != "ok").groupBy("outcome").count().collect()
+        if failed:
+            counts = ", ".join(f"{outcome} ({runs})" for outcome, runs in sorted(failed))
+            raise ExtractionError(f"Extraction runs failed: {counts}")
 
 
 def extract(

@@ -1,13 +1,15 @@
 """Putting rows through a suite of checks before they are written."""
 
 import logging
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tierline.operators import quality
+from tierline.operators.frames import records_frame
 from tierline.operators.quality import Check, DataQualityError, Failure
 from tierline.plans.scope import Scope
 from tierline.runtime import checkpointed
@@ -40,52 +42,73 @@ def gate(
 ) -> GateResult:
     """Judge every unit of the scope on its own rows, all in one scan. An empty unit passes.
 
-    With `as_one`, all rows are judged together instead, and a failure raises `DataQualityError`.
+    `rows` must hold no other units' rows. With `as_one`, they are all judged together instead, and a
+    failure raises `DataQualityError`.
     """
     if as_one:
         row_count = quality.enforce(rows, checks)
         return GateResult(name, scope.units.withColumn("passed", F.lit(True)), scope, row_count)
 
+    measured = quality.evaluate(rows, checks, scope.keys)
+    if not scope.whole_dates:
+        measured = checkpointed(measured)
+    totals = _totals_by_date(measured, scope.keys[0], checks)
+    for day, total in sorted(totals.items()):
+        for failure in total.failures:
+            logger.warning("%s refused %s=%s: %s failed_rows=%d", name, scope.keys[0], day, *failure)
+
+    verdicts = _date_verdicts(scope, totals) if scope.whole_dates else _unit_verdicts(scope, measured)
+    refused = {day: total.refused for day, total in totals.items()}
+    passing = {day: units - refused.get(day, 0) for day, units in scope.units_by_date.items()}
+    failed_rows = Counter({check.name: 0 for check in checks})
+    for total in totals.values():
+        failed_rows.update(dict(total.failures))
+    return GateResult(
+        name,
+        verdicts,
+        Scope(verdicts.where("passed").select(*scope.keys), passing),
+        sum(total.accepted_rows for total in totals.values()),
+        tuple(Failure(check, count) for check, count in failed_rows.items() if count),
+    )
+
+
+def _totals_by_date(measured: DataFrame, column: str, checks: Sequence[Check]) -> dict[str, Row]:
+    """Add up the units of each date, so that what leaves Spark is bounded by the calendar."""
+    passed = F.size(quality.failures_among("results")) == 0
+    results = [
+        F.struct(F.lit(check.name), F.sum(F.col("results")[place]["failed_rows"]))
+        for place, check in enumerate(checks)
+    ]
+    totals = measured.groupBy(column).agg(
+        F.count_if(~passed).alias("refused"),
+        F.sum("row_count").alias("row_count"),
+        F.sum(F.when(passed, F.col("row_count")).otherwise(0)).alias("accepted_rows"),
+        quality.failures_among(F.array(*results).cast(quality.RESULTS_TYPE)).alias("failures"),
+    )
+    return {total[0]: total for total in totals.withColumn(column, F.col(column).cast("string")).collect()}
+
+
+def _date_verdicts(scope: Scope, totals: Mapping[str, Row]) -> DataFrame:
+    """When each date is one unit, its totals are its verdict."""
+    column = scope.keys[0]
+    verdicts = {day: {column: day, "passed": True, "row_count": 0, "failures": []} for day in scope.dates}
+    for day, total in totals.items():
+        failures = [failure.asDict() for failure in total.failures]
+        verdicts[day].update(passed=not failures, row_count=total.row_count, failures=failures)
+    fields = {column: "date", "passed": "boolean", "row_count": "bigint", "failures": quality.RESULTS_TYPE}
+    return records_frame(scope.units.sparkSession, list(verdicts.values()), fields)
+
+
+def _unit_verdicts(scope: Scope, measured: DataFrame) -> DataFrame:
     failures = F.coalesce(quality.failures_among("results"), F.array().cast(quality.RESULTS_TYPE))
-    verdicts = checkpointed(
-        scope.units.join(quality.evaluate(rows, checks, scope.keys), scope.keys, "left").select(
+    return checkpointed(
+        scope.units.join(measured, scope.keys, "left").select(
             *scope.keys,
             (F.size(failures) == 0).alias("passed"),
             F.coalesce("row_count", F.lit(0)).alias("row_count"),
             failures.alias("failures"),
         )
     )
-    return _summarise(name, verdicts, checks, scope)
-
-
-def _summarise(name: str, verdicts: DataFrame, checks: Sequence[Check], scope: Scope) -> GateResult:
-    """Total the verdicts by date, so that what leaves Spark is bounded by the calendar."""
-    by_check = F.map_from_entries("failures")
-    totals = (
-        verdicts.groupBy(F.col(scope.keys[0]).cast("string").alias("day"))
-        .agg(
-            F.count_if("passed").alias("units"),
-            F.sum(F.when(F.col("passed"), F.col("row_count")).otherwise(0)).alias("rows"),
-            *(F.sum(F.try_element_at(by_check, F.lit(c.name))).alias(c.name) for c in checks),
-        )
-        .collect()
-    )
-    failed_rows = dict.fromkeys((check.name for check in checks), 0)
-    for total in sorted(totals):
-        for check in checks:
-            if total[check.name]:
-                failed_rows[check.name] += total[check.name]
-                logger.warning(
-                    "%s refused %s=%s: %s failed_rows=%d",
-                    *(name, scope.keys[0], total.day, check.name, total[check.name]),
-                )
-    accepted = Scope(
-        verdicts.where("passed").select(scope.keys),
-        tuple(sorted(total.day for total in totals if total.units)),
-        sum(total.units for total in totals),
-    )
-    failures = tuple(Failure(check, count) for check, count in failed_rows.items() if count)
-    return GateResult(name, verdicts, accepted, sum(total.rows for total in totals), failures)
 
 
 def guarded_overwrite(table: Table, rows: DataFrame, checks: Sequence[Check]) -> int:

@@ -44,14 +44,10 @@ class RunLog:
     def record(self, stage: str, verdicts: DataFrame) -> None:
         """Log batches, with whichever of `passed`, `row_count` and `failures` the frame has."""
         now = datetime.now(timezone.utc)
-        values = {"stage": stage, "passed": True, "logged_at": now, "log_date": str(now.date())}
-        columns = [
-            (F.col(name) if name in verdicts.columns else F.lit(values.get(name)))
-            .cast(kind)
-            .alias(name)
-            for name, kind in LOG_FIELDS.items()
-        ]
-        self.table.write_as_is(verdicts.select(columns), "append")
+        values = {"stage": f"'{stage}'", "passed": "true", "logged_at": f"'{now}'", "log_date": f"'{now.date()}'"}
+        values.update((name, name) for name in verdicts.columns)
+        columns = [f"CAST({values.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in LOG_FIELDS.items()]
+        self.table.write_as_is(verdicts.selectExpr(*columns), "append")
 
     def status(self) -> DataFrame:
         """Each batch's latest entry, with an `outcome`: published, failed_<stage> or pending."""

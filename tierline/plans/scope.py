@@ -1,6 +1,6 @@
 """The units that a job works on. Each unit is gated and replaced as a whole."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,31 +16,37 @@ MAX_BROADCAST_UNITS = 100_000
 class Scope:
     """Batches (`dt`), batches of several endpoints (`dt`, `_endpoint`), or days (`event_date`).
 
-    `units` has one row for each, and its first column is the date. Only the dates are held
-    outside Spark; they select the folders to read.
+    `units` has one row for each, and its first column is the date. Only the number of units on
+    each date is held outside Spark; the dates select the folders to read.
     """
 
     units: DataFrame
-    dates: tuple[str, ...]
-    size: int
+    units_by_date: Mapping[str, int]
 
     @classmethod
     def of_dates(cls, spark: SparkSession, column: str, dates: Iterable[str]) -> "Scope":
-        dates = tuple(sorted(set(dates)))
-        return cls(dates_frame(spark, column, dates), dates, len(dates))
+        one_each = dict.fromkeys(dates, 1)
+        return cls(dates_frame(spark, column, one_each), one_each)
 
     @classmethod
     def of_units(cls, units: DataFrame) -> "Scope":
         """Take the rows of a stored or checkpointed frame as units."""
-        counts = dict(units.groupBy(F.col(units.columns[0]).cast("string")).count().collect())
-        return cls(units, tuple(sorted(counts)), sum(counts.values()))
+        return cls(units, dict(units.groupBy(F.col(units.columns[0]).cast("string")).count().collect()))
+
+    @property
+    def dates(self) -> list[str]:
+        return sorted(day for day, count in self.units_by_date.items() if count)
+
+    @property
+    def size(self) -> int:
+        return sum(self.units_by_date.values())
 
     @property
     def keys(self) -> list[str]:
         return self.units.columns
 
     @property
-    def folders(self) -> dict[str, tuple[str, ...]]:
+    def folders(self) -> dict[str, list[str]]:
         """The partitions that hold the units, as arguments for the methods of a table."""
         return {self.keys[0]: self.dates}
 

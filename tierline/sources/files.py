@@ -31,9 +31,14 @@ def literal(path: str) -> str:
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """List the paths under a folder that match a glob pattern, relative to the folder."""
     filesystem, resolved = resolve(spark, f"{literal(folder)}/{pattern}")
-    paths = (status.getPath().toString() for status in filesystem.globStatus(resolved) or ())
+    statuses = filesystem.globStatus(resolved)
+    if not statuses:
+        return []
+    # One call for the whole listing, since each call into the JVM costs more than a name does.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
     depth = pattern.count("/") + 1
-    return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+    return sorted("/".join(path.split("/")[-depth:]) for path in listing.split("\n"))
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -19,6 +19,7 @@ from tierline.schema import (
     Fields,
     quoted,
 )
+from tierline.sources import files
 from tierline.sources.tables import DEFAULT_FILE_MB, Table
 
 LINE_FIELDS = {"value": "string", "dt": "date"}
@@ -111,7 +112,7 @@ class RawZone:
     target_file_mb: float = DEFAULT_FILE_MB
 
     @property
-    def files(self) -> Table:
+    def table(self) -> Table:
         return Table(
             self.spark,
             self.path,
@@ -124,7 +125,7 @@ class RawZone:
 
     def dates(self, among: Sequence[str] | None = None) -> list[str]:
         """List the batches with a file that Spark can see; it skips names like `.jsonl`."""
-        found = self.files.data_files(**({} if among is None else {"dt": among}))
+        found = self.table.data_files(**({} if among is None else {"dt": among}))
         return sorted({name.partition("/")[0].removeprefix("dt=") for name in found})
 
     def land(self, lines: DataFrame, dates: Iterable[str] = ()) -> None:
@@ -134,18 +135,18 @@ class RawZone:
         """
         dates = list(dates)
         text = lines.select(F.col("line").alias("value"), "dt")
-        self.files.replace(text, dt=dates)
+        self.table.replace(text, dt=dates)
         for day in sorted(set(dates).difference(self.dates(dates))):
-            self.files.write_empty(f"dt={day}", text)
+            self.table.write_empty(f"dt={day}", text)
 
     def require(self, dates: Sequence[str]) -> None:
         _require(dates, self.dates(dates), self.path)
 
     def lines(self, dates: Sequence[str] | None = None) -> DataFrame:
         if dates is None:
-            return self.files.read().withColumnRenamed("value", "line")
+            return self.table.read().withColumnRenamed("value", "line")
         self.require(dates)
-        return self.files.read(dt=dates).withColumnRenamed("value", "line")
+        return self.table.read(dt=dates).withColumnRenamed("value", "line")
 
     def read(self, dates: Sequence[str] | None = None) -> DataFrame:
         """Read events for loading. A broken line is a row of nulls, which fails the first gate."""
@@ -157,7 +158,7 @@ class RawZone:
 
     def infer_optional_fields(self, dates: Sequence[str] | None = None) -> Fields:
         """Find the undeclared fields and their types, to declare them. This reads every line."""
-        folders = [f"{self.path}/dt={day}" for day in self.dates(dates)]
+        folders = [files.literal(f"{self.path}/dt={day}") for day in self.dates(dates)]
         found = self.spark.read.json(folders).schema if folders else []
         known = {*EVENT_FIELDS, *LINEAGE_FIELDS, ENDPOINT, UNDECLARED, "dt", "event_date"}
         known.update(("corrupt_line", self.spark.conf.get("spark.sql.columnNameOfCorruptRecord")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tierline.operators.frames import distinct_dates, empty_frame, join_null_safe
 from tierline.runtime import settings
-from tierline.schema import Fields, ddl
+from tierline.schema import Fields, ddl, quoted
 from tierline.sources import files
 
 MEGABYTE = 1 << 20
@@ -69,19 +69,19 @@ class Table:
             paths = [files.literal(self.path)] if self.dates() else []
         if not paths:
             return empty_frame(self.spark, fields or self.fields)
+        reader = self.spark.read.format(self.format).options(basePath=self.path, lineSep="\n")
         if fields:
-            return self._reader().schema(ddl(fields)).load(paths).select(*fields)
-        rows = self._reader().option("mergeSchema", "true").load(paths)
-        return rows.withColumns(
-            {name: F.col(name).cast(self.fields[name]) for name in self.partition_by}
-        )
+            rows = self._load(reader.schema(ddl(fields)), paths)
+            return rows.selectExpr(*map(quoted, fields))
+        rows = self._load(reader.option("mergeSchema", "true"), paths)
+        return rows.withColumns({name: F.col(name).cast(self.fields[name]) for name in self.partition_by})
 
     def file_sizes(self) -> DataFrame:
         """The partition columns and the `bytes` of every data file, without opening any."""
         columns = {name: self.fields[name] for name in self.partition_by}
         if not self.dates():
             return empty_frame(self.spark, {**columns, "bytes": "bigint"})
-        listing = self.spark.read.format("binaryFile").load(files.literal(self.path))
+        listing = self._load(self.spark.read.format("binaryFile"), [files.literal(self.path)])
         keys = [F.col(name).cast(kind) for name, kind in columns.items()]
         return listing.select(*keys, F.col("length").alias("bytes"))
 
@@ -117,8 +117,7 @@ class Table:
 
     def write_empty(self, folder: str, like: DataFrame) -> None:
         """Make a partition hold one file with the columns of `like` and no rows."""
-        columns = like.drop(*self.partition_by).schema
-        nothing = empty_frame(self.spark, {column.name: column.dataType for column in columns})
+        nothing = empty_frame(self.spark, like.drop(*self.partition_by).schema)
         with settings(self.spark, self._write_settings()):
             nothing.write.format(self.format).mode("overwrite").save(f"{self.path}/{folder}")
 
@@ -147,9 +146,11 @@ class Table:
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         }
 
-    def _reader(self) -> DataFrameReader:
-        reader = self.spark.read.format(self.format).option("basePath", self.path)
-        return reader.option("lineSep", "\n") if self.format == "text" else reader
+    def _load(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
+        """Load with one listing task for each core. Spark would start one for each folder."""
+        tasks = self.spark.sparkContext.defaultParallelism
+        with settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
+            return reader.load(paths)
 
     def _matching(self, where: dict[str, Iterable[str]], *below: str) -> list[str]:
         unknown = set(where).difference(self.partition_by)
