@@ -187,15 +187,18 @@ def api_responses(rng: random.Random) -> list[dict]:
     endings = ["ok", "slow", "exhausted", "unanswered", "refused", "cut", "null_items", "scalars", "list", "loop"]
     runs = [_run(rng, f"https://{ending}.example/", 1 + number % 2, ending) for number, ending in enumerate(endings)]
     runs += [_run(rng, "https://twin.example" + "/" * slashes, 2, "ok") for slashes in range(4)]
-    runs += [[("https://empty.example", march(3), None, 200, "{}")], [("https://lost.example", march(3), "a", 200, "{}")]]
+    runs.append([("https://empty.example", march(3), None, 200, "{}")])
+    runs.append([("https://lost.example", march(3), "a", 200, "{}")])
     answers = [answer for run in runs for answer in run]
     return [dict(zip(RESPONSES.names, (number, *answer))) for number, answer in enumerate(answers)]
 
 
 def erasure_requests(rng: random.Random) -> list[dict]:
     users = ["guest", "u1", "u1", "", None, "nobody", "U2"]
-    moments = [_moment(rng, day) for day in (26, 2, 9, 60, 60, 60, 60)]
-    return [dict(erasure_id=n, user_id=user, requested_at=moment) for n, (user, moment) in enumerate(zip(users, moments))]
+    return [
+        {"erasure_id": number, "user_id": user, "requested_at": _moment(rng, day)}
+        for number, (user, day) in enumerate(zip(users, (26, 2, 9, 60, 60, 60, 60)))
+    ]
 
 
 def quality_rules() -> list[dict]:

@@ -54,7 +54,12 @@ def test_corrections_win_and_stale_resends_change_nothing(spark, tmp_path):
     assert dict(bag(actions)) == {"moves": "updated", "stays": "kept", "twice": "kept", "new": "inserted"}
     assert_same_rows(
         table.read().select("event_id", "event_date", "page"),
-        [("moves", march(5), "/corrected"), ("new", march(5), None), ("stays", march(2), "/stored"), ("twice", march(4), None)],
+        [
+            ("moves", march(5), "/corrected"),
+            ("new", march(5), None),
+            ("stays", march(2), "/stored"),
+            ("twice", march(4), None),
+        ],
     )
     assert untouched_days(before, table) == {2, 4}
 

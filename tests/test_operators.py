@@ -23,15 +23,15 @@ def table(spark, **columns):
 @pytest.mark.parametrize("forward", [False, True])
 def test_asof_join_across_empty_blocks(spark, forward):
     rng = random.Random(5)
-    left, right = (
-        [stored_event(f"{side}{n}", at(1, minutes=20 * rng.randrange(200)), user_id=rng.choice("ab")) for n in range(size)]
-        for side, size in (("l", 120), ("r", 50))
-    )
-    within = timedelta(hours=3)
+    events = [
+        stored_event(f"e{n}", at(1, minutes=20 * rng.randrange(200)), user_id=rng.choice("ab")) for n in range(170)
+    ]
+    left, right, within = events[:120], events[120:], timedelta(hours=3)
 
     def nearest(row):
-        low, high = (row["event_ts"], row["event_ts"] + within) if forward else (row["event_ts"] - within, row["event_ts"])
-        found = [(r["event_ts"], r["event_id"]) for r in right if r["user_id"] == row["user_id"] and low <= r["event_ts"] <= high]
+        low = row["event_ts"] if forward else row["event_ts"] - within
+        own = [(other["event_ts"], other["event_id"]) for other in right if other["user_id"] == row["user_id"]]
+        found = [match for match in own if low <= match[0] <= low + within]
         return (min if forward else max)(found, default=(None, None))[1]
 
     sides = (frame(spark, rows).select("user_id", "event_ts", "event_id") for rows in (left, right))
@@ -52,7 +52,8 @@ def test_a_gap_of_exactly_the_limit_does_not_end_a_session(spark):
 def test_quantiles_with_heavy_ties_and_many_ranges(spark):
     rng = np.random.default_rng(2)
     groups = {"ties": np.r_[np.zeros(2_000), rng.normal(size=4_000)], None: 1e9 + rng.random(999), "one": [-3.5]}
-    rows = table(spark, key=[key for key, values in groups.items() for _ in values], value=np.concatenate([*groups.values()]))
+    keys = [key for key, values in groups.items() for _ in values]
+    rows = table(spark, key=keys, value=np.concatenate([*groups.values()]))
     shares = {"least": 0.0, "median": 0.5, "p99": 0.99, "greatest": 1.0}
     expected = [(key, *np.quantile(values, list(shares.values())).tolist()) for key, values in groups.items()]
     assert_same_rows(ranks.exact_quantiles(rows, ["key"], "value", shares), expected)
@@ -74,7 +75,8 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
         joined = members[a] | members[b]
         members.update(dict.fromkeys(joined, joined))
     expected = [(node, min(group)) for node, group in members.items() if node != min(group)]
-    assert_same_rows(graphs.connected_components(table(spark, a=[a for a, _ in edges], b=[b for _, b in edges])), expected)
+    links = table(spark, a=[a for a, _ in edges], b=[b for _, b in edges])
+    assert_same_rows(graphs.connected_components(links), expected)
 
 
 def test_fixed_point_of_a_system_that_plain_iteration_would_take_thousands_of_steps_for(spark):
@@ -84,7 +86,7 @@ def test_fixed_point_of_a_system_that_plain_iteration_would_take_thousands_of_st
     constants = rng.random(25) / 1_000
     targets, sources = np.nonzero(weights)
     links = table(spark, source=sources, target=targets, weight=weights[targets, sources])
-    solution = graphs.fixed_point(table(spark, node=np.arange(25), b=constants), links)
+    solution = graphs.fixed_point(table(spark, node=np.arange(25), b=constants), links, links_per_shard=4)
     assert_same_rows(solution, list(enumerate(np.linalg.solve(np.eye(25) - weights, constants).tolist())))
 
 

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame
 
 from tests.builders import item, write_batch
 from tierline.operators import quality
+from tierline.operators.frames import join_totals
 from tierline.operators.layers import daily_metrics, to_bronze
 from tierline.queries import journeys, reports
 from tierline.queries import quality as audits
 from tierline.queries.inputs import silver_history
+from tierline.runtime import settings
 
 USER_REPORTS = [
     journeys.user_sessions,
@@ -37,7 +39,8 @@ def nodes(plan) -> list:
 def test_gold_reads_six_columns_and_aggregates_before_its_only_shuffle(spark, awkward_dir):
     metrics = daily_metrics(silver_history(spark, awkward_dir))
     scan = nodes(metrics._jdf.queryExecution().sparkPlan())[-1]
-    assert set(scan.requiredSchema().fieldNames()) == {"user_id", "event_type", "event_ts", "country", "platform", "value"}
+    needed = {"user_id", "event_type", "event_ts", "country", "platform", "value"}
+    assert set(scan.requiredSchema().fieldNames()) == needed
     assert re.findall(r"HashAggregate|Exchange", plan_of(metrics)) == ["HashAggregate", "Exchange", "HashAggregate"]
 
 
@@ -49,8 +52,8 @@ def test_a_suite_of_checks_scans_once(spark, awkward_dir, query):
 def test_the_bronze_gate_parses_each_line_once_and_without_python(zone):
     write_batch(zone, 1, [item("a")])
     plan = plan_of(quality.evaluate(to_bronze(zone.read()), quality.BRONZE_CHECKS, ["dt"]))
-    assert plan.count("from_json(") == 1
-    assert "Python" not in plan and "json_object_keys" not in plan
+    assert plan.count("from_json(ArrayType(MapType(") == 1
+    assert "Python" not in plan and "to_json" not in plan
 
 
 def test_top_lists_are_cut_before_the_shuffle(spark, awkward_dir):
@@ -67,3 +70,17 @@ def test_no_window_covers_all_events_of_a_user(spark, awkward_dir, query):
         keys = window.partitionSpec().mkString(",")
         assert keys and ("block" in keys or any("Aggregate" in node.nodeName() for node in nodes(window)))
     assert not re.search("Cartesian|NestedLoop|Python", plan.toString())
+
+
+def test_a_hot_key_is_split_when_its_totals_are_too_large_to_broadcast(spark):
+    rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text")
+    as_if_huge = {
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 1024,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 1024,
+    }
+    with settings(spark, as_if_huge):
+        joined = join_totals(rows, rows.groupBy("key").count(), "key", "left")
+        assert len(joined.collect()) == 60_000
+    assert "skew=true" in plan_of(joined)

@@ -1,12 +1,13 @@
 """The estimates stay within their stated errors, on awkward rows and beyond a sketch's exact range."""
 
 from bisect import bisect_left, bisect_right
+from itertools import combinations
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import sql_result
+from tests.compare import bag, sql_result
 from tierline.analytics import sketches
 from tierline.queries import estimates, sql_parts
 
@@ -66,10 +67,10 @@ def test_active_users(spark, data_dir):
 def test_audience_overlap(spark, data_dir):
     exact = f"""SELECT date_trunc('month', event_ts)::DATE AS month_start, platform, list(DISTINCT user_id) AS users
                 FROM {sql_parts.HISTORY} WHERE platform IS NOT NULL GROUP BY ALL"""
-    audiences = {(row["month_start"], row["platform"]): set(row["users"]) for row in sql_result(data_dir, exact).to_pylist()}
+    audiences = {(month, platform): set(users) for month, platform, users in bag(sql_result(data_dir, exact))}
     rows = estimates.approx_audience_overlap(spark, data_dir).toArrow().to_pylist()
     found = by_key(rows, "month_start", "platform_a", "platform_b")
-    assert found.keys() == {(month, a, b) for month, a in audiences for other, b in audiences if month == other and a < b}
+    assert found.keys() == {(m, a, b) for (m, a), (n, b) in combinations(sorted(audiences), 2) if m == n}
     for (month, a, b), row in found.items():
         first, second = audiences[month, a], audiences[month, b]
         assert close(row["users_a"], len(first), 0.05) and close(row["users_b"], len(second), 0.05)
@@ -79,7 +80,8 @@ def test_audience_overlap(spark, data_dir):
 
 
 def test_ingest_lag(spark, data_dir):
-    exact = f"""SELECT dt, lower(platform) AS platform, list_sort(list((epoch_us(ingest_ts) - epoch_us(event_ts)) / 1e6)) AS lags
+    exact = f"""SELECT dt, lower(platform) AS platform,
+                       list_sort(list((epoch_us(ingest_ts) - epoch_us(event_ts)) / 1e6)) AS lags
                 FROM {sql_parts.RAW} WHERE event_ts IS NOT NULL AND ingest_ts IS NOT NULL GROUP BY ALL"""
     truth = by_key(sql_result(data_dir, exact).to_pylist(), "dt", "platform")
     found = by_key(estimates.approx_ingest_lag(spark, data_dir).toArrow().to_pylist(), "dt", "platform")
@@ -94,7 +96,8 @@ def test_ingest_lag(spark, data_dir):
 
 def test_heavy_hitters(spark, data_dir):
     exact = """SELECT dimension, item, count(*) AS n, (sum(n) OVER (PARTITION BY dimension))::BIGINT AS total
-               FROM (UNPIVOT (SELECT user_id, device.id AS device_id, page, product_id::VARCHAR AS product_id FROM raw_events)
+               FROM (UNPIVOT (SELECT user_id, device.id AS device_id, page, product_id::VARCHAR AS product_id
+                              FROM raw_events)
                      ON COLUMNS(*) INTO NAME dimension VALUE item)
                GROUP BY dimension, item QUALIFY n >= 0.004 * total"""
     truth = by_key(sql_result(data_dir, exact).to_pylist(), "dimension", "item")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tierline.functions.events import purchase_revenue
 from tierline.functions.money import sum_money
 from tierline.functions.times import utc_date, utc_week
-from tierline.operators.frames import date_span, each_day, one_row
+from tierline.operators.frames import date_span, each_day, join_totals, one_row
 from tierline.operators.graphs import connected_components
 from tierline.operators.timeline import value_periods
 from tierline.runtime import checkpointed
@@ -127,7 +127,7 @@ def identities(silver: DataFrame) -> DataFrame:
     uses = checkpointed(silver.select("user_id", device).distinct())
     # Linking a device's users to the least of them connects them all without forming pairs.
     owners = uses.dropna().groupBy("device_id").agg(F.min("user_id").alias("owner"))
-    links = uses.join(owners, "device_id").select(F.col("user_id").alias("a"), F.col("owner").alias("b"))
+    links = join_totals(uses.dropna(), owners, "device_id").selectExpr("user_id AS a", "owner AS b")
     components = connected_components(links).withColumnRenamed("node", "user_id")
     owned = owners.groupBy(F.col("owner").alias("user_id")).agg(F.count("*").alias("devices"))
     members = (
@@ -141,4 +141,4 @@ def identities(silver: DataFrame) -> DataFrame:
         F.count("*").alias("identity_users"),
         F.coalesce(F.sum("devices"), F.lit(0)).alias("identity_devices"),
     )
-    return members.join(sizes, "identity_id").select("user_id", *sizes.columns)
+    return join_totals(members, sizes, "identity_id").select("user_id", *sizes.columns)

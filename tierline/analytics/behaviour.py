@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tierline.functions.events import is_type
 from tierline.functions.times import utc_date
 from tierline.operators import timeline
+from tierline.operators.frames import join_totals
 from tierline.operators.graphs import fixed_point
 from tierline.operators.ranks import top_places
 from tierline.operators.timeline import SESSION_GAP
@@ -92,7 +93,7 @@ def page_importance(silver: DataFrame, damping: float = 0.85) -> DataFrame:
     moves_out = F.sum(F.when(F.isnotnull("target"), F.col("count")).otherwise(0))
     pages = steps.groupBy("page").agg(moves_out.alias("moves_out"))
     arrivals = moves.groupBy(F.col("target").alias("page")).agg(F.sum("count").alias("moves_in"))
-    links = moves.join(pages, "page").select(
+    links = join_totals(moves, pages, "page").select(
         F.col("page").alias("source"),
         "target",
         (damping * F.col("count") / F.col("moves_out")).alias("weight"),
@@ -124,15 +125,8 @@ def page_conversion(silver: DataFrame) -> DataFrame:
         F.sum("buys").alias("direct_buys"),
         F.sum(F.when(~reloads, F.col("moves"))).alias("onward"),
     )
-    links = (
-        steps.where(F.col("next_page") != F.col("page"))
-        .join(pages, "page")
-        .select(
-            F.col("next_page").alias("source"),
-            F.col("page").alias("target"),
-            (F.col("moves") / F.col("onward")).alias("weight"),
-        )
-    )
+    moves = join_totals(steps.where(F.col("next_page") != F.col("page")), pages, "page")
+    links = moves.selectExpr("next_page AS source", "page AS target", "moves / onward AS weight")
     direct = pages.select(F.col("page").alias("node"), (F.col("direct_buys") / F.col("onward")).alias("b"))
     chances = fixed_point(direct, links).withColumnRenamed("node", "page")
     probability = F.least(F.greatest("x", F.lit(0.0)), F.lit(1.0)).alias("probability")

@@ -161,7 +161,7 @@ def bought_together(silver: DataFrame) -> DataFrame:
     memberships = checkpointed(
         _of_products(silver, "purchase").select(basket.alias("basket"), F.col("product_id").alias("item")).distinct()
     )
-    counts = memberships.groupBy("item").agg(F.count("*").alias("baskets"))
+    counts = checkpointed(memberships.groupBy("item").agg(F.count("*").alias("baskets")))
     all_baskets = memberships.agg(F.count_distinct("basket")).scalar()
     pairs = recurring_pairs(memberships, counts).select(
         F.least("item", "other").alias("product_a"), F.greatest("item", "other").alias("product_b"), "baskets"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tierline.functions import json_text
 from tierline.operators.frames import join_null_safe
 from tierline.operators.layers import folded
+from tierline.runtime import checkpointed
 
 TEXT_COLUMNS = (
     "event_id",
@@ -90,12 +91,14 @@ def _divergence(share: Column, usual: Column) -> Column:
 
 def schema_drift(lines: DataFrame) -> DataFrame:
     """Find each batch's top-level fields and their JSON types, flagging new and mixed ones."""
-    objects = lines.select(
-        "dt", json_text.evaluated_once(json_text.field_types(F.col("line"))).alias("fields")
-    ).where(F.isnotnull("fields"))
-
-    # Lines have few different shapes, so counting these first leaves little to unpack.
-    shapes = objects.groupBy("dt", "fields").count()
+    # Lines have few different shapes, so they are counted by shape and one of each is taken apart.
+    line = F.col("line")
+    shapes = checkpointed(
+        lines.groupBy("dt", json_text.shape(line))
+        .agg(F.count("*").alias("count"), F.min(line).alias("line"))
+        .select("dt", "count", json_text.evaluated_once(json_text.field_types(line)).alias("fields"))
+        .where(F.isnotnull("fields"))
+    )
     totals = shapes.groupBy("dt").agg(F.sum("count").alias("object_lines"))
     types_in_batch = F.count_if(F.col("json_type") != "null").over(Window.partitionBy("dt", "field"))
     first_seen = F.min("dt").over(Window.partitionBy("field", "json_type"))

@@ -1,4 +1,9 @@
-"""Strict reading of JSON text."""
+"""Strict reading of JSON text.
+
+Spark's parsers stop after the first value and ignore whatever follows, so a cut-off line with the
+next one glued on would pass for an event. Text is therefore parsed inside an array that ends with
+a mark. The mark is the second and last element only if the text was exactly one value.
+"""
 
 from collections.abc import Callable
 
@@ -16,82 +21,107 @@ def is_blank(text: Column) -> Column:
     return ~text.rlike(r"\S")
 
 
+def evaluated_once(value: Column) -> Column:
+    """Generate one row with the value, so that later filters and fields can't repeat its work."""
+    return F.explode_outer(F.array(value))
+
+
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """Compute a value once for an expression that refers to it several times."""
     return F.get(F.transform(F.array(value), lambda bound: use(bound)), 0)
 
 
-def _only_object(text: Column, element_type: str) -> Column:
-    """Parse text that is exactly one JSON object; any other text gives null.
+def _marked(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":"end"}}]'))
 
-    Spark stops reading after the first value and ignores the rest. Inside an array that ends
-    with a mark, the mark is the second and last element only if nothing else came before it.
-    """
-    marked = F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":"end"}}]'))
-    parsed = F.from_json(marked, f"array<{element_type}>", STRICT)
 
+def _only_object(text: Column, element_type: str) -> Column:
     def first(values: Column) -> Column:
         complete = (F.size(values) == 2) & F.get(values, 1)[END_MARK].isNotNull()
         return F.when(complete, F.get(values, 0))
 
-    return _let(parsed, first)
-
-
-def evaluated_once(value: Column) -> Column:
-    """Generate one row with the value, so that later filters and fields can't repeat its work."""
-    return F.explode_outer(F.array(value))
+    return _let(F.from_json(_marked(text), f"array<{element_type}>", STRICT), first)
 
 
 def object_fields(text: Column, fields: Fields) -> Column:
-    """Read some fields of a JSON object as a struct. If a name repeats, its last value counts."""
+    """Read some fields as a struct, which is null unless the text is exactly one JSON object."""
     return _only_object(text, f"struct<{ddl({**fields, END_MARK: 'string'})}>")
 
 
+def object_members(text: Column, value_type: str = "variant") -> Column:
+    """Read all fields as a map, in which a name can repeat; null unless the text is one object."""
+    return _only_object(text, f"map<string,{value_type}>")
+
+
+def last_value(members: Column, reversed_names: Column, name: str) -> Column:
+    """Look up a name among `object_members`. A plain lookup would find its first value."""
+    return F.get(F.map_values(members), F.size(members) - F.array_position(reversed_names, name).cast("int"))
+
+
+def typed(text: Column, kind: str) -> Column:
+    """Convert the text of a JSON value to a Spark type; null if it doesn't fit.
+
+    A number may have been in quotes, but `NaN` is no number.
+    """
+    if kind.startswith(("struct", "array", "map")):
+        return F.from_json(F.when(F.left(text, F.lit(1)).isin("{", "["), text), kind)
+    return (F.when(text.rlike(DECIMAL_NUMBER), text) if kind == "double" else text).try_cast(kind)
+
+
+def unquoted(text: Column, name: str, convert: Callable[[Column], Column]) -> Column:
+    """Convert the text of an object's field, such as a number's digits; null if it is a string."""
+    value = object_fields(text, {name: "variant"})[name]
+    return _let(value, lambda found: F.when(F.schema_of_variant(found) != "STRING", convert(found.cast("string"))))
+
+
+def without_fields(text: Column, names: list[str]) -> Column:
+    """Rewrite a JSON object without the named fields; null if a nested object repeats a name."""
+    return F.to_json(F.map_filter(object_members(text), lambda name, _: ~name.isin(names)))
+
+
+def array_objects(text: Column, name: str) -> Column:
+    """List the elements of an object's array field as JSON, with null for those that aren't objects."""
+
+    def as_json(element: Column) -> Column:
+        return F.when(element.try_cast(f"struct<{END_MARK}:string>").isNotNull(), element.cast("string"))
+
+    # A variant can't hold an object that repeats a name, so such arrays are read as text.
+    variants, texts = (object_fields(text, {name: f"array<{kind}>"})[name] for kind in ("variant", "string"))
+    return F.coalesce(
+        F.transform(variants, as_json), F.transform(texts, lambda element: F.when(element.startswith("{"), element))
+    )
+
+
+def shape(text: Column) -> Column:
+    """A key that two texts share only if they have the same fields with the same types."""
+    parsed = F.try_parse_json(F.concat(F.lit('{"text":'), text, F.lit(f',"{END_MARK}":true}}')))
+    return F.coalesce(F.schema_of_variant(parsed), F.concat(F.lit("unparsed "), text))
+
+
 def field_types(text: Column) -> Column:
     """List the `field` and `json_type` of a JSON object's members; of repeated names, the last."""
 
     def describe(members: Column, json_of: Callable[[Column], Column]) -> Column:
         names, values = F.reverse(F.map_keys(members)), F.reverse(F.map_values(members))
-        return F.transform(
-            F.array_distinct(names),
-            lambda name: F.struct(
-                name.alias("field"),
-                _json_type(json_of(F.get(values, F.array_position(names, name).cast("int") - 1))),
-            ),
-        )
-
-    exact = _let(_only_object(text, "map<string,variant>"), lambda found: describe(found, F.to_json))
-    # A variant can't hold a nested object that repeats a name, so such lines are read as text.
-    as_text = _let(_only_object(text, "map<string,string>"), lambda found: describe(found, _as_json))
+
+        def last(name: Column) -> Column:
+            value = F.get(values, F.array_position(names, name).cast("int") - 1)
+            return F.struct(name.alias("field"), _let(json_of(value), _json_type).alias("json_type"))
+
+        return F.transform(F.array_distinct(names), last)
+
+    exact = _let(object_members(text), lambda found: describe(found, F.to_json))
+    # If a nested object repeats a name, the values can only be read as text.
+    as_text = _let(object_members(text, "string"), lambda found: describe(found, _as_json))
     return F.coalesce(exact, as_text)
 
 
 def _as_json(text: Column) -> Column:
-    """Recover JSON from a value that was read as text, taking whatever parses for a literal."""
+    """Recover JSON from a value that was read as text, taking for a literal whatever looks like one."""
     literal = text.rlike(r"\A([\[{]|true\z|false\z)") | text.rlike(DECIMAL_NUMBER)
     return F.when(text.isNull(), "null").when(literal, text).otherwise('""')
 
 
-def without_fields(text: Column, names: list[str]) -> Column:
-    """Rewrite a JSON object without the named fields; null if it can't be rewritten."""
-    entries = F.from_json(text, "map<string,variant>", STRICT)
-    return F.to_json(F.map_filter(entries, lambda name, _: ~name.isin(names)))
-
-
-def number(text: Column) -> Column:
-    """Read a JSON number, or a decimal number that was in quotes; anything else gives null."""
-    return F.when(text.rlike(DECIMAL_NUMBER), text).try_cast("double")
-
-
-def typed(text: Column, kind: str) -> Column:
-    """Convert the text of a JSON value to a Spark type; null if it doesn't fit."""
-    if kind == "double":
-        return number(text)
-    if kind.startswith(("struct", "array", "map")):
-        return F.from_json(F.when(F.left(text, F.lit(1)).isin("{", "["), text), kind)
-    return text.try_cast(kind)
-
-
 def _json_type(json: Column) -> Column:
     """Name the type of a JSON value from its compact text."""
     first = F.left(json, F.lit(1))
@@ -102,5 +132,4 @@ def _json_type(json: Column) -> Column:
         .when(first.isin("t", "f"), "boolean")
         .when(first == "n", "null")
         .otherwise("number")
-        .alias("json_type")
     )

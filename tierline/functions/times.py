@@ -25,25 +25,19 @@ def parse_iso_time(text: Column | str) -> Column:
     return F.when(text.rlike(ISO_TIME), F.concat(text, suffix)).try_cast("timestamp")
 
 
-def parse_epoch_seconds(number: Column) -> Column:
-    """Read a number as seconds since 1970. Outside the years 1 to 9999 it gives null."""
+def epoch_as_iso_text(number: Column) -> Column:
+    """Write seconds since 1970 as UTC time text. Outside the years 1 to 9999 they give null."""
     seconds = number.try_cast("decimal(18,6)")
-    micros = F.when(seconds.between(*EPOCH_RANGE), seconds * 1_000_000)
-    return F.timestamp_micros(micros.cast("long"))
+    elapsed = F.make_dt_interval(secs=F.when(seconds.between(*EPOCH_RANGE), seconds))
+    return (F.expr("TIMESTAMP_NTZ'1970-01-01'") + elapsed).cast("string")
 
 
 def parse_time(column: Column, kind: str) -> Column:
     """Turn a column of the Spark type `kind` into a timestamp; what is no time becomes null."""
     if kind == "timestamp":
         return column
-    if kind == "variant":
-        json = F.to_json(column)
-        text = column.try_cast("string")
-        return F.when(json.startswith('"'), parse_iso_time(text)).otherwise(
-            parse_epoch_seconds(json)
-        )
     if kind in ("int", "bigint", "double") or kind.startswith("decimal"):
-        return parse_epoch_seconds(column)
+        return parse_iso_time(epoch_as_iso_text(column))
     return parse_iso_time(column.cast("string"))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions.times import date_literal, utc_date
-from tierline.operators.frames import join_null_safe
+from tierline.operators.frames import join_null_safe, join_totals
 from tierline.operators.ranks import distribution, top_places
 from tierline.operators.timeline import with_following
 from tierline.runtime import checkpointed, staged, staging_folder
@@ -69,19 +69,16 @@ def learn_aisles(events: DataFrame) -> DataFrame:
 
 def _relabel(links: DataFrame, labels: DataFrame, total: int) -> DataFrame:
     volumes = labels.groupBy("aisle").agg(F.sum("degree").alias("volume"))
-    current = labels.join(volumes, "aisle").select(
+    current = join_totals(labels, volumes, "aisle").select(
         "product_id", "degree", F.col("aisle").alias("own"), F.col("volume").alias("own_volume")
     )
     offers = links.join(labels.select(F.col("product_id").alias("neighbour"), "aisle"), "neighbour")
     staying = labels.select("product_id", "aisle", F.lit(0).alias("weight"))
     others = F.col("volume") - F.when(F.col("aisle") == F.col("own"), F.col("degree")).otherwise(0)
     gain = F.col("weight") - F.col("degree") * (others / total)
+    options = offers.drop("neighbour").unionByName(staying).groupBy("product_id", "aisle")
     return (
-        offers.drop("neighbour")
-        .unionByName(staying)
-        .groupBy("product_id", "aisle")
-        .agg(F.sum("weight").alias("weight"))
-        .join(volumes, "aisle")
+        join_totals(options.agg(F.sum("weight").alias("weight")), volumes, "aisle")
         .join(current, "product_id")
         .where(F.col("volume") >= F.col("own_volume"))
         .groupBy("product_id", "degree")

@@ -56,6 +56,15 @@ def each_day(first: Column, last: Column) -> Column:
     return F.explode(F.when(first <= last, F.sequence(first, last)))
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows, many of which may share one key, with an aggregate by that key.
+
+    Spark broadcasts the aggregate if it turns out small. Otherwise it splits a skewed join only
+    when it shuffles both sides for it, so the aggregate first gives up its partitioning.
+    """
+    return rows.join(totals.hint("rebalance"), key, how)
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

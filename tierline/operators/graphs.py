@@ -1,16 +1,22 @@
 """Iterative graph computations. Every iteration is stored, so a lost executor repeats only one."""
 
-from itertools import count
+from itertools import combinations_with_replacement, count
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierline.operators.frames import join_totals
 from tierline.runtime import checkpointed, staged, staging_folder
 
-STEPS_PER_CYCLE = 8
+# Short cycles are cheaper, but a system that converges slowly needs long ones.
+FIRST_CYCLE_STEPS = 8
+MAX_CYCLE_STEPS = 14
 MAX_CYCLES = 2_000
 
+# A node with more links than this, such as a site's home page, is split into shards.
+LINKS_PER_SHARD = 1_000_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each `node` to the least node of its `component`, except for those least nodes.
@@ -37,13 +43,13 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each link at the least neighbour of its low end."""
     onward = _least_neighbours(links).withColumnRenamed("high", "low")
-    return links.join(onward, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
+    return join_totals(links, onward, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the least of these."""
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    relinked = links.join(_least_neighbours(links), "high")
+    relinked = join_totals(links, _least_neighbours(links), "high")
     return relinked.select(moved.alias("high"), F.col("least").alias("low")).distinct()
 
 
@@ -54,7 +60,9 @@ def _only_stars(links: DataFrame) -> bool:
     return degrees.where((F.col("end") == 0) & (F.col("links") > 1)).isEmpty()
 
 
-def fixed_point(constants: DataFrame, links: DataFrame, tolerance: float = 1e-10) -> DataFrame:
+def fixed_point(
+    constants: DataFrame, links: DataFrame, tolerance: float = 1e-10, links_per_shard: int = LINKS_PER_SHARD
+) -> DataFrame:
     """Solve x = b + Wx for non-negative weights whose repeated application dies out.
 
     `constants` has `node` and `b`, and `links` has `source`, `target` and `weight`: a node's `x` is
@@ -62,41 +70,52 @@ def fixed_point(constants: DataFrame, links: DataFrame, tolerance: float = 1e-10
     then extrapolates from their changes (reduced rank extrapolation), which saves most of the steps
     that plain iteration takes. Only a small matrix of inner products leaves Spark.
     """
-    changes = [f"(x{step + 1} - x{step})" for step in range(STEPS_PER_CYCLE)]
-    last = f"x{STEPS_PER_CYCLE}"
-    products = ", ".join(f"sum({first} * {second})" for first in changes for second in changes)
-    residual = f"max(abs({changes[-1]}) / greatest(abs({last}), 1))"
-
     with staging_folder(links.sparkSession, "fixed-point") as folder:
-        # A link without a weight from each node to itself carries its constant and history along.
-        carriers = constants.select(F.col("node").alias("source"), F.col("node").alias("target"), "b")
-        system = staged(links.unionByName(carriers, allowMissingColumns=True), f"{folder}/system")
-        estimate = system.where(F.isnotnull("b")).select(F.col("source").alias("node"), F.col("b").alias("x"))
+        system = staged(_sharded_system(constants, links, links_per_shard), f"{folder}/system")
+        estimate = system.where(F.isnotnull("b")).selectExpr("source AS node", "shards", "b AS x")
         for cycle in range(MAX_CYCLES):
-            history = staged(_iterate(system, estimate), f"{folder}/{cycle}")
+            steps = min(FIRST_CYCLE_STEPS + 2 * cycle, MAX_CYCLE_STEPS)
+            history = staged(_iterate(system, estimate, steps), f"{folder}/{cycle}")
+            changes = [f"(x{step + 1} - x{step})" for step in range(steps)]
+            products = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(changes, 2))
+            residual = f"max(abs({changes[-1]}) / greatest(abs(x{steps}), 1))"
             largest, inner_products = history.selectExpr(residual, f"array({products})").first()
             if largest is None or largest <= tolerance:
-                return checkpointed(history.selectExpr("node", f"{last} AS x"))
-            weights = _extrapolation(np.reshape(inner_products, (len(changes), -1)))
+                return checkpointed(history.selectExpr("node", f"x{steps} AS x"))
+            weights = _extrapolation(inner_products, steps)
             correction = sum(F.expr(change) * weight for change, weight in zip(changes, weights))
-            estimate = history.select("node", (F.col(last) + correction).alias("x"))
-    raise RuntimeError(f"No convergence in {MAX_CYCLES * STEPS_PER_CYCLE} steps")
+            estimate = history.select("node", "shards", (F.col(f"x{steps}") + correction).alias("x"))
+    raise RuntimeError(f"No convergence in {MAX_CYCLES} cycles")
+
+
+def _sharded_system(constants: DataFrame, links: DataFrame, links_per_shard: int) -> DataFrame:
+    """Give each link a `shard` of its source, and add a link from each node to itself.
+
+    That one has no weight. It carries the node's constant, its `shards` and its history along.
+    """
+    carriers = constants.selectExpr("node AS source", "node AS target", "b")
+    system = links.unionByName(carriers, allowMissingColumns=True)
+    sizes = system.groupBy("source").agg(F.ceil(F.count("*") / links_per_shard).alias("shards"))
+    return join_totals(system, sizes, "source").withColumn("shard", F.pmod(F.xxhash64("target"), "shards"))
 
 
-def _iterate(system: DataFrame, estimate: DataFrame) -> DataFrame:
+def _iterate(system: DataFrame, estimate: DataFrame, steps: int) -> DataFrame:
     """Take a cycle's steps, keeping the estimate as `x0` and each step's result beside it."""
     history = estimate.withColumnRenamed("x", "x0")
-    for step in range(STEPS_PER_CYCLE):
-        earlier = [F.expr(f"max(if(b IS NULL, NULL, x{n})) AS x{n}") for n in range(step + 1)]
+    for step in range(steps):
+        values = [f"x{n}" for n in range(step + 1)]
+        copies = history.selectExpr("node AS source", "explode(sequence(0L, shards - 1)) AS shard", *values)
+        carried = [F.expr(f"max(if(b IS NULL, NULL, {name})) AS {name}") for name in ("shards", *values)]
         inflow = F.expr(f"sum(coalesce(b, weight * x{step})) AS x{step + 1}")
-        joined = system.join(history.withColumnRenamed("node", "source"), "source")
-        history = joined.groupBy(F.col("target").alias("node")).agg(*earlier, inflow)
+        history = system.join(copies, ["source", "shard"]).groupBy(F.expr("target AS node")).agg(*carried, inflow)
     return history
 
 
-def _extrapolation(inner_products: np.ndarray) -> list[float]:
+def _extrapolation(upper_triangle: list[float], size: int) -> list[float]:
     """Weigh the steps' changes so that, added to the last result, they leave the least residual."""
-    size = len(inner_products)
+    inner_products = np.zeros((size, size))
+    rows, columns = np.triu_indices(size)
+    inner_products[rows, columns] = inner_products[columns, rows] = upper_triangle
     norms = np.sqrt(np.diag(inner_products))
     if not norms.all():
         return [0.0] * size

@@ -14,13 +14,10 @@ from tierline.schema import ENDPOINT
 def page_items(pages: DataFrame) -> DataFrame:
     """Replace `body` by a row for each of its items, with `item_no` from 0 and `item` as JSON.
 
-    A body that is no JSON object with an `items` array gives no rows.
+    A body that is no JSON object with an `items` array gives no rows, and an element that is no
+    object gives a null `item`.
     """
-    body = F.col("body")
-    variants = json_text.object_fields(body, {"items": "array<variant>"})["items"]
-    # A variant can't hold an object that repeats a name, so such pages are read as text.
-    as_text = json_text.object_fields(body, {"items": "array<string>"})["items"]
-    items = F.coalesce(F.transform(variants, lambda item: F.to_json(item)), as_text)
+    items = json_text.array_objects(F.col("body"), "items")
     return pages.select("*", F.posexplode(items).alias("item_no", "item")).drop("body")
 
 
@@ -45,16 +42,19 @@ class Lineage:
         }
 
 
-def stamp_items(items: DataFrame, lineage: Lineage) -> DataFrame:
-    """Replace `item` by `line`: its JSON with the lineage fields in place of any it had.
+def stamped_items(pages: DataFrame, lineage: Lineage) -> DataFrame:
+    """Like `page_items`, but each item is a `line` with the lineage fields in place of any it had.
 
-    All other fields stay, known or not. An item that is no object gives lineage alone.
+    All other fields stay, known or not. An element that is no object gives lineage alone.
     """
     stamps = lineage.columns()
-    item = F.when(F.col("item").startswith("{"), F.col("item"))
+    stamp, item, own = F.col("_stamp"), F.col("item"), F.col("_own")
     cleared = F.when(item.contains('"_'), json_text.without_fields(item, list(stamps)))
-    own = F.coalesce(cleared, item, F.lit("{}"))
-    added = F.to_json(F.struct(*(value.alias(name) for name, value in stamps.items())))
-    opened = F.regexp_replace(own, r"\}\z", ",")
-    line = F.regexp_replace(F.concat(opened, F.substr(added, F.lit(2))), r"\A\{,", "{")
-    return items.withColumn("line", json_text.evaluated_once(line)).drop("item")
+    joined = F.concat(F.left(own, F.length(own) - 1), F.lit(","), F.substr(stamp, F.lit(2)))
+    stamped = pages.withColumn("_stamp", F.to_json(F.struct(*(value.alias(name) for name, value in stamps.items()))))
+    return (
+        page_items(stamped)
+        .withColumn("_own", F.coalesce(cleared, item))
+        .withColumn("line", json_text.evaluated_once(F.when(own != "{}", joined).otherwise(stamp)))
+        .drop("_stamp", "item", "_own")
+    )

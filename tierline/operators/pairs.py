@@ -9,6 +9,7 @@ neither are the many baskets of a popular item. No basket or item is capped or l
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierline.operators.frames import join_totals
 from tierline.runtime import checkpointed
 
 # Up to this many items, a basket is always cheap to explore, however rare its items are.
@@ -24,10 +25,10 @@ def recurring_pairs(
     number of `baskets`. Both are read more than once. Of the two items, `other` is the rarer.
     """
     recurring = item_counts.where(F.col("baskets") > 1).withColumnRenamed("baskets", "degree")
-    edges = memberships.join(recurring, "item")
+    edges = join_totals(memberships, recurring, "item")
     sizes = edges.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     heavy = F.col("size") > F.greatest("degree", F.lit(small_basket))
-    edges = checkpointed(edges.join(sizes, "basket").select("basket", "item", "degree", heavy.alias("heavy")))
+    edges = checkpointed(join_totals(edges, sizes, "basket").select("basket", "item", "degree", heavy.alias("heavy")))
     heavy_edges = edges.where("heavy")
 
     # A basket counts here if it is light for the pair's commoner item.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tierline.functions import json_text
 from tierline.operators.frames import distinct_dates, on_dates
-from tierline.operators.pages import Lineage, page_items, stamp_items
+from tierline.operators.pages import Lineage, stamped_items
 from tierline.plans.layers import Dates
 from tierline.plans.runlog import RunLog
 from tierline.plans.scope import Scope
@@ -74,7 +74,8 @@ def extract_runs(
         landed = Scope.of_units(complete.select("dt", F.col("base_url").alias(ENDPOINT)))
         if landed.size:
             pages = landed.inside(pages_of(fetched).withColumn(ENDPOINT, F.col("base_url")))
-            lines = stamp_items(page_items(pages), lineage or Lineage()).select("dt", "line")
+            # A run's pages were fetched by one task, so they are shared out before they are unpacked.
+            lines = stamped_items(pages.hint("rebalance"), lineage or Lineage()).select("dt", "line")
             zone.land(lines.unionByName(_other_endpoints(zone, landed)), landed.dates)
     if log:
         log.record("raw", _as_verdicts(outcomes))

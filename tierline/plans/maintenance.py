@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tierline.functions.events import any_null
 from tierline.functions.times import utc_date
 from tierline.operators.dedupe import keep_greatest
-from tierline.operators.frames import distinct_dates, on_dates
+from tierline.operators.frames import distinct_dates, join_totals, on_dates
 from tierline.operators.layers import to_bronze, with_event_date
 from tierline.plans.lake import Lake
 from tierline.plans.layers import METRIC_INPUTS, restate_gold
@@ -125,7 +125,7 @@ def erase_users(lake: Lake, requests: DataFrame) -> DataFrame:
 
 def _marked(events: DataFrame, cutoffs: DataFrame) -> DataFrame:
     erased = F.coalesce(F.col("event_ts") <= F.col("_erase_until"), F.lit(False))
-    return events.join(cutoffs, "user_id", "left").select(*events.columns, erased.alias("_erased"))
+    return join_totals(events, cutoffs, "user_id", "left").select(*events.columns, erased.alias("_erased"))
 
 
 def _spared(events: DataFrame, cutoffs: DataFrame) -> DataFrame:

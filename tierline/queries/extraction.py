@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from tierline.analytics import profiles
 from tierline.functions import json_text
 from tierline.operators.frames import distinct_dates, on_dates
-from tierline.operators.pages import Lineage, page_items, stamp_items
+from tierline.operators.pages import Lineage, page_items, stamped_items
 from tierline.plans import extract
 from tierline.plans.runlog import RunLog
 from tierline.queries import inputs, sql_parts
 from tierline.runtime import new_folder, staged
 from tierline.schema import ENDPOINT, EVENT_FIELDS, LINEAGE_FIELDS, OPTIONAL_FIELDS
 from tierline.sources.api import RUN_KEYS, RateLimit, outcomes_of, pages_of
-from tierline.sources.raw import as_lines, parse_lines, times_as_text
+from tierline.sources.raw import as_lines, parse_lines
 from tierline.sources.tables import read_input
 
 RAW_COLUMNS = (*EVENT_FIELDS, *OPTIONAL_FIELDS, *LINEAGE_FIELDS, "dt")
@@ -24,7 +24,7 @@ ITEM_COLUMNS = ("dt", "_source", *(name for name in EVENT_FIELDS if name != "ing
 
 
 def _item_events(pages: DataFrame) -> DataFrame:
-    return times_as_text(parse_lines(stamp_items(page_items(pages), Lineage()), OPTIONAL_FIELDS))
+    return parse_lines(stamped_items(pages, Lineage()), OPTIONAL_FIELDS, epoch_times=False)
 
 
 def _good_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def api_source(spark: SparkSession, data_dir: str) -> DataFrame:
     fetched = staged(api.fetch(api.runs(), inputs.REPLAY_KEY), new_folder(spark, "fetched"))
     complete = outcomes_of(fetched).where(F.col("outcome") == "ok")
     pages = pages_of(fetched).join(complete, list(RUN_KEYS), "left_semi")
-    return _item_events(pages).select(*ITEM_COLUMNS)
+    return _item_events(pages.hint("rebalance")).select(*ITEM_COLUMNS)
 
 
 def extract_api_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,10 @@ def staged(frame: DataFrame, folder: str) -> DataFrame:
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Apply session settings for the length of a block, then restore the caller's."""
+    """Apply session settings for the length of a block, then restore the caller's.
+
+    Settings belong to the whole session, so jobs that run side by side need a `newSession()` each.
+    """
     previous = {key: spark.conf.get(key, None) for key in values}
     try:
         for key, value in values.items():

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.functions import json_text
+from tierline.functions.times import epoch_as_iso_text
 from tierline.operators.frames import distinct_dates, on_dates
 from tierline.schema import (
     ENDPOINT,
@@ -51,47 +52,41 @@ def _require(dates: Iterable[str], delivered: Iterable[str], place: str) -> None
         raise MissingBatchError(f"No batch for {', '.join(missing)} in {place}")
 
 
-def parse_lines(lines: DataFrame, optional_fields: Fields) -> DataFrame:
+def parse_lines(lines: DataFrame, optional_fields: Fields, epoch_times: bool = True) -> DataFrame:
     """Turn the text in `line` into event columns, keeping the other columns.
 
-    The columns have the same types whatever a batch holds, so no pass is spent on inference.
-    Blank lines are skipped. A line that isn't exactly one JSON object gives a row of nulls with
-    its text in `corrupt_line`. The two times stay variants, since they can be text or numbers.
+    The columns have the same types whatever a batch holds, so no pass is spent on inference, and
+    a usual line is parsed once. Blank lines are skipped. A line that isn't exactly one JSON object
+    gives a row of nulls with its text in `corrupt_line`. The two times stay text; with
+    `epoch_times`, one that was sent as a number of seconds is written out as ISO-8601.
     """
     declared = {
         **EVENT_FIELDS,
+        **dict.fromkeys(TIME_FIELDS, "string"),
         **optional_fields,
         **dict.fromkeys((*LINEAGE_FIELDS, ENDPOINT), "string"),
     }
-    as_read = {name: "variant" if name in TIME_FIELDS else "string" for name in declared}
-    line, event = F.col("line"), F.col("event")
-    others = [name for name in lines.columns if name != "line"]
-    columns = [
-        (event[name] if name in TIME_FIELDS else json_text.typed(event[name], kind)).alias(name)
-        for name, kind in declared.items()
-    ]
-    unknown_names = F.array_except(F.json_object_keys(line), F.lit(list(declared)))
-    undeclared = F.when(
-        event.isNotNull() & (F.size(unknown_names) > 0),
-        F.coalesce(json_text.without_fields(line, list(declared)), line),
-    )
+    line, members, names = F.col("line"), F.col("_members"), F.col("_names")
+    texts = {name: json_text.last_value(members, names, name) for name in declared}
+    for name in TIME_FIELDS:
+        # Only what doesn't start like a date is parsed again, to tell a number from quoted digits.
+        number = json_text.unquoted(line, name, epoch_as_iso_text if epoch_times else lambda digits: digits)
+        texts[name] = F.coalesce(F.when(F.substring(texts[name], 5, 1) != "-", number), texts[name])
+    has_others = F.exists(names, lambda name: ~name.isin(list(declared)))
+    others = F.when(has_others, F.coalesce(json_text.without_fields(line, list(declared)), line))
     return (
         lines.where(~json_text.is_blank(line))
-        .select("*", json_text.evaluated_once(json_text.object_fields(line, as_read)).alias("event"))
+        .withColumn("_members", json_text.evaluated_once(json_text.object_members(line, "string")))
+        .withColumn("_names", F.reverse(F.map_keys(members)))
         .select(
-            *columns,
-            undeclared.alias(UNDECLARED),
-            *others,
-            F.when(event.isNull(), line).alias("corrupt_line"),
+            *(json_text.typed(texts[name], kind).alias(name) for name, kind in declared.items()),
+            others.alias(UNDECLARED),
+            *(name for name in lines.columns if name != "line"),
+            F.when(members.isNull(), line).alias("corrupt_line"),
         )
     )
 
 
-def times_as_text(events: DataFrame) -> DataFrame:
-    """Show the unparsed times of parsed lines as text, numbers by their digits."""
-    return events.withColumns({name: F.col(name).try_cast("string") for name in TIME_FIELDS})
-
-
 def as_lines(events: DataFrame) -> DataFrame:
     """Write each event as one line of JSON, next to its `dt`."""
     fields = [quoted(name) for name in events.columns if name != "dt"]
@@ -154,7 +149,7 @@ class RawZone:
 
     def inspect(self, dates: Sequence[str] | None = None) -> DataFrame:
         """Read events for people to look at: times as they were sent, and broken lines kept."""
-        return times_as_text(parse_lines(self.lines(dates), self.optional_fields))
+        return parse_lines(self.lines(dates), self.optional_fields, epoch_times=False)
 
     def infer_optional_fields(self, dates: Sequence[str] | None = None) -> Fields:
         """Find the undeclared fields and their types, to declare them. This reads every line."""
