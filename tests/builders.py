@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tierline.sources.api import RecordedApi
 from tierline.sources.raw import RawZone
 
 TIMESTAMP = pa.timestamp("us", tz="UTC")
@@ -73,6 +74,21 @@ def raw_frame(spark: SparkSession, batches: dict[int, list[dict]]) -> DataFrame:
     return frame(spark, [{**row, "dt": march(day)} for day, rows in batches.items() for row in rows], RAW)
 
 
+def recording(spark, runs: dict[tuple[str, int], list[dict] | str | int]) -> RecordedApi:
+    """Answer each run with one page of items, with a body as it is, or with an error status."""
+    rows = [
+        {
+            "response_id": number,
+            "base_url": url,
+            "dt": march(day),
+            "status": answer if isinstance(answer, int) else 200,
+            "body": answer if isinstance(answer, str) else json.dumps({"items": answer}),
+        }
+        for number, ((url, day), answer) in enumerate(runs.items())
+    ]
+    return RecordedApi(frame(spark, rows, RESPONSES))
+
+
 def write_batch(zone: RawZone, day: int, lines: list[dict | str], name: str = "events.jsonl") -> None:
     """Put a file in the raw zone the way another program would."""
     folder = Path(zone.path, f"dt={march(day)}")

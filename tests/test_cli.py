@@ -1,10 +1,11 @@
 import pytest
 
-from tests.builders import item, march, write_batch
+from tests.builders import item, march, recording, write_batch
 from tests.compare import bag
-from tests.test_extract import A, recording
 from tierline import cli
 
+A = "https://a.example"
+
 
 @pytest.fixture(autouse=True)
 def folders(monkeypatch, zone, lake):

@@ -6,30 +6,15 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from tests.builders import RESPONSES, frame, item, march
+from tests.builders import item, march, recording
 from tests.compare import bag
 from tierline.plans import extract, refresh
 from tierline.sources import paging
-from tierline.sources.api import LiveApi, RateLimit, RecordedApi, plan_runs
+from tierline.sources.api import LiveApi, RateLimit, plan_runs
 
 A, B = "https://a.example/", "https://b.example"
 
 
-def recording(spark, runs: dict[tuple[str, int], list[dict] | str | int]) -> RecordedApi:
-    """Answer each run with one page of items, with a body as it is, or with an error status."""
-    rows = [
-        {
-            "response_id": number,
-            "base_url": url,
-            "dt": march(day),
-            "status": answer if isinstance(answer, int) else 200,
-            "body": answer if isinstance(answer, str) else json.dumps({"items": answer}),
-        }
-        for number, ((url, day), answer) in enumerate(runs.items())
-    ]
-    return RecordedApi(frame(spark, rows, RESPONSES))
-
-
 def landed(zone) -> list[dict]:
     return sorted((json.loads(row.line) for row in zone.lines().collect()), key=lambda line: str(line.get("event_id")))
 
@@ -107,3 +92,9 @@ def test_endpoints_that_share_a_date_succeed_fail_and_rerun_separately(spark, zo
     refresh.resume(zone, lake)
     assert bag(lake.gold.read().select("event_date", "events")) == [(march(1), 3)]
     assert (lake.bronze.read().count(), lake.silver.read().count()) == (4, 3)
+
+
+def test_a_day_without_events_is_published_as_empty(spark, zone, lake):
+    refresh.daily_run(recording(spark, {(A, 1): []}), zone, lake, A, march(1), "made-up")
+    assert bag(lake.log.status().select("outcome", "row_count")) == [("published", 0)]
+    assert lake.gold.read().count() == 0

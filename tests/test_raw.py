@@ -8,6 +8,7 @@ from tests.builders import item, march, raw_frame, write_batch
 from tests.compare import assert_same_rows, bag
 from tierline.analytics.profiles import schema_drift
 from tierline.plans.layers import bronze_job
+from tierline.plans.refresh import incremental_refresh
 from tierline.sources.raw import MissingBatchError, as_lines
 
 
@@ -41,17 +42,27 @@ def test_schema_drift_takes_the_last_of_repeated_names(spark):
 
 def test_new_fields_are_carried_and_can_be_declared_later(zone, lake):
     write_batch(zone, 1, [item("a", consent=True, offer={"id": 1}), item("b")])
-    write_batch(zone, 2, [item("c", 2, consent=False, **{"utm.source": "mail"})])
+    write_batch(zone, 2, [item("c", 2, consent=False, **{"utm.source": {"sent by": "mail"}})])
+    write_batch(zone, 3, [item("d", 3, consent="true")])
     bronze_job(zone, lake, "2025-03-01")
-    fields = zone.infer_optional_fields(["2025-03-02"])
-    assert (fields["consent"], fields["utm.source"]) == ("boolean", "string")
-    bronze_job(replace(zone, optional_fields=fields), lake, "2025-03-02")
+    for day in ("2025-03-02", "2025-03-03"):
+        bronze_job(zone.with_inferred_fields([day], stored=lake.bronze.read().schema), lake, day)
 
     rows = {row.event_id: row for row in lake.bronze.read().collect()}
     assert json.loads(rows["a"]["_extra"]) == {"consent": True, "offer": {"id": 1}}
     assert rows["b"]["_extra"] is None
-    assert [rows[name].consent for name in "abc"] == [None, None, False]
-    assert rows["c"]["utm.source"] == "mail"
+    assert [rows[name].consent for name in "abcd"] == [None, None, False, True]
+    assert rows["c"]["utm.source"]["sent by"] == "mail"
+
+
+def test_an_emptied_partition_keeps_the_declared_types(zone, lake):
+    zone = replace(zone, optional_fields={"product_id": "string"})
+    write_batch(zone, 1, [item("a", product_id="p-1")])
+    write_batch(zone, 2, [item("b", 2, product_id="p-2")])
+    incremental_refresh(zone, lake, zone.dates(), stop_after="silver")
+    write_batch(zone, 1, [])
+    incremental_refresh(zone, lake, "2025-03-01", stop_after="silver")
+    assert bag(lake.silver.read().select("product_id")) == [("p-2",)]
 
 
 def test_a_broken_line_fails_its_batch_but_a_blank_one_does_not(zone, lake):

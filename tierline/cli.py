@@ -4,11 +4,11 @@ import argparse
 import logging
 import os
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 
+from tierline.functions.times import iso_dates
 from tierline.operators.quality import DataQualityError
 from tierline.plans import compaction, extract, layers, refresh
 from tierline.plans.extract import Extraction
@@ -97,13 +97,13 @@ def _call_api(
     extraction = extract.extract_runs(api, zone, runs, options.key, lake.log)
     if options.command == "extract":
         return [extraction]
-    return [extraction, *refresh.advance(_with_fields(zone, options), lake, extraction.landed)]
+    return [extraction, *refresh.advance(_with_fields(zone, lake, options), lake, extraction.landed)]
 
 
-def _with_fields(zone: RawZone, options: argparse.Namespace) -> RawZone:
+def _with_fields(zone: RawZone, lake: Lake, options: argparse.Namespace) -> RawZone:
     if not options.infer_fields:
         return zone
-    return replace(zone, optional_fields=zone.infer_optional_fields(options.dates))
+    return zone.with_inferred_fields(options.dates and iso_dates(options.dates), lake.bronze.read().schema)
 
 
 def _run_job(options: argparse.Namespace, zone: RawZone, lake: Lake) -> list[GateResult]:
@@ -140,7 +140,7 @@ def main(argv: Sequence[str] | None = None, api: EventsApi | None = None) -> int
             limit = RateLimit(options.requests_per_second) if options.requests_per_second else None
             results = _call_api(options, api or LiveApi(limit), zone, lake)
         else:
-            results = _run_job(options, _with_fields(zone, options), lake)
+            results = _run_job(options, _with_fields(zone, lake, options), lake)
         for result in results:
             result.raise_if_failed()
     except (DataQualityError, MissingBatchError, extract.ExtractionError) as error:

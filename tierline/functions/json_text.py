@@ -63,9 +63,9 @@ def typed(text: Column, kind: str) -> Column:
 
     A number may have been in quotes, but `NaN` is no number.
     """
-    if kind.startswith(("struct", "array", "map")):
+    if kind.lower().startswith(("struct", "array", "map")):
         return F.from_json(F.when(F.left(text, F.lit(1)).isin("{", "["), text), kind)
-    return (F.when(text.rlike(DECIMAL_NUMBER), text) if kind == "double" else text).try_cast(kind)
+    return (F.when(text.rlike(DECIMAL_NUMBER), text) if kind.lower() == "double" else text).try_cast(kind)
 
 
 def unquoted(text: Column, name: str, convert: Callable[[Column], Column]) -> Column:

@@ -13,9 +13,9 @@ from tierline.operators.pages import Lineage, stamped_items
 from tierline.plans.layers import Dates
 from tierline.plans.runlog import RunLog
 from tierline.plans.scope import Scope
-from tierline.runtime import checkpointed, staged, staging_folder
+from tierline.runtime import checkpointed, staging_folder
 from tierline.schema import ENDPOINT
-from tierline.sources.api import EventsApi, outcomes_of, pages_of, plan_runs
+from tierline.sources.api import EventsApi, fetch_once, outcomes_of, pages_of, plan_runs
 from tierline.sources.paging import ApiKey, EnvironmentKey, key_text
 from tierline.sources.raw import RawZone
 
@@ -68,7 +68,7 @@ def extract_runs(
     if not isinstance(key, EnvironmentKey):
         key = key_text(key)
     with staging_folder(zone.spark, "fetched") as folder:
-        fetched = staged(api.fetch(runs, key), f"{folder}/pages")
+        fetched = fetch_once(api, runs, key, f"{folder}/pages")
         outcomes = checkpointed(outcomes_of(fetched))
         complete = outcomes.where(F.col("outcome") == "ok")
         landed = Scope.of_units(complete.select("dt", F.col("base_url").alias(ENDPOINT)))

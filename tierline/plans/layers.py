@@ -127,7 +127,7 @@ def _load_events(
     accepted = result.accepted
     if accepted.size:
         rows = accepted.inside(rows)
-        if not accepted.whole_dates:
+        if not accepted.whole_dates and table.partitions(**accepted.folders):
             neighbours = accepted.outside(table.read(**accepted.folders))
             rows = rows.unionByName(neighbours, allowMissingColumns=True)
         table.replace(rows, **accepted.folders)

@@ -57,13 +57,13 @@ class Scope:
 
     def inside(self, rows: DataFrame) -> DataFrame:
         dated = rows.where(on_dates(self.keys[0], self.dates))
-        return dated if self.whole_dates else dated.join(self._lookup(), self.keys, "left_semi")
+        return dated if self.whole_dates else self._join(dated, "left_semi")
 
     def outside(self, rows: DataFrame) -> DataFrame:
-        if self.whole_dates:
-            return rows.where(~on_dates(self.keys[0], self.dates))
-        absent = {key: F.lit(None).cast("string") for key in self.keys if key not in rows.columns}
-        return rows.withColumns(absent).join(self._lookup(), self.keys, "left_anti")
+        return rows.where(~on_dates(self.keys[0], self.dates)) if self.whole_dates else self._join(rows, "left_anti")
 
-    def _lookup(self) -> DataFrame:
-        return F.broadcast(self.units) if self.size <= MAX_BROADCAST_UNITS else self.units
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        """Rows that don't have one of the key columns belong to no unit."""
+        absent = {key: F.lit(None).cast("string") for key in self.keys if key not in rows.columns}
+        units = F.broadcast(self.units) if self.size <= MAX_BROADCAST_UNITS else self.units
+        return rows.withColumns(absent).join(units, self.keys, how)

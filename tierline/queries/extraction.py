@@ -13,9 +13,9 @@ from tierline.operators.pages import Lineage, page_items, stamped_items
 from tierline.plans import extract
 from tierline.plans.runlog import RunLog
 from tierline.queries import inputs, sql_parts
-from tierline.runtime import new_folder, staged
+from tierline.runtime import new_folder
 from tierline.schema import ENDPOINT, EVENT_FIELDS, LINEAGE_FIELDS, OPTIONAL_FIELDS
-from tierline.sources.api import RUN_KEYS, RateLimit, outcomes_of, pages_of
+from tierline.sources.api import RUN_KEYS, RateLimit, fetch_once, outcomes_of, pages_of
 from tierline.sources.raw import as_lines, parse_lines
 from tierline.sources.tables import read_input
 
@@ -34,7 +34,7 @@ def _good_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 def api_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of all complete runs, straight from the API and without landing them."""
     api = inputs.recorded_api(spark, data_dir)
-    fetched = staged(api.fetch(api.runs(), inputs.REPLAY_KEY), new_folder(spark, "fetched"))
+    fetched = fetch_once(api, api.runs(), inputs.REPLAY_KEY, new_folder(spark, "fetched"))
     complete = outcomes_of(fetched).where(F.col("outcome") == "ok")
     pages = pages_of(fetched).join(complete, list(RUN_KEYS), "left_semi")
     return _item_events(pages.hint("rebalance")).select(*ITEM_COLUMNS)

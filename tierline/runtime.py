@@ -49,13 +49,13 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def staged(frame: DataFrame, folder: str) -> DataFrame:
+def staged(frame: DataFrame, folder: str, row_group_mb: int = 128) -> DataFrame:
     """Write a frame to a new folder and read it back.
 
     Better than a checkpoint for wide or large results: readers fetch only the columns they
     need, and the planner knows the true size.
     """
-    frame.write.parquet(folder)
+    frame.write.option("parquet.block.size", row_group_mb << 20).parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tierline.functions.times import iso_dates
 from tierline.operators.frames import dates_frame
+from tierline.runtime import staged
 from tierline.sources import paging
 from tierline.sources.paging import ApiKey, Transport
 
@@ -43,6 +44,12 @@ def plan_runs(
     return days.select(F.explode(F.lit(urls)).alias("base_url"), "dt")
 
 
+def fetch_once(api: EventsApi, runs: DataFrame, key: ApiKey, folder: str) -> DataFrame:
+    """Fetch the runs into a new folder, so that later steps and retried tasks don't ask again."""
+    # A page can take a megabyte, and Spark reads thousands of a row group's rows at a time.
+    return staged(api.fetch(runs, key), folder, row_group_mb=8)
+
+
 def outcomes_of(fetched: DataFrame) -> DataFrame:
     """How each run ended.
 

@@ -1,12 +1,13 @@
 """Raw batches: JSON Lines files under `dt=` folders, or a DataFrame that stands in for them."""
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tierline.functions import json_text
 from tierline.functions.times import epoch_as_iso_text
@@ -129,10 +130,9 @@ class RawZone:
         Any of `dates` that gets no lines becomes an empty batch, which differs from a missing one.
         """
         dates = list(dates)
-        text = lines.select(F.col("line").alias("value"), "dt")
-        self.table.replace(text, dt=dates)
+        self.table.replace(lines.select(F.col("line").alias("value"), "dt"), dt=dates)
         for day in sorted(set(dates).difference(self.dates(dates))):
-            self.table.write_empty(f"dt={day}", text)
+            self.table.write_empty(f"dt={day}")
 
     def require(self, dates: Sequence[str]) -> None:
         _require(dates, self.dates(dates), self.path)
@@ -151,18 +151,22 @@ class RawZone:
         """Read events for people to look at: times as they were sent, and broken lines kept."""
         return parse_lines(self.lines(dates), self.optional_fields, epoch_times=False)
 
-    def infer_optional_fields(self, dates: Sequence[str] | None = None) -> Fields:
-        """Find the undeclared fields and their types, to declare them. This reads every line."""
+    def with_inferred_fields(self, dates: Sequence[str] | None = None, stored: StructType | None = None) -> "RawZone":
+        """Declare all other fields of some batches too, at the cost of one more pass over them.
+
+        A field that is in the `stored` schema keeps its type, so that old and new files agree.
+        """
         folders = [files.literal(f"{self.path}/dt={day}") for day in self.dates(dates)]
         found = self.spark.read.json(folders).schema if folders else []
-        known = {*EVENT_FIELDS, *LINEAGE_FIELDS, ENDPOINT, UNDECLARED, "dt", "event_date"}
-        known.update(("corrupt_line", self.spark.conf.get("spark.sql.columnNameOfCorruptRecord")))
+        taken = {*EVENT_FIELDS, *LINEAGE_FIELDS, ENDPOINT, UNDECLARED, "dt", "event_date", "line", "corrupt_line"}
+        taken.update((*self.optional_fields, self.spark.conf.get("spark.sql.columnNameOfCorruptRecord")))
+        types = {column.name: column.dataType for column in (*found, *(stored or ()))}
         inferred = {
-            item.name: item.dataType.simpleString()
-            for item in found
-            if item.name.lower() not in known
+            name: StructType().add("x", kind).toDDL().removeprefix("x ")
+            for name, kind in types.items()
+            if name.lower() not in taken
         }
-        return {**inferred, **self.optional_fields}
+        return replace(self, optional_fields={**self.optional_fields, **inferred})
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,6 @@
 """Tables that are folders of files, laid out by date."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -47,7 +47,7 @@ class Table:
     fixed_schema: bool = False
     format: str = "parquet"
 
-    def partitions(self, **where: Iterable[str]) -> list[str]:
+    def partitions(self, **where: Collection[str]) -> list[str]:
         """List partition folders, relative to the table."""
         return self._matching(where)
 
@@ -56,11 +56,11 @@ class Table:
         folders = files.matching(self.spark, self.path, f"{self.partition_by[0]}=*")
         return [folder.partition("=")[2] for folder in folders]
 
-    def data_files(self, **where: Iterable[str]) -> list[str]:
+    def data_files(self, **where: Collection[str]) -> list[str]:
         """List the files that readers see; unfinished writes are hidden from them."""
         return self._matching(where, "[^._]*")
 
-    def read(self, fields: Fields | None = None, **where: Iterable[str]) -> DataFrame:
+    def read(self, fields: Fields | None = None, **where: Collection[str]) -> DataFrame:
         """Read the table. Naming the `fields` saves the pass over the files' footers."""
         fields = fields or (self.fields if self.fixed_schema else None)
         if where:
@@ -92,7 +92,7 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         self.write_as_is(self._clustered(rows), "append")
 
-    def replace(self, rows: DataFrame, **where: Iterable[str]) -> None:
+    def replace(self, rows: DataFrame, **where: Collection[str]) -> None:
         """Like `overwrite`, but selected partitions that get no rows lose their old ones too."""
         before = self.data_files(**where)
         self.overwrite(rows)
@@ -100,7 +100,7 @@ class Table:
             # Every write names its files anew, so a name that is still there wasn't written.
             untouched = set(before).intersection(self.data_files(**where))
             for folder in sorted({name.rpartition("/")[0] for name in untouched}):
-                self.write_empty(folder, rows)
+                self.write_empty(folder)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], drop: Column | None = None) -> None:
         """Replace stored rows by key, rewriting only the dates that `changes` has.
@@ -115,11 +115,15 @@ class Table:
             added = changes if drop is None else changes.where(~drop)
             self.replace(kept.unionByName(added.select(*kept.columns)), **where)
 
-    def write_empty(self, folder: str, like: DataFrame) -> None:
-        """Make a partition hold one file with the columns of `like` and no rows."""
-        nothing = empty_frame(self.spark, like.drop(*self.partition_by).schema)
+    def write_empty(self, folder: str) -> None:
+        """Make a partition hold one file without rows, with the columns that it had."""
+        path = f"{self.path}/{folder}"
+        if self.fixed_schema:
+            nothing = empty_frame(self.spark, self.fields).drop(*self.partition_by)
+        else:
+            nothing = empty_frame(self.spark, self.spark.read.format(self.format).load(files.literal(path)).schema)
         with settings(self.spark, self._write_settings()):
-            nothing.write.format(self.format).mode("overwrite").save(f"{self.path}/{folder}")
+            nothing.write.format(self.format).mode("overwrite").save(path)
 
     def write_as_is(self, rows: DataFrame, mode: str) -> None:
         """Write without moving rows: each task makes one file for each partition it holds."""
@@ -152,21 +156,12 @@ class Table:
         with settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
             return reader.load(paths)
 
-    def _matching(self, where: dict[str, Iterable[str]], *below: str) -> list[str]:
+    def _matching(self, where: dict[str, Collection[str]], *below: str) -> list[str]:
         unknown = set(where).difference(self.partition_by)
         if unknown:
             raise ValueError(f"{self.path} is not partitioned by {', '.join(sorted(unknown))}")
-        wanted = {name: {f"{name}={value}" for value in values} for name, values in where.items()}
-        levels = [f"{name}=*" for name in self.partition_by]
-        first = wanted.get(self.partition_by[0])
-        if first is not None:
-            # Naming the top folders keeps the listing from visiting the rest of the table.
-            levels[0] = "{" + ",".join(sorted(first)) + "}"
+        wanted = {name: ",".join(sorted(set(values))) for name, values in where.items()}
         if not all(wanted.values()):
             return []
-        found = files.matching(self.spark, self.path, "/".join([*levels, *below]))
-        return [
-            path
-            for path in found
-            if all(not folders.isdisjoint(path.split("/")) for folders in wanted.values())
-        ]
+        levels = [f"{name}={{{wanted[name]}}}" if name in wanted else f"{name}=*" for name in self.partition_by]
+        return files.matching(self.spark, self.path, "/".join([*levels, *below]))

@@ -76,11 +76,15 @@ def drop_resent(events: DataFrame, days: int = 7) -> DataFrame:
 
 @dataclass(frozen=True)
 class DedupeStream:
-    """Appends the events that aren't recent resends to a table, exactly once."""
+    """Appends the events that aren't recent resends to a table, exactly once.
+
+    `state_partitions` is fixed by the first start, and defaults to the session's shuffle partitions.
+    """
 
     spark: SparkSession
     path: str
     days: int = 7
+    state_partitions: int | None = None
 
     @property
     def events(self) -> Table:
@@ -88,7 +92,7 @@ class DedupeStream:
 
     def start(self, bronze: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         passing = drop_resent(bronze, self.days)
-        return [start_query(passing, self._store, f"{self.path}/progress", every, "update")]
+        return [start_query(passing, self._store, f"{self.path}/progress", every, "update", self.state_partitions)]
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         append_once(self.events, batch, batch_id)
