@@ -9,11 +9,13 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.builders import at, frame, stored_event
 from tests.compare import assert_same_rows, bag
-from tierline.operators import graphs, pairs, ranks, timeline
+from tierline.operators import chunks, graphs, pairs, ranks, timeline
+from tierline.schema import EVENT_ORDER
 
 
 def table(spark, **columns):
@@ -21,7 +23,7 @@ def table(spark, **columns):
 
 
 @pytest.mark.parametrize("forward", [False, True])
-def test_asof_join_across_empty_blocks(spark, forward):
+def test_asof_join_across_chunks(spark, forward):
     rng = random.Random(5)
     events = [
         stored_event(f"e{n}", at(1, minutes=20 * rng.randrange(200)), user_id=rng.choice("ab")) for n in range(170)
@@ -39,6 +41,26 @@ def test_asof_join_across_empty_blocks(spark, forward):
     assert_same_rows(joined.select("event_id", "match.event_id"), [(row["event_id"], nearest(row)) for row in left])
 
 
+def test_a_user_whose_events_all_have_one_time_is_split_and_still_in_order(spark):
+    events = spark.range(9_000).selectExpr(
+        "if(id % 3 = 0, 'stuck', string(id % 50)) AS user_id",
+        "timestamp_seconds(if(id % 3 = 0, 0, id)) AS event_ts",
+        "md5(string(id)) AS event_id",
+        "DATE'2025-03-01' AS dt",
+    )
+    sizes = chunks.with_chunks(events, ["user_id"], EVENT_ORDER, overlap=2).groupBy("user_id", "chunk").count()
+    assert sizes.agg(F.max("count")).first()[0] < 700
+
+    whole_user = Window.partitionBy("user_id").orderBy(*EVENT_ORDER)
+    expected = events.select("event_id", *(F.lead("event_id", step).over(whole_user) for step in (1, 2)))
+    following = timeline.with_following(events, ["event_id"], steps=2)
+    assert_same_rows(following.select("event_id", "next_1.event_id", "next_2.event_id"), expected)
+
+    stuck = events.where("user_id = 'stuck'").drop("dt")
+    matches = timeline.asof_join(stuck, stuck, ["user_id"], timedelta()).groupBy("match.event_id").count()
+    assert_same_rows(matches, stuck.agg(F.max("event_id"), F.count("*")))
+
+
 def test_a_gap_of_exactly_the_limit_does_not_end_a_session(spark):
     times = [at(1, minutes=210), at(1, minutes=240), at(1, minutes=270), at(1, minutes=300, microseconds=1)]
     events = frame(spark, [stored_event(f"e{n}", time) for n, time in enumerate(times)])

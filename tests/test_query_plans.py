@@ -62,13 +62,13 @@ def test_top_lists_are_cut_before_the_shuffle(spark, awkward_dir):
 
 @pytest.mark.parametrize("query", USER_REPORTS)
 def test_no_window_covers_all_events_of_a_user(spark, awkward_dir, query):
-    """A window is either split into blocks of time, or has an aggregate below it."""
+    """A window is either split into chunks, or has an aggregate below it."""
     plan = query(spark, awkward_dir)._jdf.queryExecution().sparkPlan()
     windows = [node for node in nodes(plan) if node.nodeName() == "Window"]
     assert windows
     for window in windows:
         keys = window.partitionSpec().mkString(",")
-        assert keys and ("block" in keys or any("Aggregate" in node.nodeName() for node in nodes(window)))
+        assert keys and ("chunk" in keys or any("Aggregate" in node.nodeName() for node in nodes(window)))
     assert not re.search("Cartesian|NestedLoop|Python", plan.toString())
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tierline.functions.events import is_type
 from tierline.functions.money import round_to_cents, sum_money
-from tierline.functions.times import as_micros, seconds_between, utc_date, utc_month, utc_week
+from tierline.functions.times import seconds_between, utc_date, utc_month, utc_week
 from tierline.operators.frames import date_span
 from tierline.operators.pairs import recurring_pairs
 from tierline.operators.ranks import distribution, exact_quantiles, quantile, top_places
@@ -65,44 +65,50 @@ def top_products(silver: DataFrame, k: int = 10) -> DataFrame:
 
 def purchase_funnel(silver: DataFrame) -> DataFrame:
     """Follow each user from a day's first page view to a cart and then a purchase, within a day."""
-    keys = ["user_id", "event_date"]
-    starts = (
+    starts = checkpointed(
         silver.where(is_type("page_view"))
         .groupBy("user_id", utc_date("event_ts").alias("event_date"))
         .agg(F.min("event_ts").alias("started"))
+        .withColumn("reached", F.col("started"))
     )
+    carts = _next_step(starts, silver.where(is_type("add_to_cart")))
+    purchases = _next_step(carts, silver.where(is_type("purchase")))
+    durations = purchases.withColumn("seconds", seconds_between("started", "reached"))
+    report, *later = (
+        funnels.groupBy("event_date").agg(F.count("*").alias(name))
+        for name, funnels in (("viewers", starts), ("carted", carts), ("purchased", purchases))
+    )
+    for counts in later:
+        report = report.join(counts, "event_date", "left").fillna(0)
+    medians = exact_quantiles(durations, ["event_date"], "seconds", {"median_seconds": 0.5})
+    conversion = F.col("purchased") / F.col("viewers")
+    return report.withColumn("conversion", conversion).join(medians, "event_date", "left")
 
-    def reach(funnels: DataFrame, event_type: str, after: str, step: str) -> DataFrame:
-        """Add the time of a step. An event can only serve the funnels of its day and the last."""
-        days = F.array(utc_date("event_ts"), F.date_sub(utc_date("event_ts"), 1))
-        events = silver.where(is_type(event_type)).select(
-            "user_id", "event_ts", F.explode(days).alias("event_date")
-        )
-        in_time = (F.col("event_ts") > F.col(after)) & (
-            F.unix_micros("event_ts") - F.unix_micros("started") <= as_micros(DAY)
-        )
-        earliest = F.min(F.when(in_time, F.col("event_ts"))).alias(step)
-        return funnels.join(events, keys, "left").groupBy(funnels.columns).agg(earliest)
 
-    carted = reach(starts, "add_to_cart", "started", "carted")
-    funnels = checkpointed(
-        reach(carted, "purchase", "carted", "purchased").select(
-            "event_date", "carted", seconds_between("started", "purchased").alias("seconds")
-        )
-    )
-    return (
-        funnels.groupBy("event_date")
-        .agg(F.count("*").alias("viewers"), F.count("carted").alias("carted"), F.count("seconds").alias("purchased"))
-        .withColumn("conversion", F.col("purchased") / F.col("viewers"))
-        .join(exact_quantiles(funnels, ["event_date"], "seconds", {"median_seconds": 0.5}), "event_date", "left")
+def _next_step(funnels: DataFrame, events: DataFrame) -> DataFrame:
+    """Keep the funnels that one of the events takes further, with the time at which it `reached` them.
+
+    An event can only serve the funnels of its own day and the day before, so it meets two at most.
+    """
+    days = F.array(utc_date("event_ts"), F.date_sub(utc_date("event_ts"), 1))
+    in_time = (F.col("event_ts") > F.col("reached")) & (seconds_between("started", "event_ts") <= DAY.total_seconds())
+    # Grouping by a struct, not by the join's keys, leaves Spark free to split a busy user's day.
+    funnel = F.struct("user_id", "event_date", "started").alias("funnel")
+    return checkpointed(
+        events.select("user_id", "event_ts", F.explode(days).alias("event_date"))
+        .join(funnels, ["user_id", "event_date"])
+        .where(in_time)
+        .groupBy(funnel)
+        .agg(F.min("event_ts").alias("reached"))
+        .select("funnel.*", "reached")
     )
 
 
 def cart_abandonment(silver: DataFrame, within: timedelta = DAY) -> DataFrame:
     """Count each product's carts, and those after which the user didn't buy it in time."""
     keys = ["user_id", "product_id"]
-    carts = _of_products(silver, "add_to_cart").select(*keys, "event_ts")
-    purchases = _of_products(silver, "purchase").select(*keys, "event_ts")
+    carts = _of_products(silver, "add_to_cart").select(*keys, "event_ts", "event_id")
+    purchases = _of_products(silver, "purchase").select(*keys, "event_ts", "event_id")
     abandoned = F.isnull("match")
     return (
         asof_join(carts, purchases, keys, within, forward=True)

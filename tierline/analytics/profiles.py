@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierline.functions import json_text
+from tierline.functions.reuse import evaluated_once
 from tierline.operators.frames import join_null_safe
 from tierline.operators.layers import folded
 from tierline.runtime import checkpointed
@@ -96,7 +97,7 @@ def schema_drift(lines: DataFrame) -> DataFrame:
     shapes = checkpointed(
         lines.groupBy("dt", json_text.shape(line))
         .agg(F.count("*").alias("count"), F.min(line).alias("line"))
-        .select("dt", "count", json_text.evaluated_once(json_text.field_types(line)).alias("fields"))
+        .select("dt", "count", evaluated_once(json_text.field_types(line)).alias("fields"))
         .where(F.isnotnull("fields"))
     )
     totals = shapes.groupBy("dt").agg(F.sum("count").alias("object_lines"))

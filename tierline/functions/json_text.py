@@ -10,27 +10,21 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tierline.functions.reuse import let
 from tierline.schema import Fields, ddl
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 DECIMAL_NUMBER = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 END_MARK = "_end_of_json_text"
 
+# Options for writing JSON. By default, Spark cuts times to milliseconds.
+EXACT_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 
 def is_blank(text: Column) -> Column:
     return ~text.rlike(r"\S")
 
 
-def evaluated_once(value: Column) -> Column:
-    """Generate one row with the value, so that later filters and fields can't repeat its work."""
-    return F.explode_outer(F.array(value))
-
-
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Compute a value once for an expression that refers to it several times."""
-    return F.get(F.transform(F.array(value), lambda bound: use(bound)), 0)
-
-
 def _marked(text: Column) -> Column:
     return F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":"end"}}]'))
 
@@ -40,7 +34,7 @@ def _only_object(text: Column, element_type: str) -> Column:
         complete = (F.size(values) == 2) & F.get(values, 1)[END_MARK].isNotNull()
         return F.when(complete, F.get(values, 0))
 
-    return _let(F.from_json(_marked(text), f"array<{element_type}>", STRICT), first)
+    return let(F.from_json(_marked(text), f"array<{element_type}>", STRICT), first)
 
 
 def object_fields(text: Column, fields: Fields) -> Column:
@@ -71,7 +65,7 @@ def typed(text: Column, kind: str) -> Column:
 def unquoted(text: Column, name: str, convert: Callable[[Column], Column]) -> Column:
     """Convert the text of an object's field, such as a number's digits; null if it is a string."""
     value = object_fields(text, {name: "variant"})[name]
-    return _let(value, lambda found: F.when(F.schema_of_variant(found) != "STRING", convert(found.cast("string"))))
+    return let(value, lambda found: F.when(F.schema_of_variant(found) != "STRING", convert(found.cast("string"))))
 
 
 def without_fields(text: Column, names: list[str]) -> Column:
@@ -106,13 +100,13 @@ def field_types(text: Column) -> Column:
 
         def last(name: Column) -> Column:
             value = F.get(values, F.array_position(names, name).cast("int") - 1)
-            return F.struct(name.alias("field"), _let(json_of(value), _json_type).alias("json_type"))
+            return F.struct(name.alias("field"), let(json_of(value), _json_type).alias("json_type"))
 
         return F.transform(F.array_distinct(names), last)
 
-    exact = _let(object_members(text), lambda found: describe(found, F.to_json))
+    exact = let(object_members(text), lambda found: describe(found, F.to_json))
     # If a nested object repeats a name, the values can only be read as text.
-    as_text = _let(object_members(text, "string"), lambda found: describe(found, _as_json))
+    as_text = let(object_members(text, "string"), lambda found: describe(found, _as_json))
     return F.coalesce(exact, as_text)
 
 

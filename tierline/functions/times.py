@@ -80,6 +80,11 @@ def as_micros(length: timedelta) -> int:
     return length // timedelta(microseconds=1)
 
 
+def shifted(ts: Column | str, by: timedelta) -> Column:
+    """Move a time by a fixed length. Adding an interval would follow the session's clock changes."""
+    return F.timestamp_micros(F.unix_micros(ts) + as_micros(by))
+
+
 def date_literal(day: date | str) -> Column:
     return F.lit(str(day)).cast("date")
 

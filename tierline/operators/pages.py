@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions import json_text
+from tierline.functions.reuse import evaluated_once
 from tierline.schema import ENDPOINT
 
 
@@ -55,6 +56,6 @@ def stamped_items(pages: DataFrame, lineage: Lineage) -> DataFrame:
     return (
         page_items(stamped)
         .withColumn("_own", F.coalesce(cleared, item))
-        .withColumn("line", json_text.evaluated_once(F.when(own != "{}", joined).otherwise(stamp)))
+        .withColumn("line", evaluated_once(F.when(own != "{}", joined).otherwise(stamp)))
         .drop("_stamp", "item", "_own")
     )

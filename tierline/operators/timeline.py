@@ -1,9 +1,9 @@
 """Steps that look at a user's events in time order.
 
 One account, such as the one for guests, can hold a large share of all events, so no window here
-covers all of a user's events. Each works on short blocks of time, and whatever has to cross from
-one block to the next travels as a copy of the rows near the edge or as a summary of the block.
-A window over one user's summaries is bounded by the calendar.
+covers all of a user's events. Each works on chunks of bounded size or on aggregates of short slots
+of time. Whatever has to cross from one chunk to the next travels as a copy of the rows near the
+edge or as a summary of the chunk.
 """
 
 from collections.abc import Sequence
@@ -14,29 +14,14 @@ from pyspark.sql import functions as F
 
 from tierline.functions.events import purchase_count, purchase_revenue
 from tierline.functions.money import sum_money
-from tierline.functions.times import as_micros, time_slot
+from tierline.functions.times import as_micros, shifted, time_slot
+from tierline.operators.chunks import with_chunks
 from tierline.schema import EVENT_ORDER
 
 SESSION_GAP = timedelta(minutes=30)
-BLOCK = timedelta(hours=1)
 
-# Blocks are this many times as long as their overlap, which limits the share of copied rows.
-BLOCK_TO_OVERLAP = 4
-
-
-def overlapping_blocks(
-    events: DataFrame, before: timedelta = timedelta(), after: timedelta = timedelta()
-) -> DataFrame:
-    """Add `block`, copying rows so that a block also sees what happens just around it.
-
-    `own` is true for the one copy of each row that is in the block of its own time.
-    """
-    length = (before + after) * BLOCK_TO_OVERLAP
-    second = F.unix_seconds("event_ts")
-    first = time_slot(F.timestamp_seconds(second - int(after.total_seconds())), length)
-    last = time_slot(F.timestamp_seconds(second + int(before.total_seconds())), length)
-    copies = events.withColumn("block", F.explode(F.sequence(first, last)))
-    return copies.withColumn("own", F.col("block") == time_slot("event_ts", length))
+# For trailing counts, blocks of time are this many spans long. One span is copied into the next.
+SPANS_PER_BLOCK = 8
 
 
 def with_following(
@@ -46,30 +31,35 @@ def with_following(
 
     They are null from where the session ends.
     """
-    in_order = Window.partitionBy("user_id", "block").orderBy(*EVENT_ORDER)
+    in_order = Window.partitionBy("user_id", "chunk").orderBy(*EVENT_ORDER)
     micros = F.unix_micros("event_ts")
     times = [micros, *(F.lead(micros, step).over(in_order) for step in range(1, steps + 1))]
     following, unbroken = {}, F.lit(True)
     for step in range(1, steps + 1):
         unbroken = unbroken & (times[step] - times[step - 1] <= as_micros(gap))
         following[f"next_{step}"] = F.when(unbroken, F.lead(F.struct(*columns), step).over(in_order))
-    blocks = overlapping_blocks(events, after=gap * steps)
-    return blocks.withColumns(following).where("own").drop("block", "own")
+    chunks = with_chunks(events, ["user_id"], EVENT_ORDER, overlap=steps)
+    return chunks.withColumns(following).where("own").select(*events.columns, *following)
 
 
 def with_trailing_count(events: DataFrame, span: timedelta) -> DataFrame:
     """Give each user's distinct times, with their `copies` and the `load` of the span up to them.
 
-    The load is a difference of two running totals, so its cost doesn't grow with its value.
+    Ties are collapsed first, which bounds what a block of time can hold. The load is a difference
+    of two running totals, so its cost doesn't grow with its value.
     """
     instants = events.groupBy("user_id", "event_ts").agg(F.count("*").alias("copies"))
     by_time = Window.partitionBy("user_id", "block").orderBy(F.unix_micros("event_ts"))
     until_now = F.sum("copies").over(by_time.rangeBetween(Window.unboundedPreceding, 0))
     expired = F.sum("copies").over(by_time.rangeBetween(Window.unboundedPreceding, -as_micros(span)))
-    loads = overlapping_blocks(instants, before=span).withColumn(
-        "load", until_now - F.coalesce(expired, F.lit(0))
+    own_block = time_slot("event_ts", span * SPANS_PER_BLOCK)
+    last_block = time_slot(shifted("event_ts", span), span * SPANS_PER_BLOCK)
+    return (
+        instants.withColumn("block", F.explode(F.sequence(own_block, last_block)))
+        .withColumn("load", until_now - F.coalesce(expired, F.lit(0)))
+        .where(F.col("block") == own_block)
+        .drop("block")
     )
-    return loads.where("own").drop("block", "own")
 
 
 def session_pieces(events: DataFrame, gap: timedelta, *measures: Column) -> DataFrame:
@@ -116,36 +106,35 @@ def asof_join(
 
     That is the greatest at or before its `event_ts`, or with `forward` the least at or after it,
     and null if it isn't `within` reach. The right side's other columns settle ties, in order.
-    The two sides are sorted together, so no pairs of rows are ever formed.
+    The two sides are sorted together, so no pairs of rows are ever formed. Identical rows stay
+    together, so a side that can have very many should be aggregated first.
     """
     nearest, direction = (F.min, -1) if forward else (F.max, 1)
-    place = [
-        *keys,
-        (time_slot("event_ts", BLOCK) * direction).alias("_block"),
-        (F.unix_micros("event_ts") * direction).alias("_position"),
-    ]
-    carried = [name for name in left.columns if name not in keys]
-    offered = ["event_ts", *(name for name in right.columns if name not in (*keys, "event_ts"))]
-    rows = left.select(*place, F.struct(*carried).alias("_probe")).unionByName(
-        right.select(*place, F.struct(*offered).alias("match")), allowMissingColumns=True
+    position = (F.unix_micros("event_ts") * direction).alias("_position")
+    probe = F.struct(*(name for name in left.columns if name not in keys))
+    offer = F.struct("event_ts", *(name for name in right.columns if name not in (*keys, "event_ts")))
+    both = left.select(*keys, position, probe.alias("_probe")).unionByName(
+        right.select(*keys, position, offer.alias("match")), allowMissingColumns=True
     )
+    # At one time, right rows come first. The hash lets a cut fall among the rows of that time.
+    ties = {"_is_probe": F.isnotnull("_probe"), "_tie": F.xxhash64("_probe", "match")}
+    rows = with_chunks(both.withColumns(ties), keys, ["_position", *ties])
 
-    # A block with left rows starts from the nearest right row of all blocks before it.
-    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    # Where a key is split, each chunk starts from the nearest right row of the chunks before it.
+    earlier = Window.partitionBy(*keys).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     seeds = (
-        rows.groupBy(*keys, "_block")
-        .agg(nearest("match").alias("match"), F.count("_probe").alias("_probes"))
+        rows.where("split")
+        .groupBy(*keys, "chunk")
+        .agg(nearest("match").alias("match"))
         .withColumn("match", nearest("match").over(earlier))
-        .where((F.col("_probes") > 0) & F.isnotnull("match"))
-        .drop("_probes")
     )
-    so_far = Window.partitionBy(*keys, "_block").orderBy(F.asc_nulls_first("_position"))
-    distance = F.col("_position") - F.unix_micros("match.event_ts") * direction
+    so_far = Window.partitionBy(*keys, "chunk").orderBy(F.asc_nulls_first("_position"))
+    reached = F.col("_position") - F.unix_micros("match.event_ts") * direction <= as_micros(within)
     return (
         rows.unionByName(seeds, allowMissingColumns=True)
         .withColumn("match", nearest("match").over(so_far))
         .where(F.isnotnull("_probe"))
-        .select(*keys, "_probe.*", F.when(distance <= as_micros(within), F.col("match")).alias("match"))
+        .select(*keys, "_probe.*", F.when(reached, F.col("match")).alias("match"))
     )
 
 
@@ -155,33 +144,33 @@ def value_periods(events: DataFrame, column: str) -> DataFrame:
     Gives each run's `valid_from`, its `events`, and the next run's start as `valid_to`.
     """
     value = F.col(column)
-    in_block = Window.partitionBy("user_id", "block").orderBy(*EVENT_ORDER)
+    in_chunk = Window.partitionBy("user_id", "chunk").orderBy(*EVENT_ORDER)
     pieces = (
-        events.withColumn("block", time_slot("event_ts", BLOCK))
-        .withColumn("changed", value != F.lag(value).over(in_block))
-        .withColumn("changes", F.count_if("changed").over(in_block))
-        .groupBy("user_id", "block", "changes", column)
+        with_chunks(events, ["user_id"], EVENT_ORDER)
+        .withColumn("changed", value != F.lag(value).over(in_chunk))
+        .withColumn("changes", F.count_if("changed").over(in_chunk))
+        .groupBy("user_id", "chunk", "changes", column)
         .agg(F.min("event_ts").alias("valid_from"), F.count("*").alias("events"))
     )
 
-    # The version with which a block starts follows from the blocks before it.
-    blocks = Window.partitionBy("user_id").orderBy("block")
-    opens = ~F.col("first").eqNullSafe(F.lag("last").over(blocks))
+    # The version with which a chunk starts follows from the chunks before it.
+    chunks = Window.partitionBy("user_id").orderBy("chunk")
+    opens = ~F.col("first").eqNullSafe(F.lag("last").over(chunks))
     starts = (
-        pieces.groupBy("user_id", "block")
+        pieces.groupBy("user_id", "chunk")
         .agg(
             F.min_by(value, "changes").alias("first"),
             F.max_by(value, "changes").alias("last"),
             F.max("changes").alias("inner"),
         )
         .withColumn("opened", opens.cast("long") + F.col("inner"))
-        .select("user_id", "block", (F.sum("opened").over(blocks) - F.col("inner")).alias("start"))
+        .select("user_id", "chunk", (F.sum("opened").over(chunks) - F.col("inner")).alias("start"))
     )
 
     # Every piece also tells the version before its own when that one ended.
     own = F.col("back") == 0
     return (
-        pieces.join(starts, ["user_id", "block"])
+        pieces.join(starts, ["user_id", "chunk"])
         .withColumn("back", F.explode(F.array(F.lit(0), F.lit(1))))
         .withColumn("version", (F.col("start") + F.col("changes") - F.col("back")).cast("int"))
         .where(F.col("version") > 0)

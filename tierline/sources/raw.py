@@ -1,5 +1,6 @@
 """Raw batches: JSON Lines files under `dt=` folders, or a DataFrame that stands in for them."""
 
+import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cached_property
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierline.functions import json_text
+from tierline.functions.reuse import evaluated_once
 from tierline.functions.times import epoch_as_iso_text
 from tierline.operators.frames import distinct_dates, on_dates
 from tierline.schema import (
@@ -24,6 +26,8 @@ from tierline.schema import (
 from tierline.sources import files
 from tierline.sources.tables import DEFAULT_FILE_MB, Table
 
+logger = logging.getLogger(__name__)
+
 LINE_FIELDS = {"value": "string", "dt": "date"}
 
 # The column with the fields of a line that nobody declared, as one JSON object.
@@ -77,7 +81,7 @@ def parse_lines(lines: DataFrame, optional_fields: Fields, epoch_times: bool = T
     others = F.when(has_others, F.coalesce(json_text.without_fields(line, list(declared)), line))
     return (
         lines.where(~json_text.is_blank(line))
-        .withColumn("_members", json_text.evaluated_once(json_text.object_members(line, "string")))
+        .withColumn("_members", evaluated_once(json_text.object_members(line, "string")))
         .withColumn("_names", F.reverse(F.map_keys(members)))
         .select(
             *(json_text.typed(texts[name], kind).alias(name) for name, kind in declared.items()),
@@ -91,8 +95,7 @@ def parse_lines(lines: DataFrame, optional_fields: Fields, epoch_times: bool = T
 def as_lines(events: DataFrame) -> DataFrame:
     """Write each event as one line of JSON, next to its `dt`."""
     fields = [quoted(name) for name in events.columns if name != "dt"]
-    options = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-    return events.select("dt", F.to_json(F.struct(*fields), options).alias("line"))
+    return events.select("dt", F.to_json(F.struct(*fields), json_text.EXACT_TIMES).alias("line"))
 
 
 @dataclass(frozen=True)
@@ -122,7 +125,10 @@ class RawZone:
     def dates(self, among: Sequence[str] | None = None) -> list[str]:
         """List the batches with a file that Spark can see; it skips names like `.jsonl`."""
         found = self.table.data_files(**({} if among is None else {"dt": among}))
-        return sorted({name.partition("/")[0].removeprefix("dt=") for name in found})
+        dates = {name.partition("/")[0].removeprefix("dt=") for name in found}
+        for day in sorted(set(self.table.dates()) - dates) if among is None else ():
+            logger.warning("%s/dt=%s has no visible file and is not a batch", self.path, day)
+        return sorted(dates)
 
     def land(self, lines: DataFrame, dates: Iterable[str] = ()) -> None:
         """Store `line` under `dt`, replacing the earlier files of those batches.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierline.functions.events import any_of, is_type
-from tierline.functions.times import date_literal, shift_date, utc_date, utc_midnight
+from tierline.functions.times import date_literal, shift_date, shifted, utc_date, utc_midnight
 from tierline.operators import timeline
 from tierline.operators.frames import distinct_dates
 from tierline.operators.layers import to_silver
@@ -110,8 +110,8 @@ class SessionStream:
         firsts = [day for day in days if shift_date(day, -1) not in listed - {day}]
         lasts = [day for day in days if shift_date(day, 1) not in listed - {day}]
         return any_of(
-            (F.col("session_end") >= utc_midnight(date_literal(first)) - self.gap)
-            & (F.col("session_start") <= utc_midnight(F.date_add(date_literal(last), 1)) + self.gap)
+            (F.col("session_end") >= shifted(utc_midnight(date_literal(first)), -self.gap))
+            & (F.col("session_start") <= shifted(utc_midnight(date_literal(last)), timedelta(days=1) + self.gap))
             for first, last in zip(firsts, lasts)
         )
 
