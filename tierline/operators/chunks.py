@@ -31,15 +31,14 @@ def with_chunks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], over
     """
     if overlap > MARKS_PER_CHUNK:
         raise ValueError(f"Chunks can overlap by {MARKS_PER_CHUNK} rows at most")
-    key = F.struct(*keys)
-    place = F.struct(key.alias("key"), *order)
-    places = rows.select(place.alias("place"))
+    key, place = F.struct(*keys), F.struct(*keys, *order)
+    places = rows.select(place.alias("place"), key.alias("key"))
     sample = _marks_of_large_keys(places)
     if not sample:
         return rows.withColumns({"chunk": F.lit(0), "own": F.lit(True), "split": F.lit(False)})
 
     marks = _sorted_literal(sample, places.schema["place"].dataType)
-    large_keys = _sorted_literal(set(sample.values()), places.schema["place"].dataType["key"].dataType)
+    large_keys = _sorted_literal(set(sample.values()), places.schema["key"].dataType)
     copies = let(place, lambda value: _copies(value, marks, len(sample), overlap))
     whole = F.array(_copy(F.lit(0), own=True, split=False))
     return rows.select("*", F.inline(F.when(F.array_contains(large_keys, key), copies).otherwise(whole)))
@@ -53,7 +52,7 @@ def _marks_of_large_keys(places: DataFrame) -> dict[str, str]:
     partitions = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = min(partitions * CHUNKS_PER_PARTITION, MAX_CHUNKS) * MARKS_PER_CHUNK
     sample = places.sample(wanted / max(places.count(), wanted), seed=0)
-    marks = dict(sample.select(F.to_json("place", EXACT_TIMES), F.to_json("place.key", EXACT_TIMES)).collect())
+    marks = dict(sample.select(F.to_json("place", EXACT_TIMES), F.to_json("key", EXACT_TIMES)).collect())
     counts = Counter(marks.values())
     return {place: key for place, key in marks.items() if counts[key] > MARKS_PER_CHUNK}
 

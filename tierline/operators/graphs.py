@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline.operators.frames import join_totals
-from tierline.runtime import checkpointed, staged, staging_folder
+from tierline.runtime import checkpointed, settings, staged, staging_folder
 
 # Short cycles are cheaper, but a system that converges slowly needs long ones.
 FIRST_CYCLE_STEPS = 8
 MAX_CYCLE_STEPS = 14
 MAX_CYCLES = 2_000
 
-# A node with more links than this, such as a site's home page, is split into shards.
-LINKS_PER_SHARD = 1_000_000
+# A node with more links than one task should take, such as a site's home page, is split into shards.
+LINKS_PER_TASK = 500_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def _only_stars(links: DataFrame) -> bool:
 
 
 def fixed_point(
-    constants: DataFrame, links: DataFrame, tolerance: float = 1e-10, links_per_shard: int = LINKS_PER_SHARD
+    constants: DataFrame, links: DataFrame, tolerance: float = 1e-10, links_per_shard: int = LINKS_PER_TASK
 ) -> DataFrame:
     """Solve x = b + Wx for non-negative weights whose repeated application dies out.
 
@@ -73,9 +73,13 @@ def fixed_point(
     with staging_folder(links.sparkSession, "fixed-point") as folder:
         system = staged(_sharded_system(constants, links, links_per_shard), f"{folder}/system")
         estimate = system.where(F.isnotnull("b")).selectExpr("source AS node", "shards", "b AS x")
+        # Every step has the same known size and no hot key, so planning each one anew gains nothing.
+        tasks = system.count() // LINKS_PER_TASK + 1
+        fixed_plan = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": tasks}
         for cycle in range(MAX_CYCLES):
             steps = min(FIRST_CYCLE_STEPS + 2 * cycle, MAX_CYCLE_STEPS)
-            history = staged(_iterate(system, estimate, steps), f"{folder}/{cycle}")
+            with settings(system.sparkSession, fixed_plan):
+                history = staged(_iterate(system, estimate, steps), f"{folder}/{cycle}")
             changes = [f"(x{step + 1} - x{step})" for step in range(steps)]
             products = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(changes, 2))
             residual = f"max(abs({changes[-1]}) / greatest(abs(x{steps}), 1))"
@@ -101,14 +105,17 @@ def _sharded_system(constants: DataFrame, links: DataFrame, links_per_shard: int
 
 def _iterate(system: DataFrame, estimate: DataFrame, steps: int) -> DataFrame:
     """Take a cycle's steps, keeping the estimate as `x0` and each step's result beside it."""
-    history = estimate.withColumnRenamed("x", "x0")
+    history = "SELECT node, shards, x AS x0 FROM {estimate}"
     for step in range(steps):
         values = [f"x{n}" for n in range(step + 1)]
-        copies = history.selectExpr("node AS source", "explode(sequence(0L, shards - 1)) AS shard", *values)
-        carried = [F.expr(f"max(if(b IS NULL, NULL, {name})) AS {name}") for name in ("shards", *values)]
-        inflow = F.expr(f"sum(coalesce(b, weight * x{step})) AS x{step + 1}")
-        history = system.join(copies, ["source", "shard"]).groupBy(F.expr("target AS node")).agg(*carried, inflow)
-    return history
+        carried = [f"max(if(b IS NULL, NULL, copies.{name})) AS {name}" for name in ("shards", *values)]
+        history = f"""
+            SELECT target AS node, {", ".join(carried)}, sum(coalesce(b, weight * x{step})) AS x{step + 1}
+            FROM {{system}} AS links
+            JOIN (SELECT *, explode(sequence(0L, shards - 1)) AS shard FROM ({history})) AS copies
+              ON copies.node = links.source AND copies.shard = links.shard
+            GROUP BY target"""
+    return system.sparkSession.sql(history, system=system, estimate=estimate)
 
 
 def _extrapolation(upper_triangle: list[float], size: int) -> list[float]:

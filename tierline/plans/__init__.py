@@ -1 +1 @@
-"""Jobs that read and write stored tables. Every one of them can be run again safely."""
+"""Jobs that read and write stored tables. Running one again doubles nothing."""
