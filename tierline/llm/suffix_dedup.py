@@ -38,6 +38,7 @@ from tierline.llm.arrays import (
 from tierline.llm.corpus import (
     bucket_count,
     id_and_bytes,
+    join_few,
     one_per_id,
     shuffle_tasks,
     stored,
@@ -88,7 +89,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, crowded_above: int = SEGM
         places = shared.join(crowded, "key", "left").groupBy("doc_id")
         places = stored(places.agg(F.collect_list(F.struct("place", "crowded")).alias("places")), f"{folder}/places")
 
-        segments = texts.join(places, "doc_id").mapInArrow(lambda b: _cut_segments(b, length, choices), SEGMENTS)
+        segments = join_few(texts, places, "inner").mapInArrow(lambda b: _cut_segments(b, length, choices), SEGMENTS)
         bucket = F.pmod("anchor", F.lit(bucket_count(spark, total, SEGMENTS_PER_BUCKET)))
         firsts = segments.withColumn("bucket", bucket).groupBy("bucket")
         firsts = firsts.applyInArrow(lambda table: _first_windows(table, length), "doc_id long, place long")
@@ -98,7 +99,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, crowded_above: int = SEGM
         spans = stored(spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")))
 
     name = unused_name(docs, "spans")
-    marked = docs.join(spans.withColumnRenamed("spans", name), "doc_id", "left")
+    marked = join_few(docs, spans.withColumnRenamed("spans", name), "left")
     without_spans = F.arrow_udf(_without_spans, f"struct<{REMOVAL}>")
     return with_fields(marked, without_spans(text_bytes(), name)).drop(name)
 
