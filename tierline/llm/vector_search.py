@@ -21,7 +21,7 @@ COMPONENTS_PER_BLOCK = 1 << 20
 BOUNDS_PER_STEP = 1 << 21
 LEAST_BLOCK = 1_000
 
-APPROXIMATION_FILE = "block long, width int, vec_ids array<long>, marks binary, cells binary, exact binary"
+APPROXIMATION_FILE = "block long, width int, vec_ids array<long>, marks binary, cells binary, copies binary, exact binary"
 MATCHES = "query_id long, vec_id long, score long, vectors_read long"
 
 
@@ -102,7 +102,11 @@ def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def _approximate(rows: pa.Table, bits: int) -> pa.Table:
-    """Cut each dimension at its quantiles. `marks` holds the least and greatest value seen in each cell."""
+    """Cut each dimension at its quantiles.
+
+    `marks` holds the least and greatest value seen in each cell, and `copies` how many equal vectors
+    come before each one. Ties go to the smaller id, so a search never needs more than `k + 1` of them.
+    """
     rows = rows.sort_by("vec_id")
     width = max(int(rows["vector"].combine_chunks().value_lengths().to_numpy().max()), 1)
     exact, count = _matrix(rows["vector"], width), 1 << bits
@@ -112,7 +116,10 @@ def _approximate(rows: pa.Table, bits: int) -> pa.Table:
         cuts = ordered[np.arange(count) * len(values) // count]
         cells[:, dimension] = np.searchsorted(cuts, values, "right") - 1
         marks[:, dimension] = cuts, ordered[np.append(np.searchsorted(ordered, cuts[1:]), len(values)) - 1]
-    blobs = {"marks": [marks.tobytes()], "cells": [cells.tobytes()], "exact": [exact.tobytes()]}
+    _, kind, sizes = np.unique(exact, axis=0, return_inverse=True, return_counts=True)
+    copies = np.empty(len(exact), np.int32)
+    copies[np.argsort(kind.ravel(), kind="stable")] = ranges(np.zeros_like(sizes), sizes)
+    blobs = {name: [array.tobytes()] for name, array in dict(marks=marks, cells=cells, copies=copies, exact=exact).items()}
     ids = pa.array([rows["vec_id"].to_numpy()], pa.list_(pa.int64()))
     return pa.table({"block": rows["block"][:1], "width": pa.array([width], pa.int32()), "vec_ids": ids, **blobs})
 
@@ -124,11 +131,12 @@ def _search_block(queries: pa.Table, block: pa.Table, k: int) -> pa.Table:
         marks = Texts.of(block["marks"]).data.view(np.int64).reshape(2, width, -1)
         cells = Texts.of(block["cells"]).data.reshape(-1, width)
         exact = Texts.of(block["exact"]).data.view(np.int64).reshape(-1, width)
+        surplus = Texts.of(block["copies"]).data.view(np.int32) > k
         corners = np.hstack(marks[:, np.arange(width), cells]).astype(np.float64)
         query_ids, asked = queries["vec_id"].to_numpy(), _matrix(queries["vector"], width)
         for part in np.array_split(np.arange(len(asked)), math.ceil(len(asked) * len(ids) / BOUNDS_PER_STEP)):
             for query, ceilings in zip(part, _score_ceilings(asked[part], corners)):
-                ceilings[ids == query_ids[query]] = -np.inf
+                ceilings[surplus | (ids == query_ids[query])] = -np.inf
                 best, scores, read = _read_until_certain(asked[query], ceilings, exact, k)
                 found.append(np.stack([np.full(len(best), query_ids[query]), ids[best], scores, np.full(len(best), read)]))
     return pa.table(dict(zip(("query_id", "vec_id", "score", "vectors_read"), np.hstack(found))))
