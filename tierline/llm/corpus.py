@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.udf import UserDefinedFunction
 
 from tierline.runtime import new_folder, settings, staged
 
@@ -74,6 +75,11 @@ def bucket_count(spark: SparkSession, rows: float, rows_per_bucket: int) -> int:
     return max(4 * shuffle_tasks(spark), int(rows // rows_per_bucket) + 1)
 
 
+def once(udf: UserDefinedFunction) -> UserDefinedFunction:
+    """Keep Spark from copying a costly function into later filters, where it would run a second time."""
+    return udf.asNondeterministic()
+
+
 def unused_name(frame: DataFrame, wanted: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {name.lower() for name in frame.columns}

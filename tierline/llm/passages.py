@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierline.llm.arrays import GOLDEN, SpanHasher, Texts, Words, bounds_of, merged, owners, ranges, scrambled
-from tierline.llm.corpus import id_and_bytes, one_per_id, stored, text_bytes, unused_name, with_fields
+from tierline.llm.corpus import id_and_bytes, once, one_per_id, stored, text_bytes, unused_name, with_fields
 from tierline.llm.occurrences import place_of, place_parts, shared_pieces, with_first_piece
 from tierline.runtime import staging_folder
 
@@ -92,9 +92,9 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
 
     name = unused_name(docs, "evidence")
     marked = docs.join(evidence.withColumnRenamed("evidence", name), "doc_id", "left")
-    result = F.arrow_udf(cut, REMOVAL)(text_bytes(), name)
-    cleaned = F.when(F.isnotnull("text"), result["text"].cast("string"))
-    return with_fields(marked, result.withField("text", cleaned)).drop(name)
+    verified = marked.withColumn(name, once(F.arrow_udf(cut, REMOVAL))(text_bytes(), name))
+    cleaned = F.when(F.isnotnull("text"), F.col(name)["text"].cast("string"))
+    return with_fields(verified, F.col(name).withField("text", cleaned)).drop(name)
 
 
 def compact_windows(values: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

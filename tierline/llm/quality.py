@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.llm.arrays import FOLDED, IS_BLANK, SpanHasher, Texts, bounds_of, owners, run_heads, runs_of, struct_lists
-from tierline.llm.corpus import id_and_bytes, one_per_id, text_bytes, with_fields
+from tierline.llm.corpus import id_and_bytes, once, one_per_id, text_bytes, with_fields
 from tierline.llm.cumulative_link import Features, fit_cumulative_link
 
 WORD_SLOTS = 1 << 20
@@ -45,8 +45,7 @@ class OrdinalModel:
                 result[rows] = np.bincount(features.row, dense[features.slot] * features.value, part.size)
             return pa.array(result)
 
-        # Marked so that a filter on the score can't make Spark compute it twice.
-        return F.arrow_udf(scores, "double").asNondeterministic()(text)
+        return once(F.arrow_udf(scores, "double"))(text)
 
 
 def fit(docs: DataFrame, ratings: DataFrame, grades: int, max_rows: int = 5_000, sparsity: float = 1.0) -> OrdinalModel:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.llm.arrays import Texts, Words, owners, ranges, run_heads
-from tierline.llm.corpus import bucket_count, id_and_bytes, one_per_id, stored
+from tierline.llm.corpus import bucket_count, id_and_bytes, join_few, one_per_id, stored
 from tierline.llm.hamming_trie import least_linked
 from tierline.operators.frames import join_totals
 from tierline.operators.graphs import connected_components
@@ -67,7 +67,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     docs = one_per_id(docs)
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     copies = stored(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti")
+    return join_few(docs, copies, "left_anti")
 
 
 def spanning_links(nodes: DataFrame, max_distance: int, largest_trie: int, folder: str) -> DataFrame:

@@ -39,6 +39,7 @@ from tierline.llm.corpus import (
     bucket_count,
     id_and_bytes,
     join_few,
+    once,
     one_per_id,
     shuffle_tasks,
     stored,
@@ -100,7 +101,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, crowded_above: int = SEGM
 
     name = unused_name(docs, "spans")
     marked = join_few(docs, spans.withColumnRenamed("spans", name), "left")
-    without_spans = F.arrow_udf(_without_spans, f"struct<{REMOVAL}>")
+    without_spans = once(F.arrow_udf(_without_spans, f"struct<{REMOVAL}>"))
     return with_fields(marked, without_spans(text_bytes(), name)).drop(name)
 
 
