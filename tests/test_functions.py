@@ -82,3 +82,8 @@ def test_huge_and_missing_amounts_do_not_raise(spark):
 def test_halves_of_a_cent_go_away_from_zero(spark):
     amounts = spark.createDataFrame(pa.table({"value": [1.005, -1.005, 2.675, 0.004999]}))
     assert bag(amounts.select(round_to_cents(F.col("value")))) == [(-1.01,), (0.0,), (1.01,), (2.68,)]
+
+
+def test_the_largest_finite_amounts_stay_finite(spark):
+    amounts = spark.createDataFrame(pa.table({"value": [1e303, 1e308]}))
+    assert_same_rows(amounts.agg(sum_money("value"), F.max(round_to_cents("value"))), [(1.00001e308, 1e308)])

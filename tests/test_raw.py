@@ -3,10 +3,12 @@ from dataclasses import replace
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import item, march, raw_frame, write_batch
 from tests.compare import assert_same_rows, bag
 from tierline.analytics.profiles import schema_drift
+from tierline.functions import json_text
 from tierline.plans.layers import bronze_job
 from tierline.plans.refresh import incremental_refresh
 from tierline.sources.raw import MissingBatchError, as_lines
@@ -71,3 +73,16 @@ def test_a_broken_line_fails_its_batch_but_a_blank_one_does_not(zone, lake):
     result = bronze_job(zone, lake, zone.dates())
     assert result.rows == 1
     assert [failure[:2] for failure in result.failures] == [("bronze_not_null_core_fields", 1)]
+
+
+def test_a_line_cannot_forge_the_end_of_its_text(zone):
+    # Made up for the test: an event, then what would close the parser's wrapping, then junk.
+    write_batch(zone, 1, ['{"event_id":"a"},{"_end_of_json_text":1}] junk'])
+    row = zone.inspect().first()
+    assert row.event_id is None and row.corrupt_line.endswith("junk")
+
+
+def test_quoted_values_are_strings_even_beside_repeated_nested_names(spark):
+    line = r'{"o":{"x":1,"x":2},"a":"12.5","b":"true","c":"[x","d":"\"\\","e":-1,"f":false,"g":[],"h":null}'
+    types = spark.range(1).select(json_text.field_types(F.lit(line))).first()[0]
+    assert dict(types) == {"o": "object", **dict.fromkeys("abcd", "string"), "e": "number", "f": "boolean", "g": "array", "h": "null"}

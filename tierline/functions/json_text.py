@@ -5,6 +5,7 @@ next one glued on would pass for an event. Text is therefore parsed inside an ar
 a mark. The mark is the second and last element only if the text was exactly one value.
 """
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -15,7 +16,13 @@ from tierline.schema import Fields, ddl
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 DECIMAL_NUMBER = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
-END_MARK = "_end_of_json_text"
+JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+
+# Random, so that no text can bring an end mark of its own.
+END_MARK = f"_end_{uuid.uuid4().hex}"
+
+# What `tagged_members` puts at the start of every string.
+STRING_TAG = "s"
 
 # Options for writing JSON. By default, Spark cuts times to milliseconds.
 EXACT_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -47,7 +54,15 @@ def object_members(text: Column, value_type: str = "variant") -> Column:
     return _only_object(text, f"map<string,{value_type}>")
 
 
-def last_value(members: Column, reversed_names: Column, name: str) -> Column:
+def tagged_members(text: Column) -> Column:
+    """Like `object_members` read as text, but every name and string starts with `STRING_TAG`.
+
+    A value's first character thus tells its JSON type, even where nested objects repeat names.
+    """
+    return object_members(F.regexp_replace(text, JSON_STRING, f'"{STRING_TAG}$1"'), "string")
+
+
+def last_value(members: Column, reversed_names: Column, name: Column | str) -> Column:
     """Look up a name among `object_members`. A plain lookup would find its first value."""
     return F.get(F.map_values(members), F.size(members) - F.array_position(reversed_names, name).cast("int"))
 
@@ -62,15 +77,29 @@ def typed(text: Column, kind: str) -> Column:
     return (F.when(text.rlike(DECIMAL_NUMBER), text) if kind.lower() == "double" else text).try_cast(kind)
 
 
+def is_lossy(text: Column, value: Column, kind: str) -> Column:
+    """Whether `value`, which `typed` made of the text, might not hold all that the text did."""
+    if kind.lower().startswith(("struct", "array", "map")):
+        return text.isNotNull() & ~F.to_json(value).eqNullSafe(text)
+    return text.isNotNull() & value.isNull()
+
+
 def unquoted(text: Column, name: str, convert: Callable[[Column], Column]) -> Column:
     """Convert the text of an object's field, such as a number's digits; null if it is a string."""
     value = object_fields(text, {name: "variant"})[name]
     return let(value, lambda found: F.when(F.schema_of_variant(found) != "STRING", convert(found.cast("string"))))
 
 
-def without_fields(text: Column, names: list[str]) -> Column:
-    """Rewrite a JSON object without the named fields; null if a nested object repeats a name."""
-    return F.to_json(F.map_filter(object_members(text), lambda name, _: ~name.isin(names)))
+def without_fields(text: Column, names: list[str], but: Column | None = None) -> Column:
+    """Rewrite a JSON object without the named fields, other than those in the array `but`.
+
+    Null if a nested object repeats a name.
+    """
+
+    def stays(name: Column, _: Column) -> Column:
+        return ~name.isin(names) if but is None else ~name.isin(names) | F.array_contains(but, name)
+
+    return F.to_json(F.map_filter(object_members(text), stays))
 
 
 def array_objects(text: Column, name: str) -> Column:
@@ -95,35 +124,31 @@ def shape(text: Column) -> Column:
 def field_types(text: Column) -> Column:
     """List the `field` and `json_type` of a JSON object's members; of repeated names, the last."""
 
-    def describe(members: Column, json_of: Callable[[Column], Column]) -> Column:
-        names, values = F.reverse(F.map_keys(members)), F.reverse(F.map_values(members))
+    def describe(members: Column) -> Column:
+        names = F.reverse(F.map_keys(members))
 
         def last(name: Column) -> Column:
-            value = F.get(values, F.array_position(names, name).cast("int") - 1)
-            return F.struct(name.alias("field"), let(json_of(value), _json_type).alias("json_type"))
+            return F.struct(untagged(name).alias("field"), _json_type(last_value(members, names, name)).alias("json_type"))
 
         return F.transform(F.array_distinct(names), last)
 
-    exact = let(object_members(text), lambda found: describe(found, F.to_json))
-    # If a nested object repeats a name, the values can only be read as text.
-    as_text = let(object_members(text, "string"), lambda found: describe(found, _as_json))
-    return F.coalesce(exact, as_text)
+    return let(tagged_members(text), describe)
 
 
-def _as_json(text: Column) -> Column:
-    """Recover JSON from a value that was read as text, taking for a literal whatever looks like one."""
-    literal = text.rlike(r"\A([\[{]|true\z|false\z)") | text.rlike(DECIMAL_NUMBER)
-    return F.when(text.isNull(), "null").when(literal, text).otherwise('""')
+def untagged(value: Column) -> Column:
+    """The text of a name or a scalar value from `tagged_members`."""
+    return F.when(value.startswith(STRING_TAG), F.substr(value, F.lit(2))).otherwise(value)
 
 
-def _json_type(json: Column) -> Column:
-    """Name the type of a JSON value from its compact text."""
-    first = F.left(json, F.lit(1))
-    return (
-        F.when(first == '"', "string")
-        .when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first.isin("t", "f"), "boolean")
-        .when(first == "n", "null")
-        .otherwise("number")
-    )
+def _json_type(tagged: Column) -> Column:
+    def name_of(first: Column) -> Column:
+        return (
+            F.when(first.isNull(), "null")
+            .when(first == STRING_TAG, "string")
+            .when(first == "{", "object")
+            .when(first == "[", "array")
+            .when(first.isin("t", "f"), "boolean")
+            .otherwise("number")
+        )
+
+    return let(F.left(tagged, F.lit(1)), name_of)

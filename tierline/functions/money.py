@@ -10,17 +10,25 @@ from pyspark.sql import functions as F
 
 MILLIONTHS = 1e6
 
+# Millionths are held divided by this power of two. That loses nothing, and no finite amount overflows.
+HEADROOM = 2.0**20
 
-def _millionths(amount: Column | str) -> Column:
-    return F.rint((F.col(amount) if isinstance(amount, str) else amount) * MILLIONTHS)
+# A double this large has no fraction left to round.
+WHOLE_ABOVE = 2.0**53
+
+
+def _column(amount: Column | str) -> Column:
+    return F.col(amount) if isinstance(amount, str) else amount
 
 
 def sum_money(amount: Column | str, over: WindowSpec | None = None) -> Column:
     """Sum amounts in a group or over a window; null if there are none."""
-    total = F.sum(_millionths(amount))
-    return (total if over is None else total.over(over)) / MILLIONTHS
+    amount, unit = _column(amount), MILLIONTHS / HEADROOM
+    total = F.sum(F.when(F.abs(amount) < WHOLE_ABOVE, F.rint(amount * MILLIONTHS) / HEADROOM).otherwise(amount * unit))
+    return (total if over is None else total.over(over)) / unit
 
 
 def round_to_cents(amount: Column | str) -> Column:
     """Round to two places, halves away from zero, as the decimal amount would."""
-    return F.round(_millionths(amount) / 1e4) / 100
+    amount = _column(amount)
+    return F.when(F.abs(amount) < WHOLE_ABOVE, F.round(F.rint(amount * MILLIONTHS) / 1e4) / 100).otherwise(amount)

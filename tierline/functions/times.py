@@ -2,6 +2,8 @@
 
 from collections.abc import Iterable
 from datetime import date, timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -96,6 +98,25 @@ def iso_dates(dates: date | str | Iterable[date | str]) -> list[str]:
     return sorted({date.fromisoformat(str(day)).isoformat() for day in dates})
 
 
+def runs_of_days(days: Iterable[str]) -> list[tuple[str, str]]:
+    """The first and last day of each run of consecutive days."""
+    runs: list[tuple[str, str]] = []
+    for day in sorted(set(days)):
+        first = runs.pop()[0] if runs and shift_date(runs[-1][1], 1) == day else day
+        runs.append((first, day))
+    return runs
+
+
+def on_utc_days(ts: str, days: Iterable[str]) -> Column:
+    """Whether a time falls on one of some UTC days, as ranges by which Parquet can skip row groups."""
+    ranges = (
+        (F.col(ts) >= utc_midnight(date_literal(first)))
+        & (F.col(ts) < shifted(utc_midnight(date_literal(last)), timedelta(days=1)))
+        for first, last in runs_of_days(days)
+    )
+    return reduce(or_, ranges, F.lit(False))
+
+
 def shift_date(day: date | str, days: int) -> str:
     """Move a date by some days, stopping at either end of the calendar."""
     ordinal = date.fromisoformat(str(day)).toordinal() + days

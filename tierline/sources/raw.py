@@ -6,7 +6,7 @@ from dataclasses import dataclass, field, replace
 from functools import cached_property
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,13 +24,13 @@ from tierline.schema import (
     quoted,
 )
 from tierline.sources import files
-from tierline.sources.tables import DEFAULT_FILE_MB, Table
+from tierline.sources.tables import DEFAULT_FILE_MB, Table, first_values
 
 logger = logging.getLogger(__name__)
 
 LINE_FIELDS = {"value": "string", "dt": "date"}
 
-# The column with the fields of a line that nobody declared, as one JSON object.
+# The column with the fields of a line that nobody declared or that don't fit their type, as one JSON object.
 UNDECLARED = "_extra"
 
 
@@ -64,6 +64,9 @@ def parse_lines(lines: DataFrame, optional_fields: Fields, epoch_times: bool = T
     a usual line is parsed once. Blank lines are skipped. A line that isn't exactly one JSON object
     gives a row of nulls with its text in `corrupt_line`. The two times stay text; with
     `epoch_times`, one that was sent as a number of seconds is written out as ISO-8601.
+
+    No field is lost: `_extra` has the original JSON of the undeclared ones, and of any declared one
+    whose typed value doesn't hold all of it.
     """
     declared = {
         **EVENT_FIELDS,
@@ -77,21 +80,34 @@ def parse_lines(lines: DataFrame, optional_fields: Fields, epoch_times: bool = T
         # Only what doesn't start like a date is parsed again, to tell a number from quoted digits.
         number = json_text.unquoted(line, name, epoch_as_iso_text if epoch_times else lambda digits: digits)
         texts[name] = F.coalesce(F.when(F.substring(texts[name], 5, 1) != "-", number), texts[name])
-    has_others = F.exists(names, lambda name: ~name.isin(list(declared)))
-    others = F.when(has_others, F.coalesce(json_text.without_fields(line, list(declared)), line))
+    texts[ENDPOINT] = endpoint_of(texts[ENDPOINT], texts["_source"])
+    converted = {name: kind for name, kind in declared.items() if kind.lower() != "string"}
+    originals = {name: f"_text_{place}" for place, name in enumerate(converted)}
+    lossy = [F.when(json_text.is_lossy(F.col(originals[name]), F.col(quoted(name)), kind), name) for name, kind in converted.items()]
+    has_others = F.exists(names, lambda name: ~name.isin(list(declared))) | (F.size("_lossy") > 0)
+    others = F.when(has_others, F.coalesce(json_text.without_fields(line, list(declared), F.col("_lossy")), line))
+    carried = [name for name in lines.columns if name != "line"]
     return (
         lines.where(~json_text.is_blank(line))
         .withColumn("_members", evaluated_once(json_text.object_members(line, "string")))
         .withColumn("_names", F.reverse(F.map_keys(members)))
+        .withColumns({original: texts[name] for name, original in originals.items()})
+        .withColumns({name: json_text.typed(F.col(originals[name]), kind) for name, kind in converted.items()})
+        .withColumn("_lossy", F.array_compact(F.array(*lossy)))
         .select(
-            *(json_text.typed(texts[name], kind).alias(name) for name, kind in declared.items()),
+            *(F.col(quoted(name)) if name in converted else texts[name].alias(name) for name in declared),
             others.alias(UNDECLARED),
-            *(name for name in lines.columns if name != "line"),
+            *carried,
             F.when(members.isNull(), line).alias("corrupt_line"),
         )
     )
 
 
+def endpoint_of(endpoint: Column, source: Column) -> Column:
+    """The endpoint that a line came from. Other extractors only record the URL they called, as `_source`."""
+    return F.coalesce(endpoint, F.regexp_replace(source, r"/events\z", ""))
+
+
 def as_lines(events: DataFrame) -> DataFrame:
     """Write each event as one line of JSON, next to its `dt`."""
     fields = [quoted(name) for name in events.columns if name != "dt"]
@@ -126,17 +142,19 @@ class RawZone:
         """List the batches with a file that Spark can see; it skips names like `.jsonl`."""
         found = self.table.data_files(**({} if among is None else {"dt": among}))
         dates = {name.partition("/")[0].removeprefix("dt=") for name in found}
-        for day in sorted(set(self.table.dates()) - dates) if among is None else ():
+        for day in sorted(set(first_values(self.table.folders())) - dates) if among is None else ():
             logger.warning("%s/dt=%s has no visible file and is not a batch", self.path, day)
         return sorted(dates)
 
-    def land(self, lines: DataFrame, dates: Iterable[str] = ()) -> None:
+    def land(self, lines: DataFrame, dates: Iterable[str] = (), from_itself: bool = False) -> None:
         """Store `line` under `dt`, replacing the earlier files of those batches.
 
         Any of `dates` that gets no lines becomes an empty batch, which differs from a missing one.
+        `from_itself` says that some lines were read from those files, and have no other copy.
         """
         dates = list(dates)
-        self.table.replace(lines.select(F.col("line").alias("value"), "dt"), dt=dates)
+        write = self.table.rewrite if from_itself else self.table.replace
+        write(lines.select(F.col("line").alias("value"), "dt"), dt=dates)
         for day in sorted(set(dates).difference(self.dates(dates))):
             self.table.write_empty(f"dt={day}")
 
