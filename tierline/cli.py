@@ -14,6 +14,7 @@ from tierline.plans import compaction, extract, layers, refresh
 from tierline.plans.extract import Extraction
 from tierline.plans.gates import GateResult
 from tierline.plans.lake import Lake
+from tierline.schema import ENDPOINT
 from tierline.sources.api import EventsApi, LiveApi, RateLimit, plan_runs
 from tierline.sources.paging import EnvironmentKey
 from tierline.sources.raw import MissingBatchError, RawZone
@@ -27,7 +28,7 @@ FOLDERS = {
     "bronze": ("BRONZE_EVENTS_PATH", "data/out/bronze/events"),
     "silver": ("SILVER_EVENTS_PATH", "data/out/silver/events"),
     "gold": ("GOLD_DAILY_METRICS_PATH", "data/out/gold/daily_metrics"),
-    "state": ("TIERLINE_STATE_PATH", "data/out/state"),
+    "state": ("TIERLINE_STATE_PATH", None),
 }
 
 COMMANDS = {
@@ -39,8 +40,8 @@ COMMANDS = {
     "gold": "measure silver event dates; without dates, all as one",
     "refresh": "take raw batches to gold; without dates, the whole raw zone as one",
     "resume": "finish the batches that were stopped between layers",
-    "status": "show how far each batch has got",
-    "compact": "rewrite bronze and silver files to the target size",
+    "status": "count the batches by outcome, and list every one that is not published",
+    "compact": "merge the batches' files in bronze and silver to the target size",
 }
 API_COMMANDS = ("run", "extract", "backfill")
 
@@ -71,7 +72,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     )
     for name, (variable, default) in FOLDERS.items():
         parser.add_argument(
-            f"--{name}", default=os.environ.get(variable, default), help=f"default: ${variable} or {default}"
+            f"--{name}", default=os.environ.get(variable, default), help=f"default: ${variable} or {default or 'beside gold'}"
         )
     parser.add_argument("--target-file-mb", type=float, default=os.environ.get("TARGET_FILE_MB", DEFAULT_FILE_MB))
     parser.add_argument("--infer-fields", action="store_true", help="give undeclared raw fields typed columns")
@@ -79,6 +80,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     parser.add_argument("--requests-per-second", type=float, help="the API's rate limit")
     parser.add_argument("--key-on-executors", action="store_true", help="read $EVENTS_API_KEY there, not here")
     options = parser.parse_args(argv)
+    options.state = options.state or f"{options.gold.rstrip('/')}_state"
     if options.command in API_COMMANDS:
         options.base_url = options.base_url or [os.environ.get("EVENTS_API_BASE_URL", "")]
         variable = EnvironmentKey().variable
@@ -106,6 +108,15 @@ def _with_fields(zone: RawZone, lake: Lake, options: argparse.Namespace) -> RawZ
     return zone.with_inferred_fields(options.dates and iso_dates(options.dates), lake.bronze.read().schema)
 
 
+def _print_status(lake: Lake) -> None:
+    status = lake.log.status()
+    for outcome, batches in sorted(status.groupBy("outcome").count().collect()):
+        print(f"{outcome}: {batches}")
+    for batch in status.where("outcome != 'published'").orderBy("dt", ENDPOINT).toLocalIterator():
+        failures = ", ".join(f"{check} ({rows})" for check, rows in batch.failures or ())
+        print(batch.dt, batch[ENDPOINT] or "-", batch.outcome, f"at {batch.stage}", failures)
+
+
 def _run_job(options: argparse.Namespace, zone: RawZone, lake: Lake) -> list[GateResult]:
     match options.command:
         case "bronze":
@@ -121,10 +132,9 @@ def _run_job(options: argparse.Namespace, zone: RawZone, lake: Lake) -> list[Gat
         case "resume":
             return refresh.resume(zone, lake)
         case "status":
-            lake.log.status().orderBy("dt", ascending=False).show(100, truncate=False)
+            _print_status(lake)
         case "compact":
-            for table in (lake.bronze, lake.silver):
-                compaction.compact(table, options.target_file_mb)
+            compaction.compact_lake(lake)
     return []
 
 
@@ -143,7 +153,7 @@ def main(argv: Sequence[str] | None = None, api: EventsApi | None = None) -> int
             results = _run_job(options, _with_fields(zone, lake, options), lake)
         for result in results:
             result.raise_if_failed()
-    except (DataQualityError, MissingBatchError, extract.ExtractionError) as error:
+    except (DataQualityError, MissingBatchError, extract.ExtractionError, compaction.CompactionError) as error:
         logger.error("%s", error)
         return 1
     return 0

@@ -3,18 +3,24 @@
 import logging
 import math
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
+from dataclasses import replace
+from itertools import accumulate, count
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierline.sources.tables import DEFAULT_FILE_MB, MEGABYTE, Table
+from tierline.plans.lake import BY_DAY, Lake
+from tierline.sources.tables import DEFAULT_FILE_MB, MEGABYTE, Table, first_values
 
 logger = logging.getLogger(__name__)
 
 # Small files overstate their content's size, so a rewrite can miss; the next one then knows better.
-MAX_REWRITES = 3
+MAX_REWRITES = 5
+
+
+class CompactionError(RuntimeError):
+    """Some partitions' files could not be brought within the bounds. No rows are lost."""
 
 
 def file_statistics(table: Table) -> DataFrame:
@@ -53,23 +59,41 @@ def compact(table: Table, target_file_mb: float = DEFAULT_FILE_MB, sort_by: str
     """Merge small files and split large ones, and return the number of partitions rewritten.
 
     A partition is left alone if its files average half the target or it has just one, and none
-    exceeds twice the target. A large partition is written by as many tasks as it gets files.
+    exceeds twice the target. A large partition is written by as many tasks as it gets files. The
+    result is checked, and `CompactionError` is raised if repeated rewrites don't meet those bounds.
     """
+    table.recover()
     target = target_file_mb * MEGABYTE
     too_many = F.col("file_count") > F.ceil(F.col("total_bytes") / (target / 2))
     too_large = F.col("largest_bytes") > 2 * target
     keys = table.partition_by
     rewritten = set()
-    for _ in range(MAX_REWRITES):
+    for attempt in count():
         misfits = file_statistics(table).where(too_many | too_large).collect()
         if not misfits:
             break
+        if attempt == MAX_REWRITES:
+            raise CompactionError(f"{table.path}: {len(misfits)} partitions miss a target of {target_file_mb} MB")
         tasks = {row[: len(keys)]: math.ceil(row.total_bytes / target) for row in misfits}
-        rows = table.read(**{keys[0]: {str(partition[0]) for partition in tasks}})
-        # A row's place in its file tells even identical rows apart, and is the same in a retry.
-        place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-        shared_out = spread(rows, keys, tasks, place)
-        table.write_as_is(shared_out.sortWithinPartitions(*keys, sort_by), "overwrite")
+        days = {keys[0]: {str(partition[0]) for partition in tasks}}
+        with table.journaled(table.read(**days), **days) as rows:
+            # A row's place in its file tells even identical rows apart, and is the same in a retry.
+            place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+            table.write_as_is(spread(rows, keys, tasks, place).sortWithinPartitions(*keys, sort_by), "overwrite")
         rewritten.update(tasks)
     logger.info("%s: %d partitions compacted", table.path, len(rewritten))
     return len(rewritten)
+
+
+def compact_lake(lake: Lake) -> None:
+    """Bring the files of bronze and silver to the lake's target size.
+
+    A folder for each batch means a file for each batch, so a table that still has those is first
+    laid out by event date alone, with `dt` as a column. Loads and redeliveries work on either layout.
+    """
+    lake.recover()
+    for table in (lake.bronze, lake.silver):
+        by_day = replace(table, partition_by=BY_DAY)
+        if table.partition_by != BY_DAY and table.has_folders():
+            by_day.rewrite(table.read(), event_date=first_values(table.folders()))
+        compact(by_day, lake.target_file_mb)

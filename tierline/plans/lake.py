@@ -6,8 +6,10 @@ from pyspark.sql import SparkSession
 
 from tierline.plans.runlog import RunLog
 from tierline.schema import ENDPOINT, GOLD_FIELDS, STORED_FIELDS
+from tierline.sources import files
 from tierline.sources.tables import DEFAULT_FILE_MB, Table
 
+BY_DAY, BY_BATCH = ("event_date",), ("event_date", "dt")
 BATCH_METRICS_FIELDS = {**GOLD_FIELDS, "dt": "date", ENDPOINT: "string", "event_month": "date"}
 
 
@@ -16,8 +18,10 @@ class Lake:
     """Bronze, silver and gold, and the state that incremental runs keep beside them.
 
     Inside each event date, bronze and silver have a folder for each batch. A batch thus writes
-    only its own folders, and a few late events never make it rewrite a large old day. Tables
-    with `event_layout=("event_date",)` can be processed by day, but not by batch.
+    only its own folders, and a few late events never make it rewrite a large old day. A table may
+    also be laid out by event date alone, as compaction leaves it; a new batch then adds files, and a
+    redelivery rewrites the dates that held it. A table's layout is read from its folders, and
+    `event_layout` only applies to a lake that has none yet.
     """
 
     spark: SparkSession
@@ -26,7 +30,7 @@ class Lake:
     gold_path: str
     state_path: str
     target_file_mb: float = DEFAULT_FILE_MB
-    event_layout: tuple[str, ...] = ("event_date", "dt")
+    event_layout: tuple[str, ...] = BY_BATCH
 
     @classmethod
     def under(cls, spark: SparkSession, root: str, **options: object) -> "Lake":
@@ -36,11 +40,11 @@ class Lake:
 
     @property
     def bronze(self) -> Table:
-        return self._events(self.bronze_path)
+        return self._events(self.bronze_path, self._layout(self.bronze_path))
 
     @property
     def silver(self) -> Table:
-        return self._events(self.silver_path)
+        return self._events(self.silver_path, self._layout(self.silver_path) or self._layout(self.bronze_path))
 
     @property
     def gold(self) -> Table:
@@ -51,7 +55,8 @@ class Lake:
     def batch_metrics(self) -> Table:
         """What each published batch contributes to gold.
 
-        A day is rebuilt by adding these up, without reading that day's older events again.
+        A day is rebuilt by adding these up, without reading that day's older events again. They
+        are only a cache: where they don't add up to gold, the day is measured from silver.
         """
         return Table(
             self.spark,
@@ -65,5 +70,19 @@ class Lake:
     def log(self) -> RunLog:
         return RunLog(self.spark, f"{self.state_path}/run_log")
 
-    def _events(self, path: str) -> Table:
-        return Table(self.spark, path, STORED_FIELDS, self.event_layout, self.target_file_mb)
+    def recover(self) -> None:
+        """Finish the rewrites of bronze and silver that a crash cut short."""
+        for path in (self.bronze_path, self.silver_path):
+            self._events(path, None).recover()
+
+    def _events(self, path: str, layout: tuple[str, ...] | None) -> Table:
+        return Table(self.spark, path, STORED_FIELDS, layout or self.event_layout, self.target_file_mb)
+
+    def _layout(self, path: str) -> tuple[str, ...] | None:
+        """Tell a stored table's layout from its first and last date."""
+        days = files.matching(self.spark, path, "event_date=*")
+        names = [name for day in {*days[:1], *days[-1:]} for name in files.matching(self.spark, f"{path}/{day}", "[^._]*")]
+        layouts = {BY_BATCH if name.startswith("dt=") else BY_DAY for name in names}
+        if len(layouts) > 1:
+            raise ValueError(f"{path} has dates both with and without folders for batches")
+        return layouts.pop() if layouts else None

@@ -1,8 +1,8 @@
 """The bronze, silver and gold jobs.
 
-Each job reads its input twice, once for the gate and once for the write, however many dates it
-is given. Gold reads it once. Every requested date is gated on its own: a bad one is left as it
-was and doesn't hold up the others. Without dates, all input is gated as one.
+Bronze and silver read their input twice, once for the gate and once for the write, however many dates
+they are given; JSON is parsed only once. Gold reads it once. Every requested date is gated on its own: a
+bad one is left as it was and doesn't hold up the others. Without dates, all input is gated as one.
 """
 
 import logging
@@ -12,17 +12,18 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierline.functions.times import iso_dates, shift_date, utc_date
+from tierline.functions.events import any_null
+from tierline.functions.times import iso_dates, on_utc_days
 from tierline.operators.frames import distinct_dates, join_null_safe, on_dates
 from tierline.operators.layers import add_up_metrics, daily_metrics, to_bronze, to_silver
 from tierline.operators.quality import BRONZE_CHECKS, GOLD_CHECKS, SILVER_CHECKS, Check
 from tierline.plans.gates import GateResult, gate
-from tierline.plans.lake import Lake
+from tierline.plans.lake import BY_BATCH, Lake
 from tierline.plans.scope import Scope
-from tierline.runtime import checkpointed
-from tierline.schema import ENDPOINT, EVENT_FIELDS
-from tierline.sources.raw import RawSource
-from tierline.sources.tables import Table
+from tierline.runtime import checkpointed, staged, staging_folder
+from tierline.schema import ENDPOINT, EVENT_FIELDS, GOLD_FIELDS, GOLD_KEYS, Fields
+from tierline.sources.raw import RawSource, RawZone
+from tierline.sources.tables import Table, first_values
 
 logger = logging.getLogger(__name__)
 
@@ -40,55 +41,64 @@ def bronze_job(raw: RawSource, lake: Lake, dates: Dates | None = None) -> GateRe
 
 def silver_job(lake: Lake, dates: Dates | None = None) -> GateResult:
     """Standardise and check bronze event dates, and replace those dates in silver."""
-    stored = lake.bronze.dates()
-    wanted = stored if dates is None else set(stored).intersection(iso_dates(dates))
+    lake.recover()
+    wanted = first_values(lake.bronze.folders(**({} if dates is None else {"event_date": iso_dates(dates)})))
     return load_silver(lake, Scope.of_dates(lake.spark, "event_date", wanted), as_one=dates is None)
 
 
 def gold_job(
-    lake: Lake, dates: Dates | None = None, day_by_day: bool = False, slack_days: int = 1
+    lake: Lake, dates: Dates | None = None, day_by_day: bool = False, also_replace: Iterable[str] = ()
 ) -> GateResult:
     """Measure and check UTC days of silver, and replace those days in gold.
 
-    An event counts on the UTC day of its time, whichever folder holds it. Folders that were filed
-    by local time are off by a day at most, so `slack_days` either side of each date are read too.
-    `day_by_day` gates each day separately even though no dates are given.
+    An event counts on the UTC day of its time, whichever folder holds it; the files' statistics let
+    a dated run skip all others. `day_by_day` gates each day separately even though no dates are
+    given. The days in `also_replace` are replaced even if silver has nothing for them.
     """
-    if dates is None:
-        metrics = batch_metrics(lake.silver.read(METRIC_INPUTS))
-        days = distinct_dates(metrics, "event_date")
-    else:
-        days = iso_dates(dates)
-        offsets = range(-slack_days, slack_days + 1)
-        folders = {shift_date(day, offset) for day in days for offset in offsets}
-        metrics = batch_metrics(_on_days(lake.silver.read(METRIC_INPUTS, event_date=folders), days))
-    scope = Scope.of_dates(lake.spark, "event_date", days)
+    lake.recover()
+    metrics = batch_metrics(silver_on_days(lake, None if dates is None else iso_dates(dates)))
+    days = distinct_dates(metrics, "event_date") if dates is None else iso_dates(dates)
+    scope = Scope.of_dates(lake.spark, "event_date", sorted({*days, *also_replace}))
     return publish_metrics(lake, metrics, scope, as_one=dates is None and not day_by_day)
 
 
-def load_bronze(raw: RawSource, lake: Lake, scope: Scope, as_one: bool = False) -> GateResult:
-    rows = to_bronze(raw.read(scope.dates))
-    return _load_events("bronze", rows, BRONZE_CHECKS, lake.bronze, scope, as_one)
+def load_bronze(
+    raw: RawSource, lake: Lake, scope: Scope, as_one: bool = False, replace_all: bool = False
+) -> GateResult:
+    """Load raw batches. With `replace_all`, they take the place of everything that bronze holds."""
+    lake.recover()
+    with staging_folder(lake.spark, "parsed") as folder:
+        rows = to_bronze(raw.read(scope.dates))
+        if isinstance(raw, RawZone):
+            rows = staged(rows, f"{folder}/rows")
+        return _load_events("bronze", rows, BRONZE_CHECKS, lake.bronze, scope, as_one, replace_all)
 
 
 def load_silver(lake: Lake, scope: Scope, as_one: bool = False) -> GateResult:
-    rows = to_silver(lake.bronze.read(**scope.folders))
-    return _load_events("silver", rows, SILVER_CHECKS, lake.silver, scope, as_one)
+    lake.recover()
+    return _load_events("silver", to_silver(_read(lake.bronze, scope)), SILVER_CHECKS, lake.silver, scope, as_one)
 
 
 def load_gold(lake: Lake, batches: Scope, as_one: bool = False) -> GateResult:
     """Add batches that are in silver to gold, in place of what they gave it before."""
-    rows = batches.inside(lake.silver.read(METRIC_INPUTS, **batches.folders))
+    lake.recover()
+    rows = batches.inside(_read(lake.silver, batches, METRIC_INPUTS))
     return publish_metrics(lake, batch_metrics(rows), batches, as_one)
 
 
 def restate_gold(lake: Lake, silver: DataFrame, days: Sequence[str]) -> GateResult:
     """Measure some days again from the given events, counting only batches already published."""
     keys = ["event_date", *BATCH_KEYS]
-    published = lake.batch_metrics.read().select(keys)
-    metrics = join_null_safe(batch_metrics(_on_days(silver, days)), published, keys, "left_semi")
+    published = _subtotals(lake, days, BATCH_KEYS).select(keys)
+    metrics = join_null_safe(daily_metrics(silver, by=BATCH_KEYS), published, keys, "left_semi")
     scope = Scope.of_dates(lake.spark, "event_date", days)
-    return publish_metrics(lake, checkpointed(metrics), scope)
+    return publish_metrics(lake, checkpointed(scope.inside(metrics)), scope)
+
+
+def silver_on_days(lake: Lake, days: Sequence[str] | None) -> DataFrame:
+    """What gold needs of the events that happened on some UTC days, or on any."""
+    events = lake.silver.read(METRIC_INPUTS)
+    return events if days is None else events.where(on_utc_days("event_ts", days))
 
 
 def batch_metrics(silver: DataFrame) -> DataFrame:
@@ -100,36 +110,96 @@ def publish_metrics(lake: Lake, metrics: DataFrame, scope: Scope, as_one: bool =
     """Gate batch metrics, then rebuild the gold days that the accepted units touch or touched."""
     groups = add_up_metrics(metrics, by=[] if as_one else scope.keys)
     result = gate("gold", groups, GOLD_CHECKS, scope, as_one)
-    accepted = result.accepted
-    stored = lake.batch_metrics.read()
-    fresh = accepted.inside(metrics).withColumn("event_month", F.trunc("event_date", "month"))
-    days = distinct_dates(fresh.unionByName(accepted.inside(stored)), "event_date")
+    accepted, by_day = result.accepted, scope.keys[0] == "event_date"
+    fresh = accepted.inside(metrics)
+    days = accepted.dates if by_day else _days_touched(lake, fresh, accepted)
     if days:
-        months = {f"{day[:-2]}01" for day in days}
-        kept = accepted.outside(stored.where(on_dates("event_month", months)))
-        current = kept.unionByName(fresh)
-        # Gold goes first: until the contributions change, a retry still finds the old days.
-        gold = add_up_metrics(current.where(on_dates("event_date", days)))
-        lake.gold.replace(gold, event_date=days)
-        lake.batch_metrics.replace(current, event_month=months)
+        stored = _stored_subtotals(lake, days) if by_day else _subtotals(lake, days, scope.keys)
+        current = accepted.outside(stored).unionByName(fresh)
+        # Gold goes first: until the subtotals change, a retry still finds the old days.
+        lake.gold.replace(add_up_metrics(current.where(on_dates("event_date", days))), event_date=days)
+        filed = current.withColumn("event_month", F.trunc("event_date", "month"))
+        lake.batch_metrics.replace(filed, event_month=_months(days))
     logger.info("gold: %d groups accepted, %d days rewritten", result.rows, len(days))
     return result
 
 
-def _on_days(events: DataFrame, days: Sequence[str]) -> DataFrame:
-    return events.withColumn("_day", utc_date("event_ts")).where(on_dates("_day", days)).drop("_day")
+def _days_touched(lake: Lake, fresh: DataFrame, batches: Scope) -> list[str]:
+    """The days that batches have events on now, or had before by the subtotals or by silver's folders."""
+    earlier = batches.inside(lake.batch_metrics.read())
+    days = distinct_dates(fresh.select("event_date").union(earlier.select("event_date")), "event_date")
+    silver = lake.silver
+    emptied = set(silver.folders(**batches.folders)) - set(silver.partitions(**batches.folders)) if silver.partition_by == BY_BATCH else ()
+    return sorted({*days, *first_values(emptied)})
+
+
+def _months(days: Iterable[str]) -> set[str]:
+    return {f"{day[:-2]}01" for day in days}
+
+
+def _stored_subtotals(lake: Lake, days: Sequence[str]) -> DataFrame:
+    return lake.batch_metrics.read(event_month=_months(days)).drop("event_month")
+
+
+def _subtotals(lake: Lake, days: Sequence[str], batch_keys: Sequence[str]) -> DataFrame:
+    """The subtotals of some days' months, made good from silver on those days where gold disagrees."""
+    stored = _stored_subtotals(lake, days)
+    if not lake.gold.partitions(event_date=days) and not lake.batch_metrics.partitions(event_month=_months(days)):
+        return stored
+    expected = add_up_metrics(stored.where(on_dates("event_date", days)))
+    sides = expected.unionByName(lake.gold.read(event_date=days)).groupBy(*GOLD_FIELDS).count()
+    doubtful = distinct_dates(sides.where(F.col("count") != 2), "event_date")
+    if not doubtful:
+        return stored
+    logger.warning("gold: the subtotals of %d days are missing or stale, and are measured from silver", len(doubtful))
+    measured = batch_metrics(silver_on_days(lake, doubtful))
+    # Silver also holds the batches that gold refused, wherever their faulty rows may be.
+    batches = lake.silver.read(METRIC_INPUTS).where(on_dates("dt", distinct_dates(measured, "dt")))
+    refused = batches.where(any_null(GOLD_KEYS)).select(*batch_keys).distinct()
+    published = join_null_safe(measured.where(~any_null(GOLD_KEYS)), refused, batch_keys, "left_anti")
+    return checkpointed(stored.where(~on_dates("event_date", doubtful)).unionByName(published))
+
+
+def _days_holding(table: Table, batches: Scope) -> list[str]:
+    """Find batches in a table without folders for them. The files' statistics rule out most."""
+    return distinct_dates(batches.inside(table.read({"dt": "date", ENDPOINT: "string", "event_date": "date"})), "event_date")
+
+
+def _read(table: Table, scope: Scope, fields: Fields | None = None) -> DataFrame:
+    """Read the folders that hold a scope's units."""
+    has_folders = scope.keys[0] in table.partition_by
+    return table.read(fields, **(scope.folders if has_folders else {"event_date": _days_holding(table, scope)}))
 
 
 def _load_events(
-    layer: str, rows: DataFrame, checks: Sequence[Check], table: Table, scope: Scope, as_one: bool
+    layer: str,
+    rows: DataFrame,
+    checks: Sequence[Check],
+    table: Table,
+    scope: Scope,
+    as_one: bool,
+    replace_all: bool = False,
 ) -> GateResult:
     result = gate(layer, scope.inside(rows), checks, scope, as_one)
-    accepted = result.accepted
-    if accepted.size:
-        rows = accepted.inside(rows)
-        if not accepted.whole_dates and table.partitions(**accepted.folders):
-            neighbours = accepted.outside(table.read(**accepted.folders))
-            rows = rows.unionByName(neighbours, allowMissingColumns=True)
-        table.replace(rows, **accepted.folders)
+    if replace_all:
+        table.replace(rows)
+    elif result.accepted.size:
+        _put(table, result.accepted.inside(rows), result.accepted)
     logger.info("%s: %d rows written", layer, result.rows)
     return result
+
+
+def _put(table: Table, rows: DataFrame, units: Scope) -> None:
+    """Store the rows of some units in place of their earlier ones. Other rows in the same folders stay."""
+    if units.keys[0] not in table.partition_by:
+        held = _days_holding(table, units)
+        if held:
+            others = units.outside(table.read(event_date=held))
+            returning = rows.where(on_dates("event_date", held))
+            table.rewrite(returning.unionByName(others, allowMissingColumns=True), event_date=held)
+        table.append(rows.where(~on_dates("event_date", held)))
+    elif not units.whole_dates and table.partitions(**units.folders):
+        others = units.outside(table.read(**units.folders))
+        table.rewrite(rows.unionByName(others, allowMissingColumns=True), **units.folders)
+    else:
+        table.replace(rows, **units.folders)

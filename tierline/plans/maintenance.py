@@ -1,6 +1,7 @@
 """Corrections to stored events.
 
-Each job first scans a few columns to find the dates that change, then rewrites only those.
+Each job first scans a few columns to find the dates that change, then rewrites only those. The rewrite
+is journaled, so a job that dies at any point only has to be run again.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,7 @@ from tierline.operators.dedupe import keep_greatest
 from tierline.operators.frames import distinct_dates, join_totals, on_dates
 from tierline.operators.layers import to_bronze, with_event_date
 from tierline.plans.lake import Lake
-from tierline.plans.layers import METRIC_INPUTS, restate_gold
+from tierline.plans.layers import restate_gold, silver_on_days
 from tierline.runtime import checkpointed, new_folder, staged
 from tierline.schema import CORE_FIELDS
 from tierline.sources.tables import Table
@@ -35,6 +36,7 @@ def repair_event_dates(table: Table) -> DataFrame:
 
     Returns `rows_before`, `moved_out` and `moved_in` for each date that has rows before or after.
     """
+    table.recover()
     stored = table.read({"event_ts": "timestamp", "event_date": "date"})
     flows = stored.groupBy("event_date", utc_date("event_ts").alias("utc_date")).count()
     rows, zero = F.col("count"), F.lit(0).cast("long")
@@ -48,7 +50,7 @@ def repair_event_dates(table: Table) -> DataFrame:
     report = report.withColumn("rewritten", F.col("moved_out") + F.col("moved_in") > 0)
     days = distinct_dates(report.where("rewritten"), "event_date")
     if days:
-        table.replace(with_event_date(table.read(event_date=days)), event_date=days)
+        table.rewrite(with_event_date(table.read(event_date=days)), event_date=days)
     return report
 
 
@@ -59,6 +61,7 @@ def upsert_events(table: Table, raw: DataFrame) -> DataFrame:
     doesn't; at a tie the stored row stays. Incoming rows that lack a core field are ignored.
     Returns each `event_id` with its `action`: inserted, updated or kept.
     """
+    table.recover()
     stored = table.read().withColumn("_stored", F.lit(True))
     incoming = to_bronze(raw).where(~any_null(CORE_FIELDS)).withColumn("_stored", F.lit(False))
     versions = stored.unionByName(incoming, allowMissingColumns=True)
@@ -71,7 +74,7 @@ def upsert_events(table: Table, raw: DataFrame) -> DataFrame:
         bar = decisions.select(F.col("event_id").alias("_id"), "winner")
         wins = (F.col("event_id") == F.col("_id")) & (F.struct(*PRECEDENCE) >= F.col("winner"))
         winners = best.join(bar, wins, "left_semi").drop("_stored")
-        table.replace(with_event_date(winners), event_date=days)
+        table.rewrite(with_event_date(winners), event_date=days)
     return decisions.select("event_id", "action")
 
 
@@ -106,6 +109,7 @@ def erase_users(lake: Lake, requests: DataFrame) -> DataFrame:
     Returns `rows_before`, `rows_erased` and `users_erased` for each layer and stored date. The raw
     zone is not touched, so run this again after reloading old batches.
     """
+    lake.recover()
     cutoffs = requests.groupBy("user_id").agg(F.max("requested_at").alias("_erase_until"))
     reports = {
         "bronze": _erasure_report(lake.bronze, cutoffs),
@@ -114,11 +118,11 @@ def erase_users(lake: Lake, requests: DataFrame) -> DataFrame:
     # Gold goes first: once silver is rewritten, a retry could no longer tell which days changed.
     days = distinct_dates(reports["silver"], F.explode("erased_days"))
     if days:
-        restate_gold(lake, _spared(lake.silver.read(METRIC_INPUTS), cutoffs), days)
+        restate_gold(lake, _spared(silver_on_days(lake, days), cutoffs), days)
     for table, report in zip((lake.bronze, lake.silver), reports.values()):
         folders = distinct_dates(report.where(F.col("rows_erased") > 0), "event_date")
         if folders:
-            table.replace(_spared(table.read(event_date=folders), cutoffs), event_date=folders)
+            table.rewrite(_spared(table.read(event_date=folders), cutoffs), event_date=folders)
     bronze, silver = (report.select(F.lit(name).alias("layer"), "*") for name, report in reports.items())
     return bronze.unionByName(silver).drop("erased_days")
 

@@ -60,7 +60,9 @@ class Scope:
         return dated if self.whole_dates else self._join(dated, "left_semi")
 
     def outside(self, rows: DataFrame) -> DataFrame:
-        return rows.where(~on_dates(self.keys[0], self.dates)) if self.whole_dates else self._join(rows, "left_anti")
+        if not self.whole_dates:
+            return self._join(rows, "left_anti")
+        return rows.where(~on_dates(self.keys[0], self.dates) | F.isnull(self.keys[0]))
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         """Rows that don't have one of the key columns belong to no unit."""

@@ -4,11 +4,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tierline.sources import files
 
+_TEMPORARY_SCRATCH: ContextVar[str | None] = ContextVar("temporary_scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, as named by `spark.checkpoint.dir`.
@@ -28,7 +31,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """Name a folder in the shared scratch space that nothing else uses."""
-    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    parent = _TEMPORARY_SCRATCH.get() or shared_folder(spark).rstrip("/")
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -39,12 +43,24 @@ def staging_folder(spark: SparkSession, label: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        filesystem, path = files.resolve(spark, folder)
-        filesystem.delete(path, True)
+        files.remove_own(spark, folder)
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove all that a block stages or checkpoints when it ends, for blocks that return no frame."""
+    with staging_folder(spark, "scratch") as folder:
+        outer = _TEMPORARY_SCRATCH.set(folder)
+        try:
+            yield
+        finally:
+            _TEMPORARY_SCRATCH.reset(outer)
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute a frame once and keep it in the shared folder, where it outlives any executor."""
+    if _TEMPORARY_SCRATCH.get():
+        return staged(frame, new_folder(frame.sparkSession, "checkpoint"))
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
@@ -56,7 +72,7 @@ def staged(frame: DataFrame, folder: str, row_group_mb: int = 128) -> DataFrame:
     need, and the planner knows the true size.
     """
     frame.write.option("parquet.block.size", row_group_mb << 20).parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(files.literal(folder))
 
 
 @contextmanager

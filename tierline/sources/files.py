@@ -23,6 +23,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(resolved)
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the caller has just made under a name of its own."""
+    filesystem, resolved = resolve(spark, path)
+    filesystem.delete(resolved, True)
+
+
 def literal(path: str) -> str:
     """Escape a path, so that neither Hadoop nor Spark reads it as a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -1,16 +1,23 @@
 """Tables that are folders of files, laid out by date."""
 
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+import json
+import logging
+import uuid
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tierline.operators.frames import distinct_dates, empty_frame, join_null_safe
-from tierline.runtime import settings
+from tierline.operators.frames import distinct_dates, empty_frame, join_null_safe, on_dates
+from tierline.runtime import settings, staged
 from tierline.schema import Fields, ddl, quoted
 from tierline.sources import files
 
+logger = logging.getLogger(__name__)
+
 MEGABYTE = 1 << 20
 DEFAULT_FILE_MB = 256
 
@@ -20,19 +27,29 @@ SHUFFLE_BYTES_PER_FILE_BYTE = {"parquet": 2.0, "text": 0.4}
 # The partition column of tables that a stream fills: the number of the micro-batch.
 LOAD_ID = "load_id"
 
+# Spark skips names that start with an underscore, so readers of a table see neither of these.
+EMPTIED_MARK = "_EMPTIED"
+JOURNAL = "_rewrites"
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the input table `<data_dir>/<name>.parquet`."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def first_values(folders: Collection[str]) -> list[str]:
+    """The distinct values of the first level of some partition folders, in order."""
+    return sorted({folder.partition("/")[0].partition("=")[2] for folder in folders})
+
+
 @dataclass(frozen=True)
 class Table:
     """A folder with one level of `column=value` folders for each column of `partition_by`.
 
     Methods that take `**where` accept a list of values for any partition column, such as
     `event_date=["2025-03-01"]`, and touch only those folders. No method depends on the session's
-    overwrite mode, and none deletes a folder: all changes go through Spark's writer.
+    overwrite mode, and none deletes a partition's folder: all changes go through Spark's writer. A
+    partition that loses its rows keeps an empty file and a mark, and is no longer listed.
 
     `fields` is the schema of the table while it has no files. If `fixed_schema` is set, it is
     the only schema read; otherwise files with different columns read back as one table.
@@ -48,13 +65,21 @@ class Table:
     format: str = "parquet"
 
     def partitions(self, **where: Collection[str]) -> list[str]:
-        """List partition folders, relative to the table."""
+        """List the partitions that haven't been emptied, as folders relative to the table."""
+        folders = self.folders(**where)
+        emptied = self._emptied(where) if folders else set()
+        return [folder for folder in folders if folder not in emptied]
+
+    def folders(self, **where: Collection[str]) -> list[str]:
+        """List the folders of all partitions that have ever had rows."""
         return self._matching(where)
 
     def dates(self) -> list[str]:
-        """List the values of the first partition column that have a folder."""
-        folders = files.matching(self.spark, self.path, f"{self.partition_by[0]}=*")
-        return [folder.partition("=")[2] for folder in folders]
+        """List the values of the first partition column that haven't been emptied."""
+        return first_values(self.partitions())
+
+    def has_folders(self) -> bool:
+        return bool(files.matching(self.spark, self.path, f"{self.partition_by[0]}=*"))
 
     def data_files(self, **where: Collection[str]) -> list[str]:
         """List the files that readers see; unfinished writes are hidden from them."""
@@ -64,9 +89,9 @@ class Table:
         """Read the table. Naming the `fields` saves the pass over the files' footers."""
         fields = fields or (self.fields if self.fixed_schema else None)
         if where:
-            paths = [files.literal(f"{self.path}/{folder}") for folder in self.partitions(**where)]
+            paths = [files.literal(f"{self.path}/{folder}") for folder in self.folders(**where)]
         else:
-            paths = [files.literal(self.path)] if self.dates() else []
+            paths = [files.literal(self.path)] if self.has_folders() else []
         if not paths:
             return empty_frame(self.spark, fields or self.fields)
         reader = self.spark.read.format(self.format).options(basePath=self.path, lineSep="\n")
@@ -79,29 +104,70 @@ class Table:
     def file_sizes(self) -> DataFrame:
         """The partition columns and the `bytes` of every data file, without opening any."""
         columns = {name: self.fields[name] for name in self.partition_by}
-        if not self.dates():
+        if not self.has_folders():
             return empty_frame(self.spark, {**columns, "bytes": "bigint"})
         listing = self._load(self.spark.read.format("binaryFile"), [files.literal(self.path)])
         keys = [F.col(name).cast(kind) for name, kind in columns.items()]
-        return listing.select(*keys, F.col("length").alias("bytes"))
+        folder = F.concat_ws("/", *(F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in columns))
+        return listing.where(~folder.isin(sorted(self._emptied({})))).select(*keys, F.col("length").alias("bytes"))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in `rows`, and leave all others as they are."""
         self.write_as_is(self._clustered(rows), "overwrite")
 
     def append(self, rows: DataFrame) -> None:
+        """Add rows. An emptied date is overwritten instead, which takes its mark away."""
+        emptied = first_values(self._emptied({})) if len(self.partition_by) == 1 else []
+        if emptied:
+            refills = on_dates(self.partition_by[0], emptied)
+            self.overwrite(rows.where(refills))
+            rows = rows.where(~refills.eqNullSafe(True))
         self.write_as_is(self._clustered(rows), "append")
 
     def replace(self, rows: DataFrame, **where: Collection[str]) -> None:
-        """Like `overwrite`, but selected partitions that get no rows lose their old ones too."""
+        """Like `overwrite`, but selected partitions, by default all, lose their old rows even if they get none."""
         before = self.data_files(**where)
         self.overwrite(rows)
         if before:
             # Every write names its files anew, so a name that is still there wasn't written.
             untouched = set(before).intersection(self.data_files(**where))
-            for folder in sorted({name.rpartition("/")[0] for name in untouched}):
+            for folder in sorted({name.rpartition("/")[0] for name in untouched} - self._emptied(where)):
                 self.write_empty(folder)
 
+    def rewrite(self, rows: DataFrame, **where: Collection[str]) -> None:
+        """Like `replace`, for rows that were read from this table and so may have no other copy."""
+        with self.journaled(rows, **where) as saved:
+            self.replace(saved, **where)
+
+    @contextmanager
+    def journaled(self, rows: DataFrame, **where: Collection[str]) -> Iterator[DataFrame]:
+        """Keep a copy of rows while a block puts them in place of the selected partitions.
+
+        Spark swaps partitions one after another. If the block dies on the way, the copy stays, and
+        `recover` applies it again. Jobs call that before they read a table in order to change it.
+        """
+        folder = f"{self.path}/{JOURNAL}/{uuid.uuid4().hex}"
+        saved = staged(rows, f"{folder}/rows")
+        selected = {name: sorted(values) for name, values in where.items()}
+        plan = {"where": selected, "partition_by": self.partition_by, "schema": rows.schema.jsonValue()}
+        files.publish_text(self.spark, f"{folder}/plan", json.dumps(plan))
+        yield saved
+        # The plan goes first, so that it never stands beside a part of its rows.
+        files.remove_own(self.spark, f"{folder}/plan")
+        files.remove_own(self.spark, folder)
+
+    def recover(self) -> None:
+        """Finish any rewrite that was cut short. Its copy is marked as applied, and left for you to delete."""
+        entries = files.matching(self.spark, f"{self.path}/{JOURNAL}", "*/{plan,applied}")
+        for name in (entry.removesuffix("/plan") for entry in entries if entry.endswith("/plan")):
+            if f"{name}/applied" not in entries:
+                folder = f"{self.path}/{JOURNAL}/{name}"
+                plan = json.loads(files.read_text(self.spark, f"{folder}/plan"))
+                rows = self.spark.read.schema(StructType.fromJson(plan["schema"])).parquet(files.literal(f"{folder}/rows"))
+                replace(self, partition_by=tuple(plan["partition_by"])).replace(rows, **plan["where"])
+                files.publish_text(self.spark, f"{folder}/applied", "")
+                logger.warning("Finished an interrupted rewrite; %s is no longer needed", folder)
+
     def upsert(self, changes: DataFrame, keys: Sequence[str], drop: Column | None = None) -> None:
         """Replace stored rows by key, rewriting only the dates that `changes` has.
 
@@ -110,13 +176,15 @@ class Table:
         """
         column = self.partition_by[0]
         where = {column: distinct_dates(changes, column)}
+        self.recover()
         if where[column]:
             kept = join_null_safe(self.read(**where), changes.select(*keys), keys, "left_anti")
             added = changes if drop is None else changes.where(~drop)
-            self.replace(kept.unionByName(added.select(*kept.columns)), **where)
+            write = self.rewrite if self.partitions(**where) else self.replace
+            write(kept.unionByName(added.select(*kept.columns)), **where)
 
     def write_empty(self, folder: str) -> None:
-        """Make a partition hold one file without rows, with the columns that it had."""
+        """Make a partition hold one file without rows, with the columns that it had, and mark it."""
         path = f"{self.path}/{folder}"
         if self.fixed_schema:
             nothing = empty_frame(self.spark, self.fields).drop(*self.partition_by)
@@ -124,6 +192,7 @@ class Table:
             nothing = empty_frame(self.spark, self.spark.read.format(self.format).load(files.literal(path)).schema)
         with settings(self.spark, self._write_settings()):
             nothing.write.format(self.format).mode("overwrite").save(path)
+        files.publish_text(self.spark, f"{path}/{EMPTIED_MARK}", "")
 
     def write_as_is(self, rows: DataFrame, mode: str) -> None:
         """Write without moving rows: each task makes one file for each partition it holds."""
@@ -156,6 +225,9 @@ class Table:
         with settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
             return reader.load(paths)
 
+    def _emptied(self, where: dict[str, Collection[str]]) -> set[str]:
+        return {name.rpartition("/")[0] for name in self._matching(where, EMPTIED_MARK)}
+
     def _matching(self, where: dict[str, Collection[str]], *below: str) -> list[str]:
         unknown = set(where).difference(self.partition_by)
         if unknown:
