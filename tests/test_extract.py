@@ -84,7 +84,7 @@ def test_endpoints_that_share_a_date_succeed_fail_and_rerun_separately(spark, zo
     answers = [[item("x"), item("y", 0)], [item("x")], [item("z", country="fr")], 404]
     refresh.daily_run(recording(spark, {(url, 1): a for url, a in zip(urls, answers)}), zone, lake, urls, march(1), "k")
     outcomes = ["published", "published", "failed_silver", "failed_raw"]
-    assert bag(lake.log.status().select("_endpoint", "outcome")) == list(zip(urls, outcomes))
+    assert bag(lake.log.status().select("_endpoint", "outcome")) == list(zip([A.rstrip("/"), *urls[1:]], outcomes))
     assert bag(lake.gold.read().select("event_date", "events")) == [(march(0), 1), (march(1), 2)]
 
     api = recording(spark, {(A, 1): [item("w"), item("x")]})

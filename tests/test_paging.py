@@ -7,8 +7,10 @@ import urllib.request
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tierline.sources import paging
+from tierline.sources.api import page_summary
 from tierline.sources.paging import Answer, EnvironmentKey, Pacer, Request
 
 RUN = {"base_url": "https://shop.example/api//", "dt": date(2025, 3, 1)}
@@ -98,3 +100,12 @@ def test_http_requests_and_their_failures(monkeypatch):
     answers = [paging.http_get(request) for _ in range(3)]
     assert sent[0] == ("https://shop.example/events?page_token=a+b%26c", request.headers, {}, 30)
     assert [answer[:2] for answer in answers] == [(200, ("t", 1)), (429, None), (paging.CONNECTION_FAILED, None)]
+
+
+def test_spark_and_the_client_agree_on_what_a_page_is(spark):
+    bodies = [None, "", "[]", "{}", "{} {}", '{"items":', '{"items":null}', '{"items":"[]"}', '{"items":{}}', '{"items":[{},null]}']
+    bodies += ['{"items":["{}"]}', '{"items":[NaN]}', '{"items":[{"a":1,"a":"\\""},{}],"next_page_token":"s1"}']
+    bodies += ['{"next_page_token":""}', '{"next_page_token":7}', '{"items":1,"items":[],"next_page_token":null}']
+    summaries = spark.createDataFrame([(body,) for body in bodies], "body string").select(page_summary(F.col("body"))).collect()
+    pages = [tuple(summary) if summary and summary.items is not None else None for (summary,) in summaries]
+    assert pages == [page and (page.next_token, page.items) for page in map(paging.read_page, bodies)]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions import json_text
+from tierline.functions.reuse import let
 from tierline.operators.frames import distinct_dates, on_dates
 from tierline.operators.pages import Lineage, stamped_items
 from tierline.plans.layers import Dates
@@ -17,7 +18,7 @@ from tierline.runtime import checkpointed, staging_folder
 from tierline.schema import ENDPOINT
 from tierline.sources.api import EventsApi, fetch_once, outcomes_of, pages_of, plan_runs
 from tierline.sources.paging import ApiKey, EnvironmentKey, key_text
-from tierline.sources.raw import RawZone
+from tierline.sources.raw import RawZone, endpoint_of
 
 logger = logging.getLogger(__name__)
 
@@ -76,7 +77,9 @@ def extract_runs(
             pages = landed.inside(pages_of(fetched).withColumn(ENDPOINT, F.col("base_url")))
             # A run's pages were fetched by one task, so they are shared out before they are unpacked.
             lines = stamped_items(pages.hint("rebalance"), lineage or Lineage()).select("dt", "line")
-            zone.land(lines.unionByName(_other_endpoints(zone, landed)), landed.dates)
+            zone.table.recover()
+            earlier = zone.dates(landed.dates)
+            zone.land(lines.unionByName(_other_endpoints(zone, earlier, landed)), landed.dates, bool(earlier))
     if log:
         log.record("raw", _as_verdicts(outcomes))
     logger.info("raw: %d runs landed", landed.size)
@@ -99,11 +102,11 @@ def backfill(
     return [extract_runs(api, zone, wanted.where(on_dates("dt", step)), key, log) for step in steps]
 
 
-def _other_endpoints(zone: RawZone, landed: Scope) -> DataFrame:
+def _other_endpoints(zone: RawZone, dates: list[str], landed: Scope) -> DataFrame:
     """The lines that other runs have landed for the same dates."""
-    endpoint = json_text.object_fields(F.col("line"), {ENDPOINT: "string"})[ENDPOINT]
-    earlier = zone.lines(zone.dates(landed.dates)).withColumn(ENDPOINT, endpoint)
-    return landed.outside(earlier).select("dt", "line")
+    lineage = json_text.object_fields(F.col("line"), {ENDPOINT: "string", "_source": "string"})
+    endpoint = let(lineage, lambda found: endpoint_of(found[ENDPOINT], found["_source"]))
+    return landed.outside(zone.lines(dates).withColumn(ENDPOINT, endpoint)).select("dt", "line")
 
 
 def _as_verdicts(outcomes: DataFrame) -> DataFrame:

@@ -11,10 +11,12 @@ from functools import partial
 from typing import Protocol
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tierline.functions import json_text
+from tierline.functions.reuse import evaluated_once, let
 from tierline.functions.times import iso_dates
 from tierline.operators.frames import dates_frame
 from tierline.runtime import staged
@@ -35,9 +37,9 @@ class EventsApi(Protocol):
 def plan_runs(
     spark: SparkSession, base_urls: str | Iterable[str], dates: date | str | Iterable[date | str]
 ) -> DataFrame:
-    """Make one run for each endpoint and date."""
+    """Make one run for each endpoint and date. Trailing slashes don't make another endpoint."""
     given = [base_urls] if isinstance(base_urls, str) else list(base_urls or ())
-    urls = sorted({(url or "").strip() for url in given})
+    urls = sorted({(url or "").strip().rstrip("/") for url in given})
     if not urls or not all(urls):
         raise ValueError("The API's base URL is missing or blank")
     days = dates_frame(spark, "dt", iso_dates(dates))
@@ -64,6 +66,24 @@ def pages_of(fetched: DataFrame) -> DataFrame:
     return fetched.where(F.isnull("outcome")).select(*RUN_KEYS, "page_no", "body")
 
 
+def page_summary(body: Column) -> Column:
+    """A body's `next_token` and number of `items`, which is null unless it is a page as `paging.read_page` judges."""
+
+    def summary(members: Column) -> Column:
+        def member(name: str) -> Column:
+            return json_text.last_value(members, F.reverse(F.map_keys(members)), json_text.STRING_TAG + name)
+
+        def count(items: Column) -> Column:
+            return F.when(F.forall(items, lambda item: item.startswith("{")), F.size(items))
+
+        has_items = F.map_contains_key(members, json_text.STRING_TAG + "items")
+        items = F.when(has_items, let(json_text.typed(member("items"), "array<string>"), count)).otherwise(0)
+        token = F.nullif(json_text.untagged(member("next_page_token")), F.lit(""))
+        return F.when(members.isNotNull(), F.struct(token.alias("next_token"), items.cast("long").alias("items")))
+
+    return let(json_text.tagged_members(body), summary)
+
+
 @dataclass(frozen=True)
 class RateLimit:
     """At most `connections` tasks call the API, and each gets an equal share of the rate."""
@@ -112,13 +132,21 @@ class RecordedApi:
     def runs(self) -> DataFrame:
         return self.responses.select(*RUN_KEYS).distinct()
 
+    def _as_recorded(self, runs: DataFrame) -> DataFrame:
+        """Add each run's `recorded_url`: its own or, failing that, its own with trailing slashes."""
+        bare = F.rtrim("base_url", F.lit("/")).alias("base_url")
+        spellings = self.responses.groupBy(bare, "dt").agg(F.min("base_url").alias("recorded_url"))
+        asked = runs.select(*RUN_KEYS).distinct().join(spellings, list(RUN_KEYS), "left")
+        return asked.withColumn("recorded_url", F.coalesce("recorded_url", "base_url"))
+
     def walk(self, runs: DataFrame, key: ApiKey) -> DataFrame:
         """Walk the runs without their bodies, so that even a huge run moves only its tokens."""
         tasks, interval = _tasks_and_interval(runs, self.limit)
-        answers = self.responses.select(*RUN_KEYS, "response_id", "page_token", "status", "body")
-        summary_schema = answers.drop("body").schema.toNullable()
-        summaries = answers.mapInArrow(
-            paging.summarise_bodies, summary_schema.add("next_token", "string").add("items", "long")
+        summaries = (
+            self.responses.withColumnRenamed("base_url", "recorded_url")
+            .join(self._as_recorded(runs), ["recorded_url", "dt"])
+            .withColumn("page", evaluated_once(page_summary(F.col("body"))))
+            .select(*RUN_KEYS, "response_id", "page_token", "status", "page.next_token", "page.items")
         )
         return (
             summaries.unionByName(runs.select(*RUN_KEYS), allowMissingColumns=True)

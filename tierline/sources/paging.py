@@ -248,13 +248,3 @@ def fetch_recorded(
                 yield from walk_run(run, key, Replay(answers), pacer)
 
     return _batches(walk_all())
-
-
-def summarise_bodies(responses: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each `body` by the page's `next_token` and its number of `items`."""
-    for batch in responses:
-        pages = [read_page(body.as_py()) for body in batch["body"]]
-        tokens = pa.array([page and page.next_token for page in pages], pa.string())
-        items = pa.array([page and page.items for page in pages], pa.int64())
-        summary = batch.drop_columns(["body"]).append_column("next_token", tokens)
-        yield summary.append_column("items", items)
