@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierline.functions.events import any_of, is_type
-from tierline.functions.times import date_literal, shift_date, shifted, utc_date, utc_midnight
+from tierline.functions.times import date_literal, runs_of_days, shift_date, shifted, utc_date, utc_midnight
 from tierline.operators import timeline
-from tierline.operators.frames import distinct_dates
+from tierline.operators.frames import distinct_dates, on_dates
 from tierline.operators.layers import to_silver
 from tierline.operators.timeline import SESSION_GAP
 from tierline.runtime import checkpointed
 from tierline.sources.snapshots import Snapshots
-from tierline.sources.tables import Table
-from tierline.streaming.runner import newest_batch, start_query
+from tierline.sources.tables import LOAD_ID, Table
+from tierline.streaming.runner import start_query
+from tierline.streaming.state import DatedState
 
 SESSION_FIELDS = {
     "user_id": "string",
@@ -59,7 +60,8 @@ class SessionStream:
     """Keeps a table of sessions, which an event can extend or join however late it is.
 
     The table is its own state. Adding events to it twice would count them twice, so a micro-batch
-    first saves the changes it is going to make, and a repeat applies those same changes.
+    first saves the changes it is going to make, and a repeat applies those same changes. It reads
+    only the dates near its events, reaching back by as many days as the longest session has spanned.
     """
 
     spark: SparkSession
@@ -80,15 +82,20 @@ class SessionStream:
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         if not self.changes.has(batch_id):
-            self.changes.save(batch_id, self._changes(batch))
+            longest = self.changes.note(batch_id - 1) or 0
+            changes = checkpointed(self._changes(batch, longest))
+            spanned = changes.agg(F.max(F.datediff(utc_date("session_end"), "event_date"))).first()[0]
+            self.changes.save(batch_id, changes, max(longest, spanned or 0))
         keys = ["user_id", "session_start"]
         self.sessions.upsert(self.changes.read(batch_id), keys, drop=F.col("superseded"))
 
-    def _changes(self, batch: DataFrame) -> DataFrame:
+    def _changes(self, batch: DataFrame, longest_days: int) -> DataFrame:
         pieces = checkpointed(timeline.session_pieces(to_silver(batch), self.gap))
         days = distinct_dates(pieces, F.explode(F.array(utc_date("session_start"), utc_date("session_end"))))
+        reach = self.gap.days + 1
+        starts = {shift_date(day, offset) for day in days for offset in range(-longest_days - reach, reach + 1)}
         nearby = (
-            self.sessions.read()
+            self.sessions.read(event_date=starts)
             .where(self._reaches(days))
             .join(pieces.select("user_id"), "user_id", "left_semi")
             .select(pieces.columns)
@@ -106,13 +113,10 @@ class SessionStream:
 
     def _reaches(self, days: Sequence[str]) -> Column:
         """Select sessions within a gap of the days, in a form that lets Parquet skip other files."""
-        listed = set(days)
-        firsts = [day for day in days if shift_date(day, -1) not in listed - {day}]
-        lasts = [day for day in days if shift_date(day, 1) not in listed - {day}]
         return any_of(
             (F.col("session_end") >= shifted(utc_midnight(date_literal(first)), -self.gap))
             & (F.col("session_start") <= shifted(utc_midnight(date_literal(last)), timedelta(days=1) + self.gap))
-            for first, last in zip(firsts, lasts)
+            for first, last in runs_of_days(days)
         )
 
 
@@ -121,8 +125,9 @@ class CartStream:
     """Settles each cart as bought, if its user buys the product `within` a time, or as abandoned.
 
     The purchase may come in a batch up to `batch_days` before or after the cart's. Batches have to
-    arrive in `dt` order. A cart is written once no such batch can come any more, and carts and
-    purchases are forgotten as soon as they can't match.
+    arrive in `dt` order. A cart is written once no such batch can come any more, and a
+    batch's carts and purchases are forgotten once none of them can match. A micro-batch that brings
+    no new `dt` only adds its own rows.
     """
 
     spark: SparkSession
@@ -135,30 +140,39 @@ class CartStream:
         return Table(self.spark, f"{self.path}/carts", CART_FIELDS, ("dt",), fixed_schema=True)
 
     @property
-    def state(self) -> Snapshots:
-        return Snapshots(self.spark, f"{self.path}/state", CART_EVENT_FIELDS)
+    def state(self) -> DatedState:
+        return DatedState(self.spark, f"{self.path}/state", CART_EVENT_FIELDS, "dt")
 
     def start(self, bronze: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         return [start_query(bronze, self.update, f"{self.path}/progress", every)]
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        """Process one micro-batch. It starts from the state before it, so it can be repeated."""
-        clock = newest_batch(batch, self.state.note(batch_id - 1))
-        is_cart, is_purchase = is_type("add_to_cart"), is_type("purchase")
-        arrived = to_silver(batch).where((is_cart | is_purchase) & F.isnotnull("product_id"))
-        known = self.state.read(batch_id - 1).unionByName(arrived.select(*CART_EVENT_FIELDS))
+        """Process one micro-batch. It goes by the clock before it, so it can be repeated."""
+        before = self.state.clock(batch_id)
+        if before:
+            self.state.forget_before(shift_date(before, -2 * self.batch_days))
+        is_relevant = (is_type("add_to_cart") | is_type("purchase")) & F.isnotnull("product_id")
+        self.state.add(to_silver(batch).where(is_relevant), batch_id)
+        now = self.state.advance_clock(batch, batch_id)
+
         # The newest batch may be incomplete, so carts that could match in it still wait.
-        age = F.datediff(date_literal(clock), "dt") if clock else F.lit(0)
-        self._settle(known.where(is_cart & (age > self.batch_days)), known.where(is_purchase))
-        horizon = F.when(is_cart, self.batch_days).otherwise(2 * self.batch_days)
-        self.state.save(batch_id, known.where(age <= horizon), clock)
+        due = set(self.state.dates()) - self._waiting(now)
+        newly_due, overdue = due & self._waiting(before), due.intersection(distinct_dates(batch, "dt"))
+        self._settle(newly_due | overdue, on_dates("dt", newly_due) | (F.col(LOAD_ID) == batch_id))
 
     def settle_waiting(self) -> None:
         """Settle the carts that still wait, once the stream has ended. A restart can revise them."""
-        known = self.state.read(self.state.latest())
-        self._settle(known.where(is_type("add_to_cart")), known.where(is_type("purchase")))
+        self._settle(self._waiting(self.state.clock()), F.lit(True))
+
+    def _waiting(self, clock: str | None) -> set[str]:
+        return {day for day in self.state.dates() if clock is None or day >= shift_date(clock, -self.batch_days)}
 
-    def _settle(self, carts: DataFrame, purchases: DataFrame) -> None:
+    def _settle(self, dates: set[str], chosen: Column) -> None:
+        if not dates:
+            return
+        carts = self.state.read(dates).where(is_type("add_to_cart") & chosen).drop(LOAD_ID)
+        nearby = {shift_date(day, offset) for day in dates for offset in range(-self.batch_days, self.batch_days + 1)}
+        purchases = self.state.read(nearby).where(is_type("purchase"))
         keys = ["user_id", "product_id", "dt"]
         near = F.sequence(F.date_sub("dt", self.batch_days), F.date_add("dt", self.batch_days))
         offers = purchases.select("user_id", "product_id", F.explode(near).alias("dt"), "event_ts", "event_id")
