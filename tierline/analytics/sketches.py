@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from tierline.functions.times import seconds_between, utc_date, utc_month
 from tierline.operators.layers import folded, parse_times
+from tierline.runtime import checkpointed
 
 # A HyperLogLog sketch with 2^15 buckets takes at most 32 KB and is off by about 0.6%.
 SKETCH_BUCKET_BITS = 15
 
+PLATFORMS_PER_GROUP = 128
+
 # Quantiles are off by at most one part in this many of a group's rows.
 QUANTILE_ACCURACY = 2_000
 
@@ -47,20 +50,25 @@ def audience_overlap(silver: DataFrame) -> DataFrame:
     """Estimate the users whom each two platforms share in a month.
 
     Users are never paired. The join is between one sketch for each month and platform, and each of
-    its rows is a row of the result.
+    its rows is a row of the result. Platforms are free text, so a month's are dealt into groups,
+    and each two groups meet in a task of their own.
     """
-    audiences = (
+    audiences = checkpointed(
         silver.where(F.isnotnull("platform"))
         .groupBy(utc_month("event_ts").alias("month_start"), "platform")
         .agg(_user_sketch().alias("sketch"))
         .withColumn("users", F.hll_sketch_estimate("sketch"))
     )
-    a, b = (audiences.toDF("month_start", f"platform_{x}", f"sketch_{x}", f"users_{x}") for x in "ab")
+    sizes = audiences.groupBy("month_start").agg(F.ceil(F.count("*") / PLATFORMS_PER_GROUP).alias("groups"))
+    dealt = audiences.join(sizes, "month_start").select(
+        *audiences.columns, F.pmod(F.xxhash64("platform"), "groups"), F.explode(F.sequence(F.lit(0), F.col("groups") - 1))
+    )
+    a, b = (dealt.toDF("month_start", f"platform_{x}", f"sketch_{x}", f"users_{x}", f"group_{x}", f"group_{y}") for x, y in ("ab", "ba"))
     total = F.col("users_a") + F.col("users_b")
     union = F.hll_sketch_estimate(F.hll_union("sketch_a", "sketch_b"))
     either = F.least(F.greatest(union, "users_a", "users_b"), total)
     return (
-        a.join(b, "month_start")
+        a.join(b, ["month_start", "group_a", "group_b"])
         .where(F.col("platform_a") < F.col("platform_b"))
         .select("month_start", "platform_a", "platform_b", "users_a", "users_b", either.alias("users_either"))
         .withColumn("users_both", total - F.col("users_either"))

@@ -2,21 +2,22 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierline.functions.times import date_literal, utc_date
 from tierline.runtime import checkpointed
 
-PROFILE_WEEKS = 8
-LEVEL_WEEKS = 4
+# All history counts, but a day this old counts half as much as yesterday.
+PROFILE_HALF_LIFE_DAYS = 28
+LEVEL_HALF_LIFE_DAYS = 10
 
 
 def traffic_forecast(silver: DataFrame, cutoff: date, horizon_days: int = 14) -> DataFrame:
     """Forecast the days from the cutoff on, beside what happened and beside repeating last week.
 
     A forecast is the country's recent level times a weekday factor that all countries share. Both
-    are medians, so that one peak day or outage doesn't carry into the forecast.
+    are medians that favour recent days, so that one peak day or outage doesn't carry into the forecast.
     """
     day = F.col("day")
     offset = F.datediff(utc_date("event_ts"), date_literal(cutoff)).alias("day")
@@ -24,7 +25,7 @@ def traffic_forecast(silver: DataFrame, cutoff: date, horizon_days: int = 14) ->
     series = (
         counts.where(day < 0)
         .groupBy("country")
-        .agg(F.greatest(F.min(day), F.lit(-7 * PROFILE_WEEKS)).alias("first_day"))
+        .agg(F.min(day).alias("first_day"))
         .select("country", F.explode(F.sequence("first_day", F.lit(horizon_days - 1))).alias("day"))
         .join(counts, ["country", "day"], "left")
         .select("country", day, F.pmod(day, F.lit(7)).alias("weekday"), F.coalesce("count", F.lit(0)).alias("events"))
@@ -36,11 +37,11 @@ def traffic_forecast(silver: DataFrame, cutoff: date, horizon_days: int = 14) ->
         .agg(F.sum("events").alias("events"))
         .withColumn("factor", F.try_divide("events", usual_day))
         .groupBy("weekday")
-        .agg(F.median("factor").alias("factor"))
+        .agg(_fading_median(F.col("factor"), PROFILE_HALF_LIFE_DAYS).alias("factor"))
     )
     factor = F.coalesce("factor", F.lit(1.0))
-    recent = F.when(day.between(-7 * LEVEL_WEEKS, -1), F.try_divide("events", factor))
-    level = F.median(recent).over(Window.partitionBy("country"))
+    past = F.when(day < 0, F.try_divide("events", factor))
+    level = _fading_median(past, LEVEL_HALF_LIFE_DAYS).over(Window.partitionBy("country"))
     last_week = F.max(F.when(day.between(-7, -1), F.col("events")))
     return (
         series.join(factors, "weekday", "left")
@@ -53,3 +54,9 @@ def traffic_forecast(silver: DataFrame, cutoff: date, horizon_days: int = 14) ->
         )
         .where(F.col("event_date") >= date_literal(cutoff))
     )
+
+
+def _fading_median(value: Column, half_life_days: float) -> Column:
+    """A median in which each row weighs less the further its `day` lies before the cutoff."""
+    weight = F.ceil(1e9 * F.pow(2.0, F.least("day", F.lit(0)) / half_life_days)) + 1
+    return F.percentile(value, 0.5, weight)

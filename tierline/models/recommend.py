@@ -7,6 +7,7 @@ products of each aisle, and users are never paired with the whole catalogue.
 """
 
 from datetime import date
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,8 @@ from tierline.operators.ranks import distribution, top_places
 from tierline.operators.timeline import with_following
 from tierline.runtime import checkpointed, staged, staging_folder
 
-AISLE_ITERATIONS = 3
+# A user's share of a shelf is fetched in blocks of this many ranks, so no row or task holds all of it.
+RANKS_PER_BLOCK = 1_024
 
 # A product that was seen this many days ago says 1/e as much about a user as one seen today.
 FADING_DAYS = 60
@@ -47,6 +49,7 @@ def learn_aisles(events: DataFrame) -> DataFrame:
 
     A product joins the aisle with which it shares the most moves beyond what chance would give.
     It only ever joins an aisle at least as busy as its own, which keeps labels from swapping.
+    The rounds end when the labels come out as they have before: at once if none moves any more.
     """
     moves = with_following(events, ["product_id"]).where(F.col("next_1.product_id") != F.col("product_id"))
     ends = F.array("product_id", "next_1.product_id")
@@ -62,9 +65,14 @@ def learn_aisles(events: DataFrame) -> DataFrame:
         total = links.agg(F.sum("weight")).first()[0] or 1
         labels = links.groupBy("product_id").agg(F.sum("weight").alias("degree"))
         labels = labels.withColumn("aisle", F.col("product_id"))
-        for iteration in range(AISLE_ITERATIONS):
-            labels = _relabel(links, staged(labels, f"{folder}/{iteration}"), total)
-        return checkpointed(labels.drop("degree"))
+        seen = set()
+        for iteration in count():
+            labels = staged(labels, f"{folder}/{iteration}")
+            digest = labels.agg(F.bit_xor(F.xxhash64("product_id", "aisle"))).first()[0]
+            if digest in seen:
+                return checkpointed(labels.drop("degree"))
+            seen.add(digest)
+            labels = _relabel(links, labels, total)
 
 
 def _relabel(links: DataFrame, labels: DataFrame, total: int) -> DataFrame:
@@ -107,8 +115,11 @@ def best_unseen(seen: DataFrame, catalogue: DataFrame, k: int) -> DataFrame:
     )
     taste = F.when(F.isnull("shelf"), 0.0).otherwise(F.col("interest") / F.col("shelf_users"))
     prior = PRIOR_PRODUCTS / catalogue.agg(F.sum("users")).scalar()
-    needed = F.sequence(F.lit(0).cast("long"), F.least(F.col("seen") + k, "size") - 1)
-    wanted = join_null_safe(tastes, shelves, ["shelf"]).select(
+    last_rank, first = F.least(F.col("seen") + k, "size") - 1, F.col("first")
+    block_starts = F.sequence(F.lit(0).cast("long"), last_rank, F.lit(RANKS_PER_BLOCK).cast("long"))
+    blocks = join_null_safe(tastes, shelves.hint("rebalance"), ["shelf"]).withColumn("first", F.explode(block_starts))
+    needed = F.sequence(first, F.least(first + RANKS_PER_BLOCK - 1, last_rank))
+    wanted = blocks.repartition("user_id", "shelf", "first").select(
         "user_id", "shelf", (taste + prior).alias("taste"), F.explode(needed).alias("below")
     )
     candidates = (

@@ -6,18 +6,18 @@ of the plan, so every branch of it and every retried task agrees on them.
 """
 
 import math
-from collections import Counter
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from tierline.functions.json_text import EXACT_TIMES
 from tierline.functions.reuse import let
+from tierline.runtime import new_folder, staged
 
 CHUNKS_PER_PARTITION = 4
-MAX_CHUNKS = 2048
+ROWS_PER_CHUNK = 20_000_000
 
 # The sampled rows are called marks. Several for each chunk even out the sizes and keep overlaps small.
 MARKS_PER_CHUNK = 16
@@ -27,10 +27,12 @@ def with_chunks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], over
     """Add `chunk`, which never falls along a key's `order`, and `split`, which is true for large keys.
 
     Only rows that are equal in `keys` and `order` can't be divided. With an `overlap`, a chunk also
-    gets copies of at least that many of the following rows, for which `own` is false.
+    gets copies of at least that many of the following rows, for which `own` is false. The rows
+    are stored first, so their source is read once; pass only the columns that are needed.
     """
     if overlap > MARKS_PER_CHUNK:
         raise ValueError(f"Chunks can overlap by {MARKS_PER_CHUNK} rows at most")
+    rows = staged(rows, new_folder(rows.sparkSession, "chunks"))
     key, place = F.struct(*keys), F.struct(*keys, *order)
     places = rows.select(place.alias("place"), key.alias("key"))
     sample = _marks_of_large_keys(places)
@@ -38,23 +40,23 @@ def with_chunks(rows: DataFrame, keys: Sequence[str], order: Sequence[str], over
         return rows.withColumns({"chunk": F.lit(0), "own": F.lit(True), "split": F.lit(False)})
 
     marks = _sorted_literal(sample, places.schema["place"].dataType)
-    large_keys = _sorted_literal(set(sample.values()), places.schema["key"].dataType)
+    is_large = F.xxhash64(key).isin(sorted(set(sample.values())))
     copies = let(place, lambda value: _copies(value, marks, len(sample), overlap))
     whole = F.array(_copy(F.lit(0), own=True, split=False))
-    return rows.select("*", F.inline(F.when(F.array_contains(large_keys, key), copies).otherwise(whole)))
+    return rows.select("*", F.inline(F.when(is_large, copies).otherwise(whole)))
 
 
-def _marks_of_large_keys(places: DataFrame) -> dict[str, str]:
-    """Sample a bounded number of places, and keep those whose key fills more than a chunk.
+def _marks_of_large_keys(places: DataFrame) -> dict[str, int]:
+    """Sample a few places for each chunk's worth of rows, and keep those whose key fills more than one.
 
-    Returns each such place with its key, both as JSON.
+    Returns each such place as JSON, with the hash of its key.
     """
-    partitions = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = min(partitions * CHUNKS_PER_PARTITION, MAX_CHUNKS) * MARKS_PER_CHUNK
-    sample = places.sample(wanted / max(places.count(), wanted), seed=0)
-    marks = dict(sample.select(F.to_json("place", EXACT_TIMES), F.to_json("key", EXACT_TIMES)).collect())
-    counts = Counter(marks.values())
-    return {place: key for place, key in marks.items() if counts[key] > MARKS_PER_CHUNK}
+    partitions, rows = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions")), places.count()
+    wanted = max(partitions * CHUNKS_PER_PARTITION, rows // ROWS_PER_CHUNK) * MARKS_PER_CHUNK
+    sample = places.sample(wanted / max(rows, wanted), seed=0)
+    marks = sample.select(F.to_json("place", EXACT_TIMES).alias("place"), F.xxhash64("key").alias("key"))
+    marks = marks.repartition("key").distinct().withColumn("marks", F.count("*").over(Window.partitionBy("key")))
+    return dict(marks.where(F.col("marks") > MARKS_PER_CHUNK).drop("marks").collect())
 
 
 def _sorted_literal(texts: Iterable[str], kind: DataType) -> Column:

@@ -29,8 +29,9 @@ def with_following(
 ) -> DataFrame:
     """Add the structs `next_1` to `next_<steps>`, with `columns` of the user's following events.
 
-    They are null from where the session ends.
+    They are null from where the session ends. Besides `columns`, only the user and the order are kept.
     """
+    events = events.select(*dict.fromkeys(("user_id", *EVENT_ORDER, *columns)))
     in_order = Window.partitionBy("user_id", "chunk").orderBy(*EVENT_ORDER)
     micros = F.unix_micros("event_ts")
     times = [micros, *(F.lead(micros, step).over(in_order) for step in range(1, steps + 1))]
@@ -146,7 +147,7 @@ def value_periods(events: DataFrame, column: str) -> DataFrame:
     value = F.col(column)
     in_chunk = Window.partitionBy("user_id", "chunk").orderBy(*EVENT_ORDER)
     pieces = (
-        with_chunks(events, ["user_id"], EVENT_ORDER)
+        with_chunks(events.select("user_id", *EVENT_ORDER, column), ["user_id"], EVENT_ORDER)
         .withColumn("changed", value != F.lag(value).over(in_chunk))
         .withColumn("changes", F.count_if("changed").over(in_chunk))
         .groupBy("user_id", "chunk", "changes", column)
