@@ -30,6 +30,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("needs TEST_DATA_DIR")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

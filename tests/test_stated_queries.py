@@ -11,8 +11,8 @@ ALL_OR_NOTHING = (loads.bronze_events, loads.silver_events, loads.full_refresh)
 
 
 @pytest.mark.parametrize(("query", "sql"), STATED_QUERIES, ids=[query.__name__ for query, _ in STATED_QUERIES])
-def test_query_matches_its_sql(spark, awkward_dir, sample_root, query, sql):
-    data_dir = str(sample_root / "sf0.001") if query in ALL_OR_NOTHING else awkward_dir
+def test_query_matches_its_sql(spark, awkward_dir, request, query, sql):
+    data_dir = str(request.getfixturevalue("sample_root") / "sf0.001") if query in ALL_OR_NOTHING else awkward_dir
     assert assert_matches_sql(query(spark, data_dir), data_dir, sql) > 0
 
 
