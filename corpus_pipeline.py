@@ -31,7 +31,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that nearly repeat an earlier document, and drop the documents that this empties."""
     cleaned = passages.remove_repeated_passages(_boxed(docs))
-    cleaned = cleaned.where((F.col("n_removed_words") == 0) | (F.col("n_removed_words") < F.col("n_words")))
+    cleaned = cleaned.where((F.col("n_removed_words") == 0) | F.col("text").rlike(r"\S"))
     document = F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         recounted = F.when(F.col("n_removed_words") > 0, F.length("text")).otherwise(F.col("document.n_chars"))

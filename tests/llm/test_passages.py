@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import by_id, documents, odd_rows, prose, words
-from tierline.llm.passages import PassageRule, compact_windows, remove_repeated_passages
+from tierline.llm.passage_rule import PassageRule
+from tierline.llm.passages import compact_windows, remove_repeated_passages
 
 
 def subsequences(text: str) -> list[frozenset]:
@@ -45,8 +46,8 @@ def test_exact_and_edited_passages_go_and_everything_else_stays(spark):
     found = by_id(remove_repeated_passages(documents(spark, [*rows, *texts.items()])))
     cleaned = {2: "Before it.\nAfter it.", 3: "start3 end3", 4: "start4 end4", 5: "start end", 905: "zz ", 999: ""}
     assert {doc_id: row.text for doc_id, row in found.items()} == odd | texts | cleaned
-    assert [tuple(passage) for passage in found[2].removed_passages] == [(11, 11 + len(shared.encode()), 120, [1])]
-    assert (found[999].n_words, found[999].n_removed_words, found[900].n_words) == (60_000, 60_000, 0)
+    assert [tuple(passage) for passage in found[2].removed_passages] == [(11, 11 + len(shared.encode()), 2, 122, [1])]
+    assert (found[999].n_removed_words, found[900].n_removed_words, found[900].removed_passages) == (60_000, 0, [])
 
 
 def test_recall_and_precision_against_all_pairs_of_subsequences(spark):
@@ -75,10 +76,20 @@ def test_a_passage_in_most_documents_stays_only_in_the_first(spark):
     assert {doc_id: row.text for doc_id, row in found.items()} == {n: f"own{n} end{n}" if n else texts[0] for n in texts}
 
 
+def test_a_copy_goes_even_if_other_documents_had_each_of_its_shingles_first(spark):
+    rng = random.Random(4)
+    passage = words(rng, 50)
+    texts = {doc_id: " ".join([*words(rng, 40), *passage[doc_id : doc_id + 12], *words(rng, 40)]) for doc_id in range(0, 45, 5)}
+    texts |= {50: f"{'echo ' * 20}{prose(rng, 60)}", 51: "echo " * 70, 52: f"own {'echo ' * 55}end"}
+    texts |= {doc_id: f"own{doc_id} {' '.join(passage)} end{doc_id}" for doc_id in (60, 61, 62)}
+    found = by_id(remove_repeated_passages(documents(spark, texts)))
+    assert {doc_id: row.text for doc_id, row in found.items()} == texts | {52: "own end", 61: "own61 end61", 62: "own62 end62"}
+
+
 def test_clashing_columns_and_empty_input(spark):
-    docs = documents(spark, {1: "a b"}).withColumns({name: F.lit("mine") for name in ("n_words", "evidence", "source_id")})
+    docs = documents(spark, {1: "a b"}).withColumns({name: F.lit("mine") for name in ("n_removed_words", "passages", "source_id")})
     row = remove_repeated_passages(docs).first()
-    assert (row.n_words, row.evidence, row.source_id) == (2, "mine", "mine")
+    assert (row.n_removed_words, row.passages, row.source_id) == (0, "mine", "mine")
     assert remove_repeated_passages(docs.limit(0)).count() == 0
     with pytest.raises(ValueError):
         PassageRule(min_collisions=7)

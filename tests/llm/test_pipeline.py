@@ -7,7 +7,7 @@ import corpus_pipeline
 from tests.llm.corpora import odd_rows, prose
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
-CLASHING = ("keep", "topic", "document", "n_words", "fingerprint", "offset")
+CLASHING = ("keep", "topic", "document", "n_removed_words", "fingerprint", "offset")
 
 
 def write_tables(spark, folder, rows, labels) -> str:

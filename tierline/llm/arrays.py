@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
+POSITION_BITS = 40
 SPACE = 0x20
 
 IS_BLANK = np.zeros(256, bool)
@@ -165,6 +166,27 @@ def merged(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts[opens], reach[np.roll(opens, -1)]
 
 
+def covered(starts: np.ndarray, ends: np.ndarray, weights: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The maximal ranges over which the weights of some half-open intervals add up to `least` or more."""
+    edges = np.concatenate([starts, ends])
+    order = np.argsort(edges)
+    edges, depth = edges[order], np.cumsum(np.concatenate([weights, -weights])[order])
+    deep = (depth[:-1] >= least) & (edges[:-1] < edges[1:])
+    return merged(edges[:-1][deep], edges[1:][deep])
+
+
+def row_origins(lists: pa.Array) -> np.ndarray:
+    """For each member of a column of lists, an offset that keeps its row's positions apart from all others'."""
+    return owners(lists.value_lengths().fill_null(0).to_numpy()) << POSITION_BITS
+
+
+def ranges_by_row(doc_ids: pa.Array, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
+    """Turn ranges that were moved by `row_origins` back into a `doc_id`, `start` and `end`."""
+    row = starts >> POSITION_BITS
+    origin = row << POSITION_BITS
+    return pa.record_batch({"doc_id": doc_ids.take(row), "start": starts - origin, "end": ends - origin})
+
+
 def struct_lists(column: pa.Array) -> tuple[np.ndarray, dict[str, pa.Array]]:
     """Flatten a column of lists of structs to the lists' bounds and the fields. Null is the empty list."""
     sizes = column.value_lengths().fill_null(0).to_numpy()

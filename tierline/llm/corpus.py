@@ -37,20 +37,22 @@ def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> D
     return stored(named.groupBy(key).agg(F.max_by(row, F.struct(content, F.to_json(row))).alias("row")).select("row.*"))
 
 
-def join_few(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
+def join_few(docs: DataFrame, found: DataFrame, how: str, ids: DataFrame | None = None) -> DataFrame:
     """Join documents with stored findings about some of them, without shuffling the texts of the others.
 
     `how` is `inner`, `left` or `left_anti`, on `doc_id`. A bitmap of the findings' hashed ids tells
     which documents may have one. With more ids than the bitmap has bits, this is a plain join.
+    If the findings aren't stored, pass a stored frame that has all their `ids`.
     """
-    count = found.count()
+    ids = found if ids is None else ids
+    count = ids.count()
     if count > 64 * MAX_FILTER_WORDS:
         return docs.join(found, "doc_id", how)
     word, bits = unused_name(docs, "word"), unused_name(docs, "bits")
     hashed = F.xxhash64(F.col("doc_id").cast("long"))
     word_of = F.pmod(F.shiftright(hashed, 6), F.lit(min(count // 2 + 1, MAX_FILTER_WORDS)))
     bit_of = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
-    bitmap = found.groupBy(word_of.alias(word)).agg(F.bit_or(bit_of).alias(bits))
+    bitmap = ids.groupBy(word_of.alias(word)).agg(F.bit_or(bit_of).alias(bits))
     probed = docs.withColumn(word, word_of).join(F.broadcast(bitmap), word, "left")
     may_match = F.coalesce(F.col(bits).bitwiseAND(bit_of) != 0, F.lit(False))
     joined = probed.where(may_match).drop(word, bits).join(found, "doc_id", how)

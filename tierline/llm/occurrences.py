@@ -15,8 +15,9 @@ from tierline.llm.arrays import SLICE_BYTES, SpanHasher, Texts, run_heads, runs_
 from tierline.llm.corpus import bucket_count, stored
 from tierline.operators.frames import join_totals
 
-# Gives the row, key and place of each piece. A place orders the pieces of one text.
-Finder = Callable[[Texts, SpanHasher], tuple[np.ndarray, np.ndarray, np.ndarray]]
+# The row, key and place of each piece in some rows. A place orders the pieces of one text.
+Pieces = tuple[np.ndarray, np.ndarray, np.ndarray]
+Finder = Callable[[pa.RecordBatch, SpanHasher], Pieces]
 
 PIECE = np.dtype([("key", "<i8"), ("doc_id", "<i8"), ("place", "<i8"), ("role", "u1")])
 PIECES_PER_BUCKET = 1_000_000
@@ -33,25 +34,33 @@ def place_of(position: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.
     return (position << 24) | (before << 12) | after
 
 
-def place_parts(place: str | Column) -> tuple[Column, Column, Column]:
-    return F.shiftright(place, 24), F.shiftright(place, 12).bitwiseAND(4095), F.shiftright(place, 0).bitwiseAND(4095)
+def place_parts(place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return place >> 24, place >> 12 & 4095, place & 4095
 
 
-def shared_pieces(texts: DataFrame, find: Finder, pieces_per_byte: float, folder: str) -> DataFrame:
+def place_columns(name: str) -> tuple[Column, Column, Column]:
+    return F.shiftright(name, 24), F.shiftright(name, 12).bitwiseAND(4095), F.col(name).bitwiseAND(4095)
+
+
+def total_bytes(texts: DataFrame) -> int:
+    return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
+def shared_pieces(texts: DataFrame, find: Finder, expected_pieces: float, folder: str) -> DataFrame:
     """Store every piece whose key occurs more than once, as `key`, `doc_id` and `place`.
 
     A frequent key makes no large task: each block of text sends only its first piece to the key's
-    bucket. The followers are known to be repeats already, and are spread over all buckets.
+    bucket. The followers are known to be repeats already, and are spread over all buckets. A retried
+    task has to cut the same blocks, so `texts` should come in a repeatable order, as stored tables do.
     """
-    total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = bucket_count(texts.sparkSession, total_bytes * pieces_per_byte, PIECES_PER_BUCKET)
+    buckets = bucket_count(texts.sparkSession, expected_pieces, PIECES_PER_BUCKET)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = SpanHasher()
         for batch in batches:
-            doc_ids = batch["doc_id"].to_numpy()
             for rows, block in Texts.of(batch["text"]).slices(BLOCK_BYTES):
-                found = [_pieces(doc_ids[rows][part], *find(texts, hasher)) for part, texts in block.slices()]
+                parts = (batch[rows][part] for part, _ in block.slices())
+                found = [_pieces(part["doc_id"].to_numpy(), *find(part, hasher)) for part in parts]
                 yield _by_bucket(_with_roles(np.concatenate(found)), buckets)
 
     blocks = texts.mapInArrow(pack, "bucket int, pieces binary")

@@ -8,93 +8,82 @@ compact window, and only the nodes wide enough to hold a subsequence are built.
 1. Windows with the same min-hash collide. Each is paired with the first of them in the corpus, so
    a passage in a million documents makes a million pairs rather than their square.
 2. An interval join finds the subsequences that collide with one source under enough hash functions.
-3. Each of those is laid against the source's text, and its Jaccard similarity is computed exactly.
+3. Each of those is verified against the source's text.
+4. The first holder of a min-hash may have too little of a passage to match. So the subsequences that
+   remain although they collide under every function are compared exactly, with all of each other.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-
-from tierline.llm.arrays import GOLDEN, SpanHasher, Texts, Words, bounds_of, merged, owners, ranges, scrambled
-from tierline.llm.corpus import id_and_bytes, once, one_per_id, stored, text_bytes, unused_name, with_fields
-from tierline.llm.occurrences import place_of, place_parts, shared_pieces, with_first_piece
+from pyspark.sql.pandas.types import from_arrow_type
+
+from tierline.llm.arrays import (
+    GOLDEN,
+    SpanHasher,
+    Texts,
+    Words,
+    covered,
+    owners,
+    ranges,
+    ranges_by_row,
+    row_origins,
+    scrambled,
+    struct_lists,
+)
+from tierline.llm.corpus import id_and_bytes, join_few, once, one_per_id, stored, text_bytes, unused_name, with_fields
+from tierline.llm.occurrences import (
+    Pieces,
+    place_columns,
+    place_of,
+    place_parts,
+    shared_pieces,
+    total_bytes,
+    with_first_piece,
+)
+from tierline.llm.passage_check import PASSAGE, verified_passages
+from tierline.llm.passage_rule import PassageRule
 from tierline.runtime import staging_folder
 
-# Sources are fetched in blocks of this many tokens, so each is read once however many documents cite it.
-BLOCK_TOKENS = 64
-COMPARISONS_PER_STEP = 10_000
 TYPICAL_WORD_BYTES = 5
 
 # Multiplying positions by an odd number shuffles them, which keeps the trees of repetitive text shallow.
 SHUFFLE = GOLDEN >> 32 | 1
 UNSHUFFLE = pow(SHUFFLE, -1, 1 << 32)
 
-REMOVED_PASSAGES = pa.list_(
-    pa.struct([("start", pa.int64()), ("end", pa.int64()), ("words", pa.int64()), ("source_ids", pa.list_(pa.int64()))])
-)
-REMOVAL = """struct<text: binary, n_words: long, n_removed_words: long,
-    removed_passages: array<struct<start: long, end: long, words: long, source_ids: array<long>>>>"""
-
-
-@dataclass(frozen=True)
-class PassageRule:
-    """What counts as a repeated passage, and how hard it is searched for.
-
-    A subsequence of similarity `s` is proposed if at least `min_collisions` of `hashes` independent
-    trials, each of chance `s`, succeed: 99.8% at 0.8 with the defaults, and always for an exact copy.
-    """
-
-    min_words: int = 50
-    shingle_words: int = 5
-    similarity: float = 0.8
-    hashes: int = 6
-    min_collisions: int = 2
-
-    def __post_init__(self) -> None:
-        if not 1 <= self.shingle_words <= self.min_words < 4096:
-            raise ValueError("Expected 1 <= shingle_words <= min_words < 4096")
-        if not 1 <= self.min_collisions <= self.hashes or not 0 < self.similarity <= 1:
-            raise ValueError("Expected 1 <= min_collisions <= hashes and 0 < similarity <= 1")
-
-    @property
-    def tokens(self) -> int:
-        return self.min_words - self.shingle_words + 1
+REMOVAL = pa.struct([("text", pa.binary()), ("n_removed_words", pa.int64()), ("removed_passages", pa.list_(PASSAGE))])
 
 
 def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """Cut out passages that nearly repeat a document with a smaller `doc_id`. The first copy stays.
 
-    Replaces `text`, and adds `n_words`, `n_removed_words` and `removed_passages`: byte ranges of the
-    input with their `words` and `source_ids`. Columns of those names are replaced. A passage has at
-    least `rule.min_words` words, and begins and ends with a shingle of a source. Words are compared
-    with A-Z in lower case. Repeats within one document are left alone, and so are null and short
-    texts. Ids are made unique as in `one_per_id`.
+    Replaces `text`, and adds `n_removed_words` and `removed_passages`: the ranges of bytes and words
+    of the input, with their `source_ids`. Columns of those names are replaced. A passage has at least
+    `rule.min_words` words, and begins and ends with a shingle of a source. Words are compared with
+    A-Z in lower case. Repeats within one document are left alone, and so are null and short texts.
+    Ids are made unique as in `one_per_id`.
 
-    Every removal is verified. A repeat is missed if nearly all its min-hash shingles first occur in
-    other documents, none of which resembles it.
+    Every removal is verified, and no `min_words` words in a row survive in two documents. Inexact
+    repeats are found by chance, as `PassageRule` describes.
     """
     docs = one_per_id(docs)
     texts = id_and_bytes(docs)
-    density = 2 * rule.hashes / (rule.tokens + 1) / TYPICAL_WORD_BYTES
+    expected = 2 * rule.hashes / (rule.tokens + 1) * total_bytes(texts) / TYPICAL_WORD_BYTES
     with staging_folder(docs.sparkSession, "passages") as folder:
-        windows = shared_pieces(texts, lambda batch, hasher: _windows(batch, hasher, rule), density, f"{folder}/windows")
-        alignments = stored(_alignments(with_first_piece(windows), rule), f"{folder}/alignments")
-        evidence = stored(_with_source_tokens(alignments, texts, rule))
+        windows = shared_pieces(texts, lambda rows, hasher: _windows(rows, hasher, rule), expected, f"{folder}/windows")
+        near = verified_passages(_interval_join(_collisions(windows), rule), texts, rule, f"{folder}/near")
+        remaining = _remaining_copies(windows, near, texts, rule, folder)
+        exact = verified_passages(remaining, texts, rule, f"{folder}/exact")
+        name = unused_name(docs, "passages")
+        found = stored(near.union(exact).groupBy("doc_id").agg(F.flatten(F.collect_list("passages")).alias(name)))
 
-    def cut(text: pa.Array, found: pa.Array) -> pa.Array:
-        return _verify_and_cut(text, found, rule)
-
-    name = unused_name(docs, "evidence")
-    marked = docs.join(evidence.withColumnRenamed("evidence", name), "doc_id", "left")
-    verified = marked.withColumn(name, once(F.arrow_udf(cut, REMOVAL))(text_bytes(), name))
-    cleaned = F.when(F.isnotnull("text"), F.col(name)["text"].cast("string"))
-    return with_fields(verified, F.col(name).withField("text", cleaned)).drop(name)
+    cut = once(F.arrow_udf(_cut, from_arrow_type(REMOVAL)))
+    marked = join_few(docs, found, "left").withColumn(name, cut(F.when(F.isnotnull(name), text_bytes()), name))
+    cleaned = F.coalesce(F.col(name)["text"].cast("string"), "text")
+    return with_fields(marked, F.col(name).withField("text", cleaned)).drop(name)
 
 
 def compact_windows(values: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -116,41 +105,42 @@ def compact_windows(values: np.ndarray, bounds: np.ndarray, width: int) -> tuple
     return tuple(np.concatenate(column) for column in zip(*levels))
 
 
-def _tokens(words: Words, hasher: SpanHasher, rule: PassageRule) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every shingle, and the bounds of each text among them."""
-    counts = np.maximum(np.diff(words.bounds) - rule.shingle_words + 1, 0)
-    first = ranges(words.bounds[:-1], counts)
-    return hasher.spans(words.joined, words.marks[first], words.marks[first + rule.shingle_words]), bounds_of(counts)
-
-
-def _windows(texts: Texts, hasher: SpanHasher, rule: PassageRule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _windows(rows: pa.RecordBatch, hasher: SpanHasher, rule: PassageRule) -> Pieces:
     """A place holds the node, and how far before it the window's first and last subsequence start."""
-    tokens, bounds = _tokens(Words.of(texts), hasher, rule)
+    tokens, bounds = rule.tokens_of(Words.of(Texts.of(rows["text"])), hasher)
     row_of = owners(np.diff(bounds))
     found = []
     for multiplier in scrambled(np.arange(1, rule.hashes + 1, dtype=np.uint64)) | 1:
         hashed = tokens * multiplier
         nodes, lows, highs = compact_windows(hashed >> 32, bounds, rule.tokens)
         first, last = np.maximum(lows, nodes - rule.tokens + 1), np.minimum(nodes, highs - rule.tokens)
-        rows = row_of[nodes]
-        found.append((rows, scrambled(hashed[nodes]), place_of(nodes - bounds[rows], nodes - first, nodes - last)))
+        row = row_of[nodes]
+        found.append((row, scrambled(hashed[nodes]), place_of(nodes - bounds[row], nodes - first, nodes - last)))
     return tuple(np.concatenate(column) for column in zip(*found))
 
 
-def _alignments(windows: DataFrame, rule: PassageRule) -> DataFrame:
-    """For each document, source and `shift` between them, the `first` and `last` subsequence to verify.
+def _collisions(shared: DataFrame) -> DataFrame:
+    """Pair the subsequences from `first` to `last` with those `shift` tokens later in an earlier document."""
+    node, to_first, to_last = place_columns("place")
+    return (
+        with_first_piece(shared)
+        .where(F.col("first_doc_id") < F.col("doc_id"))
+        .select(
+            "doc_id",
+            F.col("first_doc_id").alias("source_id"),
+            (place_columns("first_place")[0] - node).alias("shift"),
+            (node - to_first).alias("first"),
+            (node - to_last).alias("last"),
+        )
+    )
+
+
+def _interval_join(collisions: DataFrame, rule: PassageRule) -> DataFrame:
+    """Keep the collisions that enough hash functions agree on, merged to one alignment for each shift.
 
     Under one hash function a subsequence lies in exactly one window, so the number of colliding
     windows over it is the number of functions that agree. A sweep over their ends counts those.
     """
-    node, to_first, to_last = place_parts("place")
-    collisions = windows.where(F.col("first_doc_id") < F.col("doc_id")).select(
-        "doc_id",
-        F.col("first_doc_id").alias("source_id"),
-        (place_parts("first_place")[0] - node).alias("shift"),
-        (node - to_first).alias("first"),
-        (node - to_last).alias("last"),
-    )
     edges = collisions.repartition("doc_id").selectExpr(
         "*", "inline(array(named_struct('at', first, 'step', 1), named_struct('at', last + 1, 'step', -1)))"
     )
@@ -166,117 +156,60 @@ def _alignments(windows: DataFrame, rule: PassageRule) -> DataFrame:
     )
 
 
-def _with_source_tokens(alignments: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """Gather each document's `evidence`: its alignments, and the blocks of source tokens that they cover."""
-    blocks = f"sequence((first + shift) div {BLOCK_TOKENS}, (last + shift + {rule.tokens - 1}) div {BLOCK_TOKENS})"
-    needed = alignments.selectExpr("doc_id", "source_id", f"explode({blocks}) AS block").distinct()
-    wanted = needed.groupBy(F.col("source_id").alias("doc_id")).agg(F.collect_set("block").alias("blocks"))
-    tokens = texts.join(wanted, "doc_id").mapInArrow(
-        lambda batches: _token_blocks(batches, rule), "source_id long, block long, tokens binary"
+def _remaining_copies(
+    windows: DataFrame, removed: DataFrame, texts: DataFrame, rule: PassageRule, folder: str
+) -> DataFrame:
+    """Align the equal subsequences that no removal touches. All windows of such a one must have collided."""
+    places = windows.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    places = places.where(F.size("places") >= rule.hashes).join(removed, "doc_id", "left")
+    runs = places.mapInArrow(lambda rows: _open_runs(rows, rule), "doc_id long, start long, end long")
+    runs = runs.groupBy("doc_id").agg(
+        F.collect_list(F.struct("start", "end")).alias("runs"), F.sum(F.col("end") - F.col("start")).alias("size")
     )
-    fetched = needed.join(tokens, ["source_id", "block"]).groupBy("doc_id")
-    fetched = fetched.agg(F.collect_list(F.struct("source_id", "block", "tokens")).alias("blocks"))
-    listed = alignments.groupBy("doc_id").agg(F.collect_list(F.struct("source_id", "shift", "first", "last")).alias("alignments"))
-    return listed.join(fetched, "doc_id").select("doc_id", F.struct("alignments", "blocks").alias("evidence"))
+    runs = stored(runs, f"{folder}/runs")
+    expected = runs.agg(F.sum("size")).first()[0] or 0
+    suspects = join_few(texts, runs, "inner")
+    equal = shared_pieces(suspects, lambda rows, hasher: _subsequences(rows, hasher, rule), expected, f"{folder}/equal")
+    pairs = _collisions(equal).groupBy("doc_id", "source_id", "shift")
+    return pairs.agg(F.min("first").alias("first"), F.max("last").alias("last"))
 
 
-def _token_blocks(batches: Iterator[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
-    hasher = SpanHasher()
+def _open_runs(batches: Iterable[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows, texts in Texts.of(batch["text"]).slices():
-            tokens, bounds = _tokens(Words.of(texts), hasher, rule)
-            wanted = batch["blocks"][rows]
-            row, block = owners(wanted.value_lengths().to_numpy()), wanted.flatten().to_numpy()
-            starts = bounds[row] + block * BLOCK_TOKENS
-            sizes = np.clip(bounds[row + 1] - starts, 0, BLOCK_TOKENS)
-            packed = Texts(tokens[ranges(starts, sizes)].view(np.uint8), bounds_of(sizes) * tokens.itemsize)
-            yield pa.record_batch({"source_id": batch["doc_id"][rows].take(row), "block": block, "tokens": packed.to_arrow()})
-
-
-def _verify_and_cut(text: pa.Array, evidence: pa.Array, rule: PassageRule) -> pa.Array:
-    hasher, cleaned, n_words, passages = SpanHasher(), [], [np.empty(0, np.int64)], []
-    for rows, texts in Texts.of(text).slices():
-        words = Words.of(texts)
-        tokens, bounds = _tokens(words, hasher, rule)
-        n_words.append(np.diff(words.bounds))
-        for row, found in enumerate(evidence[rows].to_pylist()):
-            own = slice(words.bounds[row], words.bounds[row + 1])
-            repeats = _repeats(tokens[bounds[row] : bounds[row + 1]], found, rule) if found else []
-            removed = [
-                {"start": words.starts[own][low], "end": words.ends[own][high - 1], "words": high - low, "source_ids": ids}
-                for low, high, ids in repeats
-            ]
-            passages.append(removed)
-            cleaned.append(_without(texts.data[texts.bounds[row] : texts.bounds[row + 1]].tobytes(), removed))
-    n_removed = [sum(passage["words"] for passage in removed) for removed in passages]
-    columns = [pa.array(cleaned, pa.binary()), np.concatenate(n_words), pa.array(n_removed, pa.int64())]
-    return pa.StructArray.from_arrays(
-        [*columns, pa.array(passages, REMOVED_PASSAGES)], ["text", "n_words", "n_removed_words", "removed_passages"]
-    )
-
-
-def _without(text: bytes, passages: list[dict]) -> bytes:
-    """Cut the passages, each with the white space after it."""
-    starts = [*(passage["start"] for passage in passages), len(text)]
-    rest = (text[passage["end"] : stop].lstrip() for passage, stop in zip(passages, starts[1:]))
-    return b"".join([text[: starts[0]], *rest])
-
-
-def _repeats(tokens: np.ndarray, evidence: dict, rule: PassageRule) -> list[tuple[int, int, list[int]]]:
-    """Verify one document's alignments, and merge what holds to ranges of words with their sources."""
-    blocks = defaultdict(bytes, {(b["source_id"], b["block"]): b["tokens"] for b in evidence["blocks"]})
-    spans = []
-    for alignment in evidence["alignments"]:
-        source_id, first = alignment["source_id"], alignment["first"]
-        own = tokens[first : alignment["last"] + rule.tokens]
-        low_block, skip = divmod(first + alignment["shift"], BLOCK_TOKENS)
-        covered = range(low_block, low_block + (skip + len(own) - 1) // BLOCK_TOKENS + 1)
-        theirs = np.frombuffer(b"".join(blocks[source_id, block] for block in covered), np.uint64)[skip : skip + len(own)]
-        for low, high in _similar_stretches(own[: len(theirs)], theirs, rule):
-            spans.append((first + low, first + high + rule.shingle_words - 1, source_id))
-    if not spans:
-        return []
-    lows, highs, sources = np.array(sorted(spans)).T
-    return [
-        (low, high, sorted(set(sources[(low <= lows) & (lows < high)].tolist())))
-        for low, high in zip(*(ends.tolist() for ends in merged(lows, highs)))
-        if high - low >= rule.min_words
-    ]
-
-
-def _similar_stretches(own: np.ndarray, theirs: np.ndarray, rule: PassageRule) -> Iterator[tuple[int, int]]:
-    """Ranges of tokens covered by subsequences that resemble the one opposite, trimmed to shared tokens."""
-    width = rule.tokens
-    if len(own) < width:
-        return
-    agree = bounds_of(own == theirs)
-    if agree[-1] == len(own):
-        yield 0, len(own)
-        return
-    ordered = np.sort(theirs)
-    shared = ordered[np.searchsorted(ordered, own) % len(ordered)] == own
-    similar = agree[width:] - agree[:-width] == width
-    undecided = np.flatnonzero(~similar & _may_resemble(own, shared, rule))
-    for step in range(0, len(undecided), COMPARISONS_PER_STEP):
-        starts = undecided[step : step + COMPARISONS_PER_STEP]
-        left, right = sliding_window_view(own, width)[starts], sliding_window_view(theirs, width)[starts]
-        union = _distinct_counts(np.hstack([left, right]))
-        similar[starts] = (_distinct_counts(left) + _distinct_counts(right) - union) / union >= rule.similarity
-    starts = np.flatnonzero(similar)
-    for low, high in zip(*merged(starts, starts + width)):
-        inside = np.flatnonzero(shared[low:high])
-        yield low + inside[0], low + inside[-1] + 1
-
-
-def _may_resemble(own: np.ndarray, shared: np.ndarray, rule: PassageRule) -> np.ndarray:
-    """Rule out the subsequences that have too many distinct tokens which the other side lacks altogether."""
-    lacking = np.zeros(len(own), bool)
-    lacking[np.unique(own, return_index=True)[1]] = True
-    lacking, common = bounds_of(lacking & ~shared), bounds_of(shared)
-    lacking, common = lacking[rule.tokens :] - lacking[: -rule.tokens], common[rule.tokens :] - common[: -rule.tokens]
-    return (common > 0) & (common / np.maximum(common + lacking, 1) >= rule.similarity)
-
-
-def _distinct_counts(rows: np.ndarray) -> np.ndarray:
-    ordered = np.sort(rows, axis=1)
-    return 1 + np.count_nonzero(ordered[:, 1:] != ordered[:, :-1], axis=1)
+        node, to_first, to_last = place_parts(batch["places"].flatten().to_numpy())
+        node += row_origins(batch["places"])
+        removed, origin = struct_lists(batch["passages"])[1], row_origins(batch["passages"])
+        starts = np.append(node - to_first, origin + removed["first_word"].to_numpy() - rule.min_words + 1)
+        ends = np.append(node - to_last + 1, origin + removed["end_word"].to_numpy())
+        weights = np.repeat([1, -1], [len(node), len(origin)])
+        yield ranges_by_row(batch["doc_id"], *covered(starts, ends, weights, rule.hashes))
+
+
+def _subsequences(rows: pa.RecordBatch, hasher: SpanHasher, rule: PassageRule) -> Pieces:
+    words, (bounds, runs) = Words.of(Texts.of(rows["text"])), struct_lists(rows["runs"])
+    starts = runs["start"].to_numpy()
+    sizes = runs["end"].to_numpy() - starts
+    row, position = np.repeat(owners(np.diff(bounds)), sizes), ranges(starts, sizes)
+    first = words.bounds[row] + position
+    keys = hasher.spans(words.joined, words.marks[first], words.marks[first + rule.min_words])
+    return row, keys, place_of(position, 0, 0)
+
+
+def _cut(texts: pa.Array, passages: pa.Array) -> pa.Array:
+    return pa.array(list(map(_without, texts.to_pylist(), passages.to_pylist())), REMOVAL)
+
+
+def _without(text: bytes | None, passages: list[dict] | None) -> tuple[bytes | None, int, list[dict]]:
+    """Join passages that overlap or touch, and cut each with the white space after it."""
+    if not passages:
+        return None, 0, []
+    joined = []
+    for passage in sorted(passages, key=lambda passage: passage["start"]):
+        if joined and passage["first_word"] <= (last := joined[-1])["end_word"]:
+            last |= {end: max(last[end], passage[end]) for end in ("end", "end_word")}
+            last["source_ids"] = sorted({*last["source_ids"], *passage["source_ids"]})
+        else:
+            joined.append(passage)
+    starts = [*(passage["start"] for passage in joined), len(text)]
+    rest = (text[passage["end"] : stop].lstrip() for passage, stop in zip(joined, starts[1:]))
+    return b"".join([text[: starts[0]], *rest]), sum(p["end_word"] - p["first_word"] for p in joined), joined

@@ -26,10 +26,13 @@ from tierline.llm.arrays import (
     SpanHasher,
     Texts,
     bounds_of,
+    covered,
     cut_by_weight,
     merged,
     owners,
     ranges,
+    ranges_by_row,
+    row_origins,
     run_heads,
     runs_of,
     scrambled,
@@ -47,7 +50,7 @@ from tierline.llm.corpus import (
     unused_name,
     with_fields,
 )
-from tierline.llm.occurrences import place_of, shared_pieces
+from tierline.llm.occurrences import Pieces, place_of, place_parts, shared_pieces, total_bytes
 from tierline.llm.suffix_sort import sort_suffixes
 from tierline.runtime import staging_folder
 
@@ -78,11 +81,11 @@ def remove_repeats(docs: DataFrame, length: int = 100, crowded_above: int = SEGM
     texts, spark = id_and_bytes(docs), docs.sparkSession
     choices = length * 3 // 5 + 1
 
-    def find(batch: Texts, hasher: SpanHasher) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        return _anchored_segments(batch, hasher, length, choices)
+    def find(rows: pa.RecordBatch, hasher: SpanHasher) -> Pieces:
+        return _anchored_segments(Texts.of(rows["text"]), hasher, length, choices)
 
     with staging_folder(spark, "suffixes") as folder:
-        shared = shared_pieces(texts, find, 2 / (choices + 1), f"{folder}/shared").select("key", "doc_id", "place")
+        shared = shared_pieces(texts, find, 2 * total_bytes(texts) / (choices + 1), f"{folder}/shared")
         total = shared.count()
         fair_share = min(max(total // shuffle_tasks(spark), LEAST_CROWD), crowded_above)
         crowded = shared.groupBy("key").count().where(F.col("count") > fair_share)
@@ -105,9 +108,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, crowded_above: int = SEGM
     return with_fields(marked, without_spans(text_bytes(), name)).drop(name)
 
 
-def _anchored_segments(
-    texts: Texts, hasher: SpanHasher, length: int, choices: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _anchored_segments(texts: Texts, hasher: SpanHasher, length: int, choices: int) -> Pieces:
     """Cut texts into segments. A place holds the first window's start, the anchor's offset and the windows."""
     grams = hasher.grams(texts.data, length - choices + 1)
     least = (grams >> 32 << 32) | np.arange(len(grams), dtype=np.uint64)
@@ -136,7 +137,7 @@ def _cut_segments(batches: Iterator[pa.RecordBatch], length: int, choices: int)
             bounds, fields = struct_lists(batch["places"][rows])
             row, place = owners(np.diff(bounds)), fields["place"].to_numpy()
             crowded = fields["crowded"].is_valid().to_numpy(zero_copy_only=False)
-            start, offset, windows = place >> 24, place >> 12 & 4095, place & 4095
+            start, offset, windows = place_parts(place)
             anchor = texts.bounds[row] + start + offset
             segments = _distinct(
                 {
@@ -209,19 +210,12 @@ def _first_windows(segments: pa.Table, length: int) -> pa.Table:
 def _covered_spans(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """The bytes under the windows of each document that are shared, but not the first of their kind."""
     for batch in batches:
-        edges, steps = [], []
-        for column, sign in (("shared", 1), ("firsts", -1)):
-            place = batch[column].flatten().to_numpy()
-            start = (pc.list_parent_indices(batch[column]).to_numpy().astype(np.int64) << 40) + (place >> 24)
-            edges += [start, start + (place & 4095)]
-            steps += [np.full(len(place), sign, np.int8), np.full(len(place), -sign, np.int8)]
-        edge = np.concatenate(edges)
-        order = np.argsort(edge)
-        edge, depth = edge[order], np.cumsum(np.concatenate(steps)[order])
-        repeated = (depth[:-1] > 0) & (edge[:-1] < edge[1:])
-        start, end = merged(edge[:-1][repeated], edge[1:][repeated] + length - 1)
-        row = start >> 40
-        yield pa.record_batch({"doc_id": batch["doc_id"].take(row), "start": start - (row << 40), "end": end - (row << 40)})
+        lists = batch["shared"], batch["firsts"]
+        places = [column.flatten().to_numpy() for column in lists]
+        start, _, windows = place_parts(np.concatenate(places))
+        start += np.concatenate([row_origins(column) for column in lists])
+        starts, ends = covered(start, start + windows, np.repeat([1, -1], list(map(len, places))), 1)
+        yield ranges_by_row(batch["doc_id"], *merged(starts, ends + length - 1))
 
 
 def _without_spans(text: pa.Array, spans: pa.Array) -> pa.Array:
