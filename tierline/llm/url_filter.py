@@ -65,7 +65,7 @@ def reputations(outcomes: DataFrame, suffixes: Sequence[str] = TWO_LABEL_SUFFIXE
     counts = stored(counts.withColumns({"all": F.lit(""), **_ancestors(F.col("host"), suffixes)}))
 
     pages, bad = (F.coalesce(F.sum(column), F.lit(0)) for column in ("pages", "bad"))
-    parents = counts.agg(F.lit("").alias("name"), (bad + 0.5).alias("alpha"), (pages - bad + 0.5).alias("beta"))
+    parents = stored(counts.agg(F.lit("").alias("name"), (bad + 0.5).alias("alpha"), (pages - bad + 0.5).alias("beta")))
     learned = parents.withColumn("level", F.lit("all"))
     for parent, level in zip(("all", *LEVELS), LEVELS):
         groups = counts.groupBy(F.col(parent).alias("parent"), F.col(level).alias("name")).agg(pages.alias("pages"), bad.alias("bad"))
