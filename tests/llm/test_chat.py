@@ -28,11 +28,15 @@ def cheapest_by_search(roles, costs: RepairCosts) -> int:
             for legal in (start + "ua" * pairs for start in ("", "s") for pairs in range(1, len(roles) + 2)):
                 rest = iter(legal)
                 if all(turn in rest for turn in turns):
-                    best.append(price + costs.merge * (len(roles) - len(turns)) + costs.insert * (len(legal) - len(turns)))
+                    best.append(
+                        price + costs.merge * (len(roles) - len(turns)) + costs.insert * (len(legal) - len(turns))
+                    )
     return min(best)
 
 
-@pytest.mark.parametrize("costs", [RepairCosts(), RepairCosts(merge=5, insert=1, relabel=3), RepairCosts(merge=3, insert=4, relabel=1)])
+@pytest.mark.parametrize(
+    "costs", [RepairCosts(), RepairCosts(merge=5, insert=1, relabel=3), RepairCosts(merge=3, insert=4, relabel=1)]
+)
 def test_the_repair_is_legal_and_as_cheap_as_any(costs):
     for size in range(5):
         for roles in product((*ROLES, None), repeat=size):
@@ -48,7 +52,10 @@ def test_rendering_of_each_repair_and_of_odd_rows(spark):
     rows += [(2, 0, "user", "q1"), (2, 5, "user", "q2"), (2, 9, "assistant", "a"), (2, 9, "assistant", "a")]
     rows += [(3, 0, "assistant", "100%s"), (4, None, "user", None), (4, 1, None, "a"), (None, 0, "robot", "q")]
     found = format_chats(messages(spark, rows).withColumn("cut", F.lit("mine")), template=PLAIN).collect()
-    assert {row.conv_id: (row.part, row.text, row.repair_cost, row.n_merged, row.n_relabelled, row.n_inserted) for row in found} == {
+    assert {
+        row.conv_id: (row.part, row.text, row.repair_cost, row.n_merged, row.n_relabelled, row.n_inserted)
+        for row in found
+    } == {
         1: (0, f"<system>s</><user>q</><assistant>{long_text}</>", 0, 0, 0, 0),
         2: (0, "<user>q1+q2</><assistant>a</>", 2, 1, 0, 0),
         3: (0, "<user></><assistant>100%s</>", 3, 0, 0, 1),
@@ -60,7 +67,9 @@ def test_rendering_of_each_repair_and_of_odd_rows(spark):
 def test_a_conversation_cut_into_parts_costs_the_same_and_loses_nothing(spark):
     rng = random.Random(0)
     turns = [*range(-20, 150), *[60] * 80, *[None] * 40]
-    rows = [(conv_id, turn, rng.choice((*ROLES, None)), f"[{n}]") for conv_id in (1, None) for n, turn in enumerate(turns)]
+    rows = [
+        (conv_id, turn, rng.choice((*ROLES, None)), f"[{n}]") for conv_id in (1, None) for n, turn in enumerate(turns)
+    ]
     whole = {row.conv_id: row for row in format_chats(messages(spark, rows), template=PLAIN).collect()}
     parts = format_chats(messages(spark, rows), template=PLAIN, part_size=8).orderBy("conv_id", "part").collect()
     assert max(part.n_messages for part in parts) <= 32

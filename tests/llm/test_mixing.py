@@ -32,7 +32,9 @@ def corpus(spark):
 
 @pytest.mark.parametrize("token_share", [0.1, 0.36])
 def test_all_margins_are_met_at_once(corpus, token_share):
-    targets = {"source": {"a": 0.4, "b": 0.35, "c": 0.25}, "lang": {"en": 0.5, "fr": 0.5}, "topic": {"x": 0.5, "y": 0.5}}
+    targets = {
+        "source": {"a": 0.4, "b": 0.35, "c": 0.25}, "lang": {"en": 0.5, "fr": 0.5}, "topic": {"x": 0.5, "y": 0.5}
+    }
     rows = mix(corpus, [Margin(column, weights) for column, weights in targets.items()], token_share).collect()
     assert sum(map(expected_tokens, rows)) == pytest.approx(token_share * sum(row.n_tokens for row in rows), rel=0.01)
     assert max(row.keep_probability for row in rows) <= 1
@@ -42,7 +44,9 @@ def test_all_margins_are_met_at_once(corpus, token_share):
 
 
 def test_probabilities_equal_plain_raking(corpus):
-    rows = mix(corpus, [Margin("source", smoothing=0), Margin("lang", {"en": 1, "fr": 1})], 0.05, tolerance=1e-7).collect()
+    rows = mix(
+        corpus, [Margin("source", smoothing=0), Margin("lang", {"en": 1, "fr": 1})], 0.05, tolerance=1e-7
+    ).collect()
     table = np.zeros((3, 2))
     for row in rows:
         table["abc".index(row.source), int(row.lang == "fr")] += row.n_tokens
@@ -51,12 +55,22 @@ def test_probabilities_equal_plain_raking(corpus):
         raked /= raked.sum(axis=1, keepdims=True) * 3
         raked /= raked.sum(axis=0, keepdims=True) * 2
     rates = raked * 0.05 * table.sum() / table
-    assert all(row.keep_probability == pytest.approx(rates["abc".index(row.source), int(row.lang == "fr")]) for row in rows)
+    assert all(
+        row.keep_probability == pytest.approx(rates["abc".index(row.source), int(row.lang == "fr")]) for row in rows
+    )
 
 
 def test_odd_rows_and_targets_out_of_reach(spark, caplog):
-    rows = [(1, "a", "en", "x", 10), (1, "a", "en", "x", 10), (None, None, None, None, 20), (2, "b", "en", "x", None), (3, "c", "en", "x", 960)]
-    docs = spark.createDataFrame(rows, SCHEMA).withColumns({name: F.lit("mine") for name in ("keep", "cell", "rate", "tokens")})
+    rows = [
+        (1, "a", "en", "x", 10),
+        (1, "a", "en", "x", 10),
+        (None, None, None, None, 20),
+        (2, "b", "en", "x", None),
+        (3, "c", "en", "x", 960),
+    ]
+    docs = spark.createDataFrame(rows, SCHEMA).withColumns(
+        {name: F.lit("mine") for name in ("keep", "cell", "rate", "tokens")}
+    )
     found = mix(docs, [Margin("source", {"a": 1, "c": 1, "absent": 5})], 0.5).collect()
     assert {row.source: round(row.keep_probability, 3) for row in found} == {"a": 1, None: 0, "b": 0, "c": 0.26}
     assert len(found) == 5 and all((row.cell, row.rate, row.tokens) == ("mine",) * 3 for row in found)

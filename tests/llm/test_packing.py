@@ -14,7 +14,30 @@ from tierline.llm.arrays import Texts
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs TOKENIZER_DIR")
 
-FRAGMENTS = (" ", "  ", "\n", "\t", ".", ",", "!", "'s", "'", "re", "a", "The", "é", "ß", "中", "😀", "12", " ", " ", "\x85", "\x1c", "<|endoftext|>")
+FRAGMENTS = (
+    " ",
+    "  ",
+    "\n",
+    "\t",
+    ".",
+    ",",
+    "!",
+    "'s",
+    "'",
+    "re",
+    "a",
+    "The",
+    "é",
+    "ß",
+    "中",
+    "😀",
+    "12",
+    " ",
+    " ",
+    "\x85",
+    "\x1c",
+    "<|endoftext|>",
+)
 
 
 def tokenizer_file(name: str = tokens.DEFAULT_TOKENIZER) -> Path:
@@ -65,7 +88,9 @@ def test_sequences_give_back_every_document(spark, pieces_per_shard):
         assert piece.start == len(ids) and (piece.piece == 0 or piece.length == 128)
         ids += assembled[piece.sequence_id][piece.offset : piece.offset + piece.length].tolist()
     tokenizer = Tokenizer.from_file(str(tokenizer_file()))
-    assert rebuilt == {d: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0] for d, text in (texts | plain).items()}
+    assert rebuilt == {
+        d: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0] for d, text in (texts | plain).items()
+    }
     assert [piece.length for piece in pieces if piece.doc_id in (300, 301)] == [128, 1, 128]
     assert max(map(len, assembled.values())) == 128
     fewest = len(plain_best_fit(sorted((piece.length for piece in pieces), reverse=True), 128))

@@ -23,7 +23,9 @@ def test_compact_windows_hold_every_wide_subsequence_once_under_its_minimum(dist
     for node, low, high in zip(*compact_windows(values, bounds, width)):
         assert values[node] == values[low:high].min()
         covered += [(i, j) for i in range(low, node + 1) for j in range(node + 1, high + 1) if j - i >= width]
-    expected = [(i, j) for low, high in zip(bounds, bounds[1:]) for i in range(low, high) for j in range(i + width, high + 1)]
+    expected = [
+        (i, j) for low, high in zip(bounds, bounds[1:]) for i in range(low, high) for j in range(i + width, high + 1)
+    ]
     assert sorted(covered) == expected
 
 
@@ -64,7 +66,11 @@ def test_recall_and_precision_against_all_pairs_of_subsequences(spark):
         for doc_id, own in sets.items()
         if any(len(a & b) >= 0.8 * len(a | b) for earlier in range(doc_id) for b in sets[earlier] for a in own)
     }
-    flagged = {doc_id for doc_id, row in by_id(remove_repeated_passages(documents(spark, texts))).items() if row.n_removed_words}
+    flagged = {
+        doc_id
+        for doc_id, row in by_id(remove_repeated_passages(documents(spark, texts))).items()
+        if row.n_removed_words
+    }
     assert flagged <= repeating and len(flagged) >= 0.9 * len(repeating) > 10
 
 
@@ -73,21 +79,30 @@ def test_a_passage_in_most_documents_stays_only_in_the_first(spark):
     passage = prose(rng, 51)
     texts = {doc_id: f"own{doc_id} {passage} end{doc_id}" for doc_id in range(400)}
     found = by_id(remove_repeated_passages(documents(spark, texts)))
-    assert {doc_id: row.text for doc_id, row in found.items()} == {n: f"own{n} end{n}" if n else texts[0] for n in texts}
+    assert {doc_id: row.text for doc_id, row in found.items()} == {
+        n: f"own{n} end{n}" if n else texts[0] for n in texts
+    }
 
 
 def test_a_copy_goes_even_if_other_documents_had_each_of_its_shingles_first(spark):
     rng = random.Random(4)
     passage = words(rng, 50)
-    texts = {doc_id: " ".join([*words(rng, 40), *passage[doc_id : doc_id + 12], *words(rng, 40)]) for doc_id in range(0, 45, 5)}
+    texts = {
+        doc_id: " ".join([*words(rng, 40), *passage[doc_id : doc_id + 12], *words(rng, 40)])
+        for doc_id in range(0, 45, 5)
+    }
     texts |= {50: f"{'echo ' * 20}{prose(rng, 60)}", 51: "echo " * 70, 52: f"own {'echo ' * 55}end"}
     texts |= {doc_id: f"own{doc_id} {' '.join(passage)} end{doc_id}" for doc_id in (60, 61, 62)}
     found = by_id(remove_repeated_passages(documents(spark, texts)))
-    assert {doc_id: row.text for doc_id, row in found.items()} == texts | {52: "own end", 61: "own61 end61", 62: "own62 end62"}
+    assert {doc_id: row.text for doc_id, row in found.items()} == texts | {
+        52: "own end", 61: "own61 end61", 62: "own62 end62"
+    }
 
 
 def test_clashing_columns_and_empty_input(spark):
-    docs = documents(spark, {1: "a b"}).withColumns({name: F.lit("mine") for name in ("n_removed_words", "passages", "source_id")})
+    docs = documents(spark, {1: "a b"}).withColumns(
+        {name: F.lit("mine") for name in ("n_removed_words", "passages", "source_id")}
+    )
     row = remove_repeated_passages(docs).first()
     assert (row.n_removed_words, row.passages, row.source_id) == (0, "mine", "mine")
     assert remove_repeated_passages(docs.limit(0)).count() == 0

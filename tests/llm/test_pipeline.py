@@ -23,9 +23,14 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     texts = {doc_id: prose(rng, 150) for doc_id in range(200)}
     # Made-up junk: prose that shouts.
     junk = {doc_id: prose(rng, 90).replace(" ", "!! ").upper() for doc_id in range(200, 240)}
-    texts |= junk | {300: texts[1], 301: f"{texts[2]} {passage}", 302: f"{prose(rng, 200)} {passage}", 303: texts[3][:600]}
+    texts |= junk | {
+        300: texts[1], 301: f"{texts[2]} {passage}", 302: f"{prose(rng, 200)} {passage}", 303: texts[3][:600]
+    }
     pairs = [*texts.items(), *odd_rows(rng)[0]]
-    rows = [(doc_id, text, rng.choice(["en", "fr", None]), rng.choice(["a", "a", "b", None]), len(text or "")) for doc_id, text in pairs]
+    rows = [
+        (doc_id, text, rng.choice(["en", "fr", None]), rng.choice(["a", "a", "b", None]), len(text or ""))
+        for doc_id, text in pairs
+    ]
     labels = [(doc_id, int(doc_id not in junk), 0) for doc_id in range(100, 230)] + [(None, 0, 0), (1, None, None)]
     folder = write_tables(spark, tmp_path, rows, labels)
 

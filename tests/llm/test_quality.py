@@ -36,7 +36,9 @@ def test_held_out_documents_are_graded_right(spark):
     grades = {doc_id: rng.choice([0, 1, 2, 2, 2]) for doc_id in range(900)}
     docs = documents(spark, {doc_id: made_up_text(rng, grade) for doc_id, grade in grades.items()})
     known = [*list(grades.items())[:600], (1, None), (2, 9), (None, 0), (5_000, 0), (3, 2)]
-    graded = quality.grade(docs.where("doc_id >= 600"), quality.fit(docs, ratings(spark, known), 3, max_rows=500), min_grade=2).collect()
+    graded = quality.grade(
+        docs.where("doc_id >= 600"), quality.fit(docs, ratings(spark, known), 3, max_rows=500), min_grade=2
+    ).collect()
     assert np.mean([row.keep == (grades[row.doc_id] == 2) for row in graded]) >= 0.97
     assert np.mean([abs(row.expected_grade - grades[row.doc_id]) for row in graded]) < 0.2
 

@@ -43,7 +43,9 @@ def clustered_values(rng: random.Random, count: int) -> list[int]:
 def test_the_trie_join_finds_each_close_pair_once(budget):
     values = clustered_values(random.Random(budget), 400)
     heads = np.arange(len(values)) % 250 == 0
-    found = [pair for left, right in close_pairs(np.array(values, np.uint64), heads, budget) for pair in zip(left, right)]
+    found = [
+        pair for left, right in close_pairs(np.array(values, np.uint64), heads, budget) for pair in zip(left, right)
+    ]
     expected = [(a, b) for a, b in close(dict(enumerate(values)), budget) if a // 250 == b // 250]
     assert sorted((min(pair), max(pair)) for pair in found) == expected
 
@@ -59,7 +61,9 @@ def test_any_four_differing_bits_leave_one_mask_untouched(count):
 @pytest.mark.parametrize("largest_trie", [10_000, 8])
 def test_spanning_links_connect_what_all_pairs_do(spark, tmp_path, largest_trie):
     prints = dict(enumerate(clustered_values(random.Random(2), 300)))
-    nodes = spark.createDataFrame([(node, bits - (bits >> 63 << 64)) for node, bits in prints.items()], "node long, bits long")
+    nodes = spark.createDataFrame(
+        [(node, bits - (bits >> 63 << 64)) for node, bits in prints.items()], "node long, bits long"
+    )
     links = simhash.spanning_links(nodes, 4, largest_trie, str(tmp_path)).collect()
     assert least_reachable(prints, links) == least_reachable(prints, close(prints, 4))
 
@@ -77,13 +81,17 @@ def test_fingerprints_and_groups_match_brute_force(spark):
     prints = {doc_id: plain_simhash(text) for doc_id, text in texts.items()}
     groups = least_reachable(prints, close(prints, 4))
     found = by_id(simhash.near_duplicate_groups(documents(spark, rows).withColumn("bits", F.lit(1))))
-    assert {doc_id: tuple(row)[1:] for doc_id, row in found.items()} == {d: (f"{prints[d]:016x}", groups[d]) for d in texts}
+    assert {doc_id: tuple(row)[1:] for doc_id, row in found.items()} == {
+        d: (f"{prints[d]:016x}", groups[d]) for d in texts
+    }
     assert groups[2] == 1 and groups[902] == 900 and len({groups[doc_id] for doc_id in range(41, 101)}) < 20
 
 
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     docs = documents(spark, {3: "a b c d", 2: "A b c d", 7: "other"}).withColumn("component_id", F.lit("mine"))
-    assert sorted(map(tuple, simhash.drop_near_duplicates(docs).collect())) == [(2, "A b c d", "mine"), (7, "other", "mine")]
+    assert sorted(map(tuple, simhash.drop_near_duplicates(docs).collect())) == [
+        (2, "A b c d", "mine"), (7, "other", "mine")
+    ]
 
 
 def test_no_documents(spark):

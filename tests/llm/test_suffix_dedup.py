@@ -25,7 +25,9 @@ def brute_force(texts: dict[int, str | None], length: int) -> dict[int, tuple[by
 
 def assert_like_brute_force(result, texts, length):
     found = by_id(result)
-    assert {doc_id: (bytes(row.kept), list(map(tuple, row.removed_spans))) for doc_id, row in found.items()} == brute_force(texts, length)
+    assert {
+        doc_id: (bytes(row.kept), list(map(tuple, row.removed_spans))) for doc_id, row in found.items()
+    } == brute_force(texts, length)
     for doc_id, row in found.items():
         assert row.n_bytes == len((texts[doc_id] or "").encode()) == len(row.kept) + row.n_removed
 
@@ -74,7 +76,9 @@ def test_repetitive_text_with_and_without_crowded_anchors(spark, length, crowded
 
 
 def test_clashing_columns_are_replaced_and_others_carried(spark):
-    docs = documents(spark, {1: "x" * 120}).withColumns({name: F.lit("mine") for name in ("kept", "spans", "fields", "key")})
+    docs = documents(spark, {1: "x" * 120}).withColumns(
+        {name: F.lit("mine") for name in ("kept", "spans", "fields", "key")}
+    )
     row = remove_repeats(docs).first()
     assert (bytes(row.kept), row.spans, row.fields, row.key) == (b"x", "mine", "mine", "mine")
 

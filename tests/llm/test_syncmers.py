@@ -22,10 +22,15 @@ def test_anchors_are_the_kmers_whose_least_inner_substring_is_at_an_edge(spark,
 def test_a_passage_has_the_same_anchors_in_any_context(spark):
     rng = random.Random(1)
     passage = prose(rng, 100)
-    alone, within = (row.fingerprint for row in with_fingerprints(documents(spark, {1: passage, 2: f"{prose(rng, 33)} {passage} end"})).collect())
+    alone, within = (
+        row.fingerprint
+        for row in with_fingerprints(documents(spark, {1: passage, 2: f"{prose(rng, 33)} {passage} end"})).collect()
+    )
     assert alone in within and len(alone.split()) > 25
 
-    pairs = spark.createDataFrame([(7, f"x y {passage}", f"{prose(rng, 33)} {passage} end")], "pair_id int, left string, right string")
+    pairs = spark.createDataFrame(
+        [(7, f"x y {passage}", f"{prose(rng, 33)} {passage} end")], "pair_id int, left string, right string"
+    )
     (region,) = matching_regions(pairs).collect()
     assert region.right_start - region.left_start == 31 and region.length >= 94
 
@@ -33,7 +38,13 @@ def test_a_passage_has_the_same_anchors_in_any_context(spark):
 def test_likeness_follows_the_share_of_text_in_common(spark):
     rng = random.Random(2)
     start, chinese = prose(rng, 600), "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(400))
-    pairs = [(start, start), (f"{start} {prose(rng, 200)}", f"{start} {prose(rng, 200)}"), (start, prose(rng, 600)), (None, ""), (chinese, chinese[:200])]
+    pairs = [
+        (start, start),
+        (f"{start} {prose(rng, 200)}", f"{start} {prose(rng, 200)}"),
+        (start, prose(rng, 600)),
+        (None, ""),
+        (chinese, chinese[:200]),
+    ]
     prints = [Syncmers().fingerprint(F.col(side)) for side in "ab"]
     found = [row[0] for row in spark.createDataFrame(pairs, "a string, b string").select(likeness(*prints)).collect()]
     assert found == [1, pytest.approx(0.6, abs=0.05), 0, 1, pytest.approx(0.5, abs=0.08)]

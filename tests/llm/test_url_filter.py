@@ -10,7 +10,9 @@ from tierline.llm.queries import URL_RULES
 
 def outcomes(spark, counts: dict[str, tuple[int, int]]):
     rows = [(f"https://{host}/{page}", page < bad) for host, (pages, bad) in counts.items() for page in range(pages)]
-    return spark.createDataFrame([*rows, (None, True), ("nonsense", True), ("http://a.test/", None)], "url string, bad boolean")
+    return spark.createDataFrame(
+        [*rows, (None, True), ("nonsense", True), ("http://a.test/", None)], "url string, bad boolean"
+    )
 
 
 def judged(spark, urls, learned, rules=()):
@@ -43,7 +45,9 @@ def test_parsing_and_the_longest_rule(spark):
 def test_hosts_borrow_from_their_domain_until_their_own_record_outweighs_it(spark):
     counts = {f"h{n}.good.com": (40, n % 3) for n in range(8)} | {f"h{n}.bad.co.uk": (40, 30 + n) for n in range(8)}
     counts |= {"fine.co.uk": (60, 1), "once.good.com": (1, 1), "rotten.good.com": (300, 240), "other.com": (50, 2)}
-    urls = ["rotten.good.com", "user@Rotten.good.com.:8080", "once.good.com", "new.bad.co.uk", "new.co.uk", "new.example"]
+    urls = [
+        "rotten.good.com", "user@Rotten.good.com.:8080", "once.good.com", "new.bad.co.uk", "new.co.uk", "new.example"
+    ]
     rows = judged(spark, [f"http://{host}/" for host in urls], url_filter.reputations(outcomes(spark, counts)))
     assert [row.judged_by for row in rows] == ["host", "host", "host", "domain", "suffix", "all"]
     assert [row.verdict for row in rows[:4]] == ["block", "block", "allow", "block"]
@@ -62,6 +66,8 @@ def test_shrinkage_finds_the_true_prior_and_beats_raw_rates(spark):
 
 
 def test_weak_labels_and_empty_input(spark):
-    pages = spark.createDataFrame([("Best CASINO",), ("a!! b!! c!! ",), ("Alphabets are fine!",), (None,)], "html string")
+    pages = spark.createDataFrame(
+        [("Best CASINO",), ("a!! b!! c!! ",), ("Alphabets are fine!",), (None,)], "html string"
+    )
     assert [row[0] for row in pages.select(url_filter.looks_bad(F.col("html"))).collect()] == [True, True, False, None]
     assert judged(spark, [], url_filter.reputations(outcomes(spark, {}).limit(0))) == []

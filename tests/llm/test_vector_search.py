@@ -6,13 +6,19 @@ from tierline.llm import vector_search
 
 
 def frame(spark, vectors):
-    return spark.createDataFrame(list(vectors.items()) if isinstance(vectors, dict) else vectors, "vec_id long, vector array<long>")
+    return spark.createDataFrame(
+        list(vectors.items()) if isinstance(vectors, dict) else vectors, "vec_id long, vector array<long>"
+    )
 
 
 def brute_force(vectors: dict[int, list[int]], queries, k: int) -> list[tuple]:
     rows = []
     for query in queries:
-        scores = [(-sum(a * b for a, b in zip(vectors[query], vector)), other) for other, vector in vectors.items() if other != query]
+        scores = [
+            (-sum(a * b for a, b in zip(vectors[query], vector)), other)
+            for other, vector in vectors.items()
+            if other != query
+        ]
         rows += [(query, rank, other, -score) for rank, (score, other) in enumerate(sorted(scores)[:k], 1)]
     return sorted(rows)
 
@@ -32,7 +38,9 @@ def test_bounds_spare_most_exact_vectors_even_among_copies(spark):
     matrix[::3] = matrix[0]
     vectors = frame(spark, dict(enumerate(matrix.tolist())))
     index = vector_search.approximation_file(vectors, block_rows=2_000)
-    assert vector_search.block_matches(index, vectors.where("vec_id % 50 = 0"), 5).agg(F.avg("vectors_read")).first()[0] < 150
+    assert vector_search.block_matches(
+        index, vectors.where("vec_id % 50 = 0"), 5
+    ).agg(F.avg("vectors_read")).first()[0] < 150
 
 
 def test_odd_vectors_take_no_part_and_few_candidates_give_few_rows(spark):

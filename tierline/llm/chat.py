@@ -63,7 +63,9 @@ class RepairCosts:
             if target in FOLLOWERS[state]:
                 options.append((target, price, (opens,)))
             if target == state:
-                options.append((target, price + self.merge, (Step(0, target, "relabel_merge" if changed else "merge"),)))
+                options.append(
+                    (target, price + self.merge, (Step(0, target, "relabel_merge" if changed else "merge"),))
+                )
             for filler in FOLLOWERS[state]:
                 if target in FOLLOWERS[filler]:
                     options.append((target, price + self.insert, (Step(None, filler, "insert"), opens)))
@@ -118,7 +120,9 @@ def format_chats(
     def rendered(step: Column, index: Column) -> Column:
         closing = F.when((index > 0) | (entry != FIRST_STATE), template.closing).otherwise("")
         opening = F.concat(closing, F.format_string(template.opening, step["role"]))
-        return F.concat_ws("", F.when(step["action"].endswith("merge"), template.joiner).otherwise(opening), message_of(step)["text"])
+        return F.concat_ws(
+            "", F.when(step["action"].endswith("merge"), template.joiner).otherwise(opening), message_of(step)["text"]
+        )
 
     def count_of(action: str) -> Column:
         return F.size(F.filter("plan.steps", lambda step: step["action"].contains(action))).cast("long")
@@ -128,7 +132,12 @@ def format_chats(
         F.coalesce("part", F.lit(0)).alias("part"),
         F.concat_ws("", F.transform("plan.steps", rendered), F.when(F.isnull("exit"), template.closing)).alias("text"),
         F.col("plan.cost").alias("repair_cost"),
-        F.transform("plan.steps", lambda step: F.struct(message_of(step)["turn"].alias("turn"), step["role"].alias("role"), step["action"].alias("action"))).alias("steps"),
+        F.transform(
+            "plan.steps",
+            lambda step: F.struct(
+                message_of(step)["turn"].alias("turn"), step["role"].alias("role"), step["action"].alias("action")
+            ),
+        ).alias("steps"),
         F.size("messages").cast("long").alias("n_messages"),
         count_of("merge").alias("n_merged"),
         count_of("relabel").alias("n_relabelled"),
@@ -137,7 +146,10 @@ def format_chats(
 
 
 def repair(
-    roles: Sequence[str | None], entry: str = FIRST_STATE, exit_state: str | None = None, costs: RepairCosts = RepairCosts()
+    roles: Sequence[str | None],
+    entry: str = FIRST_STATE,
+    exit_state: str | None = None,
+    costs: RepairCosts = RepairCosts(),
 ) -> tuple[int, list[Step]]:
     """The least cost and its steps from `entry` to `exit_state` or, without one, to a legal end."""
     totals, trail = _forward(roles, entry, costs)
@@ -153,7 +165,9 @@ def repair(
     return cost, steps[::-1]
 
 
-def _forward(roles: Sequence[str | None], entry: str, costs: RepairCosts) -> tuple[dict[str, int], list[dict[str, str]]]:
+def _forward(
+    roles: Sequence[str | None], entry: str, costs: RepairCosts
+) -> tuple[dict[str, int], list[dict[str, str]]]:
     """The least cost of reaching each state, and for each message the state that each came from."""
     totals, trail = {entry: 0}, []
     for role in roles:
@@ -185,12 +199,16 @@ def _in_parts(messages: DataFrame, part_size: int) -> DataFrame:
         F.col("text"),
         F.xxhash64("role", "text").alias("tiebreak"),
     )
-    rows = rows.withColumn("stretch", F.struct("conversation", F.expr(f"(turn - pmod(turn, {part_size}))").alias("first")))
+    rows = rows.withColumn(
+        "stretch", F.struct("conversation", F.expr(f"(turn - pmod(turn, {part_size}))").alias("first"))
+    )
     long_ones = rows.groupBy("conversation").count().where(F.col("count") > part_size).drop("count")
     sizes = rows.join(long_ones, "conversation", "left_semi").groupBy("stretch").count()
     slices = F.ceil(F.col("count") / (2 * part_size))
     slice_number = F.shiftright((F.shiftright("tiebreak", 32) + (1 << 31)) * slices, 32)
-    cut = F.struct(F.when(slices > 1, F.col("turn")).otherwise(F.col("stretch.first")).alias("turn"), slice_number.alias("slice"))
+    cut = F.struct(
+        F.when(slices > 1, F.col("turn")).otherwise(F.col("stretch.first")).alias("turn"), slice_number.alias("slice")
+    )
     return join_totals(rows, stored(sizes), "stretch", "left").withColumn("cut", F.when(F.isnotnull("count"), cut))
 
 
@@ -210,7 +228,9 @@ def _states_at_cuts(rows: DataFrame, costs: RepairCosts) -> DataFrame:
 
     roles = F.sort_array(F.collect_set(F.struct("turn", "tiebreak", "role")))["role"]
     parts = rows.groupBy("conversation", "cut").agg(roles.alias("roles"))
-    summaries = parts.select("conversation.conv_id", "cut.*", F.arrow_udf(matrices, "array<double>")("roles").alias("matrix"))
+    summaries = parts.select(
+        "conversation.conv_id", "cut.*", F.arrow_udf(matrices, "array<double>")("roles").alias("matrix")
+    )
     states = summaries.groupBy("conv_id").applyInArrow(
         lambda table: _chain(table, costs), "conv_id long, turn long, slice long, part int, entry string, exit string"
     )

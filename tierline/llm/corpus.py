@@ -56,7 +56,11 @@ def join_few(docs: DataFrame, found: DataFrame, how: str, ids: DataFrame | None
     probed = docs.withColumn(word, word_of).join(F.broadcast(bitmap), word, "left")
     may_match = F.coalesce(F.col(bits).bitwiseAND(bit_of) != 0, F.lit(False))
     joined = probed.where(may_match).drop(word, bits).join(found, "doc_id", how)
-    return joined if how == "inner" else joined.unionByName(probed.where(~may_match).drop(word, bits), allowMissingColumns=True)
+    return (
+        joined
+        if how == "inner"
+        else joined.unionByName(probed.where(~may_match).drop(word, bits), allowMissingColumns=True)
+    )
 
 
 def text_bytes(column: str = "text") -> Column:

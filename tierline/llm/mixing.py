@@ -87,7 +87,9 @@ def mix(
     values = [F.col(margin.column).cast("string") for margin in margins]
     amount = F.greatest(F.col(tokens), F.lit(0)).cast("double")
     with staging_folder(docs.sparkSession, "mixing") as folder:
-        totals = stored(docs.groupBy(F.array(*values).alias("values")).agg(F.sum(amount).alias("tokens")), f"{folder}/totals")
+        totals = stored(
+            docs.groupBy(F.array(*values).alias("values")).agg(F.sum(amount).alias("tokens")), f"{folder}/totals"
+        )
         named = [_named_values(totals, index, margin) for index, margin in enumerate(margins)]
         cell = _cell([F.col("values")[index] for index in range(len(margins))], named)
         cells = totals.groupBy(cell.alias("cell")).agg(F.sum("tokens").alias("tokens"))
@@ -96,7 +98,9 @@ def mix(
     key, rate = unused_name(docs, "cell"), unused_name(docs, "rate")
     rated = docs.withColumn(key, _cell(values, named)).join(F.broadcast(rates.toDF(key, rate)), key)
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / 2.0**53
-    return with_fields(rated, F.struct(F.col(rate).alias("keep_probability"), (draw < F.col(rate)).alias("keep"))).drop(key, rate)
+    return with_fields(
+        rated, F.struct(F.col(rate).alias("keep_probability"), (draw < F.col(rate)).alias("keep"))
+    ).drop(key, rate)
 
 
 def _named_values(totals: DataFrame, index: int, margin: Margin) -> list[str]:
@@ -114,7 +118,9 @@ def _cell(values: Sequence[Column], named: Sequence[list[str]]) -> Column:
 
 def _rake(cells: DataFrame, margins: Sequence[Margin], token_share: float, tolerance: float, folder: str) -> DataFrame:
     """Give each cell its `rate`. The margins bound the number of cells, so they are raked in one partition."""
-    cells = cells.repartition(1).withColumns({"factor": F.lit(token_share), **{f"value_{n}": F.col("cell")[n] for n in range(len(margins))}})
+    cells = cells.repartition(1).withColumns(
+        {"factor": F.lit(token_share), **{f"value_{n}": F.col("cell")[n] for n in range(len(margins))}}
+    )
     groups = [Window.partitionBy(f"value_{index}") for index in range(len(margins))]
     for index, margin in enumerate(margins):
         cells = _with_target(cells, margin, f"value_{index}", f"target_{index}", token_share)
@@ -128,7 +134,9 @@ def _rake(cells: DataFrame, margins: Sequence[Margin], token_share: float, toler
             # Factors of full cells would grow without end where a target is out of reach.
             factor = F.col("factor") * F.coalesce(F.try_divide(f"target_{index}", kept[index]), F.lit(1.0))
             cells = cells.withColumn("factor", F.least(factor, F.lit(1e3)))
-        cells = cells.withColumns({"rate": rate, "moved": F.abs(rate - F.col("rate")), "miss": F.greatest(*misses, F.lit(0.0))})
+        cells = cells.withColumns(
+            {"rate": rate, "moved": F.abs(rate - F.col("rate")), "miss": F.greatest(*misses, F.lit(0.0))}
+        )
         cells = stored(cells, f"{folder}/{round_number}")
         miss, moved = cells.agg(F.max("miss"), F.max("moved")).first()
         if not miss or miss <= tolerance:

@@ -101,4 +101,6 @@ def _pack_shard(pieces: pa.Table, max_tokens: int, shards: int) -> pa.Table:
         raise ValueError(f"Every piece needs a length between 1 and {max_tokens}")
     number, offset = np.array(best_fit(lengths.tolist(), max_tokens), np.int64).T
     sequence_id = number * shards + pieces["shard"][0].as_py()
-    return pa.table({"doc_id": pieces["doc_id"], "piece": pieces["piece"], "sequence_id": sequence_id, "offset": offset.copy()})
+    return pa.table(
+        {"doc_id": pieces["doc_id"], "piece": pieces["piece"], "sequence_id": sequence_id, "offset": offset.copy()}
+    )

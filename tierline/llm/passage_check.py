@@ -41,9 +41,13 @@ def verified_passages(alignments: DataFrame, texts: DataFrame, rule: PassageRule
     def listed(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("doc_id").agg(F.collect_list(F.struct(*rows.drop("doc_id").columns)).alias(name))
 
-    evidence = listed(alignments, "alignments").join(listed(needed.join(tokens, ["source_id", "block"]), "blocks"), "doc_id")
+    evidence = listed(alignments, "alignments").join(
+        listed(needed.join(tokens, ["source_id", "block"]), "blocks"), "doc_id"
+    )
     suspects = join_few(texts, evidence, "inner", ids=alignments)
-    return stored(suspects.mapInArrow(lambda rows: _verify(rows, rule), from_arrow_schema(VERIFIED)), f"{folder}/passages")
+    return stored(
+        suspects.mapInArrow(lambda rows: _verify(rows, rule), from_arrow_schema(VERIFIED)), f"{folder}/passages"
+    )
 
 
 def _token_blocks(batches: Iterable[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
@@ -83,7 +87,9 @@ def _repeats(tokens: np.ndarray, evidence: dict, rule: PassageRule) -> list[tupl
         own = tokens[first : alignment["last"] + rule.tokens]
         low_block, skip = divmod(first + alignment["shift"], BLOCK_TOKENS)
         covered = range(low_block, low_block + (skip + len(own) - 1) // BLOCK_TOKENS + 1)
-        theirs = np.frombuffer(b"".join(blocks[source_id, block] for block in covered), np.uint64)[skip : skip + len(own)]
+        theirs = np.frombuffer(
+            b"".join(blocks[source_id, block] for block in covered), np.uint64
+        )[skip : skip + len(own)]
         for low, high in _similar_stretches(own[: len(theirs)], theirs, rule):
             spans.append((first + low, first + high + rule.shingle_words - 1, source_id))
     if not spans:

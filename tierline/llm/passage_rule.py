@@ -36,4 +36,6 @@ class PassageRule:
         """The hash of every shingle, and the bounds of each text among them."""
         counts = np.maximum(np.diff(words.bounds) - self.shingle_words + 1, 0)
         first = ranges(words.bounds[:-1], counts)
-        return hasher.spans(words.joined, words.marks[first], words.marks[first + self.shingle_words]), bounds_of(counts)
+        return hasher.spans(
+            words.joined, words.marks[first], words.marks[first + self.shingle_words]
+        ), bounds_of(counts)

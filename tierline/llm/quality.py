@@ -20,7 +20,9 @@ WORD_SLOTS = 1 << 20
 SHAPE_SLOTS = 1 << 12
 
 BLANK, LETTER, SYMBOL = range(3)
-KINDS = np.array([BLANK if IS_BLANK[b] else LETTER if b > 0x7F or chr(b).isalnum() else SYMBOL for b in range(256)], np.uint8)
+KINDS = np.array(
+    [BLANK if IS_BLANK[b] else LETTER if b > 0x7F or chr(b).isalnum() else SYMBOL for b in range(256)], np.uint8
+)
 IS_CAPITAL = FOLDED > np.where(IS_BLANK, 255, np.arange(256))
 CAPITALS, ECHO = range(2)
 
@@ -58,7 +60,11 @@ def fit(docs: DataFrame, ratings: DataFrame, grades: int, max_rows: int = 5_000,
     if grades < 2:
         raise ValueError("An ordinal scale needs at least two grades")
     texts = id_and_bytes(one_per_id(docs))
-    rated = ratings.where(F.col("grade").between(0, grades - 1)).groupBy("doc_id").agg(F.min("grade").cast("int").alias("grade"))
+    rated = (
+        ratings.where(F.col("grade").between(0, grades - 1))
+        .groupBy("doc_id")
+        .agg(F.min("grade").cast("int").alias("grade"))
+    )
     sample = rated.join(texts, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     vectors = F.arrow_udf(_feature_lists, "array<struct<slot: int, value: float>>")
     examples = texts.join(F.broadcast(sample), "doc_id").select("doc_id", "grade", vectors("text").alias("features"))
@@ -80,9 +86,13 @@ def grade(docs: DataFrame, model: OrdinalModel, min_grade: int, min_probability:
         raise ValueError(f"min_grade must be between 1 and {len(model.thresholds)}")
     scored = docs.withColumn("expected_grade", model.score(text_bytes()))
     has_words = F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
-    tails = [F.when(has_words, 1 / (1 + F.exp(cut - F.col("expected_grade")))).otherwise(0.0) for cut in model.thresholds]
+    tails = [
+        F.when(has_words, 1 / (1 + F.exp(cut - F.col("expected_grade")))).otherwise(0.0) for cut in model.thresholds
+    ]
     tail = tails[min_grade - 1]
-    verdict = F.struct(sum(tails).alias("expected_grade"), tail.alias("tail_probability"), (tail >= min_probability).alias("keep"))
+    verdict = F.struct(
+        sum(tails).alias("expected_grade"), tail.alias("tail_probability"), (tail >= min_probability).alias("keep")
+    )
     return with_fields(scored, verdict)
 
 
@@ -125,6 +135,10 @@ def _feature_lists(texts: pa.Array) -> pa.Array:
     for _, part in Texts.of(texts).slices():
         row, slot, value = hashed_features(part, hasher)
         order = np.argsort(row, kind="stable")
-        entries = pa.StructArray.from_arrays([slot[order].astype(np.int32), value[order].astype(np.float32)], ["slot", "value"])
-        parts.append(pa.ListArray.from_arrays(pa.array(bounds_of(np.bincount(row, minlength=part.size)), pa.int32()), entries))
+        entries = pa.StructArray.from_arrays(
+            [slot[order].astype(np.int32), value[order].astype(np.float32)], ["slot", "value"]
+        )
+        parts.append(
+            pa.ListArray.from_arrays(pa.array(bounds_of(np.bincount(row, minlength=part.size)), pa.int32()), entries)
+        )
     return pa.concat_arrays(parts)

@@ -3,7 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.llm import chat, mixing, packing, passages, quality, simhash, suffix_dedup, tokens, url_filter, vector_search
+from tierline.llm import (
+    chat,
+    mixing,
+    packing,
+    passages,
+    quality,
+    simhash,
+    suffix_dedup,
+    tokens,
+    url_filter,
+    vector_search,
+)
 from tierline.llm.mixing import Margin
 from tierline.llm.url_filter import Rule
 from tierline.sources.tables import read_input
@@ -28,8 +39,12 @@ MIX_TOKEN_SHARE = 0.5
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest inner products of every fiftieth vector with all others, in fixed point."""
-    vectors = read_input(spark, data_dir, "embeddings").select("vec_id", vector_search.fixed_point("embedding").alias("vector"))
-    return vector_search.top_k(vector_search.approximation_file(vectors), vectors.where(F.col("vec_id") % QUERY_EVERY == 0))
+    vectors = read_input(spark, data_dir, "embeddings").select(
+        "vec_id", vector_search.fixed_point("embedding").alias("vector")
+    )
+    return vector_search.top_k(
+        vector_search.approximation_file(vectors), vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    )
 
 
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +72,9 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats 100 earlier bytes, and a digest of what remains."""
     cleaned = suffix_dedup.remove_repeats(read_input(spark, data_dir, "documents").select("doc_id", "text"))
     spans = F.size("removed_spans").cast("long")
-    return cleaned.select("doc_id", "n_bytes", "n_removed", spans.alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+    return cleaned.select(
+        "doc_id", "n_bytes", "n_removed", spans.alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")
+    )
 
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +99,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def graded_by_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Grade documents by a model of the `quality` and `toxic` labels that some of them have."""
     prose = F.when(F.col("toxic") == 1, TOXIC).when(F.col("toxic") == 0, CLEAN)
-    ratings = labels.select("doc_id", F.when(F.col("quality") == 0, JUNK).when(F.col("quality") == 1, prose).alias("grade"))
+    ratings = labels.select(
+        "doc_id", F.when(F.col("quality") == 0, JUNK).when(F.col("quality") == 1, prose).alias("grade")
+    )
     return quality.grade(docs, quality.fit(docs, ratings, grades=CLEAN + 1), min_grade=CLEAN)
 
 

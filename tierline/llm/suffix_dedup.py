@@ -100,7 +100,9 @@ def remove_repeats(docs: DataFrame, length: int = 100, crowded_above: int = SEGM
         firsts = firsts.groupBy("doc_id").agg(F.collect_list("place").alias("firsts"))
         repeats = places.select("doc_id", F.col("places.place").alias("shared")).join(firsts, "doc_id", "left")
         spans = repeats.mapInArrow(lambda b: _covered_spans(b, length), "doc_id long, start long, end long")
-        spans = stored(spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")))
+        spans = stored(
+            spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+        )
 
     name = unused_name(docs, "spans")
     marked = join_few(docs, spans.withColumnRenamed("spans", name), "left")

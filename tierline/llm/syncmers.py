@@ -65,7 +65,9 @@ class Syncmers:
 
         whole = F.coalesce(text, F.lit(""))
         found = let(let(F.regexp_extract_all(whole, F.lit(self.symbols), 0), inner_hashes), chosen)
-        return let(found, lambda listed: F.when(F.size(listed) > 0, listed).otherwise(F.array(make(F.lit(0), _digest(whole)))))
+        return let(
+            found, lambda listed: F.when(F.size(listed) > 0, listed).otherwise(F.array(make(F.lit(0), _digest(whole))))
+        )
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -79,7 +81,9 @@ def likeness(left: Column, right: Column) -> Column:
     return let(F.struct(distinct[0].alias("left"), distinct[1].alias("right")), jaccard)
 
 
-def with_fingerprints(docs: DataFrame, syncmers: Syncmers = Syncmers(), text: str = "text", name: str = "fingerprint") -> DataFrame:
+def with_fingerprints(
+    docs: DataFrame, syncmers: Syncmers = Syncmers(), text: str = "text", name: str = "fingerprint"
+) -> DataFrame:
     """Add the fingerprint of each row's whole text as `name`, in place of any such column.
 
     Rows are handled one by one, so repeated rows and null ids stay. A null text is empty.

@@ -108,14 +108,18 @@ class Encoder:
 
 def _splits_at_words(definition: dict) -> bool:
     splitter = definition["pre_tokenizer"] or {}
-    byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
+    byte_level = (
+        splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
+    )
     plain_additions = all(
         token["content"].isascii()
         and not set(token["content"]) & set(STOPS + " ")
         and not (token["lstrip"] or token["rstrip"] or token["single_word"])
         for token in definition["added_tokens"]
     )
-    return bool(byte_level and plain_additions and not definition["normalizer"] and not definition["model"].get("dropout"))
+    return bool(
+        byte_level and plain_additions and not definition["normalizer"] and not definition["model"].get("dropout")
+    )
 
 
 def _word_cuts(texts: Texts) -> np.ndarray:
@@ -138,5 +142,11 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, max_tokens: i
     length = np.minimum(end, max_tokens)
     packed = Texts(ids.view(np.uint8), bounds_of(length) * ID_TYPE.itemsize).to_arrow()
     return pa.record_batch(
-        {"doc_id": doc_ids.take(row), "piece": piece.astype(np.int32), "start": end - length, "length": length, "ids": packed}
+        {
+            "doc_id": doc_ids.take(row),
+            "piece": piece.astype(np.int32),
+            "start": end - length,
+            "length": length,
+            "ids": packed,
+        }
     )

@@ -18,7 +18,9 @@ from tierline.llm.corpus import stored, unused_name, with_fields
 from tierline.operators.frames import join_totals
 
 # Common public suffixes of two labels. Pass the full public suffix list where it matters.
-TWO_LABEL_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "gov.uk", "com.au", "net.au", "co.nz", "co.jp", "co.in", "com.br", "com.cn", "co.za")
+TWO_LABEL_SUFFIXES = (
+    "co.uk", "org.uk", "ac.uk", "gov.uk", "com.au", "net.au", "co.nz", "co.jp", "co.in", "com.br", "com.cn", "co.za"
+)
 
 # Terms that mark a page as spam, for `looks_bad`.
 SPAM_TERMS = ("casino", "betting", "bets", "poker", "viagra", "pills", "porn", "payday loan")
@@ -61,16 +63,24 @@ def reputations(outcomes: DataFrame, suffixes: Sequence[str] = TWO_LABEL_SUFFIXE
     is null or the URL has no host. The level `all`, with an empty name, is the whole crawl.
     """
     hosts = outcomes.select(_bare(host_of(F.col("url"))).alias("host"), F.col("bad").cast("int").alias("bad"))
-    counts = hosts.where((F.col("host") != "") & F.isnotnull("bad")).groupBy("host").agg(F.count("*").alias("pages"), F.sum("bad").alias("bad"))
+    counts = (
+        hosts.where((F.col("host") != "") & F.isnotnull("bad"))
+        .groupBy("host")
+        .agg(F.count("*").alias("pages"), F.sum("bad").alias("bad"))
+    )
     counts = stored(counts.withColumns({"all": F.lit(""), **_ancestors(F.col("host"), suffixes)}))
 
     pages, bad = (F.coalesce(F.sum(column), F.lit(0)) for column in ("pages", "bad"))
     parents = stored(counts.agg(F.lit("").alias("name"), (bad + 0.5).alias("alpha"), (pages - bad + 0.5).alias("beta")))
     learned = parents.withColumn("level", F.lit("all"))
     for parent, level in zip(("all", *LEVELS), LEVELS):
-        groups = counts.groupBy(F.col(parent).alias("parent"), F.col(level).alias("name")).agg(pages.alias("pages"), bad.alias("bad"))
+        groups = counts.groupBy(F.col(parent).alias("parent"), F.col(level).alias("name")).agg(
+            pages.alias("pages"), bad.alias("bad")
+        )
         strength = _prior_strength(groups)
-        priors = parents.select(F.col("name").alias("parent"), (F.col("alpha") / (F.col("alpha") + F.col("beta"))).alias("mean"))
+        priors = parents.select(
+            F.col("name").alias("parent"), (F.col("alpha") / (F.col("alpha") + F.col("beta"))).alias("mean")
+        )
         parents = stored(
             join_totals(groups, priors, "parent").select(
                 "name",
@@ -108,11 +118,15 @@ def judge(
     posteriors, working = [], []
     for level in reversed(LEVELS):
         key, found = unused_name(rows, f"{level}_name"), unused_name(rows, f"{level}_posterior")
-        known = learned.where(F.col("level") == level).select(F.col("name").alias(key), F.struct("level", "alpha", "beta").alias(found))
+        known = learned.where(F.col("level") == level).select(
+            F.col("name").alias(key), F.struct("level", "alpha", "beta").alias(found)
+        )
         rows = rows.withColumn(key, names[level]).join(known, key, "left")
         posteriors.append(F.col(found))
         working += [key, found]
-    posterior = F.coalesce(*posteriors, F.struct(F.lit("all").alias("level"), F.lit(alpha).alias("alpha"), F.lit(beta).alias("beta")))
+    posterior = F.coalesce(
+        *posteriors, F.struct(F.lit("all").alias("level"), F.lit(alpha).alias("alpha"), F.lit(beta).alias("beta"))
+    )
 
     bound = _lower_bound(posterior["alpha"], posterior["beta"], NormalDist().inv_cdf(confidence))
     rule = _longest_rule(F.col("host"), F.col("path"), rules)

@@ -21,7 +21,9 @@ COMPONENTS_PER_BLOCK = 1 << 20
 BOUNDS_PER_STEP = 1 << 21
 LEAST_BLOCK = 1_000
 
-APPROXIMATION_FILE = "block long, width int, vec_ids array<long>, marks binary, cells binary, copies binary, exact binary"
+APPROXIMATION_FILE = (
+    "block long, width int, vec_ids array<long>, marks binary, cells binary, copies binary, exact binary"
+)
 MATCHES = "query_id long, vec_id long, score long, vectors_read long"
 
 
@@ -59,7 +61,9 @@ def top_k(index: DataFrame, queries: DataFrame, k: int = 5, block_rows: int | No
     """
     if k < 1:
         raise ValueError("k must be positive")
-    return top_places(block_matches(index, queries, k, block_rows), ["query_id"], [F.desc("score"), F.asc("vec_id")], k).select(
+    return top_places(
+        block_matches(index, queries, k, block_rows), ["query_id"], [F.desc("score"), F.asc("vec_id")], k
+    ).select(
         "query_id", F.col("place").alias("rank"), "vec_id", "score"
     )
 
@@ -86,7 +90,9 @@ def _rows_per_block(width: int | None) -> int:
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    rows = one_per_id(vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")), "vec_id", "vector")
+    rows = one_per_id(
+        vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")), "vec_id", "vector"
+    )
     squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
     return rows.where(squared_length < 2.0**62)
 
@@ -119,7 +125,9 @@ def _approximate(rows: pa.Table, bits: int) -> pa.Table:
     _, kind, sizes = np.unique(exact, axis=0, return_inverse=True, return_counts=True)
     copies = np.empty(len(exact), np.int32)
     copies[np.argsort(kind.ravel(), kind="stable")] = ranges(np.zeros_like(sizes), sizes)
-    blobs = {name: [array.tobytes()] for name, array in dict(marks=marks, cells=cells, copies=copies, exact=exact).items()}
+    blobs = {
+        name: [array.tobytes()] for name, array in dict(marks=marks, cells=cells, copies=copies, exact=exact).items()
+    }
     ids = pa.array([rows["vec_id"].to_numpy()], pa.list_(pa.int64()))
     return pa.table({"block": rows["block"][:1], "width": pa.array([width], pa.int32()), "vec_ids": ids, **blobs})
 
@@ -138,7 +146,9 @@ def _search_block(queries: pa.Table, block: pa.Table, k: int) -> pa.Table:
             for query, ceilings in zip(part, _score_ceilings(asked[part], corners)):
                 ceilings[surplus | (ids == query_ids[query])] = -np.inf
                 best, scores, read = _read_until_certain(asked[query], ceilings, exact, k)
-                found.append(np.stack([np.full(len(best), query_ids[query]), ids[best], scores, np.full(len(best), read)]))
+                found.append(
+                    np.stack([np.full(len(best), query_ids[query]), ids[best], scores, np.full(len(best), read)])
+                )
     return pa.table(dict(zip(("query_id", "vec_id", "score", "vectors_read"), np.hstack(found))))
 
 
@@ -149,7 +159,9 @@ def _score_ceilings(queries: np.ndarray, corners: np.ndarray) -> np.ndarray:
     return signed @ corners.T + np.where(rounding < 1, 0, rounding)[:, None]
 
 
-def _read_until_certain(query: np.ndarray, ceilings: np.ndarray, exact: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
+def _read_until_certain(
+    query: np.ndarray, ceilings: np.ndarray, exact: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray, int]:
     """Read exact vectors in falling order of their ceilings, in batches that double. Rows are in id order."""
     unread, batch, read = np.flatnonzero(ceilings > -np.inf), 2 * k, 0
     best = scores = np.empty(0, np.int64)
