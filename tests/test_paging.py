@@ -103,9 +103,24 @@ def test_http_requests_and_their_failures(monkeypatch):
 
 
 def test_spark_and_the_client_agree_on_what_a_page_is(spark):
-    bodies = [None, "", "[]", "{}", "{} {}", '{"items":', '{"items":null}', '{"items":"[]"}', '{"items":{}}', '{"items":[{},null]}']
+    bodies = [
+        None,
+        "",
+        "[]",
+        "{}",
+        "{} {}",
+        '{"items":',
+        '{"items":null}',
+        '{"items":"[]"}',
+        '{"items":{}}',
+        '{"items":[{},null]}',
+    ]
     bodies += ['{"items":["{}"]}', '{"items":[NaN]}', '{"items":[{"a":1,"a":"\\""},{}],"next_page_token":"s1"}']
     bodies += ['{"next_page_token":""}', '{"next_page_token":7}', '{"items":1,"items":[],"next_page_token":null}']
-    summaries = spark.createDataFrame([(body,) for body in bodies], "body string").select(page_summary(F.col("body"))).collect()
+    summaries = (
+        spark.createDataFrame([(body,) for body in bodies], "body string")
+        .select(page_summary(F.col("body")))
+        .collect()
+    )
     pages = [tuple(summary) if summary and summary.items is not None else None for (summary,) in summaries]
     assert pages == [page and (page.next_token, page.items) for page in map(paging.read_page, bodies)]

@@ -85,4 +85,6 @@ def test_a_line_cannot_forge_the_end_of_its_text(zone):
 def test_quoted_values_are_strings_even_beside_repeated_nested_names(spark):
     line = r'{"o":{"x":1,"x":2},"a":"12.5","b":"true","c":"[x","d":"\"\\","e":-1,"f":false,"g":[],"h":null}'
     types = spark.range(1).select(json_text.field_types(F.lit(line))).first()[0]
-    assert dict(types) == {"o": "object", **dict.fromkeys("abcd", "string"), "e": "number", "f": "boolean", "g": "array", "h": "null"}
+    assert dict(types) == {
+        "o": "object", **dict.fromkeys("abcd", "string"), "e": "number", "f": "boolean", "g": "array", "h": "null"
+    }

@@ -27,7 +27,11 @@ def event(user: str, time: datetime, kind: str = "login", **changes) -> dict:
 
 
 def test_rollup_tells_a_null_country_from_a_subtotal(report):
-    events = [event("a", at(3), "purchase", value=10.0), event("a", at(4), "purchase", country=None), event("b", at(9), "purchase", value=5.0)]
+    events = [
+        event("a", at(3), "purchase", value=10.0),
+        event("a", at(4), "purchase", country=None),
+        event("b", at(9), "purchase", value=5.0),
+    ]
     levels = [
         ("country_platform", "US", "web", 2, 2, 2, 2, 15.0, 7.5),
         ("country_platform", None, "web", 1, 1, 1, 1, None, None),
@@ -37,7 +41,9 @@ def test_rollup_tells_a_null_country_from_a_subtotal(report):
         ("total", None, None, 3, 2, 3, 2, 15.0, 7.5),
     ]
     periods = [("week", march(3)), ("month", march(1))]
-    assert_same_rows(report(reports.metrics_rollup, events), [(*period, *level) for period in periods for level in levels])
+    assert_same_rows(
+        report(reports.metrics_rollup, events), [(*period, *level) for period in periods for level in levels]
+    )
 
 
 def test_trend_looks_back_before_the_first_batch_and_fills_gaps(report):
@@ -53,26 +59,43 @@ def test_trend_looks_back_before_the_first_batch_and_fills_gaps(report):
 
 def test_a_day_far_from_the_median_of_the_four_weeks_before_is_flagged(report):
     counts = {day: 1 + 2 * (day % 2) for day in range(1, 29)} | {29: 8}
-    events = [event("a", at(day)) for day, count in counts.items() for _ in range(count)] + [event("b", at(29), country="CA")]
+    events = [event("a", at(day)) for day, count in counts.items() for _ in range(count)] + [
+        event("b", at(29), country="CA")
+    ]
     expected = [(march(29), "US", 8, 2.0, 1.0, 6 / 1.4826, "high"), (march(29), "CA", 1, 0.0, 0.0, None, "normal")]
     assert_same_rows(report(reports.metric_anomalies, events), expected)
 
 
 def test_active_users_leave_their_spans_on_the_right_day(report):
-    events = [event("week", at(-5), dt=march(1)), event("month", at(-28), dt=march(1)), event("a", at(1)), event("a", at(1)), event("a", at(3))]
+    events = [
+        event("week", at(-5), dt=march(1)),
+        event("month", at(-28), dt=march(1)),
+        event("a", at(1)),
+        event("a", at(1)),
+        event("a", at(3)),
+    ]
     expected = [(march(1), 1, 2, 3, 1 / 3), (march(2), 0, 1, 2, 0.0), (march(3), 1, 1, 2, 0.5)]
     assert_same_rows(report(reports.active_users, events), expected)
 
 
 def test_users_are_new_retained_lapsed_and_returning(report):
     events = [event("stays", at(3)), event("stays", at(16)), event("returns", at(9)), event("returns", at(24))]
-    expected = [(march(3), 2, 2, 0, 0, 0), (march(10), 1, 0, 1, 0, 1), (march(17), 0, 0, 0, 0, 1), (march(24), 1, 0, 0, 1, 0)]
+    expected = [
+        (march(3), 2, 2, 0, 0, 0), (march(10), 1, 0, 1, 0, 1), (march(17), 0, 0, 0, 0, 1), (march(24), 1, 0, 0, 1, 0)
+    ]
     assert_same_rows(report(reports.growth_accounting, events), expected)
 
 
 def test_a_cohort_accumulates_revenue_across_silent_weeks(report):
-    events = [event("a", at(3), "purchase", value=4.0), event("b", at(9)), event("a", at(17), "purchase", value=6.0), event("c", at(10))]
-    expected = [(march(3), 0, 2, 2, 1.0, 4.0, 2.0), (march(3), 2, 2, 1, 0.5, 6.0, 5.0), (march(10), 0, 1, 1, 1.0, 0.0, 0.0)]
+    events = [
+        event("a", at(3), "purchase", value=4.0),
+        event("b", at(9)),
+        event("a", at(17), "purchase", value=6.0),
+        event("c", at(10)),
+    ]
+    expected = [
+        (march(3), 0, 2, 2, 1.0, 4.0, 2.0), (march(3), 2, 2, 1, 0.5, 6.0, 5.0), (march(10), 0, 1, 1, 1.0, 0.0, 0.0)
+    ]
     assert_same_rows(report(reports.cohort_retention, events), expected)
 
 
@@ -99,7 +122,9 @@ def test_a_burst_reaches_across_midnight_but_not_a_full_minute_back(report):
 
 def test_local_hours_follow_the_clock_change(report):
     events = [event("a", at(9, hours=6, minutes=59)), event("a", at(9, hours=7), "search")]
-    events += [event("b", at(9, hours=18, minutes=30), country="IN"), event("c", at(9, hours=23), "purchase", country=None)]
+    events += [
+        event("b", at(9, hours=18, minutes=30), country="IN"), event("c", at(9, hours=23), "purchase", country=None)
+    ]
     expected = [
         ("US", 7, 1, 1, 0, 0, 0, 0, 1, 0.5),
         ("US", 7, 3, 1, 0, 0, 0, 1, 0, 0.5),

@@ -34,9 +34,13 @@ def ids(table) -> list[str]:
 
 @pytest.mark.parametrize("layout", [BY_DAY, BY_BATCH])
 def test_a_dated_gold_run_counts_events_filed_a_month_off(spark, lake, layout):
-    events = [stored_event("a", at(5)), stored_event("b", at(5, hours=23), event_date=march(35)), stored_event("c", at(6))]
+    events = [
+        stored_event("a", at(5)), stored_event("b", at(5, hours=23), event_date=march(35)), stored_event("c", at(6))
+    ]
     replace(lake, event_layout=layout).silver.overwrite(frame(spark, events))
-    assert cli.main(["gold", "--process-date", "2025-03-05", "--silver", lake.silver_path, "--gold", lake.gold_path]) == 0
+    assert cli.main(
+        ["gold", "--process-date", "2025-03-05", "--silver", lake.silver_path, "--gold", lake.gold_path]
+    ) == 0
     assert events_by_day(lake) == {5: 2}
     assert Path(f"{lake.gold_path}_state").is_dir()
     plan = layers.silver_on_days(lake, ["2025-03-05"])._jdf.queryExecution().executedPlan().toString()
@@ -52,7 +56,11 @@ def test_a_table_with_both_layouts_is_an_error(spark, lake):
 
 def test_gold_survives_lost_and_stale_subtotals(spark, lake, tmp_path):
     elsewhere = replace(lake, state_path=str(tmp_path / "other state"))
-    load(spark, lake, {1: [item(name) for name in "abc"], 2: [item("refused"), item("by gold", 2, platform=None)], 3: [item("d", 3)]})
+    load(
+        spark,
+        lake,
+        {1: [item(name) for name in "abc"], 2: [item("refused"), item("by gold", 2, platform=None)], 3: [item("d", 3)]},
+    )
     load(spark, elsewhere, {4: [item("late")], 3: [item("d", 4)]})
     assert events_by_day(lake) == {1: 4, 4: 1}
     load(spark, lake, {5: [item("later")]})

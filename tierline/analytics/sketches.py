@@ -61,9 +61,14 @@ def audience_overlap(silver: DataFrame) -> DataFrame:
     )
     sizes = audiences.groupBy("month_start").agg(F.ceil(F.count("*") / PLATFORMS_PER_GROUP).alias("groups"))
     dealt = audiences.join(sizes, "month_start").select(
-        *audiences.columns, F.pmod(F.xxhash64("platform"), "groups"), F.explode(F.sequence(F.lit(0), F.col("groups") - 1))
+        *audiences.columns,
+        F.pmod(F.xxhash64("platform"), "groups"),
+        F.explode(F.sequence(F.lit(0), F.col("groups") - 1)),
+    )
+    a, b = (
+        dealt.toDF("month_start", f"platform_{x}", f"sketch_{x}", f"users_{x}", f"group_{x}", f"group_{y}")
+        for x, y in ("ab", "ba")
     )
-    a, b = (dealt.toDF("month_start", f"platform_{x}", f"sketch_{x}", f"users_{x}", f"group_{x}", f"group_{y}") for x, y in ("ab", "ba"))
     total = F.col("users_a") + F.col("users_b")
     union = F.hll_sketch_estimate(F.hll_union("sketch_a", "sketch_b"))
     either = F.least(F.greatest(union, "users_a", "users_b"), total)

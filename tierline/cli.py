@@ -72,7 +72,9 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     )
     for name, (variable, default) in FOLDERS.items():
         parser.add_argument(
-            f"--{name}", default=os.environ.get(variable, default), help=f"default: ${variable} or {default or 'beside gold'}"
+            f"--{name}",
+            default=os.environ.get(variable, default),
+            help=f"default: ${variable} or {default or 'beside gold'}",
         )
     parser.add_argument("--target-file-mb", type=float, default=os.environ.get("TARGET_FILE_MB", DEFAULT_FILE_MB))
     parser.add_argument("--infer-fields", action="store_true", help="give undeclared raw fields typed columns")

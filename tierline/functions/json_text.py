@@ -128,7 +128,9 @@ def field_types(text: Column) -> Column:
         names = F.reverse(F.map_keys(members))
 
         def last(name: Column) -> Column:
-            return F.struct(untagged(name).alias("field"), _json_type(last_value(members, names, name)).alias("json_type"))
+            return F.struct(
+                untagged(name).alias("field"), _json_type(last_value(members, names, name)).alias("json_type")
+            )
 
         return F.transform(F.array_distinct(names), last)
 

@@ -81,7 +81,9 @@ class Lake:
     def _layout(self, path: str) -> tuple[str, ...] | None:
         """Tell a stored table's layout from its first and last date."""
         days = files.matching(self.spark, path, "event_date=*")
-        names = [name for day in {*days[:1], *days[-1:]} for name in files.matching(self.spark, f"{path}/{day}", "[^._]*")]
+        names = [
+            name for day in {*days[:1], *days[-1:]} for name in files.matching(self.spark, f"{path}/{day}", "[^._]*")
+        ]
         layouts = {BY_BATCH if name.startswith("dt=") else BY_DAY for name in names}
         if len(layouts) > 1:
             raise ValueError(f"{path} has dates both with and without folders for batches")

@@ -129,7 +129,11 @@ def _days_touched(lake: Lake, fresh: DataFrame, batches: Scope) -> list[str]:
     earlier = batches.inside(lake.batch_metrics.read())
     days = distinct_dates(fresh.select("event_date").union(earlier.select("event_date")), "event_date")
     silver = lake.silver
-    emptied = set(silver.folders(**batches.folders)) - set(silver.partitions(**batches.folders)) if silver.partition_by == BY_BATCH else ()
+    emptied = (
+        set(silver.folders(**batches.folders)) - set(silver.partitions(**batches.folders))
+        if silver.partition_by == BY_BATCH
+        else ()
+    )
     return sorted({*days, *first_values(emptied)})
 
 
@@ -162,7 +166,9 @@ def _subtotals(lake: Lake, days: Sequence[str], batch_keys: Sequence[str]) -> Da
 
 def _days_holding(table: Table, batches: Scope) -> list[str]:
     """Find batches in a table without folders for them. The files' statistics rule out most."""
-    return distinct_dates(batches.inside(table.read({"dt": "date", ENDPOINT: "string", "event_date": "date"})), "event_date")
+    return distinct_dates(
+        batches.inside(table.read({"dt": "date", ENDPOINT: "string", "event_date": "date"})), "event_date"
+    )
 
 
 def _read(table: Table, scope: Scope, fields: Fields | None = None) -> DataFrame:

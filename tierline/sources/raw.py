@@ -83,7 +83,10 @@ def parse_lines(lines: DataFrame, optional_fields: Fields, epoch_times: bool = T
     texts[ENDPOINT] = endpoint_of(texts[ENDPOINT], texts["_source"])
     converted = {name: kind for name, kind in declared.items() if kind.lower() != "string"}
     originals = {name: f"_text_{place}" for place, name in enumerate(converted)}
-    lossy = [F.when(json_text.is_lossy(F.col(originals[name]), F.col(quoted(name)), kind), name) for name, kind in converted.items()]
+    lossy = [
+        F.when(json_text.is_lossy(F.col(originals[name]), F.col(quoted(name)), kind), name)
+        for name, kind in converted.items()
+    ]
     has_others = F.exists(names, lambda name: ~name.isin(list(declared))) | (F.size("_lossy") > 0)
     others = F.when(has_others, F.coalesce(json_text.without_fields(line, list(declared), F.col("_lossy")), line))
     carried = [name for name in lines.columns if name != "line"]

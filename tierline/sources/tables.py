@@ -163,7 +163,9 @@ class Table:
             if f"{name}/applied" not in entries:
                 folder = f"{self.path}/{JOURNAL}/{name}"
                 plan = json.loads(files.read_text(self.spark, f"{folder}/plan"))
-                rows = self.spark.read.schema(StructType.fromJson(plan["schema"])).parquet(files.literal(f"{folder}/rows"))
+                rows = self.spark.read.schema(StructType.fromJson(plan["schema"])).parquet(
+                    files.literal(f"{folder}/rows")
+                )
                 replace(self, partition_by=tuple(plan["partition_by"])).replace(rows, **plan["where"])
                 files.publish_text(self.spark, f"{folder}/applied", "")
                 logger.warning("Finished an interrupted rewrite; %s is no longer needed", folder)

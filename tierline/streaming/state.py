@@ -47,7 +47,9 @@ class DatedState:
     def clock(self, before_batch: int | None = None) -> str | None:
         """The clock as it stood before a micro-batch, or stands now."""
         ticks = (name.split("_") for name in files.matching(self.spark, f"{self.path}/clock", "*-*_*"))
-        return max((day for day, batch_id in ticks if before_batch is None or int(batch_id) < before_batch), default=None)
+        return max(
+            (day for day, batch_id in ticks if before_batch is None or int(batch_id) < before_batch), default=None
+        )
 
     def advance_clock(self, batch: DataFrame, batch_id: int) -> str | None:
         """Move the clock on to a micro-batch's newest `dt`. It leaves one small file for each date."""
