@@ -47,6 +47,18 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+NEAREST_VECTORS_SQL = f"""
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), scores AS (
+    SELECT asked.vec_id AS query_id, other.vec_id, list_dot_product(asked.vector, other.vector)::BIGINT AS score
+    FROM vectors asked JOIN vectors other ON asked.vec_id != other.vec_id WHERE asked.vec_id % {QUERY_EVERY} = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scores QUALIFY rank <= 5"""
+
+
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation with its roles repaired, rendered for training."""
     return chat.format_chats(read_input(spark, data_dir, "conversations"))
