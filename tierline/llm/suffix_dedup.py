@@ -60,7 +60,12 @@ SUFFIXES_PER_SORT = 200_000
 # An anchor is crowded if it has more segments than a task's fair share, but never below this many.
 LEAST_CROWD = 500
 
-SEGMENTS = "anchor long, offset int, segment binary, doc_id long, start long"
+# Segments overlap, so they take several times the room of their text. They are shuffled in compressed
+# blocks, each with a header for every segment and then the segments' bytes.
+HEADER = np.dtype([("anchor", "<i8"), ("doc_id", "<i8"), ("start", "<i8"), ("offset", "<i2"), ("size", "<i2")])
+SEGMENT_BLOCKS = "bucket int, segments long, size long, block binary"
+PACKING_BYTES = 16 << 20
+
 REMOVAL = "kept binary, n_bytes long, n_removed long, removed_spans array<struct<start: long, end: long>>"
 
 
@@ -88,21 +93,16 @@ def remove_repeats(docs: DataFrame, length: int = 100, crowded_above: int = SEGM
         shared = shared_pieces(texts, find, 2 * total_bytes(texts) / (choices + 1), f"{folder}/shared")
         total = shared.count()
         fair_share = min(max(total // shuffle_tasks(spark), LEAST_CROWD), crowded_above)
-        crowded = shared.groupBy("key").count().where(F.col("count") > fair_share)
-        crowded = stored(crowded.select("key", F.lit(True).alias("crowded")), f"{folder}/crowded")
-        places = shared.join(crowded, "key", "left").groupBy("doc_id")
-        places = stored(places.agg(F.collect_list(F.struct("place", "crowded")).alias("places")), f"{folder}/places")
-
-        segments = join_few(texts, places, "inner").mapInArrow(lambda b: _cut_segments(b, length, choices), SEGMENTS)
-        bucket = F.pmod("anchor", F.lit(bucket_count(spark, total, SEGMENTS_PER_BUCKET)))
-        firsts = segments.withColumn("bucket", bucket).groupBy("bucket")
-        firsts = firsts.applyInArrow(lambda table: _first_windows(table, length), "doc_id long, place long")
-        firsts = firsts.groupBy("doc_id").agg(F.collect_list("place").alias("firsts"))
-        repeats = places.select("doc_id", F.col("places.place").alias("shared")).join(firsts, "doc_id", "left")
-        spans = repeats.mapInArrow(lambda b: _covered_spans(b, length), "doc_id long, start long, end long")
-        spans = stored(
-            spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+        places = _places_by_document(shared, fair_share, folder)
+
+        buckets = bucket_count(spark, total, SEGMENTS_PER_BUCKET)
+        blocks = join_few(texts, places, "inner").mapInArrow(
+            lambda rows: _packed(_cut_segments(rows, length, choices), buckets), SEGMENT_BLOCKS
+        )
+        firsts = blocks.groupBy("bucket").applyInArrow(
+            lambda table: _first_windows(_unpacked(table), length), "doc_id long, place long"
         )
+        spans = stored(_repeated_spans(places, firsts, length))
 
     name = unused_name(docs, "spans")
     marked = join_few(docs, spans.withColumnRenamed("spans", name), "left")
@@ -110,6 +110,21 @@ def remove_repeats(docs: DataFrame, length: int = 100, crowded_above: int = SEGM
     return with_fields(marked, without_spans(text_bytes(), name)).drop(name)
 
 
+def _places_by_document(shared: DataFrame, crowded_above: int, folder: str) -> DataFrame:
+    """Store each document's shared segments, with a mark on those whose anchor is crowded."""
+    crowded = shared.groupBy("key").count().where(F.col("count") > crowded_above)
+    crowded = stored(crowded.select("key", F.lit(True).alias("crowded")), f"{folder}/crowded")
+    places = F.collect_list(F.struct("place", "crowded")).alias("places")
+    return stored(shared.join(crowded, "key", "left").groupBy("doc_id").agg(places), f"{folder}/places")
+
+
+def _repeated_spans(places: DataFrame, firsts: DataFrame, length: int) -> DataFrame:
+    firsts = firsts.groupBy("doc_id").agg(F.collect_list("place").alias("firsts"))
+    windows = places.select("doc_id", F.col("places.place").alias("shared")).join(firsts, "doc_id", "left")
+    spans = windows.mapInArrow(lambda rows: _covered_spans(rows, length), "doc_id long, start long, end long")
+    return spans.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+
+
 def _anchored_segments(texts: Texts, hasher: SpanHasher, length: int, choices: int) -> Pieces:
     """Cut texts into segments. A place holds the first window's start, the anchor's offset and the windows."""
     grams = hasher.grams(texts.data, length - choices + 1)
@@ -131,7 +146,7 @@ def _anchored_segments(texts: Texts, hasher: SpanHasher, length: int, choices: i
     return rows, scrambled(grams[anchors]), place_of(starts - texts.bounds[rows], anchors - starts, windows)
 
 
-def _cut_segments(batches: Iterator[pa.RecordBatch], length: int, choices: int) -> Iterator[pa.RecordBatch]:
+def _cut_segments(batches: Iterator[pa.RecordBatch], length: int, choices: int) -> Iterator[pa.Table]:
     """Cut the shared segments out of their documents. A crowded anchor's windows each go their own way."""
     hasher = SpanHasher()
     for batch in batches:
@@ -151,9 +166,9 @@ def _cut_segments(batches: Iterator[pa.RecordBatch], length: int, choices: int)
                 }
             )
             is_crowded = pc.less(segments["offset"], 0)
-            yield from segments.filter(pc.invert(is_crowded)).to_batches()
+            yield segments.filter(pc.invert(is_crowded))
             for part in segments.filter(is_crowded).to_batches(SUFFIXES_PER_SORT // (4 * choices) + 1):
-                yield from _single_windows(part, hasher, length).to_batches()
+                yield _single_windows(part, hasher, length)
 
 
 def _spans(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
@@ -184,6 +199,48 @@ def _distinct(segments: pa.Table | dict) -> pa.Table:
     return ordered.take(np.sort(np.unique(kinds, return_index=True)[1]))
 
 
+def _packed(tables: Iterator[pa.Table], buckets: int) -> Iterator[pa.RecordBatch]:
+    pending = []
+    for table in tables:
+        pending.append(table)
+        if sum(part.nbytes for part in pending) >= PACKING_BYTES:
+            yield _blocks(_distinct(pa.concat_tables(pending)), buckets)
+            pending = []
+    if pending:
+        yield _blocks(_distinct(pa.concat_tables(pending)), buckets)
+
+
+def _blocks(segments: pa.Table, buckets: int) -> pa.RecordBatch:
+    anchor = segments["anchor"].to_numpy()
+    order = np.lexsort((anchor, anchor % buckets))
+    segments, bucket = segments.take(order), anchor[order] % buckets
+    data, bounds = Texts.of(segments["segment"])
+    headers = np.empty(len(segments), HEADER)
+    for name in HEADER.names:
+        headers[name] = np.diff(bounds) if name == "size" else segments[name].to_numpy()
+    starts, counts = runs_of(run_heads(bucket))
+    plain = [headers[a:b].tobytes() + data[bounds[a] : bounds[b]].tobytes() for a, b in zip(starts, starts + counts)]
+    return pa.record_batch(
+        {
+            "bucket": bucket[starts].astype(np.int32),
+            "segments": counts,
+            "size": pa.array(map(len, plain), pa.int64()),
+            "block": pa.array((pa.compress(block, "zstd", asbytes=True) for block in plain), pa.binary()),
+        }
+    )
+
+
+def _unpacked(blocks: pa.Table) -> pa.Table:
+    headers, data = [], []
+    for block in blocks.to_pylist():
+        plain = np.frombuffer(pa.decompress(block["block"], block["size"], "zstd"), np.uint8)
+        headers.append(plain[: block["segments"] * HEADER.itemsize])
+        data.append(plain[block["segments"] * HEADER.itemsize :])
+    header = np.concatenate(headers).view(HEADER)
+    segment = Texts(np.concatenate(data), bounds_of(header["size"])).to_arrow()
+    return pa.table({"segment": segment, **{name: header[name].astype(np.int64) for name in HEADER.names}})
+
+
 def _first_windows(segments: pa.Table, length: int) -> pa.Table:
     """Sort a bucket's suffixes, and return the runs of windows that come first among their equals."""
     segments = _distinct(segments).sort_by("anchor")
