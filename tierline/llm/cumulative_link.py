@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 MAX_STEPS = 3_000
 NEW_FEATURES_PER_ROUND = 100
@@ -106,5 +106,5 @@ def _descend(
         if settled:
             break
     else:
-        log.warning("The ordinal model was still improving after %d steps", MAX_STEPS)
+        logger.warning("The ordinal model was still improving after %d steps", MAX_STEPS)
     return np.split(point, [width])

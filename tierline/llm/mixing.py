@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tierline.llm.corpus import stored, unused_name, with_fields
 from tierline.runtime import staging_folder
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 MAX_CELLS = 1_000_000
 SWEEPS_PER_ROUND = 8
@@ -143,7 +143,9 @@ def _rake(cells: DataFrame, margins: Sequence[Margin], token_share: float, toler
             return cells
         if moved <= tolerance:
             break
-    log.warning("The targets are out of reach without repeating documents; the worst is missed by %.1f%%", 100 * miss)
+    logger.warning(
+        "The targets are out of reach without repeating documents; the worst is missed by %.1f%%", 100 * miss
+    )
     return cells
 
 
