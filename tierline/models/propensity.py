@@ -4,6 +4,7 @@ The training examples are the same question asked at earlier dates, whose answer
 the cutoff. Events from the cutoff on only supply the true outcome that is shown beside the score.
 """
 
+import logging
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -15,6 +16,10 @@ from tierline.functions.events import is_type, purchase_count
 from tierline.functions.times import SECONDS_PER_DAY, date_literal, seconds_between, utc_date, utc_midnight
 from tierline.runtime import checkpointed
 
+logger = logging.getLogger(__name__)
+
+MAX_ITERATIONS = 200
+
 HORIZON_DAYS = 14
 RECENT_DAYS = 28
 
@@ -85,5 +90,7 @@ def _scored(states: DataFrame, outcome: str) -> DataFrame:
     share = training.agg(F.avg("label")).first()[0] or 0.0
     if share in (0.0, 1.0):
         return current.withColumn("score", F.lit(share))
-    model = LogisticRegression(regParam=0.02, maxIter=50, tol=1e-4).fit(training)
+    model = LogisticRegression(regParam=0.02, maxIter=MAX_ITERATIONS, tol=1e-4).fit(training)
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        logger.warning("The regression had not converged after %d iterations", MAX_ITERATIONS)
     return model.transform(current).withColumn("score", vector_to_array(F.col("probability"))[1])

@@ -1,5 +1,6 @@
 """Describing users by how they behave: the usual groups, and those who fit none."""
 
+import logging
 from datetime import timedelta
 
 import numpy as np
@@ -13,6 +14,10 @@ from tierline.functions.times import time_slot, utc_date
 from tierline.operators.ranks import distribution
 from tierline.runtime import checkpointed
 
+logger = logging.getLogger(__name__)
+
+MAX_ITERATIONS = 200
+
 SHARE_BY_TYPE = {
     "view_share": "page_view",
     "cart_share": "add_to_cart",
@@ -36,8 +41,10 @@ def user_segments(silver: DataFrame, segments: int = 4, seed: int = 1) -> DataFr
     if len(users.select(*SHARE_BY_TYPE).distinct().take(2)) < 2:
         return users.withColumn("segment", F.lit(0))
     points = users.withColumn("features", array_to_vector(F.array(*SHARE_BY_TYPE)))
-    clustering = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment")
-    return clustering.fit(points).transform(points).drop("features")
+    model = KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=1e-3, predictionCol="segment").fit(points)
+    if model.summary.numIter >= MAX_ITERATIONS:
+        logger.warning("The segments were still moving after %d iterations", MAX_ITERATIONS)
+    return model.transform(points).drop("features")
 
 
 def unusual_users(silver: DataFrame) -> DataFrame:

@@ -129,11 +129,7 @@ def _days_touched(lake: Lake, fresh: DataFrame, batches: Scope) -> list[str]:
     earlier = batches.inside(lake.batch_metrics.read())
     days = distinct_dates(fresh.select("event_date").union(earlier.select("event_date")), "event_date")
     silver = lake.silver
-    emptied = (
-        set(silver.folders(**batches.folders)) - set(silver.partitions(**batches.folders))
-        if silver.partition_by == BY_BATCH
-        else ()
-    )
+    emptied = silver.emptied(**batches.folders) if silver.partition_by == BY_BATCH else ()
     return sorted({*days, *first_values(emptied)})
 
 

@@ -67,13 +67,17 @@ class Table:
     def partitions(self, **where: Collection[str]) -> list[str]:
         """List the partitions that haven't been emptied, as folders relative to the table."""
         folders = self.folders(**where)
-        emptied = self._emptied(where) if folders else set()
+        emptied = self.emptied(**where) if folders else set()
         return [folder for folder in folders if folder not in emptied]
 
     def folders(self, **where: Collection[str]) -> list[str]:
         """List the folders of all partitions that have ever had rows."""
         return self._matching(where)
 
+    def emptied(self, **where: Collection[str]) -> set[str]:
+        """The folders of the partitions that have lost all their rows."""
+        return {name.rpartition("/")[0] for name in self._matching(where, EMPTIED_MARK)}
+
     def dates(self) -> list[str]:
         """List the values of the first partition column that haven't been emptied."""
         return first_values(self.partitions())
@@ -109,7 +113,7 @@ class Table:
         listing = self._load(self.spark.read.format("binaryFile"), [files.literal(self.path)])
         keys = [F.col(name).cast(kind) for name, kind in columns.items()]
         folder = F.concat_ws("/", *(F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in columns))
-        return listing.where(~folder.isin(sorted(self._emptied({})))).select(*keys, F.col("length").alias("bytes"))
+        return listing.where(~folder.isin(sorted(self.emptied()))).select(*keys, F.col("length").alias("bytes"))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in `rows`, and leave all others as they are."""
@@ -117,7 +121,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. An emptied date is overwritten instead, which takes its mark away."""
-        emptied = first_values(self._emptied({})) if len(self.partition_by) == 1 else []
+        emptied = first_values(self.emptied()) if len(self.partition_by) == 1 else []
         if emptied:
             refills = on_dates(self.partition_by[0], emptied)
             self.overwrite(rows.where(refills))
@@ -131,7 +135,7 @@ class Table:
         if before:
             # Every write names its files anew, so a name that is still there wasn't written.
             untouched = set(before).intersection(self.data_files(**where))
-            for folder in sorted({name.rpartition("/")[0] for name in untouched} - self._emptied(where)):
+            for folder in sorted({name.rpartition("/")[0] for name in untouched} - self.emptied(**where)):
                 self.write_empty(folder)
 
     def rewrite(self, rows: DataFrame, **where: Collection[str]) -> None:
@@ -227,9 +231,6 @@ class Table:
         with settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
             return reader.load(paths)
 
-    def _emptied(self, where: dict[str, Collection[str]]) -> set[str]:
-        return {name.rpartition("/")[0] for name in self._matching(where, EMPTIED_MARK)}
-
     def _matching(self, where: dict[str, Collection[str]], *below: str) -> list[str]:
         unknown = set(where).difference(self.partition_by)
         if unknown:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierline.functions.events import any_null
-from tierline.functions.times import utc_midnight
+from tierline.functions.times import SECONDS_PER_DAY, utc_midnight
 from tierline.operators.layers import to_bronze
 from tierline.schema import CORE_FIELDS, OPTIONAL_FIELDS, STORED_FIELDS, Fields, quoted
 from tierline.sources.raw import parse_lines
@@ -54,23 +54,27 @@ class BronzeStream:
 def drop_resent(events: DataFrame, days: int = 7) -> DataFrame:
     """Drop each event whose id came in a batch 1 to `days` days before its own, dropped or not.
 
-    Batches have to arrive in `dt` order, and the result has to be written in update mode. Each
-    date closes one sliding window, and its event passes if nothing in that window came earlier.
-    Spark's own deduplication doesn't renew an id when it drops a copy, so it would let a steadily
-    resent event through once a week. The watermark frees an id's state after its last window.
+    Batches have to arrive in `dt` order, and the result has to be written in update mode. Spark's
+    own deduplication doesn't renew an id when it drops a copy, so it would let a steadily resent
+    event through once a week.
+
+    Dates are cut into blocks of `days + 1`. Only an id's first event in a block can pass, and it does
+    unless the id's last date in the block before is too near. So the state is one event and one date
+    for each id and block, and the watermark frees it when the block is over.
     """
-    closes_window = F.unix_seconds("span.end") - F.unix_seconds(utc_midnight("dt")) == 86_400
+    block_seconds = (days + 1) * SECONDS_PER_DAY
+    in_block = F.unix_seconds("blocks.end") - F.unix_seconds(utc_midnight("dt")) <= block_seconds
+    arrival = F.struct("dt", "_trigger", F.struct(*map(quoted, events.columns)).alias("event"))
     return (
-        events.withColumn("_arrived", utc_midnight("dt"))
+        events.withColumns({"_arrived": utc_midnight("dt"), "_trigger": F.current_timestamp()})
         .withWatermark("_arrived", "0 seconds")
-        .withColumn("span", F.window("_arrived", f"{days + 1} days", "1 day"))
-        .groupBy("span", "event_id")
-        .agg(
-            F.min("dt").alias("first_dt"),
-            F.max(F.when(closes_window, F.struct(*map(quoted, events.columns)))).alias("event"),
-        )
-        .where(F.col("event.dt") == F.col("first_dt"))
-        .select("event.*")
+        .withColumn("blocks", F.window("_arrived", f"{2 * block_seconds} seconds", f"{block_seconds} seconds"))
+        .groupBy("blocks", "event_id")
+        .agg(F.min(F.when(in_block, arrival)).alias("first"), F.max(F.when(~in_block, F.col("dt"))).alias("before"))
+        # A later copy makes Spark emit the group again; its first event has been written by then.
+        .where(F.col("first._trigger") == F.current_timestamp())
+        .where(F.isnull("before") | (F.datediff("first.dt", "before") > days))
+        .select("first.event.*")
     )
 
 
