@@ -6,9 +6,11 @@ from pyspark.sql.udf import UserDefinedFunction
 
 from tierline.runtime import new_folder, settings, staged
 
-# Once a step's result is in the shared folder, nothing reads its shuffle files again.
 STORING = {
+    # Once a step's result is in the shared folder, nothing reads its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held on both sides of the pipe to Python, outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": 8 << 20,
     "spark.sql.parquet.compression.codec": "zstd",
 }
 ROW_GROUP_MB = 16

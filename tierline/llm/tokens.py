@@ -15,7 +15,7 @@ from tierline.llm.corpus import id_and_bytes, one_per_id
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
-CACHED_WORDS = 600_000
+CACHED_WORDS = 300_000
 WORDS_PER_CALL = 200
 
 STOPS = ".,;:!?\n"
@@ -43,7 +43,7 @@ def token_pieces(
         encoder = None
         for batch in batches:
             encoder = encoder or Encoder(definition.value)
-            for rows, texts in Texts.of(batch["text"]).slices(4 * SLICE_BYTES):
+            for rows, texts in Texts.of(batch["text"]).slices(2 * SLICE_BYTES):
                 ids, bounds = encoder.encode(texts)
                 ended = np.insert(ids, bounds[1:], end_id)
                 yield _pieces(batch["doc_id"][rows], ended, np.diff(bounds) + 1, max_tokens)
