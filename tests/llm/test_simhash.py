@@ -96,3 +96,8 @@ def test_one_document_of_each_group_stays_with_its_columns(spark):
 
 def test_no_documents(spark):
     assert simhash.near_duplicate_groups(documents(spark, {})).count() == 0
+
+
+def test_only_blank_documents(spark):
+    found = simhash.near_duplicate_groups(documents(spark, {4: None, 5: " "})).collect()
+    assert sorted(map(tuple, found)) == [(4, "0" * 16, 4), (5, "0" * 16, 4)]

@@ -19,6 +19,9 @@ from tierline.llm.cumulative_link import Features, fit_cumulative_link
 WORD_SLOTS = 1 << 20
 SHAPE_SLOTS = 1 << 12
 
+# A longer word also counts as its start, so that what is learned carries over to its other forms.
+STEM_BYTES = 6
+
 BLANK, LETTER, SYMBOL = range(3)
 KINDS = np.array(
     [BLANK if IS_BLANK[b] else LETTER if b > 0x7F or chr(b).isalnum() else SYMBOL for b in range(256)], np.uint8
@@ -97,7 +100,7 @@ def grade(docs: DataFrame, model: OrdinalModel, min_grade: int, min_probability:
 
 
 def hashed_features(texts: Texts, hasher: SpanHasher) -> Features:
-    """Which words a text has, and how much of it is each run of symbols, capitals, or a token said again.
+    """Which words and stems a text has, and how much of it is each run of symbols, capitals, or an echoed word.
 
     Words count by presence, as a single one can decide a rating however long the text is. The rest
     count by their share of the text's words, which makes them independent of its length.
@@ -108,10 +111,14 @@ def hashed_features(texts: Texts, hasher: SpanHasher) -> Features:
     solid = kinds[starts] != BLANK
     starts, ends = starts[solid], (starts + sizes)[solid]
     row = owners(np.diff(np.searchsorted(starts, bounds)))
-    token, is_word = hasher.spans(FOLDED.take(data), starts, ends), kinds[starts] == LETTER
+    is_word = kinds[starts] == LETTER
+    has_stem = is_word & (ends - starts > STEM_BYTES)
+    spans = np.append(starts, starts[has_stem]), np.append(ends, starts[has_stem] + STEM_BYTES)
+    token, stem = np.split(hasher.spans(FOLDED.take(data), *spans), [len(starts)])
 
     word_row, word = row[is_word], token[is_word]
-    present = np.sort(word_row * WORD_SLOTS + (word % WORD_SLOTS).astype(np.int64))
+    slot = (np.append(word, stem) % WORD_SLOTS).astype(np.int64)
+    present = np.sort(np.append(word_row, row[has_stem]) * WORD_SLOTS + slot)
     present = present[run_heads(present)]
     capitals = is_word & (ends - starts > 1) & IS_CAPITAL[data[ends - 1]]
     shapes = np.concatenate(
