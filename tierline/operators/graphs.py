@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline.operators.frames import join_totals
-from tierline.runtime import checkpointed, settings, staged, staging_folder
+from tierline.runtime import cached, checkpointed, settings, staged, staging_folder
+from tierline.sources import files
 
 # Short cycles are cheaper, but a system that converges slowly needs long ones.
 FIRST_CYCLE_STEPS = 8
@@ -66,36 +67,38 @@ def fixed_point(
     """Solve x = b + Wx for non-negative weights whose repeated application dies out.
 
     `constants` has `node` and `b`, and `links` has `source`, `target` and `weight`: a node's `x` is
-    its `b` plus the weighted `x` of its sources. A cycle runs several steps as one Spark query and
-    then extrapolates from their changes (reduced rank extrapolation), which saves most of the steps
-    that plain iteration takes. Only a small matrix of inner products leaves Spark.
+    its `b` plus the weighted `x` of its sources. The links are partitioned once, and a step shuffles
+    only the nodes' values. After a cycle of steps, the next estimate is extrapolated from their changes
+    (reduced rank extrapolation), which saves most of the steps that plain iteration takes. Only a
+    small matrix of inner products leaves Spark.
     """
-    with staging_folder(links.sparkSession, "fixed-point") as folder:
+    spark = links.sparkSession
+    with staging_folder(spark, "fixed-point") as folder:
         system = staged(_sharded_system(constants, links, links_per_shard), f"{folder}/system")
         estimate = system.where(F.isnotnull("b")).selectExpr("source AS node", "shards", "b AS x")
         # Every step has the same known size and no hot key, so planning each one anew gains nothing.
         tasks = system.count() // LINKS_PER_TASK + 1
         fixed_plan = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": tasks}
-        for cycle in range(MAX_CYCLES):
-            steps = min(FIRST_CYCLE_STEPS + 2 * cycle, MAX_CYCLE_STEPS)
-            with settings(system.sparkSession, fixed_plan):
-                history = staged(_iterate(system, estimate, steps), f"{folder}/{cycle}")
-            changes = [f"(x{step + 1} - x{step})" for step in range(steps)]
-            products = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(changes, 2))
-            residual = f"max(abs({changes[-1]}) / greatest(abs(x{steps}), 1))"
-            largest, inner_products = history.selectExpr(residual, f"array({products})").first()
-            if largest is None or largest <= tolerance:
-                return checkpointed(history.selectExpr("node", f"x{steps} AS x"))
-            weights = _extrapolation(inner_products, steps)
-            correction = sum(F.expr(change) * weight for change, weight in zip(changes, weights))
-            estimate = history.select("node", "shards", (F.col(f"x{steps}") + correction).alias("x"))
+        with settings(spark, fixed_plan), cached(system.repartition(tasks, "source", "shard")) as partitioned:
+            for cycle in range(MAX_CYCLES):
+                steps = min(FIRST_CYCLE_STEPS + 2 * cycle, MAX_CYCLE_STEPS)
+                history = _iterate(partitioned, estimate, steps, f"{folder}/{cycle}")
+                changes = [f"(x{step + 1} - x{step})" for step in range(steps)]
+                products = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(changes, 2))
+                residual = f"max(abs({changes[-1]}) / greatest(abs(x{steps}), 1))"
+                largest, inner_products = history.selectExpr(residual, f"array({products})").first()
+                if largest is None or largest <= tolerance:
+                    return checkpointed(history.selectExpr("node", f"x{steps} AS x"))
+                weights = _extrapolation(inner_products, steps)
+                correction = sum(F.expr(change) * weight for change, weight in zip(changes, weights))
+                estimate = history.select("node", "shards", (F.col(f"x{steps}") + correction).alias("x"))
     raise RuntimeError(f"No convergence in {MAX_CYCLES} cycles")
 
 
 def _sharded_system(constants: DataFrame, links: DataFrame, links_per_shard: int) -> DataFrame:
     """Give each link a `shard` of its source, and add a link from each node to itself.
 
-    That one has no weight. It carries the node's constant, its `shards` and its history along.
+    That one has no weight. It carries the node's constant and its `shards` along.
     """
     carriers = constants.selectExpr("node AS source", "node AS target", "b")
     system = links.unionByName(carriers, allowMissingColumns=True)
@@ -103,19 +106,19 @@ def _sharded_system(constants: DataFrame, links: DataFrame, links_per_shard: int
     return join_totals(system, sizes, "source").withColumn("shard", F.pmod(F.xxhash64("target"), "shards"))
 
 
-def _iterate(system: DataFrame, estimate: DataFrame, steps: int) -> DataFrame:
-    """Take a cycle's steps, keeping the estimate as `x0` and each step's result beside it."""
-    history = "SELECT node, shards, x AS x0 FROM {estimate}"
-    for step in range(steps):
-        values = [f"x{n}" for n in range(step + 1)]
-        carried = [f"max(if(b IS NULL, NULL, copies.{name})) AS {name}" for name in ("shards", *values)]
-        history = f"""
-            SELECT target AS node, {", ".join(carried)}, sum(coalesce(b, weight * x{step})) AS x{step + 1}
-            FROM {{system}} AS links
-            JOIN (SELECT *, explode(sequence(0L, shards - 1)) AS shard FROM ({history})) AS copies
-              ON copies.node = links.source AND copies.shard = links.shard
-            GROUP BY target"""
-    return system.sparkSession.sql(history, system=system, estimate=estimate)
+def _iterate(system: DataFrame, estimate: DataFrame, steps: int, folder: str) -> DataFrame:
+    """Take a cycle's steps, and return the estimate as `x0` with each step's result beside it."""
+    values = staged(estimate, f"{folder}/steps/step=0")
+    for step in range(1, steps + 1):
+        copies = values.selectExpr("node AS source", "explode(sequence(0L, shards - 1)) AS shard", "x")
+        sums = system.join(copies.hint("shuffle_hash"), ["source", "shard"]).groupBy(F.col("target").alias("node"))
+        values = sums.agg(
+            F.expr("max(if(b IS NULL, NULL, shards)) AS shards"), F.expr("sum(coalesce(b, weight * x)) AS x")
+        )
+        values = staged(values, f"{folder}/steps/step={step}")
+    stacked = system.sparkSession.read.schema(values.schema).parquet(files.literal(f"{folder}/steps"))
+    columns = (F.expr(f"max(if(step = {step}, x, NULL)) AS x{step}") for step in range(steps + 1))
+    return staged(stacked.groupBy("node", "shards").agg(*columns), f"{folder}/history")
 
 
 def _extrapolation(upper_triangle: list[float], size: int) -> list[float]:

@@ -75,6 +75,16 @@ def staged(frame: DataFrame, folder: str, row_group_mb: int = 128) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(files.literal(folder))
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Cache a frame for the length of a block that uses it more than once. Lost blocks are computed again."""
+    frame.persist()
+    try:
+        yield frame
+    finally:
+        frame.unpersist()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Apply session settings for the length of a block, then restore the caller's.

@@ -134,6 +134,7 @@ class Table:
         self.overwrite(rows)
         if before:
             # Every write names its files anew, so a name that is still there wasn't written.
+            where = {**where, self.partition_by[0]: first_values(before)}
             untouched = set(before).intersection(self.data_files(**where))
             for folder in sorted({name.rpartition("/")[0] for name in untouched} - self.emptied(**where)):
                 self.write_empty(folder)

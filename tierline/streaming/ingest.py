@@ -9,10 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tierline.functions.events import any_null
 from tierline.functions.times import SECONDS_PER_DAY, utc_midnight
 from tierline.operators.layers import to_bronze
+from tierline.runtime import cached
 from tierline.schema import CORE_FIELDS, OPTIONAL_FIELDS, STORED_FIELDS, Fields, quoted
 from tierline.sources.raw import parse_lines
 from tierline.sources.tables import LOAD_ID, Table
-from tierline.streaming.runner import append_once, cached, start_query
+from tierline.streaming.runner import append_once, start_query
 
 STREAMED_FIELDS = {**STORED_FIELDS, LOAD_ID: "bigint"}
 
