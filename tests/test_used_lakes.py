@@ -5,14 +5,16 @@ from dataclasses import replace
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import at, files_under, frame, item, march, raw_frame, recording, stored_event, write_batch
-from tests.compare import bag
+from tests.compare import assert_same_rows, bag
 from tierline import cli
 from tierline.plans import compaction, layers, maintenance, refresh
 from tierline.plans.lake import BY_BATCH, BY_DAY, Lake
 from tierline.plans.user_summary import ChangedBatchError, UserSummary
+from tierline.queries.loads import carry_nested_fields
 from tierline.schema import STORED_FIELDS
 from tierline.sources.raw import RawFrame
 from tierline.sources.tables import Table
@@ -172,3 +174,40 @@ def test_status_lists_every_unpublished_batch(spark, lake: Lake, capsys):
     assert cli.main(["status", "--state", lake.state_path]) == 0
     printed = capsys.readouterr().out
     assert printed.count("pending at raw") == 150 and "pending: 150" in printed
+
+
+def test_adopted_layers_take_late_events_but_not_into_a_day_they_left_out(spark, lake):
+    by_day = replace(lake, event_layout=BY_DAY)
+    by_day.bronze.overwrite(frame(spark, [stored_event("a", at(1)), stored_event("bad", at(2), country="fr")]))
+    layers.silver_job(by_day, [march(1), march(2)])
+    layers.gold_job(by_day)
+    load(spark, lake, {5: [item("late", 1), item("later", 2)], 6: [item("refused", 1, platform=None)]})
+    assert events_by_day(lake) == {1: 2}
+    load(spark, lake, {2: [item("mended", 2)]})
+    assert events_by_day(lake) == {1: 2, 2: 2} and lake.silver.partition_by == BY_DAY
+
+
+def test_expired_days_keep_their_metrics_and_unpublished_ones_their_events(spark, lake):
+    load(spark, lake, {1: [item("old")], 2: [item("held", 2, platform=None)], 9: [item("new", 9)]})
+    report = maintenance.expire_events(lake, keep_days=3)
+    assert bag(report.select("action", "rows_before")) == [("expired", 1), ("held", 1), ("kept", 1)]
+    layers.gold_job(lake, march(1))
+    assert ids(lake.silver) == ["held", "new"] and events_by_day(lake) == {1: 1, 9: 1}
+
+
+def test_nested_and_retyped_values_come_back_from_bronze(spark, tmp_path):
+    nested = item("a", _source="s", page=5, device={"os": {"v/~": [1.5, None, [True], {}]}, "id": "[7"}, none=None)
+    repeated = json.dumps(item("b"))[:-1] + ', "o": {"x": 1, "x": "2"}, "O": false}'
+    lines = [json.dumps(nested), repeated, json.dumps(item("c"))]
+    table = pa.table({"line_id": [1, 2, 3], "dt": [march(1)] * 3, "line": lines})
+    pq.write_table(table, tmp_path / "raw_lines.parquet")
+    expected = [
+        ("a", "/_source", "string", "s", None),
+        ("a", "/page", "number", None, 5.0),
+        ("a", "/device/id", "string", "[7", None),
+        ("a", "/device/os/v~1~0/0", "number", None, 1.5),
+        ("a", "/device/os/v~1~0/2/0", "boolean", "true", None),
+        ("b", "/o/x", "string", "2", None),
+        ("b", "/O", "boolean", "false", None),
+    ]
+    assert_same_rows(carry_nested_fields(spark, str(tmp_path)).drop("dt"), expected)

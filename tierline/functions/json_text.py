@@ -59,7 +59,11 @@ def tagged_members(text: Column) -> Column:
 
     A value's first character thus tells its JSON type, even where nested objects repeat names.
     """
-    return object_members(F.regexp_replace(text, JSON_STRING, f'"{STRING_TAG}$1"'), "string")
+    return object_members(tagged(text), "string")
+
+
+def tagged(text: Column) -> Column:
+    return F.regexp_replace(text, JSON_STRING, f'"{STRING_TAG}$1"')
 
 
 def last_value(members: Column, reversed_names: Column, name: Column | str) -> Column:
@@ -129,7 +133,7 @@ def field_types(text: Column) -> Column:
 
         def last(name: Column) -> Column:
             return F.struct(
-                untagged(name).alias("field"), _json_type(last_value(members, names, name)).alias("json_type")
+                untagged(name).alias("field"), json_type(last_value(members, names, name)).alias("json_type")
             )
 
         return F.transform(F.array_distinct(names), last)
@@ -142,7 +146,9 @@ def untagged(value: Column) -> Column:
     return F.when(value.startswith(STRING_TAG), F.substr(value, F.lit(2))).otherwise(value)
 
 
-def _json_type(tagged: Column) -> Column:
+def json_type(value: Column) -> Column:
+    """Name the JSON type of a value that was read as text from tagged JSON."""
+
     def name_of(first: Column) -> Column:
         return (
             F.when(first.isNull(), "null")
@@ -153,4 +159,4 @@ def _json_type(tagged: Column) -> Column:
             .otherwise("number")
         )
 
-    return let(F.left(tagged, F.lit(1)), name_of)
+    return let(F.left(value, F.lit(1)), name_of)

@@ -92,6 +92,8 @@ def compact_lake(lake: Lake) -> None:
     laid out by event date alone, with `dt` as a column. Loads and redeliveries work on either layout.
     """
     lake.recover()
+    if lake.bronze.partition_by != BY_DAY:
+        lake.mark_merged_batches()
     for table in (lake.bronze, lake.silver):
         by_day = replace(table, partition_by=BY_DAY)
         if table.partition_by != BY_DAY and table.has_folders():

@@ -1,5 +1,6 @@
 """The stored layers and where they are."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -10,6 +11,11 @@ from tierline.sources import files
 from tierline.sources.tables import DEFAULT_FILE_MB, Table
 
 BY_DAY, BY_BATCH = ("event_date",), ("event_date", "dt")
+
+# Marks inside the tables, which readers skip and which therefore go wherever a table goes.
+MERGED_BATCHES_MARK = "_MERGED_BATCHES"
+EXPIRED_DAYS = "_expired"
+
 BATCH_METRICS_FIELDS = {**GOLD_FIELDS, "dt": "date", ENDPOINT: "string", "event_month": "date"}
 
 
@@ -70,6 +76,27 @@ class Lake:
     def log(self) -> RunLog:
         return RunLog(self.spark, f"{self.state_path}/run_log")
 
+    @property
+    def is_kept_by_day(self) -> bool:
+        """Whether the layers were built day by day, so that silver lacks whole days rather than batches."""
+        merged = files.exists(self.spark, f"{self.bronze_path}/{MERGED_BATCHES_MARK}")
+        return self.bronze.partition_by == BY_DAY and not merged
+
+    def mark_merged_batches(self) -> None:
+        self._mark(f"{self.bronze_path}/{MERGED_BATCHES_MARK}")
+
+    def expired_days(self) -> set[str]:
+        """The days whose events have left silver, so that gold can't be measured again."""
+        return set(files.matching(self.spark, f"{self.silver_path}/{EXPIRED_DAYS}", "[^.]*"))
+
+    def mark_expired(self, days: Iterable[str]) -> None:
+        for day in days:
+            self._mark(f"{self.silver_path}/{EXPIRED_DAYS}/{day}")
+
+    def _mark(self, path: str) -> None:
+        if not files.exists(self.spark, path):
+            files.publish_text(self.spark, path, "")
+
     def recover(self) -> None:
         """Finish the rewrites of bronze and silver that a crash cut short."""
         for path in (self.bronze_path, self.silver_path):

@@ -53,12 +53,15 @@ def gold_job(
 
     An event counts on the UTC day of its time, whichever folder holds it; the files' statistics let
     a dated run skip all others. `day_by_day` gates each day separately even though no dates are
-    given. The days in `also_replace` are replaced even if silver has nothing for them.
+    given. The days in `also_replace` are replaced even if silver has nothing for them. Days that
+    have expired from silver keep their metrics.
     """
     lake.recover()
     metrics = batch_metrics(silver_on_days(lake, None if dates is None else iso_dates(dates)))
     days = distinct_dates(metrics, "event_date") if dates is None else iso_dates(dates)
-    scope = Scope.of_dates(lake.spark, "event_date", sorted({*days, *also_replace}))
+    expired = lake.expired_days()
+    scope = Scope.of_dates(lake.spark, "event_date", sorted({*days, *also_replace} - expired))
+    metrics = scope.inside(metrics) if expired else metrics
     return publish_metrics(lake, metrics, scope, as_one=dates is None and not day_by_day)
 
 
@@ -149,6 +152,8 @@ def _subtotals(lake: Lake, days: Sequence[str], batch_keys: Sequence[str]) -> Da
     expected = add_up_metrics(stored.where(on_dates("event_date", days)))
     sides = expected.unionByName(lake.gold.read(event_date=days)).groupBy(*GOLD_FIELDS).count()
     doubtful = distinct_dates(sides.where(F.col("count") != 2), "event_date")
+    if lost := lake.expired_days().intersection(doubtful):
+        raise ValueError(f"Gold can't be rebuilt for {', '.join(sorted(lost))}: no subtotals, and expired from silver")
     if not doubtful:
         return stored
     logger.warning("gold: the subtotals of %d days are missing or stale, and are measured from silver", len(doubtful))
@@ -160,17 +165,16 @@ def _subtotals(lake: Lake, days: Sequence[str], batch_keys: Sequence[str]) -> Da
     return checkpointed(stored.where(~on_dates("event_date", doubtful)).unionByName(published))
 
 
-def _days_holding(table: Table, batches: Scope) -> list[str]:
+def days_holding(table: Table, batches: Scope) -> list[str]:
     """Find batches in a table without folders for them. The files' statistics rule out most."""
-    return distinct_dates(
-        batches.inside(table.read({"dt": "date", ENDPOINT: "string", "event_date": "date"})), "event_date"
-    )
+    rows = table.read({"dt": "date", ENDPOINT: "string", "event_date": "date"})
+    return distinct_dates(batches.inside(rows), "event_date")
 
 
 def _read(table: Table, scope: Scope, fields: Fields | None = None) -> DataFrame:
     """Read the folders that hold a scope's units."""
     has_folders = scope.keys[0] in table.partition_by
-    return table.read(fields, **(scope.folders if has_folders else {"event_date": _days_holding(table, scope)}))
+    return table.read(fields, **(scope.folders if has_folders else {"event_date": days_holding(table, scope)}))
 
 
 def _load_events(
@@ -194,7 +198,7 @@ def _load_events(
 def _put(table: Table, rows: DataFrame, units: Scope) -> None:
     """Store the rows of some units in place of their earlier ones. Other rows in the same folders stay."""
     if units.keys[0] not in table.partition_by:
-        held = _days_holding(table, units)
+        held = days_holding(table, units)
         if held:
             others = units.outside(table.read(event_date=held))
             returning = rows.where(on_dates("event_date", held))

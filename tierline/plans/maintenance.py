@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions.events import any_null
-from tierline.functions.times import utc_date
+from tierline.functions.times import on_utc_days, utc_date
 from tierline.operators.dedupe import keep_greatest
-from tierline.operators.frames import distinct_dates, join_totals, on_dates
+from tierline.operators.frames import date_span, distinct_dates, join_totals, on_dates
 from tierline.operators.layers import to_bronze, with_event_date
 from tierline.plans.lake import Lake
 from tierline.plans.layers import restate_gold, silver_on_days
@@ -116,7 +116,7 @@ def erase_users(lake: Lake, requests: DataFrame) -> DataFrame:
         "silver": _erasure_report(lake.silver, cutoffs),
     }
     # Gold goes first: once silver is rewritten, a retry could no longer tell which days changed.
-    days = distinct_dates(reports["silver"], F.explode("erased_days"))
+    days = sorted(set(distinct_dates(reports["silver"], F.explode("erased_days"))) - lake.expired_days())
     if days:
         restate_gold(lake, _spared(silver_on_days(lake, days), cutoffs), days)
     for table, report in zip((lake.bronze, lake.silver), reports.values()):
@@ -127,6 +127,35 @@ def erase_users(lake: Lake, requests: DataFrame) -> DataFrame:
     return bronze.unionByName(silver).drop("erased_days")
 
 
+def expire_events(lake: Lake, keep_days: int) -> DataFrame:
+    """Delete the silver events of UTC days more than `keep_days` before the newest batch. Gold keeps its metrics.
+
+    A day expires only if gold counts exactly its events, and is held otherwise. Returns each day
+    as `event_date`, with its `action` (kept, expired or held) and its `rows_before`.
+    """
+    lake.recover()
+    silver = lake.silver
+    events = silver.read({"event_ts": "timestamp", "dt": "date", "event_date": "date"})
+    days = checkpointed(
+        events.groupBy(utc_date("event_ts").alias("day")).agg(
+            F.count("*").alias("rows_before"), F.max("dt").alias("dt"), F.collect_set("event_date").alias("folders")
+        )
+    )
+    cutoff = F.date_sub(date_span(days, "dt")[1], keep_days)
+    in_gold = lake.gold.read().groupBy(F.col("event_date").alias("day")).agg(F.sum("events").alias("in_gold"))
+    old = F.when(F.col("in_gold") == F.col("rows_before"), "expired").otherwise("held")
+    action = F.when(F.col("day") < cutoff, old).otherwise("kept")
+    report = checkpointed(days.join(in_gold, "day", "left").withColumn("action", action))
+
+    expiring = report.where(F.col("action") == "expired")
+    if expired := distinct_dates(expiring, "day"):
+        lake.mark_expired(expired)
+        folders = distinct_dates(expiring, F.explode("folders"))
+        spared = silver.read(event_date=folders).where(~on_utc_days("event_ts", expired))
+        silver.rewrite(spared, event_date=folders)
+    return report.select(F.col("day").alias("event_date"), "action", "rows_before")
+
+
 def _marked(events: DataFrame, cutoffs: DataFrame) -> DataFrame:
     erased = F.coalesce(F.col("event_ts") <= F.col("_erase_until"), F.lit(False))
     return join_totals(events, cutoffs, "user_id", "left").select(*events.columns, erased.alias("_erased"))

@@ -1,19 +1,22 @@
 """The layer jobs, and the runs that chain them. Each query returns what its job stored."""
 
 from contextlib import suppress
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.functions.money import sum_money
+from tierline.operators.layers import with_event_date
+from tierline.operators.leaves import json_leaves
 from tierline.operators.quality import DataQualityError
 from tierline.plans import layers, quarantine, refresh
 from tierline.plans.releases import Release, ReleasedLake
 from tierline.queries import inputs, sql_parts
 from tierline.runtime import checkpointed, new_folder
-from tierline.schema import EVENT_FIELDS, GOLD_KEYS, OPTIONAL_FIELDS, STORED_FIELDS
-from tierline.sources.raw import RawFrame
+from tierline.schema import EVENT_FIELDS, GOLD_KEYS, LINEAGE_FIELDS, OPTIONAL_FIELDS, STORED_FIELDS
+from tierline.sources.raw import UNDECLARED, RawFrame
 from tierline.sources.tables import read_input
 
 GATED_RAW = sql_parts.with_gates(sql_parts.STANDARD_RAW)
@@ -251,3 +254,43 @@ FROM (SELECT *, unnest(if(dt IN {sql_parts.first_half("raw_events")},
                           ['first', 'second', 'rolled_back'], ['second'])) AS step
       FROM {GATED_RAW} WHERE in_gold)
 GROUP BY ALL"""
+
+
+def carry_nested_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value outside the core fields, at any depth and with its delivered type, read back from bronze."""
+    zone, lake = inputs.landed_lines(spark, data_dir, optional_fields={}), inputs.new_lake(spark)
+    layers.bronze_job(zone, lake, zone.dates())
+    fields = dict.fromkeys(("event_id", UNDECLARED, *LINEAGE_FIELDS), "string")
+    bronze = lake.bronze.read({**fields, "dt": "date", "event_date": "date"})
+    # One object of both, in which a name that `_extra` has too comes last and so counts.
+    lineage, extra = F.to_json(F.struct(*LINEAGE_FIELDS)), F.regexp_replace(UNDECLARED, r"\A\s*\{", "")
+    both = F.concat(F.left(lineage, F.length(lineage) - 1), F.when(lineage != "{}", ",").otherwise(""), extra)
+    members = F.when(extra.contains(":"), both).otherwise(lineage)
+    leaves = json_leaves(bronze.select("dt", "event_id", members.alias("members")), "members")
+    return leaves.where(~F.split_part("path", F.lit("/"), F.lit(2)).isin(*EVENT_FIELDS))
+
+
+def adopt_existing_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold after daily loads onto layers that were stored by day, each run inheriting only those layers."""
+    existing = inputs.new_lake_by_day(spark)
+    existing.bronze.overwrite(with_event_date(read_input(spark, data_dir, "bronze_backlog")))
+    layers.silver_job(existing, existing.bronze.dates())
+    layers.gold_job(existing, day_by_day=True)
+    raw = _raw_batches(spark, data_dir)
+    for dates in filter(None, (raw.dates()[:-1], raw.dates()[-1:])):
+        refresh.incremental_refresh(raw, replace(existing, state_path=new_folder(spark, "state")), dates)
+    return existing.gold.read()
+
+
+ADOPTED_GOLD_SQL = f"""
+WITH passing AS (
+    SELECT * FROM {sql_parts.STANDARD_RAW}
+    QUALIFY bool_and({sql_parts.VALID}) OVER (PARTITION BY dt)
+        AND count(DISTINCT event_id) OVER (PARTITION BY dt) = count(*) OVER (PARTITION BY dt)
+), remaining AS (
+    FROM passing UNION ALL BY NAME
+    FROM {sql_parts.standardised(sql_parts.BACKLOG)} WHERE dt NOT IN (SELECT dt FROM passing)
+), valid_days AS (
+    FROM remaining QUALIFY bool_and({sql_parts.VALID}) OVER (PARTITION BY event_ts::DATE)
+)
+FROM {sql_parts.gold("valid_days")}"""
