@@ -57,12 +57,11 @@ def join_few(docs: DataFrame, found: DataFrame, how: str, ids: DataFrame | None
     bitmap = ids.groupBy(word_of.alias(word)).agg(F.bit_or(bit_of).alias(bits))
     probed = docs.withColumn(word, word_of).join(F.broadcast(bitmap), word, "left")
     may_match = F.coalesce(F.col(bits).bitwiseAND(bit_of) != 0, F.lit(False))
-    joined = probed.where(may_match).drop(word, bits).join(found, "doc_id", how)
-    return (
-        joined
-        if how == "inner"
-        else joined.unionByName(probed.where(~may_match).drop(word, bits), allowMissingColumns=True)
-    )
+    candidates, others = (probed.where(side).drop(word, bits) for side in (may_match, ~may_match))
+    if how == "inner":
+        return candidates.join(found, "doc_id")
+    # The texts are the wide side and go straight to the caller, so they are not worth sorting.
+    return candidates.join(found.hint("shuffle_hash"), "doc_id", how).unionByName(others, allowMissingColumns=True)
 
 
 def text_bytes(column: str = "text") -> Column:
