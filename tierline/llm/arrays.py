@@ -4,6 +4,8 @@ Tasks work on slices of a few megabytes. A text is never cut, so a task needs me
 to the longer of a slice and its longest text.
 """
 
+import ctypes
+import sys
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -111,6 +113,13 @@ class SpanHasher:
         return (prefixes[length:] - prefixes[:count]) * self._inverses[:count]
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A Python worker outlives its task, and would keep its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def scrambled(values: np.ndarray) -> np.ndarray:
     """Mix unsigned 64-bit values so that every bit depends on all others (the SplitMix64 finaliser)."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierline.llm.arrays import SLICE_BYTES, SpanHasher, Texts, run_heads, runs_of
+from tierline.llm.arrays import SLICE_BYTES, SpanHasher, Texts, release_memory, run_heads, runs_of
 from tierline.llm.corpus import bucket_count, stored
 from tierline.operators.frames import join_totals
 
@@ -62,6 +62,7 @@ def shared_pieces(texts: DataFrame, find: Finder, expected_pieces: float, folder
                 parts = (batch[rows][part] for part, _ in block.slices())
                 found = [_pieces(part["doc_id"].to_numpy(), *find(part, hasher)) for part in parts]
                 yield _by_bucket(_with_roles(np.concatenate(found)), buckets)
+        release_memory()
 
     blocks = texts.mapInArrow(pack, "bucket int, pieces binary")
     return stored(blocks.groupBy("bucket").applyInArrow(_keep_shared, SHARED), folder)

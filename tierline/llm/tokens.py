@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tierline.llm.arrays import SLICE_BYTES, SPACE, Texts, bounds_of, owners, ranges
+from tierline.llm.arrays import SLICE_BYTES, SPACE, Texts, bounds_of, owners, ranges, release_memory
 from tierline.llm.corpus import id_and_bytes, one_per_id
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -47,6 +47,8 @@ def token_pieces(
                 ids, bounds = encoder.encode(texts)
                 ended = np.insert(ids, bounds[1:], end_id)
                 yield _pieces(batch["doc_id"][rows], ended, np.diff(bounds) + 1, max_tokens)
+        del encoder
+        release_memory()
 
     texts = id_and_bytes(one_per_id(docs))
     return texts.mapInArrow(tokenize, "doc_id long, piece int, start long, length long, ids binary")
