@@ -1,11 +1,13 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, odd_rows, words
 from tierline.llm import quality
+from tierline.llm.arrays import SpanHasher, Texts
 from tierline.llm.cumulative_link import Features, fit_cumulative_link
 
 
@@ -31,6 +33,24 @@ def test_the_fit_recovers_known_weights_and_thresholds():
     assert thresholds == pytest.approx([-1.0, 0.5, 2.0], abs=0.12)
 
 
+def word_values(text: str, wanted: np.ndarray | None = None) -> dict[int, float]:
+    _, slot, value = quality.hashed_features(Texts.of(pa.array([text.encode()])), SpanHasher(), wanted)
+    return {int(slot): float(value) for slot, value in zip(slot, value) if slot < quality.WORD_SLOTS}
+
+
+@pytest.mark.parametrize("uses, others, value", [(1, 99, 1.0), (3, 397, 1.0), (1, 0, 2.0), (1, 100_000, 0.2)])
+def test_a_word_counts_by_its_density_within_bounds(uses, others, value):
+    (slot,) = word_values("zap")
+    wanted = np.arange(quality.WORD_SLOTS) == slot
+    text = "Zap " * uses + "ba " * others
+    assert word_values(text)[slot] == value and word_values(text, wanted) == {slot: value}
+
+
+def test_forms_of_a_word_share_their_stems_but_not_the_word():
+    assert len(word_values("grolking").keys() & word_values("grolked").keys()) == 2
+    assert not word_values("grol").keys() & word_values("grolked").keys()
+
+
 def test_held_out_documents_are_graded_right(spark):
     rng = random.Random(1)
     grades = {doc_id: rng.choice([0, 1, 2, 2, 2]) for doc_id in range(900)}

@@ -75,4 +75,4 @@ def test_quality_on_held_out_labels(spark, sample_root):
     graded = queries.graded_by_labels(docs, labels.where("doc_id % 4 != 0"))
     held_out = graded.join(labels.where("doc_id % 4 = 0"), "doc_id")
     kept = dict(held_out.groupBy(F.expr("quality * (2 - toxic)")).agg(F.avg(F.col("keep").cast("int"))).collect())
-    assert kept[queries.CLEAN] > 0.99 and kept[queries.JUNK] < 0.05 and kept[queries.TOXIC] < 0.5
+    assert kept[queries.CLEAN] > 0.99 and kept[queries.JUNK] < 0.05 and kept[queries.TOXIC] < 0.05

@@ -19,8 +19,12 @@ from tierline.llm.cumulative_link import Features, fit_cumulative_link
 WORD_SLOTS = 1 << 20
 SHAPE_SLOTS = 1 << 12
 
-# A longer word also counts as its start, so that what is learned carries over to its other forms.
-STEM_BYTES = 6
+# A longer word also counts as its starts, so that what is learned carries over to its other forms.
+STEM_BYTES = (4, 5, 6, 7)
+
+# A word's value is its count for every 150 words, within bounds. Short texts count as 50 words longer.
+DENSITY_WORDS, PADDING_WORDS = 150, 50
+LEAST_DENSITY, MOST_DENSITY = 0.2, 2.0
 
 BLANK, LETTER, SYMBOL = range(3)
 KINDS = np.array(
@@ -45,8 +49,9 @@ class OrdinalModel:
         def scores(texts: pa.Array) -> pa.Array:
             dense, hasher, result = np.zeros(WORD_SLOTS + SHAPE_SLOTS), SpanHasher(), np.zeros(len(texts))
             dense[slots] = weights
+            weighted = dense != 0
             for rows, part in Texts.of(texts).slices():
-                features = hashed_features(part, hasher)
+                features = hashed_features(part, hasher, weighted)
                 result[rows] = np.bincount(features.row, dense[features.slot] * features.value, part.size)
             return pa.array(result)
 
@@ -99,11 +104,11 @@ def grade(docs: DataFrame, model: OrdinalModel, min_grade: int, min_probability:
     return with_fields(scored, verdict)
 
 
-def hashed_features(texts: Texts, hasher: SpanHasher) -> Features:
-    """Which words and stems a text has, and how much of it is each run of symbols, capitals, or an echoed word.
+def hashed_features(texts: Texts, hasher: SpanHasher, wanted: np.ndarray | None = None) -> Features:
+    """How dense each word and stem is in a text, and how much of it is each run of symbols, capitals, or echoes.
 
-    Words count by presence, as a single one can decide a rating however long the text is. The rest
-    count by their share of the text's words, which makes them independent of its length.
+    Density rather than presence, since a long text has almost any stem somewhere by chance. A word
+    keeps a least value however long the text is. If `wanted` marks some slots, only those words count.
     """
     data, bounds = texts.terminated()
     kinds = KINDS.take(data)
@@ -112,14 +117,18 @@ def hashed_features(texts: Texts, hasher: SpanHasher) -> Features:
     starts, ends = starts[solid], (starts + sizes)[solid]
     row = owners(np.diff(np.searchsorted(starts, bounds)))
     is_word = kinds[starts] == LETTER
-    has_stem = is_word & (ends - starts > STEM_BYTES)
-    spans = np.append(starts, starts[has_stem]), np.append(ends, starts[has_stem] + STEM_BYTES)
+    longer = [np.flatnonzero(is_word & (ends - starts > size)) for size in STEM_BYTES]
+    stemmed, stem_sizes = np.concatenate(longer), np.repeat(STEM_BYTES, [len(words) for words in longer])
+    spans = np.append(starts, starts[stemmed]), np.append(ends, starts[stemmed] + stem_sizes)
     token, stem = np.split(hasher.spans(FOLDED.take(data), *spans), [len(starts)])
 
     word_row, word = row[is_word], token[is_word]
-    slot = (np.append(word, stem) % WORD_SLOTS).astype(np.int64)
-    present = np.sort(np.append(word_row, row[has_stem]) * WORD_SLOTS + slot)
-    present = present[run_heads(present)]
+    n_words = np.bincount(word_row, minlength=texts.size)
+    # A stem gets another slot than the whole word of the same spelling.
+    slot = (np.append(word, stem + 1) % WORD_SLOTS).astype(np.int64)
+    present = np.append(word_row, row[stemmed]) * WORD_SLOTS + slot
+    present, uses = np.unique(present if wanted is None else present[wanted[slot]], return_counts=True)
+    density = DENSITY_WORDS * uses / (n_words[present // WORD_SLOTS] + PADDING_WORDS)
     capitals = is_word & (ends - starts > 1) & IS_CAPITAL[data[ends - 1]]
     shapes = np.concatenate(
         [
@@ -129,11 +138,11 @@ def hashed_features(texts: Texts, hasher: SpanHasher) -> Features:
         ]
     )
     shapes, counts = np.unique(shapes, return_counts=True)
-    share = np.minimum(counts / (np.bincount(word_row, minlength=texts.size)[shapes // SHAPE_SLOTS] + 10), 1)
+    share = np.minimum(counts / (n_words[shapes // SHAPE_SLOTS] + 10), 1)
     return Features(
         np.concatenate([present // WORD_SLOTS, shapes // SHAPE_SLOTS]),
         np.concatenate([present % WORD_SLOTS, WORD_SLOTS + shapes % SHAPE_SLOTS]),
-        np.concatenate([np.ones(len(present)), 10 * share]),
+        np.concatenate([np.clip(density, LEAST_DENSITY, MOST_DENSITY), 10 * share]),
     )
 
 
