@@ -1,3 +1,6 @@
+from concurrent.futures import ThreadPoolExecutor
+from threading import Barrier
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -115,6 +118,21 @@ def test_a_marker_file_is_never_replaced(spark, tmp_path):
     assert files.read_text(spark, f"{tmp_path}/marker") == "first"
 
 
+def test_only_one_of_several_writers_gets_a_marker_file(spark, tmp_path, monkeypatch):
+    start, claim = Barrier(8, timeout=60), files._claim
+
+    def claim_together(*arguments) -> bool:
+        start.wait()
+        return claim(*arguments)
+
+    monkeypatch.setattr(files, "_claim", claim_together)
+    with ThreadPoolExecutor(8) as pool:
+        writers = [pool.submit(files.publish_text, spark, f"{tmp_path}/marker", str(number)) for number in range(8)]
+    (winner,) = (number for number, writer in enumerate(writers) if not writer.exception())
+    assert files.read_text(spark, f"{tmp_path}/marker") == str(winner)
+    assert [path.name for path in tmp_path.iterdir()] == ["marker"]
+
+
 def test_staging_happens_in_the_shared_folder_and_is_cleaned_up(spark):
     with runtime.staging_folder(spark, "test") as folder:
         assert folder.startswith(runtime.shared_folder(spark))

@@ -1,11 +1,15 @@
 """Folder listings and small marker files, on any file system that Spark can reach."""
 
+import logging
+import os
 import re
 import uuid
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+logger = logging.getLogger(__name__)
+
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Return Hadoop's file system and path objects for a path."""
@@ -57,7 +61,11 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file that appears whole or not at all. An existing file is an error."""
+    """Create a small file that appears whole or not at all. An existing file is an error.
+
+    Of several writers at once, exactly one succeeds on HDFS and on disks that have hard links. Object
+    stores have no atomic rename, so writers there must take turns.
+    """
     filesystem, target = resolve(spark, path)
     _, draft = resolve(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
     stream = filesystem.create(draft, False)
@@ -65,5 +73,21 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    if filesystem.exists(target) or not filesystem.rename(draft, target):
-        raise FileExistsError(path)
+    try:
+        if not _claim(filesystem, draft, target):
+            raise FileExistsError(path)
+    finally:
+        filesystem.delete(draft, False)
+
+
+def _claim(filesystem: JavaObject, draft: JavaObject, target: JavaObject) -> bool:
+    """Give a draft its name, unless that is taken. A local rename would replace the target; a link never does."""
+    if filesystem.getUri().getScheme() == "file":
+        try:
+            os.link(*(filesystem.makeQualified(path).toUri().getPath() for path in (draft, target)))
+            return True
+        except FileExistsError:
+            return False
+        except OSError as error:
+            logger.debug("No hard link to %s, so it is renamed: %s", target.toString(), error)
+    return not filesystem.exists(target) and filesystem.rename(draft, target)
