@@ -1,8 +1,11 @@
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import item, march, recording, write_batch
+from tests.builders import at, frame, item, march, recording, stored_event, write_batch
 from tests.compare import bag
 from tierline import cli
+from tierline.plans.releases import ReleasedLake
 
 A = "https://a.example"
 
@@ -12,7 +15,7 @@ def folders(monkeypatch, zone, lake):
     paths = (zone.path, lake.bronze_path, lake.silver_path, lake.gold_path, lake.state_path)
     for (variable, _), path in zip(cli.FOLDERS.values(), paths):
         monkeypatch.setenv(variable, path)
-    for variable in ("PROCESS_DATE", "EVENTS_API_BASE_URL", "EVENTS_API_KEY"):
+    for variable in ("PROCESS_DATE", "EVENTS_API_BASE_URL", "EVENTS_API_KEY", "TIERLINE_RELEASES_PATH"):
         monkeypatch.delenv(variable, raising=False)
 
 
@@ -39,11 +42,45 @@ def test_a_run_publishes_the_good_dates_and_still_reports_failure(spark, lake, m
     assert "failed_raw" in capsys.readouterr().out
 
 
+def test_a_rollback_does_not_bring_back_an_erased_user(spark, zone, tmp_path, monkeypatch, capsys):
+    released, requests = ReleasedLake(spark, str(tmp_path / "released")), str(tmp_path / "requests.parquet")
+    monkeypatch.setenv("TIERLINE_RELEASES_PATH", released.path)
+    write_batch(zone, 1, [item("gone", user_id="asks"), item("stays")])
+    write_batch(zone, 2, [item("gone too", 2, user_id="asks")])
+    assert cli.main(["publish"]) == 0
+    write_batch(zone, 2, [item("later", 3, user_id="asks")])
+    assert cli.main(["publish", "--process-date", "2025-03-02"]) == 0
+
+    pq.write_table(pa.table({"user_id": ["asks"], "requested_at": [at(3)]}), requests)
+    assert cli.main(["erase", "--requests", requests]) == 0
+    assert [cli.main(["rollback", "--to", number]) for number in ("9", "1")] == [1, 0]
+    assert capsys.readouterr().out.splitlines() == ["release 1", "release 2", "release 3"]
+    for layer in ("bronze", "silver"):
+        left = spark.read.option("recursiveFileLookup", "true").parquet(f"{released.path}/{layer}")
+        assert sorted(row.event_id for row in left.collect()) == ["later", "stays"]
+    for number, days in ((2, (1, 3)), (3, (1,))):
+        gold = released.read("gold", released.release(number))
+        assert bag(gold.select("event_date", "events")) == [(march(day), 1) for day in days]
+
+
+def test_misfiled_events_are_moved_and_old_ones_expire(spark, lake, capsys):
+    events = [stored_event("old", at(1)), stored_event("misfiled", at(9), event_date=march(8))]
+    lake.silver.overwrite(frame(spark, events))
+    assert [cli.main(command) for command in (["repair"], ["gold"], ["expire", "--keep-days", "3"])] == [0, 0, 0]
+    assert capsys.readouterr().out.splitlines() == ["expired: 1", "kept: 1"]
+    assert bag(lake.silver.read().select("event_id", "event_date")) == [("misfiled", march(9))]
+    assert lake.gold.dates() == ["2025-03-01", "2025-03-09"]
+
+
 @pytest.mark.parametrize(
     "arguments",
     [
         ["extract", "--process-date", "2025-03-01", "--base-url", A],
         ["extract", "--base-url", A, "--key-on-executors"],
+        ["erase"],
+        ["expire", "--keep-days", "-1"],
+        ["publish"],
+        ["rollback", "--releases", "somewhere"],
         ["bronze", "--process-date", "yesterday"],
         ["bronze", "--process-date", "2025-03-02..2025-03-01"],
     ],

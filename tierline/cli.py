@@ -10,10 +10,11 @@ from pyspark.sql import SparkSession
 
 from tierline.functions.times import iso_dates
 from tierline.operators.quality import DataQualityError
-from tierline.plans import compaction, extract, layers, refresh
+from tierline.plans import compaction, extract, layers, maintenance, refresh
 from tierline.plans.extract import Extraction
 from tierline.plans.gates import GateResult
 from tierline.plans.lake import Lake
+from tierline.plans.releases import ReleasedLake, ReleaseError
 from tierline.schema import ENDPOINT
 from tierline.sources.api import EventsApi, LiveApi, RateLimit, plan_runs
 from tierline.sources.paging import EnvironmentKey
@@ -42,8 +43,20 @@ COMMANDS = {
     "resume": "finish the batches that were stopped between layers",
     "status": "count the batches by outcome, and list every one that is not published",
     "compact": "merge the batches' files in bronze and silver to the target size",
+    "repair": "move bronze and silver events to the folder of their UTC date",
+    "erase": "delete the events that --requests names from the layers, and from --releases if given",
+    "expire": "delete silver events more than --keep-days older than the newest batch",
+    "publish": "release raw batches to all layers under --releases at once; without dates, every batch",
+    "rollback": "make a new release with the content of release --to",
 }
 API_COMMANDS = ("run", "extract", "backfill")
+NEEDED_OPTIONS = {
+    "erase": ("requests",),
+    "expire": ("keep_days",),
+    "publish": ("releases",),
+    "rollback": ("releases", "to"),
+}
+REFUSALS = (DataQualityError, MissingBatchError, ReleaseError, extract.ExtractionError, compaction.CompactionError)
 
 
 def date_range(text: str) -> list[date]:
@@ -55,6 +68,12 @@ def date_range(text: str) -> list[date]:
     return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
 
 
+def whole_number(text: str) -> int:
+    if int(text) < 0:
+        raise ValueError(f"{text} is negative")
+    return int(text)
+
+
 def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(
         prog="tierline",
@@ -81,7 +100,18 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     parser.add_argument("--base-url", action="append", help="repeatable (default: $EVENTS_API_BASE_URL)")
     parser.add_argument("--requests-per-second", type=float, help="the API's rate limit")
     parser.add_argument("--key-on-executors", action="store_true", help="read $EVENTS_API_KEY there, not here")
+    parser.add_argument("--requests", metavar="PATH", help="a Parquet table of user_id and requested_at")
+    parser.add_argument("--keep-days", type=whole_number, help="the retention period of silver")
+    parser.add_argument(
+        "--releases",
+        default=os.environ.get("TIERLINE_RELEASES_PATH") or None,
+        help="the folder of a lake that is read through releases (default: $TIERLINE_RELEASES_PATH)",
+    )
+    parser.add_argument("--to", type=whole_number, metavar="RELEASE", help="the release to go back to")
     options = parser.parse_args(argv)
+    for name in NEEDED_OPTIONS.get(options.command, ()):
+        if getattr(options, name) in (None, ""):
+            parser.error(f"{options.command} needs --{name.replace('_', '-')}")
     options.state = options.state or f"{options.gold.rstrip('/')}_state"
     if options.command in API_COMMANDS:
         options.base_url = options.base_url or [os.environ.get("EVENTS_API_BASE_URL", "")]
@@ -119,7 +149,16 @@ def _print_status(lake: Lake) -> None:
         print(batch.dt, batch[ENDPOINT] or "-", batch.outcome, f"at {batch.stage}", failures)
 
 
+def _publish(options: argparse.Namespace, zone: RawZone, released: ReleasedLake) -> GateResult:
+    dates = iso_dates(options.dates) if options.dates else zone.dates()
+    zone.require(dates)
+    release, checked = released.publish(zone, dates)
+    print(f"release {release.number}")
+    return checked
+
+
 def _run_job(options: argparse.Namespace, zone: RawZone, lake: Lake) -> list[GateResult]:
+    released = options.releases and ReleasedLake(lake.spark, options.releases, options.target_file_mb)
     match options.command:
         case "bronze":
             return [layers.bronze_job(zone, lake, options.dates)]
@@ -137,6 +176,23 @@ def _run_job(options: argparse.Namespace, zone: RawZone, lake: Lake) -> list[Gat
             _print_status(lake)
         case "compact":
             compaction.compact_lake(lake)
+        case "repair":
+            lake.recover()
+            for table in (lake.bronze, lake.silver):
+                maintenance.repair_event_dates(table)
+        case "erase":
+            requests = lake.spark.read.parquet(options.requests)
+            maintenance.erase_users(lake, requests)
+            if released:
+                maintenance.erase_released_users(released, requests)
+        case "expire":
+            days = maintenance.expire_events(lake, options.keep_days).groupBy("action").count()
+            for action, count in sorted(days.collect()):
+                print(f"{action}: {count}")
+        case "publish":
+            return [_publish(options, zone, released)]
+        case "rollback":
+            print(f"release {released.roll_back(options.to).number}")
     return []
 
 
@@ -155,7 +211,7 @@ def main(argv: Sequence[str] | None = None, api: EventsApi | None = None) -> int
             results = _run_job(options, _with_fields(zone, lake, options), lake)
         for result in results:
             result.raise_if_failed()
-    except (DataQualityError, MissingBatchError, extract.ExtractionError, compaction.CompactionError) as error:
+    except REFUSALS as error:
         logger.error("%s", error)
         return 1
     return 0

@@ -11,9 +11,10 @@ from tierline.functions.events import any_null
 from tierline.functions.times import on_utc_days, utc_date
 from tierline.operators.dedupe import keep_greatest
 from tierline.operators.frames import date_span, distinct_dates, join_totals, on_dates
-from tierline.operators.layers import to_bronze, with_event_date
+from tierline.operators.layers import daily_metrics, to_bronze, with_event_date
 from tierline.plans.lake import Lake
 from tierline.plans.layers import restate_gold, silver_on_days
+from tierline.plans.releases import ReleasedLake
 from tierline.runtime import checkpointed, new_folder, staged
 from tierline.schema import CORE_FIELDS
 from tierline.sources.tables import Table
@@ -110,7 +111,7 @@ def erase_users(lake: Lake, requests: DataFrame) -> DataFrame:
     zone is not touched, so run this again after reloading old batches.
     """
     lake.recover()
-    cutoffs = requests.groupBy("user_id").agg(F.max("requested_at").alias("_erase_until"))
+    cutoffs = _cutoffs(requests)
     reports = {
         "bronze": _erasure_report(lake.bronze, cutoffs),
         "silver": _erasure_report(lake.silver, cutoffs),
@@ -127,12 +128,37 @@ def erase_users(lake: Lake, requests: DataFrame) -> DataFrame:
     return bronze.unionByName(silver).drop("erased_days")
 
 
+def erase_released_users(lake: ReleasedLake, requests: DataFrame) -> None:
+    """Like `erase_users`, in every load of a released lake, so that no rollback brings an event back.
+
+    This changes what old releases show, and is the one change that readers can see halfway.
+    """
+    bronze, silver, gold = map(lake.table, ("bronze", "silver", "gold"))
+    cutoffs = _cutoffs(requests)
+    for table in (silver, bronze):
+        table.recover()
+        keys = {name: table.fields[name] for name in ("user_id", "event_ts", *table.partition_by)}
+        erased = _marked(table.read(keys), cutoffs).where("_erased")
+        touched = erased.agg(*(F.collect_set(F.col(name).cast("string")).alias(name) for name in table.partition_by))
+        where = touched.first().asDict()
+        if not where["load"]:
+            continue
+        if table is silver:
+            # Gold goes first: once silver is rewritten, a retry could no longer tell which batches changed.
+            batches = {name: where[name] for name in gold.partition_by}
+            spared = _spared(silver.read(silver.fields, **batches), cutoffs)
+            gold.replace(daily_metrics(spared, by=gold.partition_by), **batches)
+        table.rewrite(_spared(table.read(**where), cutoffs), **where)
+
+
 def expire_events(lake: Lake, keep_days: int) -> DataFrame:
     """Delete the silver events of UTC days more than `keep_days` before the newest batch. Gold keeps its metrics.
 
     A day expires only if gold counts exactly its events, and is held otherwise. Returns each day
     as `event_date`, with its `action` (kept, expired or held) and its `rows_before`.
     """
+    if keep_days < 0:
+        raise ValueError("keep_days must not be negative")
     lake.recover()
     silver = lake.silver
     events = silver.read({"event_ts": "timestamp", "dt": "date", "event_date": "date"})
@@ -156,6 +182,10 @@ def expire_events(lake: Lake, keep_days: int) -> DataFrame:
     return report.select(F.col("day").alias("event_date"), "action", "rows_before")
 
 
+def _cutoffs(requests: DataFrame) -> DataFrame:
+    return requests.groupBy("user_id").agg(F.max("requested_at").alias("_erase_until"))
+
+
 def _marked(events: DataFrame, cutoffs: DataFrame) -> DataFrame:
     erased = F.coalesce(F.col("event_ts") <= F.col("_erase_until"), F.lit(False))
     return join_totals(events, cutoffs, "user_id", "left").select(*events.columns, erased.alias("_erased"))

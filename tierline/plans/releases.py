@@ -24,6 +24,10 @@ from tierline.sources.raw import RawSource
 from tierline.sources.tables import DEFAULT_FILE_MB, Table
 
 
+class ReleaseError(Exception):
+    """The release asked for doesn't exist, or another job made the next one first."""
+
+
 @dataclass(frozen=True)
 class Release:
     """One state of all layers. `loads` maps each batch's date to the load that holds it."""
@@ -45,12 +49,14 @@ class ReleasedLake:
         if number is None:
             names = files.matching(self.spark, f"{self.path}/releases", "*.json")
             number = max((int(name.removesuffix(".json")) for name in names), default=0)
+        elif number and not files.exists(self.spark, self._file(number)):
+            raise ReleaseError(f"{self.path} has no release {number}")
         loads = json.loads(files.read_text(self.spark, self._file(number))) if number else {}
         return Release(number, loads)
 
     def read(self, layer: str, release: Release) -> DataFrame:
         """Read a layer as of a release. Layers that are read with the same release agree."""
-        rows = self._table(layer).read(load=set(release.loads.values()), dt=release.loads)
+        rows = self.table(layer).read(load=set(release.loads.values()), dt=release.loads)
         current = [f"{day}/{load}" for day, load in release.loads.items()]
         rows = rows.where(F.concat_ws("/", F.col("dt").cast("string"), "load").isin(current))
         return add_up_metrics(rows) if layer == "gold" else rows.drop("load")
@@ -65,7 +71,7 @@ class ReleasedLake:
         if not checked.accepted.size:
             return base, checked
         load = f"r{base.number + 1}-{uuid.uuid4().hex}"
-        bronze, silver, gold = map(self._table, ("bronze", "silver", "gold"))
+        bronze, silver, gold = map(self.table, ("bronze", "silver", "gold"))
         bronze.overwrite(to_bronze(raw.read(checked.accepted.dates)).withColumn("load", F.lit(load)))
         silver.overwrite(to_silver(bronze.read(load=[load])))
         gold.overwrite(daily_metrics(silver.read(silver.fields, load=[load]), by=("load", "dt")))
@@ -78,14 +84,17 @@ class ReleasedLake:
 
     def _commit(self, base: Release, loads: Mapping[str, str]) -> Release:
         text = json.dumps(loads, indent=1, sort_keys=True)
-        files.publish_text(self.spark, self._file(base.number + 1), text)
+        try:
+            files.publish_text(self.spark, self._file(base.number + 1), text)
+        except FileExistsError as error:
+            raise ReleaseError(f"Another job made release {base.number + 1} first") from error
         return Release(base.number + 1, loads)
 
     def _file(self, number: int) -> str:
         return f"{self.path}/releases/{number:08d}.json"
 
-    def _table(self, layer: str) -> Table:
-        """Gold is stored for each batch, and a release adds up those that belong to it."""
+    def table(self, layer: str) -> Table:
+        """All loads of a layer, released or not. Gold is stored for each batch, and a release adds up its own."""
         path = f"{self.path}/{layer}"
         if layer == "gold":
             fields = {**GOLD_FIELDS, "load": "string", "dt": "date"}
