@@ -99,6 +99,36 @@ def test_a_copy_goes_even_if_other_documents_had_each_of_its_shingles_first(spar
     }
 
 
+def edited(passage: list[str], *places: int) -> list[str]:
+    return [f"edit{place}" if place in places else word for place, word in enumerate(passage)]
+
+
+def test_an_edited_copy_goes_after_a_dissimilar_variant_or_fragments(spark):
+    rng, texts, cleaned = random.Random(5), {}, {}
+    for base in range(0, 2_000, 100):
+        passage = words(rng, 50)
+        if base % 200:
+            earlier = [[*words(rng, 40), *passage[at : at + 12], *words(rng, 40)] for at in range(0, 45, 5)]
+        else:
+            earlier = [edited(passage, 10, 40)]
+        texts |= {base + index: " ".join(text) for index, text in enumerate([*earlier, passage])}
+        texts[base + 50], cleaned[base + 50] = " ".join(edited(passage, 25)), ""
+    found = by_id(remove_repeated_passages(documents(spark, texts)))
+    assert {doc_id: row.text for doc_id, row in found.items()} == texts | cleaned
+
+
+def test_an_edited_copy_finds_its_source_among_many_holders_of_every_shingle(spark):
+    rng = random.Random(6)
+    passage = words(rng, 50)
+    parts = (passage[:30], passage[20:])
+    texts = {doc_id: " ".join([*words(rng, 30), f"own{doc_id}", *parts[doc_id % 2]]) for doc_id in range(200)}
+    texts = {doc_id: f"{text} end{doc_id} {prose(rng, 30)}" for doc_id, text in texts.items()}
+    texts |= {300: " ".join(passage), 301: " ".join(edited(passage, 25))}
+    found = by_id(remove_repeated_passages(documents(spark, texts)))
+    assert {doc_id: row.text for doc_id, row in found.items()} == texts | {301: ""}
+    assert [passage.source_ids for passage in found[301].removed_passages] == [[300]]
+
+
 def test_clashing_columns_and_empty_input(spark):
     docs = documents(spark, {1: "a b"}).withColumns(
         {name: F.lit("mine") for name in ("n_removed_words", "passages", "source_id")}

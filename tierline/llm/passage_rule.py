@@ -12,8 +12,7 @@ class PassageRule:
     """What counts as a repeated passage, and how hard it is searched for.
 
     A subsequence of similarity `s` is proposed if at least `min_collisions` of `hashes` independent
-    trials, each of chance `s`, succeed: 99.8% at 0.8 with the defaults. A trial is also lost if a
-    third document had its shingle before the source.
+    trials, each of chance `s`, succeed: 99.8% at 0.8 with the defaults.
     """
 
     min_words: int = 50
@@ -32,6 +31,11 @@ class PassageRule:
     def tokens(self) -> int:
         return self.min_words - self.shingle_words + 1
 
+    def least_shared(self, distinct: int) -> int:
+        """How many of a subsequence's `distinct` tokens another must have, at least, to resemble it."""
+        about = int(self.similarity * distinct)
+        return about if about / distinct >= self.similarity else about + 1
+
     def tokens_of(self, words: Words, hasher: SpanHasher) -> tuple[np.ndarray, np.ndarray]:
         """The hash of every shingle, and the bounds of each text among them."""
         counts = np.maximum(np.diff(words.bounds) - self.shingle_words + 1, 0)

@@ -11,6 +11,7 @@ compact window, and only the nodes wide enough to hold a subsequence are built.
 3. Each of those is verified against the source's text.
 4. The first holder of a min-hash may have too little of a passage to match. So the subsequences that
    remain although they collide under every function are compared exactly, with all of each other.
+5. What still collides and isn't removed is searched for among all earlier holders, in `passage_search`.
 """
 
 from collections.abc import Iterable, Iterator
@@ -46,6 +47,7 @@ from tierline.llm.occurrences import (
 )
 from tierline.llm.passage_check import PASSAGE, verified_passages
 from tierline.llm.passage_rule import PassageRule
+from tierline.llm.passage_search import with_remaining_near_copies
 from tierline.runtime import staging_folder
 
 TYPICAL_WORD_BYTES = 5
@@ -77,8 +79,9 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
         near = verified_passages(_interval_join(_collisions(windows), rule), texts, rule, f"{folder}/near")
         remaining = _remaining_copies(windows, near, texts, rule, folder)
         exact = verified_passages(remaining, texts, rule, f"{folder}/exact")
+        removed = with_remaining_near_copies(windows, near.union(exact), texts, rule, f"{folder}/search")
         name = unused_name(docs, "passages")
-        found = stored(near.union(exact).groupBy("doc_id").agg(F.flatten(F.collect_list("passages")).alias(name)))
+        found = stored(removed.groupBy("doc_id").agg(F.flatten(F.collect_list("passages")).alias(name)))
 
     cut = once(F.arrow_udf(_cut, from_arrow_type(REMOVAL)))
     marked = join_few(docs, found, "left").withColumn(name, cut(F.when(F.isnotnull(name), text_bytes()), name))
