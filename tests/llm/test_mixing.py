@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tierline.llm import mixing
 from tierline.llm.mixing import Margin, keyword_topic, mix, word_count
 
 SCHEMA = "doc_id long, source string, lang string, topic string, n_tokens long"
@@ -81,6 +82,27 @@ def test_odd_rows_and_targets_out_of_reach(spark, caplog):
     assert mix(docs.limit(0), [Margin("source")], 0.5).count() == 0
 
 
+@pytest.mark.parametrize("few_cells", [1_000, 0], ids=["in one task", "distributed"])
+def test_every_source_of_a_long_tail_gets_the_same_tokens(spark, monkeypatch, few_cells):
+    monkeypatch.setattr(mixing, "FEW_CELLS", few_cells, raising=False)
+    sizes = {"hot": 20_000, None: 500, **{f"tail{index}": 300 + index for index in range(100)}}
+    cells = [(source, lang, "x", size) for source, size in sizes.items() for lang in ("en", None)]
+    docs = spark.createDataFrame([(doc_id, *cell) for doc_id, cell in enumerate(cells)], SCHEMA)
+    rows = mix(docs, [Margin("source", smoothing=0), Margin("lang")], 0.5).collect()
+    each = 0.5 * (sum(sizes.values()) - sizes[None]) / 101
+    assert len(rows) == len(cells)
+    assert [row.keep_probability for row in rows] == pytest.approx(
+        [each / row.n_tokens if row.source else 0.5 for row in rows]
+    )
+
+
+def test_a_small_source_that_misses_its_target_is_reported(spark, caplog):
+    rows = [(index, f"source{index}", "en", "x", 1_000 if index < 70 else 1) for index in range(71)]
+    found = mix(spark.createDataFrame(rows, SCHEMA), [Margin("source", smoothing=0)], 0.5).collect()
+    assert [row.keep_probability for row in found if row.n_tokens == 1] == [1]
+    assert "out of reach" in caplog.text
+
+
 def test_word_counts_and_topics(spark):
     texts = spark.createDataFrame([(None,), ("",), (" Copyright\tme@x ",), ("a " * 300_000,)], "text string")
     found = texts.select(word_count(F.col("text")), keyword_topic(F.col("text"))).collect()

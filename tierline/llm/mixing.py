@@ -7,6 +7,7 @@ is then the probability of keeping each of its documents.
 
 import logging
 import math
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -16,11 +17,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierline.llm.corpus import stored, unused_name, with_fields
+from tierline.operators.frames import join_totals
 from tierline.runtime import staging_folder
 
 logger = logging.getLogger(__name__)
 
-MAX_CELLS = 1_000_000
+# Up to this many cells are raked in one task and broadcast. More stay distributed, with the same result.
+FEW_CELLS = 100_000
 SWEEPS_PER_ROUND = 8
 MAX_ROUNDS = 25
 
@@ -38,15 +41,16 @@ class Margin:
 
     With `weights`, the named values get those, in proportion, and all other values together get
     `other`. Without, a value's weight is its own share to the power `smoothing`, so 0 makes all equal
-    and 1 keeps them; that goes for the `max_values` largest, and the others together keep the share
-    they have. Null is one of the other values. A value that the corpus lacks gives its weight to the rest.
+    and 1 keeps them. That goes for every value, unless `max_values` asks for only the largest; the others
+    then together keep the share they have. Null is always one of the other values. A value that the
+    corpus lacks gives its weight to the rest.
     """
 
     column: str
     weights: Mapping[str, float] | None = None
     other: float = 0.0
     smoothing: float = 0.5
-    max_values: int = 64
+    max_values: int | None = None
 
     def __post_init__(self) -> None:
         if not all(0 <= weight < math.inf for weight in (*(self.weights or {}).values(), self.other)):
@@ -82,8 +86,6 @@ def mix(
     """
     if not 0 < token_share <= 1 or not margins:
         raise ValueError("Expected at least one margin, and a token_share above 0 and at most 1")
-    if math.prod(len(margin.weights or range(margin.max_values)) + 1 for margin in margins) > MAX_CELLS:
-        raise ValueError(f"The margins could make more than {MAX_CELLS} cells")
     values = [F.col(margin.column).cast("string") for margin in margins]
     amount = F.greatest(F.col(tokens), F.lit(0)).cast("double")
     with staging_folder(docs.sparkSession, "mixing") as folder:
@@ -93,51 +95,71 @@ def mix(
         named = [_named_values(totals, index, margin) for index, margin in enumerate(margins)]
         cell = _cell([F.col("values")[index] for index in range(len(margins))], named)
         cells = totals.groupBy(cell.alias("cell")).agg(F.sum("tokens").alias("tokens"))
-        rates = stored(_rake(cells, margins, token_share, tolerance, folder).select("cell", "rate"))
+        few = cells.count() <= FEW_CELLS
+        rates = stored(_rake(cells, margins, token_share, tolerance, folder, few).select("cell", "rate"))
 
     key, rate = unused_name(docs, "cell"), unused_name(docs, "rate")
-    rated = docs.withColumn(key, _cell(values, named)).join(F.broadcast(rates.toDF(key, rate)), key)
+    keyed, rates = docs.withColumn(key, _cell(values, named)), rates.toDF(key, rate)
+    rated = keyed.join(F.broadcast(rates), key) if few else join_totals(keyed, rates, key)
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / 2.0**53
     return with_fields(
         rated, F.struct(F.col(rate).alias("keep_probability"), (draw < F.col(rate)).alias("keep"))
     ).drop(key, rate)
 
 
-def _named_values(totals: DataFrame, index: int, margin: Margin) -> list[str]:
+def _named_values(totals: DataFrame, index: int, margin: Margin) -> list[str] | None:
+    """The values that a margin tells apart, or None if it tells apart all."""
     if margin.weights is not None:
         return list(margin.weights)
+    if margin.max_values is None:
+        return None
     sizes = totals.groupBy(F.col("values")[index].alias("value")).agg(F.sum("tokens").alias("tokens")).dropna()
     return [row.value for row in sizes.orderBy(F.desc("tokens"), "value").limit(margin.max_values).collect()]
 
 
-def _cell(values: Sequence[Column], named: Sequence[list[str]]) -> Column:
-    """Each value's place, from 1, among the values that its margin names; 0 for all others."""
-    places = [F.array_position(F.lit(names).cast("array<string>"), value) for value, names in zip(values, named)]
-    return F.array(*(F.coalesce(place, F.lit(0)).cast("int") for place in places))
+def _cell(values: Sequence[Column], named: Sequence[list[str] | None]) -> Column:
+    """Each margin's value, with null for those that it doesn't tell apart."""
+    return F.array(
+        *(value if names is None else F.when(value.isin(names), value) for value, names in zip(values, named))
+    )
+
 
+def _with_sums(cells: DataFrame, key: str, folder: str | None, **amounts: Column) -> DataFrame:
+    """Give each cell the sums over all cells with its `key`: by a join through `folder`, or else in place."""
+    if folder is None:
+        return cells.withColumns({name: F.sum(each).over(Window.partitionBy(key)) for name, each in amounts.items()})
+    cells = stored(cells, f"{folder}/{uuid.uuid4().hex}")
+    sums = cells.groupBy(key).agg(*(F.sum(each).alias(name) for name, each in amounts.items()))
+    return join_totals(cells.drop(*amounts), sums, key)
 
-def _rake(cells: DataFrame, margins: Sequence[Margin], token_share: float, tolerance: float, folder: str) -> DataFrame:
-    """Give each cell its `rate`. The margins bound the number of cells, so they are raked in one partition."""
-    cells = cells.repartition(1).withColumns(
-        {"factor": F.lit(token_share), **{f"value_{n}": F.col("cell")[n] for n in range(len(margins))}}
+
+def _rake(
+    cells: DataFrame, margins: Sequence[Margin], token_share: float, tolerance: float, folder: str, few: bool
+) -> DataFrame:
+    """Give each cell its `rate`. A `few` cells are raked in one partition, and more by a join for each step."""
+    # Arrays of one value, unlike the values themselves, match in a join when they hold null.
+    values = {f"value_{index}": F.slice("cell", index + 1, 1) for index in range(len(margins))}
+    cells = (cells.repartition(1) if few else cells).withColumns(
+        {"factor": F.lit(token_share), "everything": F.size("cell"), **values}
     )
-    groups = [Window.partitionBy(f"value_{index}") for index in range(len(margins))]
     for index, margin in enumerate(margins):
-        cells = _with_target(cells, margin, f"value_{index}", f"target_{index}", token_share)
+        cells = _with_target(cells, margin, f"value_{index}", f"target_{index}", token_share, None if few else folder)
 
     rate = F.least("factor", F.lit(1.0))
-    kept = [F.sum(F.col("tokens") * rate).over(group) for group in groups]
-    misses = [F.abs(F.try_divide(total, f"target_{index}") - 1) for index, total in enumerate(kept)]
     for round_number in range(MAX_ROUNDS):
-        cells = cells.coalesce(1).withColumn("rate", rate)
-        for index in list(range(len(margins))) * SWEEPS_PER_ROUND:
-            # Factors of full cells would grow without end where a target is out of reach.
-            factor = F.col("factor") * F.coalesce(F.try_divide(f"target_{index}", kept[index]), F.lit(1.0))
-            cells = cells.withColumn("factor", F.least(factor, F.lit(1e3)))
-        cells = cells.withColumns(
-            {"rate": rate, "moved": F.abs(rate - F.col("rate")), "miss": F.greatest(*misses, F.lit(0.0))}
-        )
-        cells = stored(cells, f"{folder}/{round_number}")
+        with staging_folder(cells.sparkSession, "raking") as scratch:
+            steps = None if few else scratch
+            cells = (cells.coalesce(1) if few else cells).withColumns({"rate": rate, "miss": F.lit(0.0)})
+            for index in list(range(len(margins))) * SWEEPS_PER_ROUND:
+                cells = _with_sums(cells, f"value_{index}", steps, kept=F.col("tokens") * rate)
+                # Factors of full cells would grow without end where a target is out of reach.
+                factor = F.col("factor") * F.coalesce(F.try_divide(f"target_{index}", "kept"), F.lit(1.0))
+                cells = cells.withColumn("factor", F.least(factor, F.lit(1e3)))
+            for index in range(len(margins)):
+                cells = _with_sums(cells, f"value_{index}", steps, kept=F.col("tokens") * rate)
+                cells = cells.withColumn("miss", F.greatest("miss", F.abs(F.try_divide("kept", f"target_{index}") - 1)))
+            cells = cells.withColumns({"rate": rate, "moved": F.abs(rate - F.col("rate"))})
+            cells = stored(cells, f"{folder}/{round_number}")
         miss, moved = cells.agg(F.max("miss"), F.max("moved")).first()
         if not miss or miss <= tolerance:
             return cells
@@ -149,18 +171,26 @@ def _rake(cells: DataFrame, margins: Sequence[Margin], token_share: float, toler
     return cells
 
 
-def _with_target(cells: DataFrame, margin: Margin, value: str, target: str, token_share: float) -> DataFrame:
+def _with_target(
+    cells: DataFrame, margin: Margin, key: str, target: str, token_share: float, folder: str | None
+) -> DataFrame:
     """Give each cell the number of tokens that all cells with its value should keep together."""
-    group, everything = Window.partitionBy(value), Window.partitionBy(F.size("cell"))
-    available, total = F.sum("tokens").over(group), F.sum("tokens").over(everything)
+    cells = _with_sums(cells, key, folder, available=F.col("tokens"), siblings=F.lit(1))
+    value, available = F.col(key)[0], F.col("available")
     if margin.weights is None:
-        is_pooled = F.col(value) == 0
+        is_pooled = F.isnull(value)
         weight = F.when(~is_pooled, F.pow(available, margin.smoothing))
     else:
         is_pooled = F.lit(False)
-        weight = F.lit([float(weight) for weight in (margin.other, *margin.weights.values())])[F.col(value)]
-    cells = cells.withColumns({"weight": F.when(available > 0, weight), "siblings": F.count("*").over(group)})
-    to_share = total - F.sum(F.when(is_pooled, F.col("tokens")).otherwise(0)).over(everything)
-    share = F.try_divide("weight", F.sum(F.col("weight") / F.col("siblings")).over(everything))
-    tokens = F.when(is_pooled, available).otherwise(share * to_share)
-    return cells.withColumn(target, F.coalesce(tokens * token_share, F.lit(0.0))).drop("weight", "siblings")
+        place = F.coalesce(F.array_position(F.lit(list(margin.weights)).cast("array<string>"), value), F.lit(0))
+        weight = F.lit([float(weight) for weight in (margin.other, *margin.weights.values())])[place.cast("int")]
+    cells = _with_sums(
+        cells.withColumn("weight", F.when(available > 0, weight)),
+        "everything",
+        folder,
+        to_share=F.when(~is_pooled, F.col("tokens")),
+        all_weight=F.col("weight") / F.col("siblings"),
+    )
+    tokens = F.when(is_pooled, available).otherwise(F.try_divide("weight", "all_weight") * F.col("to_share"))
+    cells = cells.withColumn(target, F.coalesce(tokens * token_share, F.lit(0.0)))
+    return cells.drop("available", "siblings", "weight", "to_share", "all_weight")
