@@ -129,6 +129,16 @@ def test_an_edited_copy_finds_its_source_among_many_holders_of_every_shingle(spa
     assert [passage.source_ids for passage in found[301].removed_passages] == [[300]]
 
 
+def test_a_verbatim_copy_goes_whole_when_an_earlier_document_has_most_of_it(spark):
+    rng, texts, cleaned = random.Random(7), {}, {}
+    for base in range(0, 200, 10):
+        most, rest = prose(rng, 80), prose(rng, rng.randint(1, 4))
+        texts |= {base: most, base + 1: f"{most} {rest}", base + 2: f"{most} {rest}"}
+        cleaned |= {base + 1: rest, base + 2: ""}
+    found = by_id(remove_repeated_passages(documents(spark, texts)))
+    assert {doc_id: row.text for doc_id, row in found.items()} == texts | cleaned
+
+
 def test_clashing_columns_and_empty_input(spark):
     docs = documents(spark, {1: "a b"}).withColumns(
         {name: F.lit("mine") for name in ("n_removed_words", "passages", "source_id")}

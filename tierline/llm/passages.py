@@ -47,7 +47,7 @@ from tierline.llm.occurrences import (
 )
 from tierline.llm.passage_check import PASSAGE, verified_passages
 from tierline.llm.passage_rule import PassageRule
-from tierline.llm.passage_search import with_remaining_near_copies
+from tierline.llm.passage_search import removed_starts, with_remaining_near_copies
 from tierline.runtime import staging_folder
 
 TYPICAL_WORD_BYTES = 5
@@ -162,7 +162,7 @@ def _interval_join(collisions: DataFrame, rule: PassageRule) -> DataFrame:
 def _remaining_copies(
     windows: DataFrame, removed: DataFrame, texts: DataFrame, rule: PassageRule, folder: str
 ) -> DataFrame:
-    """Align the equal subsequences that no removal touches. All windows of such a one must have collided."""
+    """Align the equal subsequences that aren't wholly removed. All windows of such a one must have collided."""
     places = windows.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
     places = places.where(F.size("places") >= rule.hashes).join(removed, "doc_id", "left")
     runs = places.mapInArrow(lambda rows: _open_runs(rows, rule), "doc_id long, start long, end long")
@@ -181,10 +181,9 @@ def _open_runs(batches: Iterable[pa.RecordBatch], rule: PassageRule) -> Iterator
     for batch in batches:
         node, to_first, to_last = place_parts(batch["places"].flatten().to_numpy())
         node += row_origins(batch["places"])
-        removed, origin = struct_lists(batch["passages"])[1], row_origins(batch["passages"])
-        starts = np.append(node - to_first, origin + removed["first_word"].to_numpy() - rule.min_words + 1)
-        ends = np.append(node - to_last + 1, origin + removed["end_word"].to_numpy())
-        weights = np.repeat([1, -1], [len(node), len(origin)])
+        cut_starts, cut_ends = removed_starts(batch["passages"], rule.min_words)
+        starts, ends = np.append(node - to_first, cut_starts), np.append(node - to_last + 1, cut_ends)
+        weights = np.repeat([1, -1], [len(node), len(cut_starts)])
         yield ranges_by_row(batch["doc_id"], *covered(starts, ends, weights, rule.hashes))
 
 
