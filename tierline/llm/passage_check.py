@@ -8,25 +8,22 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from tierline.llm.arrays import SpanHasher, Texts, Words, bounds_of, merged, owners, ranges
+from tierline.llm.arrays import SpanHasher, Texts, Words, bounds_of, merged, owners, ranges, release_memory
 from tierline.llm.corpus import join_few, stored
 from tierline.llm.passage_rule import PassageRule
+from tierline.llm.sliding_sets import distinct_counts, steps
 
 # Sources are fetched in blocks of this many tokens, so each is read once however many documents cite it.
 BLOCK_TOKENS = 64
-COMPARISONS_PER_STEP = 10_000
 
-# A passage as half-open ranges of bytes and of words.
-PASSAGE = pa.struct(
-    [*((name, pa.int64()) for name in ("start", "end", "first_word", "end_word")), ("source_ids", pa.list_(pa.int64()))]
-)
-VERIFIED = pa.schema([("doc_id", pa.int64()), ("passages", pa.list_(PASSAGE))])
+# A half-open range of a document's words that resembles a part of an earlier one.
+MATCH_FIELDS = ("doc_id", "first_word", "end_word", "source_id")
+MATCHES = ", ".join(f"{name} long" for name in MATCH_FIELDS)
 
 
-def verified_passages(alignments: DataFrame, texts: DataFrame, rule: PassageRule, folder: str) -> DataFrame:
-    """Store the `passages` of each document that has any.
+def verified_matches(alignments: DataFrame, texts: DataFrame, rule: PassageRule, folder: str) -> DataFrame:
+    """Store the `MATCHES` among some alignments.
 
     An alignment proposes that the subsequences of `doc_id` from `first` to `last` resemble those of
     `source_id` that start `shift` tokens later. Only the blocks that alignments cover are moved.
@@ -45,9 +42,7 @@ def verified_passages(alignments: DataFrame, texts: DataFrame, rule: PassageRule
         listed(needed.join(tokens, ["source_id", "block"]), "blocks"), "doc_id"
     )
     suspects = join_few(texts, evidence, "inner", ids=alignments)
-    return stored(
-        suspects.mapInArrow(lambda rows: _verify(rows, rule), from_arrow_schema(VERIFIED)), f"{folder}/passages"
-    )
+    return stored(suspects.mapInArrow(lambda rows: _verify(rows, rule), MATCHES), f"{folder}/matches")
 
 
 def _token_blocks(batches: Iterable[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
@@ -68,20 +63,16 @@ def _verify(batches: Iterable[pa.RecordBatch], rule: PassageRule) -> Iterator[pa
     hasher = SpanHasher()
     for batch in batches:
         for rows, texts in Texts.of(batch["text"]).slices():
-            words, found = Words.of(texts), []
-            tokens, bounds = rule.tokens_of(words, hasher)
+            (tokens, bounds), found = rule.tokens_of(Words.of(texts), hasher), []
             for row, evidence in enumerate(batch[rows].drop_columns("text").to_pylist()):
-                starts, ends = (offsets[words.bounds[row] :] for offsets in (words.starts, words.ends))
-                repeats = _repeats(tokens[bounds[row] : bounds[row + 1]], evidence, rule)
-                if passages := [(starts[low], ends[high - 1], low, high, sources) for low, high, sources in repeats]:
-                    found.append({"doc_id": evidence["doc_id"], "passages": passages})
-            yield pa.RecordBatch.from_pylist(found, VERIFIED)
+                found += _matches(tokens[bounds[row] : bounds[row + 1]], evidence, rule)
+            yield pa.record_batch(list(np.array(found, np.int64).reshape(-1, len(MATCH_FIELDS)).T), MATCH_FIELDS)
+    release_memory()
 
 
-def _repeats(tokens: np.ndarray, evidence: dict, rule: PassageRule) -> list[tuple[int, int, list[int]]]:
-    """Verify one document's alignments, and merge what holds to ranges of words with their sources."""
+def _matches(tokens: np.ndarray, evidence: dict, rule: PassageRule) -> Iterator[tuple[int, int, int, int]]:
+    """Verify one document's alignments."""
     blocks = defaultdict(bytes, {(b["source_id"], b["block"]): b["tokens"] for b in evidence["blocks"]})
-    spans = []
     for alignment in evidence["alignments"]:
         source_id, first = alignment["source_id"], alignment["first"]
         own = tokens[first : alignment["last"] + rule.tokens]
@@ -91,15 +82,7 @@ def _repeats(tokens: np.ndarray, evidence: dict, rule: PassageRule) -> list[tupl
             b"".join(blocks[source_id, block] for block in covered), np.uint64
         )[skip : skip + len(own)]
         for low, high in _similar_stretches(own[: len(theirs)], theirs, rule):
-            spans.append((first + low, first + high + rule.shingle_words - 1, source_id))
-    if not spans:
-        return []
-    lows, highs, sources = np.array(sorted(spans)).T
-    return [
-        (low, high, sorted(set(sources[(low <= lows) & (lows < high)].tolist())))
-        for low, high in zip(*(ends.tolist() for ends in merged(lows, highs)))
-        if high - low >= rule.min_words
-    ]
+            yield evidence["doc_id"], first + low, first + high + rule.shingle_words - 1, source_id
 
 
 def _similar_stretches(own: np.ndarray, theirs: np.ndarray, rule: PassageRule) -> Iterator[tuple[int, int]]:
@@ -115,11 +98,11 @@ def _similar_stretches(own: np.ndarray, theirs: np.ndarray, rule: PassageRule) -
     shared = ordered[np.searchsorted(ordered, own) % len(ordered)] == own
     similar = agree[width:] - agree[:-width] == width
     undecided = np.flatnonzero(~similar & _may_resemble(own, shared, rule))
-    for step in range(0, len(undecided), COMPARISONS_PER_STEP):
-        starts = undecided[step : step + COMPARISONS_PER_STEP]
+    for step in steps(len(undecided)):
+        starts = undecided[step]
         left, right = sliding_window_view(own, width)[starts], sliding_window_view(theirs, width)[starts]
-        union = _distinct_counts(np.hstack([left, right]))
-        similar[starts] = (_distinct_counts(left) + _distinct_counts(right) - union) / union >= rule.similarity
+        union = distinct_counts(np.hstack([left, right]))
+        similar[starts] = (distinct_counts(left) + distinct_counts(right) - union) / union >= rule.similarity
     starts = np.flatnonzero(similar)
     for low, high in zip(*merged(starts, starts + width)):
         inside = np.flatnonzero(shared[low:high])
@@ -133,8 +116,3 @@ def _may_resemble(own: np.ndarray, shared: np.ndarray, rule: PassageRule) -> np.
     lacking, common = bounds_of(lacking & ~shared), bounds_of(shared)
     lacking, common = lacking[rule.tokens :] - lacking[: -rule.tokens], common[rule.tokens :] - common[: -rule.tokens]
     return (common > 0) & (common / np.maximum(common + lacking, 1) >= rule.similarity)
-
-
-def _distinct_counts(rows: np.ndarray) -> np.ndarray:
-    ordered = np.sort(rows, axis=1)
-    return 1 + np.count_nonzero(ordered[:, 1:] != ordered[:, :-1], axis=1)

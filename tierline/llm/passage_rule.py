@@ -31,10 +31,14 @@ class PassageRule:
     def tokens(self) -> int:
         return self.min_words - self.shingle_words + 1
 
-    def least_shared(self, distinct: int) -> int:
-        """How many of a subsequence's `distinct` tokens another must have, at least, to resemble it."""
-        about = int(self.similarity * distinct)
-        return about if about / distinct >= self.similarity else about + 1
+    def prefix_lengths(self, sizes: np.ndarray, partner_repeats: bool) -> np.ndarray:
+        """How many tokens of sets of these sizes it takes to hold one of any similar partner's.
+
+        A partner that repeats no token is as large as a set can be, and so has to share more.
+        """
+        by_own_size = self.similarity * sizes
+        by_both = self.similarity / (1 + self.similarity) * (sizes + self.tokens)
+        return sizes - np.ceil((by_own_size if partner_repeats else by_both) - 1e-9).astype(np.int64) + 1
 
     def tokens_of(self, words: Words, hasher: SpanHasher) -> tuple[np.ndarray, np.ndarray]:
         """The hash of every shingle, and the bounds of each text among them."""

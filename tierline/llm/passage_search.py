@@ -1,229 +1,274 @@
 """Searching all earlier holders of a min-hash, for the subsequences that its first holder didn't match.
 
-Pairing them all outright would square every common line. So the shingles under the colliding windows
-are indexed, and three steps that lose no match keep the pairs few:
-
-1. A subsequence with too many shingles that no earlier document has can't resemble any.
-2. The others are looked up by just enough of their rarest shingles that any source must have one.
-3. The holders of a frequent shingle come in growing turns, until it is removed or all were tried.
+Pairing them all outright would square every common line. Four steps that lose no match keep the pairs few:
+
+1. Jaccard similarity sees only a subsequence's set of shingles, so equal sets form a class. Members outside
+   its first document match that one, and take no further part.
+2. Shingles are ordered from rare to frequent. Two similar sets share one of their first few, their prefix.
+   A *run* is consecutive subsequences with one shingle in their prefixes.
+3. Runs that ask for a source meet the runs that offer the same shingle, in tiles of bounded size. A subsequence
+   needs only one source, so it stops at the first that is verified.
+4. The tiles of a frequent shingle come in growing turns, and a run that is settled sits out the later ones.
 """
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline.llm.arrays import (
-    SpanHasher,
     Texts,
-    Words,
     bounds_of,
-    covered,
-    merged,
+    cut_by_weight,
     owners,
     ranges,
-    ranges_by_row,
-    row_origins,
+    release_memory,
     run_heads,
-    struct_lists,
+    runs_of,
 )
-from tierline.llm.corpus import join_few, stored
-from tierline.llm.occurrences import Pieces, place_parts, shared_pieces, with_first_piece
-from tierline.llm.passage_check import COMPARISONS_PER_STEP, verified_passages
+from tierline.llm.corpus import bucket_count, stored
+from tierline.llm.passage_check import MATCH_FIELDS, MATCHES
 from tierline.llm.passage_rule import PassageRule
+from tierline.llm.passage_stretches import Block
+from tierline.llm.sliding_sets import SlidingSets, steps
 from tierline.operators.frames import join_totals
 
-FIRST_TURN = 4
+KEYS_PER_BUCKET = 500_000
+RUNS_PER_TILE = 500
+RUNS_PER_BUCKET = 5_000
 TURN_GROWTH = 16
+FIRST_SOURCES = 64
+PAIRS_PER_STEP = 500_000
+
+# The first document with a shingle or a class, and how often it occurs; once if a single document has it.
+TALLY = np.dtype([("key", "<u8"), ("first_doc_id", "<i8"), ("holders", "<i8")])
+
+# Consecutive subsequences, from `position` in their document and `offset` in their block. Those that repeat
+# an earlier class have its first document as their `key`.
+REPEATS, ASKS, OFFERS = range(3)
+RUN_FIELDS = ("block", "role", "key", "doc_id", "position", "offset", "count")
+RUNS = ", ".join(f"{name} long" for name in RUN_FIELDS)
+RUN_ID = ["key", "doc_id", "position"]
+
+
+def remaining_matches(blocks: DataFrame, rule: PassageRule, folder: str) -> DataFrame:
+    """Find `MATCHES` for the open subsequences of some stored blocks, among all their subsequences."""
+    runs = stored(classified_runs(blocks, rule), f"{folder}/runs")
+    end = F.col("position") + F.col("count") + rule.min_words - 1
+    found = [runs.where(F.col("role") == REPEATS).select("doc_id", "position", end, "key").toDF(*MATCH_FIELDS)]
+
+    paired = stored(_with_tokens(_with_partners(runs), blocks, rule), f"{folder}/paired")
+    asking, offered = (paired.where(F.col("role") == role) for role in (ASKS, OFFERS))
+    tiles = range(1)
+    while not asking.isEmpty():
+        turn = stored(_search(asking, offered, tiles, rule), f"{folder}/{tiles.start}/found")
+        found.append(turn.select(*MATCH_FIELDS))
+        waiting = asking.where(F.col("source_tiles") > tiles.stop)
+        if waiting.isEmpty():
+            break
+        asking = stored(waiting.join(turn.where("settled"), RUN_ID, "left_anti"), f"{folder}/{tiles.start}/open")
+        tiles = range(tiles.stop, tiles.stop * TURN_GROWTH)
+    return reduce(DataFrame.union, found)
+
+
+def classified_runs(blocks: DataFrame, rule: PassageRule) -> DataFrame:
+    """Tally shingles and classes over all blocks, and derive each block's `RUNS` from the totals.
+
+    A block sends each of its keys once and gets one answer, so a frequent key makes no large task.
+    """
+    tokens = blocks.agg(F.sum("size")).first()[0] or 0
+    buckets = bucket_count(blocks.sparkSession, 2 * tokens, KEYS_PER_BUCKET)
+    sent = blocks.mapInArrow(lambda rows: _tallies(rows, buckets, rule), "block long, bucket long, tallies binary")
+    totals = sent.groupBy("bucket").applyInArrow(_add_up, sent.schema)
+    return blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(lambda a, b: _runs(a, b, rule), RUNS)
+
+
+def _keys(block: Block, sets: SlidingSets) -> np.ndarray:
+    return np.append(block.tokens, sets.keys[block.starts])
+
+
+def _tallies(batches: Iterable[pa.RecordBatch], buckets: int, rule: PassageRule) -> Iterator[pa.RecordBatch]:
+    """Buckets are ranges of keys, so a block's answers line up with its sorted keys."""
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        block = Block.of(row, rule)
+        keys = _keys(block, SlidingSets(block.tokens, rule.tokens))
+        order = np.argsort(keys)
+        keys, doc_ids = keys[order], np.append(block.doc_id, block.doc_id[block.starts])[order]
+        firsts, counts = runs_of(run_heads(keys))
+        first_doc_ids = np.minimum.reduceat(doc_ids, firsts)
+        holders = np.where(np.maximum.reduceat(doc_ids, firsts) > first_doc_ids, counts, 1)
+        tallies = np.rec.fromarrays([keys[firsts], first_doc_ids, holders], TALLY)
+        bucket = ((tallies["key"] >> 32) * np.uint64(buckets) >> 32).astype(np.int64)
+        starts, sizes = runs_of(run_heads(bucket))
+        packed = Texts(tallies.view(np.uint8), bounds_of(sizes) * TALLY.itemsize).to_arrow()
+        yield pa.record_batch({"block": [row["block"]] * len(starts), "bucket": bucket[starts], "tallies": packed})
+    release_memory()
+
+
+def _add_up(sent: pa.Table) -> pa.Table:
+    packed = Texts.of(sent["tallies"])
+    tallies = packed.data.view(TALLY)
+    order, totals = np.argsort(tallies["key"]), np.zeros_like(tallies)
+    firsts, sizes = runs_of(run_heads(tallies["key"][order]))
+    for field, combine in (("first_doc_id", np.minimum), ("holders", np.add)):
+        totals[field][order] = np.repeat(combine.reduceat(tallies[field][order], firsts), sizes)
+    return sent.set_column(2, "tallies", Texts(totals.view(np.uint8), packed.bounds).to_arrow())
+
+
+def _runs(rows: pa.Table, answers: pa.Table, rule: PassageRule) -> pa.Table:
+    (row,) = rows.to_pylist()
+    block = Block.of(row, rule)
+    sets = SlidingSets(block.tokens, rule.tokens)
+    keys, index = np.unique(_keys(block, sets), return_inverse=True)
+    totals = Texts.of(answers.sort_by("bucket")["tallies"]).data.view(TALLY)
+    shingle, kind = np.split(index, [len(block.tokens)])
+
+    founder = totals["first_doc_id"][kind]
+    repeats = founder < block.doc_id[block.starts]
+    found = [_consecutive(REPEATS, founder[repeats], block.starts[repeats])]
+
+    by_rarity = np.argsort(totals["holders"], kind="stable")
+    rank_of = np.empty(len(keys), np.int32)
+    rank_of[by_rarity] = np.arange(len(keys))
+    is_held = totals["first_doc_id"][shingle] < block.doc_id
+    may_gain, lone = _may_gain(is_held, block.is_open, rule), np.count_nonzero(totals["holders"] == 1)
+    prefixes = _prefixes(sets, block.starts[~repeats], rank_of[shingle], lone, rule)
+    for partner_repeats, (ranks, starts) in enumerate(prefixes):
+        # A pair meets under a key that says which of its sets repeat a token, as that decides their prefixes.
+        token, own_repeats = by_rarity[ranks], sets.sizes[starts] < rule.tokens
+        key = keys[token].view(np.int64)
+        asks = may_gain[starts] & (totals["first_doc_id"][token] < block.doc_id[starts])
+        found.append(_consecutive(ASKS, (key ^ (2 * own_repeats + partner_repeats))[asks], starts[asks]))
+        found.append(_consecutive(OFFERS, key ^ (2 * partner_repeats + own_repeats), starts))
+    role, key, offset, count = np.hstack(found)
+    columns = np.full(len(role), row["block"]), role, key, block.doc_id[offset], block.position[offset], offset, count
+    return pa.table(list(columns), RUN_FIELDS)
+
+
+def _may_gain(is_held: np.ndarray, is_open: np.ndarray, rule: PassageRule) -> np.ndarray:
+    """Whether a match could remove more of each subsequence. It would begin and end with an earlier shingle."""
+    places, opens = np.arange(len(is_held)), bounds_of(is_open)
+    first_held = np.minimum.accumulate(np.where(is_held, places, len(places))[::-1])[::-1]
+    last_held = np.maximum.accumulate(np.where(is_held, places, -1)).take(places + rule.tokens - 1, mode="clip")
+    return opens[last_held + 1] > opens[first_held]
+
+
+def _prefixes(
+    sets: SlidingSets, starts: np.ndarray, ranks: np.ndarray, lone: int, rule: PassageRule
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The rank and start of each prefix's shingles, in that order: for partners without repeats, and with.
+
+    The `lone` lowest ranks are in a single document. They take up room in a prefix, but can find nothing.
+    """
+    starts = starts[sets.count(ranks < lone)[starts] < rule.prefix_lengths(sets.sizes[starts], True)]
+    places = np.arange(rule.prefix_lengths(np.array(rule.tokens), True))
+    entries = [[np.empty(0, np.int64)], [np.empty(0, np.int64)]]
+    for some in (starts[step] for step in steps(len(starts))):
+        least = sets.least(some, ranks, len(places)).astype(np.int64)
+        for partner_repeats, listed in enumerate(entries):
+            within = places < rule.prefix_lengths(sets.sizes[some], partner_repeats)[:, None]
+            listed.append((least << 32 | some[:, None])[within & (least >= lone)])
+    return [np.divmod(np.sort(np.concatenate(listed)), 1 << 32) for listed in entries]
+
+
+def _consecutive(role: int, keys: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    firsts, counts = runs_of(run_heads(keys, starts - np.arange(len(starts))))
+    return np.stack([np.full(len(firsts), role), keys[firsts], starts[firsts], counts])
+
+
+def _with_partners(runs: DataFrame) -> DataFrame:
+    """Keep the runs that have a partner in time order, and count the `source_tiles` that their key's offers fill."""
+    runs, offers = runs.where(F.col("role") != REPEATS), F.col("role") == OFFERS
+    keys = runs.groupBy("key").agg(
+        F.min(F.when(offers, F.col("doc_id"))).alias("first_offer"),
+        F.max(F.when(~offers, F.col("doc_id"))).alias("last_ask"),
+        F.ceil(F.count_if(offers) / RUNS_PER_TILE).alias("source_tiles"),
+    )
+    runs = join_totals(runs, keys.where("first_offer < last_ask"), "key")
+    runs = runs.where(F.when(offers, F.expr("doc_id < last_ask")).otherwise(F.expr("doc_id > first_offer")))
+    return runs.select(*RUN_FIELDS, "source_tiles")
 
 
-def with_remaining_near_copies(
-    windows: DataFrame, removed: DataFrame, texts: DataFrame, rule: PassageRule, folder: str
-) -> DataFrame:
-    """Add to the `removed` passages those that resemble any earlier document they collide with."""
-    shingles = _indexed_shingles(windows, removed, texts, rule, folder)
-    known = shingles.groupBy("doc_id").agg(
-        F.collect_list(F.struct("place", "key", "holders", "is_held")).alias("known"), F.max("is_held").alias("held")
-    )
-    known = known.where(F.col("held") & (F.size("known") >= rule.least_shared(rule.tokens))).drop("held")
-    known = known.join(_by_document(removed).toDF("doc_id", "before"), "doc_id", "left")
-    low, high = 0, FIRST_TURN
-    while True:
-        probes = known.join(_by_document(removed), "doc_id", "left").mapInArrow(
-            lambda rows: _probes(rows, rule), "doc_id long, position long, key long, holders long"
-        )
-        probes = stored(probes.where(F.col("holders") > low), f"{folder}/{low}/probes")
-        most = probes.agg(F.max("holders")).first()[0]
-        if most is None:
-            return removed
-        sources = shingles.where(F.col("turn").between(low, high - 1))
-        removed = removed.union(verified_passages(_aligned(probes, sources, rule), texts, rule, f"{folder}/{low}"))
-        if most <= high:
-            return removed
-        known = stored(known.join(probes.where(F.col("holders") > high), "doc_id", "left_semi"), f"{folder}/{low}/open")
-        low, high = high, high * TURN_GROWTH
-
-
-def removed_starts(passages: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ranges of the places, moved by `row_origins`, from which `length` words lie wholly inside removals."""
-    fields, origin = struct_lists(passages)[1], row_origins(passages)
-    starts, ends = (origin + fields[name].to_numpy() for name in ("first_word", "end_word"))
-    order = np.argsort(starts)
-    starts, ends = merged(starts[order], ends[order])
-    return starts, ends - length + 1
-
-
-def _by_document(removed: DataFrame) -> DataFrame:
-    return removed.groupBy("doc_id").agg(F.flatten(F.collect_list("passages")).alias("passages"))
-
-
-def _indexed_shingles(
-    windows: DataFrame, removed: DataFrame, texts: DataFrame, rule: PassageRule, folder: str
-) -> DataFrame:
-    """Store the repeated shingles of unmatched subsequences, and of all that collide with them, removed or not."""
-
-    def listed(rows: DataFrame) -> DataFrame:
-        rows = rows.groupBy("doc_id").agg(F.collect_list(F.struct("key", "place")).alias("windows"))
-        return rows.where(F.size("windows") >= rule.min_collisions)
-
-    collided = listed(with_first_piece(windows).where(F.col("first_doc_id") < F.col("doc_id")))
-    keys = collided.join(_by_document(removed), "doc_id", "left")
-    keys = stored(keys.mapInArrow(lambda rows: _open_keys(rows, rule), "key long").distinct(), f"{folder}/keys")
-    runs = listed(windows.join(keys, "key", "left_semi"))
-    runs = runs.mapInArrow(lambda rows: _colliding_runs(rows, rule), "doc_id long, start long, end long")
-    runs = runs.groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "end")).alias("runs"), F.sum(F.col("end") - F.col("start")).alias("size")
+def _with_tokens(runs: DataFrame, blocks: DataFrame, rule: PassageRule) -> DataFrame:
+    def attach(wanted: pa.Table, block: pa.Table) -> pa.Table:
+        tokens, lengths = Texts.of(block["tokens"]).data.view(np.uint64), wanted["count"].to_numpy() + rule.tokens - 1
+        chosen = tokens[ranges(wanted["offset"].to_numpy(), lengths)]
+        return wanted.append_column("tokens", Texts(chosen.view(np.uint8), bounds_of(lengths) * 8).to_arrow())
+
+    together = runs.groupBy("block").cogroup(blocks.select(F.col("block").alias("id"), "tokens").groupBy("id"))
+    return together.applyInArrow(attach, f"{RUNS}, source_tiles long, tokens binary").drop("block", "offset")
+
+
+def _search(asking: DataFrame, offered: DataFrame, tiles: range, rule: PassageRule) -> DataFrame:
+    """Let every asking run meet some `tiles` of its key's offers. The asking runs of a key are tiled too."""
+    spread = F.xxhash64("doc_id", "position")
+    demand = asking.groupBy("key").agg(F.ceil(F.count("*") / RUNS_PER_TILE).alias("asking_tiles"))
+    left = join_totals(asking, demand, "key").withColumns(
+        {
+            "asking_tile": F.pmod(spread, "asking_tiles"),
+            "source_tile": F.explode(F.sequence(F.lit(tiles.start), F.least(F.lit(tiles.stop), "source_tiles") - 1)),
+        }
     )
-    runs = stored(runs, f"{folder}/runs")
-    expected = runs.agg(F.sum("size")).first()[0] or 0
-    suspects = join_few(texts, runs, "inner")
-    shared = shared_pieces(suspects, lambda rows, hasher: _shingles(rows, hasher, rule), expected, f"{folder}/shared")
-    shared, own = shared.select("key", "doc_id", "place"), F.struct("doc_id", "place")
-    totals = shared.groupBy("key").agg(F.count("*").alias("holders"), F.min(own).alias("first"))
-    shingles = join_totals(shared, totals, "key").withColumns(
+    right = offered.withColumn("source_tile", F.pmod(spread, "source_tiles"))
+    right = join_totals(right.where(F.col("source_tile").between(tiles.start, tiles.stop - 1)), demand, "key")
+    right = right.withColumn("asking_tile", F.explode(F.sequence(F.lit(0), F.col("asking_tiles") - 1)))
+    rows = left.unionByName(right).withColumn("tile", F.xxhash64("key", "asking_tile", "source_tile"))
+    bucket = F.pmod("tile", F.lit(bucket_count(rows.sparkSession, rows.count(), RUNS_PER_BUCKET)))
+    rows = rows.select(bucket.alias("bucket"), "tile", "role", *RUN_ID, "count", "tokens")
+    found = f"{MATCHES}, key long, position long, settled boolean"
+    return rows.groupBy("bucket").applyInArrow(lambda runs: _matches(runs, rule), found)
+
+
+def _matches(runs: pa.Table, rule: PassageRule) -> pa.Table:
+    """Match the asking runs of some tiles. A run is `settled` if each of its subsequences has a source."""
+    runs = runs.sort_by([(name, "ascending") for name in ("tile", "doc_id", "role", "position")])
+    tile, role, key, doc_id, position, count = (runs[name].to_numpy() for name in ("tile", "role", *RUN_ID, "count"))
+    packed = Texts.of(runs["tokens"])
+    sets, offset = SlidingSets(packed.data.view(np.uint64), rule.tokens), packed.bounds[:-1] // 8
+    run, starts = owners(count), ranges(offset, count)
+
+    # Each class is offered once in a tile, and an asking subsequence may use the offers that sort before it.
+    asks, offers = np.flatnonzero(role[run] == ASKS), np.flatnonzero(role[run] == OFFERS)
+    classes = sets.keys[starts[offers]] + tile[run[offers]].view(np.uint64)
+    offers = np.sort(offers[np.unique(classes, return_index=True)[1]])
+    lows, highs = np.searchsorted(tile[run[offers]], tile[run[asks]]), np.searchsorted(offers, asks)
+    source = first_sources(sets, starts[asks], starts[offers], lows, highs, rule.similarity)
+
+    asks, source = asks[source >= 0], offers[source[source >= 0]]
+    first, last = sets.shared_reach(starts[asks], starts[source])
+    heads = run_heads(run[asks], doc_id[run[source]])
+    heads[1:] |= (first[1:] > last[:-1]) | (last[1:] < first[:-1])
+    heads = np.flatnonzero(heads)
+    own = run[asks[heads]]
+    to_words = position[own] - offset[own]
+    return pa.table(
         {
-            "is_held": F.col("first.doc_id") < F.col("doc_id"),
-            "turn": F.when(own == F.col("first"), 0).otherwise(F.pmod(F.xxhash64("doc_id"), F.col("holders"))),
+            "doc_id": doc_id[own],
+            "first_word": np.minimum.reduceat(first, heads) + to_words,
+            "end_word": np.maximum.reduceat(last, heads) + to_words + rule.shingle_words,
+            "source_id": doc_id[run[source[heads]]],
+            "key": key[own],
+            "position": position[own],
+            "settled": (np.bincount(run[asks], minlength=len(count)) == count)[own],
         }
     )
-    return stored(shingles.drop("first"), f"{folder}/shingles")
-
-
-def _window_starts(windows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    node, to_first, to_last = place_parts(struct_lists(windows)[1]["place"].to_numpy())
-    node += row_origins(windows)
-    return node - to_first, node - to_last + 1
-
-
-def _open_keys(batches: Iterable[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
-    """The min-hashes of the subsequences that collide often enough and aren't wholly removed."""
-    for batch in batches:
-        starts, ends = _window_starts(batch["windows"])
-        cut_starts, cut_ends = removed_starts(batch["passages"], rule.min_words)
-        weights = np.repeat([1, -rule.hashes], [len(starts), len(cut_starts)])
-        lows, highs = covered(np.append(starts, cut_starts), np.append(ends, cut_ends), weights, rule.min_collisions)
-        is_open = np.searchsorted(lows, ends) > np.searchsorted(highs, starts, "right")
-        yield pa.record_batch({"key": np.unique(struct_lists(batch["windows"])[1]["key"].to_numpy()[is_open])})
-
-
-def _colliding_runs(batches: Iterable[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        starts, ends = _window_starts(batch["windows"])
-        lows, highs = covered(starts, ends, np.ones(len(starts), np.int64), rule.min_collisions)
-        yield ranges_by_row(batch["doc_id"], *merged(lows, highs + rule.tokens - 1))
-
-
-def _shingles(rows: pa.RecordBatch, hasher: SpanHasher, rule: PassageRule) -> Pieces:
-    words, (bounds, runs) = Words.of(Texts.of(rows["text"])), struct_lists(rows["runs"])
-    starts = runs["start"].to_numpy()
-    sizes = runs["end"].to_numpy() - starts
-    row, position = np.repeat(owners(np.diff(bounds)), sizes), ranges(starts, sizes)
-    first = words.bounds[row] + position
-    return row, hasher.spans(words.joined, words.marks[first], words.marks[first + rule.shingle_words]), position
-
-
-def _probes(batches: Iterable[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
-    """The shingles to look up. `before` has the removals that preceded the first turn, and `passages` all so far."""
-    for batch in batches:
-        bounds, fields = struct_lists(batch["known"])
-        position, key, holders = (fields[name].to_numpy() for name in ("place", "key", "holders"))
-        moved, held = position + row_origins(batch["known"]), fields["is_held"].to_numpy(zero_copy_only=False)
-        was_open, is_open = (
-            held & (np.searchsorted(lows, moved, "right") == np.searchsorted(highs, moved, "right"))
-            for lows, highs in (removed_starts(batch[name], rule.shingle_words) for name in ("before", "passages"))
-        )
-        row, cost, chosen = owners(np.diff(bounds)), holders * held, np.zeros(len(key), bool)
-        for index in np.unique(row[is_open]):
-            own = slice(bounds[index], bounds[index + 1])
-            chosen[own] = _chosen(position[own], key[own], cost[own], was_open[own], is_open[own], rule)
-        chosen &= held
-        columns = {"position": position[chosen], "key": key[chosen], "holders": holders[chosen]}
-        yield pa.record_batch({"doc_id": batch["doc_id"].take(row[chosen]), **columns})
-
-
-def _chosen(
-    position: np.ndarray,
-    key: np.ndarray,
-    cost: np.ndarray,
-    was_open: np.ndarray,
-    is_open: np.ndarray,
-    rule: PassageRule,
-) -> np.ndarray:
-    """Mark the shingles of one document that find every source which could remove more of it.
 
-    Such a source has one of a subsequence's open shingles, and also one of its rarest distinct ones, so the
-    set with fewer holders is taken. That choice goes by `was_open`, to hold for all turns. A shingle that
-    no earlier document has, listed or not, costs nothing.
-    """
-    width, size = rule.tokens, position.max() + rule.tokens
-
-    def laid_out(values: np.ndarray, missing: int = 0) -> np.ndarray:
-        whole = np.full(size, missing, values.dtype)
-        whole[position] = values
-        return whole
-
-    def sums(values: np.ndarray) -> np.ndarray:
-        running = bounds_of(laid_out(values))
-        return running[width:] - running[:-width]
-
-    order, previous = np.lexsort([position, key]), np.empty_like(position)
-    previous[order] = np.where(run_heads(key[order]), -1, np.roll(position[order], 1))
-    previous_at, cost_at = (sliding_window_view(each, width) for each in (laid_out(previous, -1), laid_out(cost)))
-    needed = np.array([count - rule.least_shared(count) + 1 for count in range(1, width + 1)])
-
-    def rarest(starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Mark one more distinct shingle of each subsequence than a source may lack, and add up their holders."""
-        distinct = previous_at[starts] < starts[:, None]
-        ranks = np.argsort(np.where(distinct, cost_at[starts], np.inf), axis=1, kind="stable").argsort(axis=1)
-        marks = ranks < needed[distinct.sum(axis=1) - 1, None]
-        return marks, (cost_at[starts] * marks).sum(axis=1)
-
-    def steps(starts: np.ndarray) -> list[np.ndarray]:
-        return np.array_split(starts, len(starts) // COMPARISONS_PER_STEP + 1)
-
-    starts = np.flatnonzero(sums((cost > 0) | (previous >= 0)) >= rule.least_shared(width))
-    starts = np.concatenate([some[rarest(some)[1] > 0] for some in steps(starts)])
-
-    # A passage begins and ends with a shingle of a source, and must be long enough between them.
-    held, (lows, highs) = np.sort(position[cost > 0]), merged(starts, starts + rule.min_words)
-    reach = held[np.searchsorted(held, highs - rule.shingle_words + 1) - 1] - held[np.searchsorted(held, lows)] + 1
-    starts = starts[(reach[np.searchsorted(lows, starts, "right") - 1] >= width) & (sums(is_open)[starts] > 0)]
-
-    chosen, open_at, open_cost = np.zeros(size, bool), laid_out(is_open), sums(cost * was_open)
-    for some in steps(starts):
-        (marks, price), places = rarest(some), some[:, None] + np.arange(width)
-        chosen[places[np.where((price < open_cost[some])[:, None], marks, open_at[places])]] = True
-    return chosen[position]
-
-
-def _aligned(probes: DataFrame, sources: DataFrame, rule: PassageRule) -> DataFrame:
-    """Lay the subsequences around each probe against the earlier documents that have its shingle."""
-    pairs = probes.join(sources.select("key", "place", F.col("doc_id").alias("source_id")), "key")
-    pairs = pairs.where(F.col("source_id") < F.col("doc_id")).withColumn("shift", F.col("place") - F.col("position"))
-    return pairs.groupBy("doc_id", "source_id", "shift").agg(
-        F.greatest(F.min("position") - rule.tokens, -F.col("shift"), F.lit(0)).alias("first"),
-        (F.max("position") + rule.tokens).alias("last"),
-    )
+
+def first_sources(
+    sets: SlidingSets, asking: np.ndarray, offered: np.ndarray, lows: np.ndarray, highs: np.ndarray, similarity: float
+) -> np.ndarray:
+    """For each asking set, the index of the first similar one in `offered[low:high]`, or -1 if there is none."""
+    found, lows, reach = np.full(len(asking), -1), lows.copy(), FIRST_SOURCES
+    while len(waiting := np.flatnonzero((found < 0) & (lows < highs))):
+        sizes = np.minimum(highs[waiting] - lows[waiting], reach)
+        for part in cut_by_weight(bounds_of(sizes), PAIRS_PER_STEP):
+            own, other = np.repeat(waiting[part], sizes[part]), ranges(lows[waiting[part]], sizes[part])
+            similar = sets.similar(asking[own], offered[other], similarity)
+            firsts = similar[run_heads(own[similar])]
+            found[own[firsts]] = other[firsts]
+        lows[waiting] += sizes
+        reach *= 2
+    return found

@@ -9,13 +9,10 @@ compact window, and only the nodes wide enough to hold a subsequence are built.
    a passage in a million documents makes a million pairs rather than their square.
 2. An interval join finds the subsequences that collide with one source under enough hash functions.
 3. Each of those is verified against the source's text.
-4. The first holder of a min-hash may have too little of a passage to match. So the subsequences that
-   remain although they collide under every function are compared exactly, with all of each other.
-5. What still collides and isn't removed is searched for among all earlier holders, in `passage_search`.
+4. The first holder of a min-hash may have too little of a passage to match. So what still collides and
+   isn't removed is searched for among all earlier subsequences that it collides with, in `passage_search`.
 """
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -24,30 +21,23 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from tierline.llm.arrays import (
     GOLDEN,
+    POSITION_BITS,
     SpanHasher,
     Texts,
     Words,
-    covered,
+    merged,
     owners,
-    ranges,
-    ranges_by_row,
+    release_memory,
     row_origins,
     scrambled,
     struct_lists,
 )
 from tierline.llm.corpus import id_and_bytes, join_few, once, one_per_id, stored, text_bytes, unused_name, with_fields
-from tierline.llm.occurrences import (
-    Pieces,
-    place_columns,
-    place_of,
-    place_parts,
-    shared_pieces,
-    total_bytes,
-    with_first_piece,
-)
-from tierline.llm.passage_check import PASSAGE, verified_passages
+from tierline.llm.occurrences import Pieces, place_columns, place_of, shared_pieces, total_bytes, with_first_piece
+from tierline.llm.passage_check import verified_matches
 from tierline.llm.passage_rule import PassageRule
-from tierline.llm.passage_search import removed_starts, with_remaining_near_copies
+from tierline.llm.passage_search import remaining_matches
+from tierline.llm.passage_stretches import by_document, colliding_stretches
 from tierline.runtime import staging_folder
 
 TYPICAL_WORD_BYTES = 5
@@ -56,6 +46,10 @@ TYPICAL_WORD_BYTES = 5
 SHUFFLE = GOLDEN >> 32 | 1
 UNSHUFFLE = pow(SHUFFLE, -1, 1 << 32)
 
+# A passage as half-open ranges of bytes and of words.
+PASSAGE = pa.struct(
+    [*((name, pa.int64()) for name in ("start", "end", "first_word", "end_word")), ("source_ids", pa.list_(pa.int64()))]
+)
 REMOVAL = pa.struct([("text", pa.binary()), ("n_removed_words", pa.int64()), ("removed_passages", pa.list_(PASSAGE))])
 
 
@@ -66,25 +60,26 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     of the input, with their `source_ids`. Columns of those names are replaced. A passage has at least
     `rule.min_words` words, and begins and ends with a shingle of a source. Words are compared with
     A-Z in lower case. Repeats within one document are left alone, and so are null and short texts.
-    Ids are made unique as in `one_per_id`.
+    Ids are made unique as in `one_per_id`. A text of any length is read whole, by one task, and an
+    empty table gives an empty result.
 
-    Every removal is verified, and no `min_words` words in a row survive in two documents. Inexact
-    repeats are found by chance, as `PassageRule` describes.
+    Every removal is verified on the hashes of its shingles, and no `min_words` words in a row survive
+    in two documents. Inexact repeats are found by chance, as `PassageRule` describes.
     """
     docs = one_per_id(docs)
     texts = id_and_bytes(docs)
     expected = 2 * rule.hashes / (rule.tokens + 1) * total_bytes(texts) / TYPICAL_WORD_BYTES
     with staging_folder(docs.sparkSession, "passages") as folder:
         windows = shared_pieces(texts, lambda rows, hasher: _windows(rows, hasher, rule), expected, f"{folder}/windows")
-        near = verified_passages(_interval_join(_collisions(windows), rule), texts, rule, f"{folder}/near")
-        remaining = _remaining_copies(windows, near, texts, rule, folder)
-        exact = verified_passages(remaining, texts, rule, f"{folder}/exact")
-        removed = with_remaining_near_copies(windows, near.union(exact), texts, rule, f"{folder}/search")
+        first = verified_matches(_interval_join(_collisions(windows), rule), texts, rule, f"{folder}/first")
+        stretches = colliding_stretches(windows, first, texts, rule, f"{folder}/stretches")
+        matches = first.union(remaining_matches(stretches, rule, f"{folder}/search"))
         name = unused_name(docs, "passages")
-        found = stored(removed.groupBy("doc_id").agg(F.flatten(F.collect_list("passages")).alias(name)))
+        found = stored(by_document(matches).toDF("doc_id", name))
 
-    cut = once(F.arrow_udf(_cut, from_arrow_type(REMOVAL)))
-    marked = join_few(docs, found, "left").withColumn(name, cut(F.when(F.isnotnull(name), text_bytes()), name))
+    cut = once(F.arrow_udf(lambda text, matched: _cut(text, matched, rule), from_arrow_type(REMOVAL)))
+    suspect_text = F.when(F.isnotnull(name), text_bytes()).otherwise(b"")
+    marked = join_few(docs, found, "left").withColumn(name, cut(suspect_text, name))
     cleaned = F.coalesce(F.col(name)["text"].cast("string"), "text")
     return with_fields(marked, F.col(name).withField("text", cleaned)).drop(name)
 
@@ -159,59 +154,33 @@ def _interval_join(collisions: DataFrame, rule: PassageRule) -> DataFrame:
     )
 
 
-def _remaining_copies(
-    windows: DataFrame, removed: DataFrame, texts: DataFrame, rule: PassageRule, folder: str
-) -> DataFrame:
-    """Align the equal subsequences that aren't wholly removed. All windows of such a one must have collided."""
-    places = windows.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
-    places = places.where(F.size("places") >= rule.hashes).join(removed, "doc_id", "left")
-    runs = places.mapInArrow(lambda rows: _open_runs(rows, rule), "doc_id long, start long, end long")
-    runs = runs.groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "end")).alias("runs"), F.sum(F.col("end") - F.col("start")).alias("size")
-    )
-    runs = stored(runs, f"{folder}/runs")
-    expected = runs.agg(F.sum("size")).first()[0] or 0
-    suspects = join_few(texts, runs, "inner")
-    equal = shared_pieces(suspects, lambda rows, hasher: _subsequences(rows, hasher, rule), expected, f"{folder}/equal")
-    pairs = _collisions(equal).groupBy("doc_id", "source_id", "shift")
-    return pairs.agg(F.min("first").alias("first"), F.max("last").alias("last"))
-
-
-def _open_runs(batches: Iterable[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        node, to_first, to_last = place_parts(batch["places"].flatten().to_numpy())
-        node += row_origins(batch["places"])
-        cut_starts, cut_ends = removed_starts(batch["passages"], rule.min_words)
-        starts, ends = np.append(node - to_first, cut_starts), np.append(node - to_last + 1, cut_ends)
-        weights = np.repeat([1, -1], [len(node), len(cut_starts)])
-        yield ranges_by_row(batch["doc_id"], *covered(starts, ends, weights, rule.hashes))
-
-
-def _subsequences(rows: pa.RecordBatch, hasher: SpanHasher, rule: PassageRule) -> Pieces:
-    words, (bounds, runs) = Words.of(Texts.of(rows["text"])), struct_lists(rows["runs"])
-    starts = runs["start"].to_numpy()
-    sizes = runs["end"].to_numpy() - starts
-    row, position = np.repeat(owners(np.diff(bounds)), sizes), ranges(starts, sizes)
-    first = words.bounds[row] + position
-    keys = hasher.spans(words.joined, words.marks[first], words.marks[first + rule.min_words])
-    return row, keys, place_of(position, 0, 0)
-
-
-def _cut(texts: pa.Array, passages: pa.Array) -> pa.Array:
-    return pa.array(list(map(_without, texts.to_pylist(), passages.to_pylist())), REMOVAL)
-
-
-def _without(text: bytes | None, passages: list[dict] | None) -> tuple[bytes | None, int, list[dict]]:
-    """Join passages that overlap or touch, and cut each with the white space after it."""
-    if not passages:
-        return None, 0, []
-    joined = []
-    for passage in sorted(passages, key=lambda passage: passage["start"]):
-        if joined and passage["first_word"] <= (last := joined[-1])["end_word"]:
-            last |= {end: max(last[end], passage[end]) for end in ("end", "end_word")}
-            last["source_ids"] = sorted({*last["source_ids"], *passage["source_ids"]})
-        else:
-            joined.append(passage)
-    starts = [*(passage["start"] for passage in joined), len(text)]
-    rest = (text[passage["end"] : stop].lstrip() for passage, stop in zip(joined, starts[1:]))
-    return b"".join([text[: starts[0]], *rest]), sum(p["end_word"] - p["first_word"] for p in joined), joined
+def _cut(texts: pa.Array, matches: pa.Array, rule: PassageRule) -> pa.Array:
+    removals = [(None, 0, [])] * len(texts)
+    for rows, part in Texts.of(texts).slices():
+        for row, passages in _passages(Words.of(part), matches[rows], rule).items():
+            removals[rows.start + row] = _without(texts[rows.start + row].as_py(), passages)
+    release_memory()
+    return pa.array(removals, REMOVAL)
+
+
+def _passages(words: Words, matches: pa.Array, rule: PassageRule) -> dict[int, list[tuple]]:
+    """Join each row's matches that overlap or touch, and keep the passages that are long enough."""
+    fields, origin = struct_lists(matches)[1], row_origins(matches)
+    lows, highs = (origin + fields[name].to_numpy() for name in ("first_word", "end_word"))
+    order, passages = np.argsort(lows), {}
+    starts, ends = merged(lows[order], highs[order])
+    sources = np.split(fields["source_id"].to_numpy()[order], np.searchsorted(lows[order], starts[1:]))
+    for start, length, source_ids in zip(starts.tolist(), (ends - starts).tolist(), sources):
+        if length >= rule.min_words:
+            row, first_word = divmod(start, 1 << POSITION_BITS)
+            first = words.bounds[row] + first_word
+            extent = words.starts[first], words.ends[first + length - 1], first_word, first_word + length
+            passages.setdefault(row, []).append((*extent, sorted(set(source_ids.tolist()))))
+    return passages
+
+
+def _without(text: bytes, passages: list[tuple]) -> tuple[bytes, int, list[tuple]]:
+    """Cut each passage with the white space after it."""
+    starts, ends, first_words, end_words, _ = zip(*passages)
+    rest = (text[end:stop].lstrip() for end, stop in zip(ends, [*starts[1:], len(text)]))
+    return b"".join([text[: starts[0]], *rest]), sum(end_words) - sum(first_words), passages
