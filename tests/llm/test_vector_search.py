@@ -45,13 +45,29 @@ def test_bounds_spare_most_exact_vectors_even_among_copies(spark):
 
 def test_odd_vectors_take_no_part_and_few_candidates_give_few_rows(spark):
     rows = [(0, [0.5, -0.001]), (1, [1.0, 1.0]), (1, [1.0, 1.0]), (None, [9.0, 9.0]), (2, None), (3, [None, 1.0])]
-    rows += [(4, [float("nan"), 1.0]), (5, [float("-inf"), 1.0]), (6, [3e38, 1.0])]
+    rows += [(4, [float("nan"), 1.0]), (5, [float("-inf"), 1.0])]
     floats = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     vectors = floats.withColumns({"vector": vector_search.fixed_point("embedding"), "block": F.lit("mine")})
     found = vector_search.top_k(vector_search.approximation_file(vectors), vectors)
     assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 128 * 256 - 256), (1, 1, 0, 128 * 256 - 256)]
 
 
+def test_very_large_vectors_are_scored_exactly(spark):
+    vectors = {0: [256, 0], 1: [2_560_000_000, 0], 2: [3, 1], 3: [-(2**62), 2**62], 4: [2**40, 2**40 + 1], 5: [1, 1]}
+    found = vector_search.top_k(
+        vector_search.approximation_file(frame(spark, vectors)), frame(spark, vectors).where("vec_id IN (0, 3, 5)"), 2
+    )
+    assert sorted(map(tuple, found.collect())) == brute_force(vectors, [0, 3, 5], 2)
+
+
+def test_what_does_not_fit_64_bits_is_an_error_and_not_left_out(spark):
+    huge = frame(spark, {0: [2**40], 1: [2**40], 2: [1]})
+    with pytest.raises(Exception, match="score of 0 and 1"):
+        vector_search.top_k(vector_search.approximation_file(huge), huge.where("vec_id = 0")).collect()
+    with pytest.raises(Exception, match="Too large for 64-bit"):
+        spark.range(1).select(vector_search.fixed_point(F.array(F.col("id") + 3e38))).collect()
+
+
 def test_no_vectors_or_no_queries(spark):
     some, none = frame(spark, {1: [1], 2: [2]}), frame(spark, {})
     assert vector_search.top_k(vector_search.approximation_file(none), some).count() == 0

@@ -201,3 +201,14 @@ def struct_lists(column: pa.Array) -> tuple[np.ndarray, dict[str, pa.Array]]:
     sizes = column.value_lengths().fill_null(0).to_numpy()
     members = column.flatten()
     return bounds_of(sizes), dict(zip((field.name for field in members.type), members.flatten()))
+
+
+def padded_matrix(vectors: pa.Array, width: int) -> np.ndarray:
+    """Lay out a column of integer lists as rows, cut or padded with zeros to one width."""
+    sizes, entries = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
+    if (sizes == width).all():
+        return entries.reshape(len(sizes), width)
+    row, column = owners(sizes), ranges(np.zeros_like(sizes), sizes)
+    matrix = np.zeros((len(sizes), width), np.int64)
+    matrix[row[column < width], column[column < width]] = entries[column < width]
+    return matrix

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierline.llm.arrays import Texts, owners, ranges
+from tierline.llm.arrays import Texts, padded_matrix, ranges
 from tierline.llm.corpus import one_per_id, shuffle_tasks, stored
 from tierline.operators.ranks import top_places
 
@@ -24,22 +24,37 @@ LEAST_BLOCK = 1_000
 APPROXIMATION_FILE = (
     "block long, width int, vec_ids array<long>, marks binary, cells binary, copies binary, exact binary"
 )
-MATCHES = "query_id long, vec_id long, score long, vectors_read long"
+
+# A score beyond 64 bits is clipped, and `overflow` has the sign of what was cut off.
+MATCH_FIELDS = ("query_id", "vec_id", "score", "overflow", "vectors_read")
+MATCHES = ", ".join(f"{name} long" for name in MATCH_FIELDS)
+LONG = np.iinfo(np.int64)
+
+
+def is_finite(embedding: str | Column) -> Column:
+    """Whether every component is a finite number; null if the vector is or holds a null."""
+    return F.forall(embedding, lambda x: F.abs(x.cast("double")) < math.inf)
 
 
 def fixed_point(embedding: str | Column, scale: int = 256) -> Column:
-    """Turn each component `x` into `floor(scale * x)`. Null if the vector or a component is null or not finite."""
-    return F.when(
-        F.forall(embedding, lambda x: F.abs(x.cast("double") * scale) < 2.0**63),
-        F.transform(embedding, lambda x: F.floor(x.cast("double") * scale)),
-    )
+    """Turn each component `x` into `floor(scale * x)`. Null if the vector or a component is null or not finite.
+
+    A finite component that doesn't fit 64 bits is an error, as leaving its vector out would falsify results.
+    """
+
+    def scaled(x: Column) -> Column:
+        value = x.cast("double") * scale
+        too_large = F.raise_error(F.concat(F.lit("Too large for 64-bit fixed point: "), x.cast("string")))
+        return F.when((value >= -(2.0**63)) & (value < 2.0**63), F.floor(value)).otherwise(too_large)
+
+    return F.when(is_finite(embedding), F.transform(embedding, scaled))
 
 
 def approximation_file(vectors: DataFrame, bits: int = 5, block_rows: int | None = None) -> DataFrame:
     """Store `vectors` (`vec_id`, integer `vector`) in blocks, each with its own grid of `2^bits` cells a dimension.
 
-    Vectors take no part if they are null, hold a null, or are so long that a score might not fit 64
-    bits. Shorter vectors count as padded with zeros. Ids are made unique as in `one_per_id`.
+    Vectors take no part if they are null or hold a null. Shorter vectors count as padded with zeros. Ids
+    are made unique as in `one_per_id`, other columns are ignored, and an empty table gives an empty file.
     """
     if not 1 <= bits <= 8:
         raise ValueError("bits must be between 1 and 8")
@@ -57,14 +72,16 @@ def top_k(index: DataFrame, queries: DataFrame, k: int = 5, block_rows: int | No
     `queries` has `vec_id` and `vector`, under the same rules as the indexed vectors, and a query never
     matches its own id. Returns `query_id`, `rank` (from 1), `vec_id` and `score`, with ties going to
     the smaller id. Every block of queries meets every block of the file in a task of its own, which
-    passes on `k` rows for each query, however many vectors tie.
+    passes on `k` rows for each query, however many vectors tie. Scores are exact whatever the vectors'
+    size; only a returned score that doesn't fit 64 bits is an error. No queries or no vectors give no rows.
     """
     if k < 1:
         raise ValueError("k must be positive")
-    return top_places(
-        block_matches(index, queries, k, block_rows), ["query_id"], [F.desc("score"), F.asc("vec_id")], k
-    ).select(
-        "query_id", F.col("place").alias("rank"), "vec_id", "score"
+    fitting = F.when(F.col("overflow") == 0, F.col("score"))
+    too_large = F.raise_error(F.format_string("The score of %d and %d doesn't fit 64 bits", "query_id", "vec_id"))
+    order = [F.desc("overflow"), F.desc("score"), F.asc("vec_id")]
+    return top_places(block_matches(index, queries, k, block_rows), ["query_id"], order, k).select(
+        "query_id", F.col("place").alias("rank"), "vec_id", F.coalesce(fitting, too_large).alias("score")
     )
 
 
@@ -93,18 +110,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
     rows = one_per_id(
         vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>")), "vec_id", "vector"
     )
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    return rows.where(squared_length < 2.0**62)
-
-
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    """Cut or pad vectors to one width; components beyond the other side's width add nothing to a score."""
-    vectors = vectors.combine_chunks()
-    sizes = vectors.value_lengths().to_numpy()
-    row, column = owners(sizes), ranges(np.zeros_like(sizes), sizes)
-    matrix = np.zeros((len(sizes), width), np.int64)
-    matrix[row[column < width], column[column < width]] = vectors.flatten().to_numpy()[column < width]
-    return matrix
+    return rows.where(F.forall("vector", F.isnotnull))
 
 
 def _approximate(rows: pa.Table, bits: int) -> pa.Table:
@@ -115,7 +121,7 @@ def _approximate(rows: pa.Table, bits: int) -> pa.Table:
     """
     rows = rows.sort_by("vec_id")
     width = max(int(rows["vector"].combine_chunks().value_lengths().to_numpy().max()), 1)
-    exact, count = _matrix(rows["vector"], width), 1 << bits
+    exact, count = padded_matrix(rows["vector"].combine_chunks(), width), 1 << bits
     cells, marks = np.empty(exact.shape, np.uint8), np.zeros((2, width, count), np.int64)
     for dimension, values in enumerate(exact.T):
         ordered = np.sort(values)
@@ -133,7 +139,7 @@ def _approximate(rows: pa.Table, bits: int) -> pa.Table:
 
 
 def _search_block(queries: pa.Table, block: pa.Table, k: int) -> pa.Table:
-    found = [np.empty((4, 0), np.int64)]
+    found = [np.empty((len(MATCH_FIELDS), 0), np.int64)]
     if len(queries) and len(block):
         width, ids = block["width"][0].as_py(), block["vec_ids"].combine_chunks().flatten().to_numpy()
         marks = Texts.of(block["marks"]).data.view(np.int64).reshape(2, width, -1)
@@ -141,15 +147,17 @@ def _search_block(queries: pa.Table, block: pa.Table, k: int) -> pa.Table:
         exact = Texts.of(block["exact"]).data.view(np.int64).reshape(-1, width)
         surplus = Texts.of(block["copies"]).data.view(np.int32) > k
         corners = np.hstack(marks[:, np.arange(width), cells]).astype(np.float64)
-        query_ids, asked = queries["vec_id"].to_numpy(), _matrix(queries["vector"], width)
+        query_ids, asked = queries["vec_id"].to_numpy(), padded_matrix(queries["vector"].combine_chunks(), width)
+        may_overflow = np.abs(asked.astype(np.float64)) @ np.abs(marks.astype(np.float64)).max(axis=(0, 2)) > 2.0**62
         for part in np.array_split(np.arange(len(asked)), math.ceil(len(asked) * len(ids) / BOUNDS_PER_STEP)):
             for query, ceilings in zip(part, _score_ceilings(asked[part], corners)):
                 ceilings[surplus | (ids == query_ids[query])] = -np.inf
-                best, scores, read = _read_until_certain(asked[query], ceilings, exact, k)
-                found.append(
-                    np.stack([np.full(len(best), query_ids[query]), ids[best], scores, np.full(len(best), read)])
-                )
-    return pa.table(dict(zip(("query_id", "vec_id", "score", "vectors_read"), np.hstack(found))))
+                vector = asked[query].astype(object if may_overflow[query] else np.int64)
+                best, scores, read = _read_until_certain(vector, ceilings, exact, k)
+                clipped = np.clip(scores, LONG.min, LONG.max)
+                columns = query_ids[query], ids[best], clipped, np.sign(scores - clipped), read
+                found.append(np.stack(np.broadcast_arrays(*columns)).astype(np.int64))
+    return pa.table(list(np.hstack(found)), MATCH_FIELDS)
 
 
 def _score_ceilings(queries: np.ndarray, corners: np.ndarray) -> np.ndarray:
