@@ -46,6 +46,12 @@ def test_the_repair_is_legal_and_as_cheap_as_any(costs):
             assert [step.message for step in steps if step.message is not None] == list(range(size))
 
 
+def test_of_equal_repairs_the_one_that_leaves_early_messages_alone_is_taken():
+    costs = RepairCosts(merge=9, insert=4, relabel=4)
+    cost, steps = repair(["user", "user", "assistant", "assistant"], costs=costs)
+    assert (cost, [step.action for step in steps]) == (8, ["keep", "insert", "keep", "keep", "insert", "keep"])
+
+
 def test_rendering_of_each_repair_and_of_odd_rows(spark):
     long_text = "x" * 2_000_000
     rows = [(1, 0, "system", "s"), (1, 1, " USER ", "q"), (1, 2, "assistant", long_text)]
@@ -64,20 +70,26 @@ def test_rendering_of_each_repair_and_of_odd_rows(spark):
     }
 
 
-def test_a_conversation_cut_into_parts_costs_the_same_and_loses_nothing(spark):
+@pytest.mark.parametrize("part_size", [3, 8])
+def test_a_conversation_cut_into_parts_renders_the_same(spark, part_size):
     rng = random.Random(0)
     turns = [*range(-20, 150), *[60] * 80, *[None] * 40]
     rows = [
-        (conv_id, turn, rng.choice((*ROLES, None)), f"[{n}]") for conv_id in (1, None) for n, turn in enumerate(turns)
+        (conv_id, turn, rng.choice((*ROLES, None)), f"[{n}]")
+        for conv_id in (*range(12), None)
+        for n, turn in enumerate(turns)
     ]
     whole = {row.conv_id: row for row in format_chats(messages(spark, rows), template=PLAIN).collect()}
-    parts = format_chats(messages(spark, rows), template=PLAIN, part_size=8).orderBy("conv_id", "part").collect()
+    parts = format_chats(messages(spark, rows), template=PLAIN, part_size=part_size)
+    parts = parts.orderBy("conv_id", "part").collect()
     assert max(part.n_messages for part in parts) <= 32
     for conv_id, own in groupby(parts, lambda part: part.conv_id):
         own = list(own)
         text = "".join(part.text for part in own)
         assert sum(part.repair_cost for part in own) == whole[conv_id].repair_cost
-        assert re.findall(r"\[\d+]", text) == re.findall(r"\[\d+]", whole[conv_id].text)
+        assert text == whole[conv_id].text
+        for part, following in zip(own, own[1:]):
+            assert part.text.endswith("</>") != following.text.startswith("+")
         assert re.fullmatch(r"(<system>[^<]*</>)?(<user>[^<]*</><assistant>[^<]*</>)+", text)
 
 

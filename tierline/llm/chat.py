@@ -92,18 +92,21 @@ def format_chats(
     Returns `conv_id`, `part`, `text`, the `repair_cost`, the repaired `steps` (`turn`, `role`,
     `action`), and `n_messages`, `n_merged`, `n_relabelled` and `n_inserted`. A conversation of up to
     `part_size` messages is one row with `part` 0. A longer one is several, whose texts in the order
-    of `part` make up the same rendering.
+    of `part` make up the same rendering. Each ends on a closed turn, unless the next merges into that turn.
+    Of repairs that cost the same, the one that spends less on the first message where they differ is taken,
+    and then the one that gives it the earlier role of system, user and assistant.
 
     Messages are ordered by `turn`, nulls first, and then by a hash of their content. Identical rows
     count once. Roles are trimmed and lower-cased; a null or unknown one is assigned. A null text is
-    empty, a null `conv_id` is a conversation like any other, and other columns are ignored.
+    empty and a long one is rendered whole. A null `conv_id` is a conversation like any other, other
+    columns are ignored, and an empty table gives no rows.
     """
     rows = _in_parts(messages, part_size)
     parts = rows.groupBy("conversation", "cut").agg(
         F.sort_array(F.collect_set(F.struct("turn", "tiebreak", "role", "text"))).alias("messages")
     )
     ends = stored(_states_at_cuts(rows.where(F.isnotnull("cut")), costs))
-    ends = ends.select(F.struct("conv_id").alias("conversation"), "cut", "part", "entry", "exit")
+    ends = ends.select(F.struct("conv_id").alias("conversation"), "cut", "part", "entry", "exit", "runs_on")
     parts = parts.join(ends, ["conversation", "cut"], "left")
 
     def plans(roles: pa.Array, entries: pa.Array, exits: pa.Array) -> pa.Array:
@@ -118,7 +121,7 @@ def format_chats(
         return F.get("messages", step["message"])
 
     def rendered(step: Column, index: Column) -> Column:
-        closing = F.when((index > 0) | (entry != FIRST_STATE), template.closing).otherwise("")
+        closing = F.when(index > 0, template.closing).otherwise("")
         opening = F.concat(closing, F.format_string(template.opening, step["role"]))
         return F.concat_ws(
             "", F.when(step["action"].endswith("merge"), template.joiner).otherwise(opening), message_of(step)["text"]
@@ -127,10 +130,11 @@ def format_chats(
     def count_of(action: str) -> Column:
         return F.size(F.filter("plan.steps", lambda step: step["action"].contains(action))).cast("long")
 
+    last_closing = F.when(~F.col("runs_on").eqNullSafe(True), template.closing)
     return planned.select(
         "conversation.conv_id",
         F.coalesce("part", F.lit(0)).alias("part"),
-        F.concat_ws("", F.transform("plan.steps", rendered), F.when(F.isnull("exit"), template.closing)).alias("text"),
+        F.concat_ws("", F.transform("plan.steps", rendered), last_closing).alias("text"),
         F.col("plan.cost").alias("repair_cost"),
         F.transform(
             "plan.steps",
@@ -152,33 +156,38 @@ def repair(
     costs: RepairCosts = RepairCosts(),
 ) -> tuple[int, list[Step]]:
     """The least cost and its steps from `entry` to `exit_state` or, without one, to a legal end."""
-    totals, trail = _forward(roles, entry, costs)
-    state = exit_state or min(totals, key=lambda last: totals[last] + _ending(last, costs)[0])
-    price, steps = (0, []) if exit_state else _ending(state, costs)
-    cost = totals[state] + price
-    steps.reverse()
-    for index in reversed(range(len(roles))):
-        previous = trail[index][state]
-        *inserted, own = costs.moves[previous, roles[index]][state][1]
-        steps += [Step(index, own.role, own.action), *inserted]
-        state = previous
-    return cost, steps[::-1]
-
-
-def _forward(
-    roles: Sequence[str | None], entry: str, costs: RepairCosts
-) -> tuple[dict[str, int], list[dict[str, str]]]:
-    """The least cost of reaching each state, and for each message the state that each came from."""
-    totals, trail = {entry: 0}, []
-    for role in roles:
-        reached, came_from = {}, {}
-        for state, total in totals.items():
-            for target, (price, _) in costs.moves[state, role].items():
-                if total + price < reached.get(target, math.inf):
-                    reached[target], came_from[target] = total + price, state
-        totals = reached
-        trail.append(came_from)
-    return totals, trail
+    remaining = _remaining_costs(roles, exit_state, costs)
+    state, steps = entry, []
+    for index, (_, target) in enumerate(_cheapest_path(roles, entry, remaining, costs)):
+        *inserted, own = costs.moves[state, roles[index]][STATES[target]][1]
+        steps += [*inserted, Step(index, own.role, own.action)]
+        state = STATES[target]
+    return remaining[0][entry], steps if exit_state else steps + _ending(state, costs)[1]
+
+
+def _remaining_costs(roles: Sequence[str | None], exit_state: str | None, costs: RepairCosts) -> list[dict]:
+    """Before each message and after the last, the least cost of finishing from each state."""
+    if exit_state:
+        remaining = [{state: 0 if state == exit_state else math.inf for state in STATES}]
+    else:
+        remaining = [{state: _ending(state, costs)[0] for state in STATES}]
+    for role in reversed(roles):
+        later = remaining[-1]
+        moves = ((state, costs.moves[state, role].items()) for state in STATES)
+        remaining.append({state: min(price + later[to] for to, (price, _) in own) for state, own in moves})
+    return remaining[::-1]
+
+
+def _cheapest_path(
+    roles: Sequence[str | None], entry: str, remaining: list[dict], costs: RepairCosts
+) -> list[tuple[int, int]]:
+    """Each message's price and the index of its state. Of all cheapest paths, this one sorts first."""
+    state, path = entry, []
+    for role, later in zip(roles, remaining[1:]):
+        moves = costs.moves[state, role].items()
+        path.append(min((price + later[to], price, STATES.index(to)) for to, (price, _) in moves)[1:])
+        state = STATES[path[-1][1]]
+    return path
 
 
 def _ending(state: str, costs: RepairCosts) -> tuple[int, list[Step]]:
@@ -215,14 +224,18 @@ def _in_parts(messages: DataFrame, part_size: int) -> DataFrame:
 def _states_at_cuts(rows: DataFrame, costs: RepairCosts) -> DataFrame:
     """Number the parts of long conversations, and give each the `entry` and `exit` state of the best repair.
 
-    A conversation's task sees only one 4 x 4 matrix for each part. The last part's exit is null.
+    A conversation's task sees only one 4 x 4 matrix for each part. An entry holds a path's cost, its place among
+    the paths from the same state, and whether it opens with a merge. The last part's exit is null.
     """
 
     def matrices(roles: pa.Array) -> pa.Array:
         def flattened(part: list) -> Iterator[float]:
+            to_exits = [_remaining_costs(part, state, costs) for state in STATES]
             for entry in STATES:
-                totals = _forward(part, entry, costs)[0]
-                yield from (totals.get(state, math.inf) for state in STATES)
+                paths = [_cheapest_path(part, entry, remaining, costs) for remaining in to_exits]
+                for remaining, path in zip(to_exits, paths):
+                    opening = costs.moves[entry, part[0]][STATES[path[0][1]]][1][0]
+                    yield from map(float, (remaining[0][entry], sorted(paths).index(path), "merge" in opening.action))
 
         return pa.array([list(flattened(part)) for part in roles.to_pylist()], pa.list_(pa.float64()))
 
@@ -231,25 +244,23 @@ def _states_at_cuts(rows: DataFrame, costs: RepairCosts) -> DataFrame:
     summaries = parts.select(
         "conversation.conv_id", "cut.*", F.arrow_udf(matrices, "array<double>")("roles").alias("matrix")
     )
-    states = summaries.groupBy("conv_id").applyInArrow(
-        lambda table: _chain(table, costs), "conv_id long, turn long, slice long, part int, entry string, exit string"
-    )
+    chained = "conv_id long, turn long, slice long, part int, entry string, exit string, runs_on boolean"
+    states = summaries.groupBy("conv_id").applyInArrow(lambda table: _chain(table, costs), chained)
     return states.withColumn("cut", F.struct("turn", "slice"))
 
 
 def _chain(parts: pa.Table, costs: RepairCosts) -> pa.Table:
     parts = parts.sort_by([("turn", "ascending"), ("slice", "ascending")], null_placement="at_start")
-    matrices = parts["matrix"].combine_chunks().flatten().to_numpy().reshape(-1, len(STATES), len(STATES))
-    totals, trail = matrices[0][STATES.index(FIRST_STATE)], []
-    for matrix in matrices[1:]:
-        through = totals[:, None] + matrix
-        totals = through.min(axis=0)
-        trail.append(through.argmin(axis=0).tolist())
-    state, cuts = int((totals + [_ending(last, costs)[0] for last in STATES]).argmin()), []
-    for came_from in reversed(trail):
-        state = came_from[state]
-        cuts.append(STATES[state])
-    cuts.reverse()
-    ends = {"entry": pa.array([FIRST_STATE, *cuts]), "exit": pa.array([*cuts, None], pa.string())}
+    matrices = parts["matrix"].combine_chunks().flatten().to_numpy().reshape(-1, len(STATES), len(STATES), 3)
+    remaining = [[_ending(last, costs)[0] for last in STATES]]
+    for matrix in matrices[:0:-1]:
+        remaining.append((matrix[:, :, 0] + remaining[-1]).min(axis=1))
+    state, entries, merges = STATES.index(FIRST_STATE), [], []
+    for matrix, later in zip(matrices, reversed(remaining)):
+        prices, places, opens_with_merge = matrix[state].T
+        entries.append(STATES[state])
+        state = min(zip(prices + later, places, range(len(STATES))))[2]
+        merges.append(bool(opens_with_merge[state]))
+    ends = {"entry": entries, "exit": pa.array([*entries[1:], None], pa.string()), "runs_on": [*merges[1:], False]}
     keys = {name: parts[name] for name in ("conv_id", "turn", "slice")}
     return pa.table({**keys, "part": pa.array(range(len(parts)), pa.int32()), **ends})
