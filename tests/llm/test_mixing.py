@@ -31,7 +31,7 @@ def corpus(spark):
     return spark.createDataFrame(rows, SCHEMA)
 
 
-@pytest.mark.parametrize("token_share", [0.1, 0.36])
+@pytest.mark.parametrize("token_share", [0.0005, 0.1, 0.36])
 def test_all_margins_are_met_at_once(corpus, token_share):
     targets = {
         "source": {"a": 0.4, "b": 0.35, "c": 0.25}, "lang": {"en": 0.5, "fr": 0.5}, "topic": {"x": 0.5, "y": 0.5}
@@ -41,7 +41,27 @@ def test_all_margins_are_met_at_once(corpus, token_share):
     assert max(row.keep_probability for row in rows) <= 1
     for column, weights in targets.items():
         assert shares(rows, column, expected_tokens) == pytest.approx(weights, abs=0.002)
-        assert shares(rows, column, lambda row: row.n_tokens * row.keep) == pytest.approx(weights, abs=0.05)
+        if token_share * len(rows) > 500:
+            assert shares(rows, column, lambda row: row.n_tokens * row.keep) == pytest.approx(weights, abs=0.05)
+
+
+def slowly_converging(spark):
+    """Source nearly decides language, so the two margins pull against each other for many sweeps."""
+    cells = [("a", "en", 10**6), ("a", "fr", 10**3), ("b", "en", 10**3), ("b", "fr", 10**6)]
+    docs = spark.createDataFrame([(n, source, lang, "x", size) for n, (source, lang, size) in enumerate(cells)], SCHEMA)
+    return docs, [Margin("source", {"a": 0.5, "b": 0.5}), Margin("lang", {"en": 0.48, "fr": 0.52})]
+
+
+def test_a_tiny_share_is_raked_to_the_end(spark, caplog):
+    rows = mix(*slowly_converging(spark), 0.0005).collect()
+    assert shares(rows, "source", expected_tokens) == pytest.approx({"a": 0.5, "b": 0.5}, rel=1e-3)
+    assert max(row.target_miss for row in rows) <= 1e-3 and "out of reach" not in caplog.text
+
+
+def test_raking_that_runs_out_of_rounds_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "ROUND_SWEEPS", (1, 2))
+    with pytest.raises(mixing.RakingError):
+        mix(*slowly_converging(spark), 0.0005)
 
 
 def test_probabilities_equal_plain_raking(corpus):
@@ -99,7 +119,7 @@ def test_every_source_of_a_long_tail_gets_the_same_tokens(spark, monkeypatch, fe
 def test_a_small_source_that_misses_its_target_is_reported(spark, caplog):
     rows = [(index, f"source{index}", "en", "x", 1_000 if index < 70 else 1) for index in range(71)]
     found = mix(spark.createDataFrame(rows, SCHEMA), [Margin("source", smoothing=0)], 0.5).collect()
-    assert [row.keep_probability for row in found if row.n_tokens == 1] == [1]
+    assert [(row.keep_probability, round(row.target_miss, 3)) for row in found if row.n_tokens == 1] == [(1, 0.998)]
     assert "out of reach" in caplog.text
 
 

@@ -16,6 +16,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierline.functions.reuse import let
 from tierline.llm.corpus import stored, unused_name, with_fields
 from tierline.operators.frames import join_totals
 from tierline.runtime import staging_folder
@@ -24,8 +25,12 @@ logger = logging.getLogger(__name__)
 
 # Up to this many cells are raked in one task and broadcast. More stay distributed, with the same result.
 FEW_CELLS = 100_000
-SWEEPS_PER_ROUND = 8
-MAX_ROUNDS = 25
+
+# The margins are checked after each round of sweeps. A round is twice as long as the one before.
+ROUND_SWEEPS = tuple(4 << doubling for doubling in range(12))
+
+# Factors of full cells would grow without end where a target is out of reach.
+MAX_FACTOR = 1e3
 
 # Keywords of a few broad topics, for corpora that come without any. The first topic that fits is taken.
 TOPIC_KEYWORDS = {
@@ -35,6 +40,10 @@ TOPIC_KEYWORDS = {
 }
 
 
+class RakingError(RuntimeError):
+    """The factors were still moving when the rounds ran out, and don't meet the margins."""
+
+
 @dataclass(frozen=True)
 class Margin:
     """The target token shares of one column's values.
@@ -62,6 +71,16 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
 
 
+def estimated_tokens(text: Column, per_character: float = 0.38, per_extra_byte: float = 1.0) -> Column:
+    """Estimate the tokens of a byte-level tokenizer, and the end mark, without running it. Null is the empty text.
+
+    Such vocabularies favour ASCII, so the further bytes of other characters cost extra. Fit both rates to
+    `tokens.token_count` on some of your own text.
+    """
+    text = F.coalesce(text, F.lit(""))
+    return F.ceil(per_character * F.length(text) + per_extra_byte * (F.octet_length(text) - F.length(text))) + 1
+
+
 def keyword_topic(text: Column, keywords: Mapping[str, Sequence[str]] = TOPIC_KEYWORDS) -> Column:
     """The first topic that has a keyword anywhere in the text, in any case; else `general`."""
     lowered = F.lower(text)
@@ -79,10 +98,14 @@ def mix(
 ) -> DataFrame:
     """Add `keep_probability` and `keep`, so that the kept rows have `token_share` of the tokens and meet all margins.
 
-    No document is repeated: a probability stops at 1, and raking makes up for that elsewhere. If the
-    targets are out of reach, a warning says by how much. The draw is a hash of `doc_id` and `seed`, so
-    reruns agree, and rows that share an id, or have none, share their draw. Null or negative `tokens`
-    count as none. All rows are returned, and columns of those names are replaced.
+    No document is repeated: a probability stops at 1, and raking makes up for that elsewhere. `target_miss`
+    is added too: by what fraction the expected tokens miss the worst of the row's targets. It exceeds
+    `tolerance`, with a warning, only if raking has come to rest, so that the targets are out of reach.
+    If it does neither, `RakingError` is raised.
+
+    The draw is a hash of `doc_id` and `seed`, so reruns agree, and rows that share an id, or have none, share
+    their draw. Null or negative `tokens` count as none. No text is read. All rows are returned, so an empty
+    table stays empty, and columns of the added names are replaced.
     """
     if not 0 < token_share <= 1 or not margins:
         raise ValueError("Expected at least one margin, and a token_share above 0 and at most 1")
@@ -96,15 +119,16 @@ def mix(
         cell = _cell([F.col("values")[index] for index in range(len(margins))], named)
         cells = totals.groupBy(cell.alias("cell")).agg(F.sum("tokens").alias("tokens"))
         few = cells.count() <= FEW_CELLS
-        rates = stored(_rake(cells, margins, token_share, tolerance, folder, few).select("cell", "rate"))
+        raked = _rake(cells, margins, token_share, tolerance, folder, few)
+        rates = stored(raked.select("cell", F.struct("rate", "miss").alias("fit")))
 
     key, rate = unused_name(docs, "cell"), unused_name(docs, "rate")
     keyed, rates = docs.withColumn(key, _cell(values, named)), rates.toDF(key, rate)
     rated = keyed.join(F.broadcast(rates), key) if few else join_totals(keyed, rates, key)
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / 2.0**53
-    return with_fields(
-        rated, F.struct(F.col(rate).alias("keep_probability"), (draw < F.col(rate)).alias("keep"))
-    ).drop(key, rate)
+    chance, miss = F.col(rate)["rate"], F.col(rate)["miss"]
+    added = F.struct(chance.alias("keep_probability"), (draw < chance).alias("keep"), miss.alias("target_miss"))
+    return with_fields(rated, added).drop(key, rate)
 
 
 def _named_values(totals: DataFrame, index: int, margin: Margin) -> list[str] | None:
@@ -136,7 +160,7 @@ def _with_sums(cells: DataFrame, key: str, folder: str | None, **amounts: Column
 def _rake(
     cells: DataFrame, margins: Sequence[Margin], token_share: float, tolerance: float, folder: str, few: bool
 ) -> DataFrame:
-    """Give each cell its `rate`. A `few` cells are raked in one partition, and more by a join for each step."""
+    """Give each cell its `rate` and `miss`. A `few` cells are raked in one task, and more by a join for each step."""
     # Arrays of one value, unlike the values themselves, match in a join when they hold null.
     values = {f"value_{index}": F.slice("cell", index + 1, 1) for index in range(len(margins))}
     cells = (cells.repartition(1) if few else cells).withColumns(
@@ -146,31 +170,78 @@ def _rake(
         cells = _with_target(cells, margin, f"value_{index}", f"target_{index}", token_share, None if few else folder)
 
     rate = F.least("factor", F.lit(1.0))
-    for round_number in range(MAX_ROUNDS):
+    cells = stored(cells.withColumn("rate", rate), f"{folder}/targets")
+    for sweeps in ROUND_SWEEPS:
         with staging_folder(cells.sparkSession, "raking") as scratch:
-            steps = None if few else scratch
-            cells = (cells.coalesce(1) if few else cells).withColumns({"rate": rate, "miss": F.lit(0.0)})
-            for index in list(range(len(margins))) * SWEEPS_PER_ROUND:
-                cells = _with_sums(cells, f"value_{index}", steps, kept=F.col("tokens") * rate)
-                # Factors of full cells would grow without end where a target is out of reach.
-                factor = F.col("factor") * F.coalesce(F.try_divide(f"target_{index}", "kept"), F.lit(1.0))
-                cells = cells.withColumn("factor", F.least(factor, F.lit(1e3)))
+            order = list(range(len(margins))) * sweeps
+            cells = _swept_as_arrays(cells, order) if few else _swept_by_joins(cells, order, scratch)
+            cells = cells.withColumns({"miss": F.lit(0.0), "moved": F.lit(0.0)})
+            amounts = {"kept": F.col("tokens") * rate, "shifted": F.col("tokens") * F.abs(rate - F.col("rate"))}
             for index in range(len(margins)):
-                cells = _with_sums(cells, f"value_{index}", steps, kept=F.col("tokens") * rate)
-                cells = cells.withColumn("miss", F.greatest("miss", F.abs(F.try_divide("kept", f"target_{index}") - 1)))
-            cells = cells.withColumns({"rate": rate, "moved": F.abs(rate - F.col("rate"))})
-            cells = stored(cells, f"{folder}/{round_number}")
+                kept, shifted = (F.try_divide(name, f"target_{index}") for name in amounts)
+                worst = {"miss": F.greatest("miss", F.abs(kept - 1)), "moved": F.greatest("moved", shifted)}
+                cells = _with_sums(cells, f"value_{index}", None if few else scratch, **amounts).withColumns(worst)
+            cells = stored(cells.withColumn("rate", rate), f"{folder}/{sweeps}")
         miss, moved = cells.agg(F.max("miss"), F.max("moved")).first()
         if not miss or miss <= tolerance:
             return cells
-        if moved <= tolerance:
-            break
-    logger.warning(
-        "The targets are out of reach without repeating documents; the worst is missed by %.1f%%", 100 * miss
-    )
+        # Even the slowest convergence halves its distance in a round, so it would have moved by about the miss.
+        if moved <= max(tolerance / 4, miss * tolerance):
+            logger.warning("Without repeating documents, a target is out of reach by %.1f%%", 100 * miss)
+            return cells
+    raise RakingError(f"After {sum(ROUND_SWEEPS)} sweeps, a target is still missed by {miss:.2%}")
+
+
+def _swept_by_joins(cells: DataFrame, order: Sequence[int], folder: str) -> DataFrame:
+    """Scale the cells' `factor` to each margin of `order` in turn."""
+    for index in order:
+        cells = _with_sums(cells, f"value_{index}", folder, kept=F.col("tokens") * F.least("factor", F.lit(1.0)))
+        scale = F.coalesce(F.try_divide(f"target_{index}", "kept"), F.lit(1.0))
+        cells = cells.withColumn("factor", F.least(F.col("factor") * scale, F.lit(MAX_FACTOR)))
     return cells
 
 
+def _swept_as_arrays(cells: DataFrame, order: Sequence[int]) -> DataFrame:
+    """Like `_swept_by_joins`, as one fold over the array of all factors, so that the plan doesn't grow."""
+    margins, everything = max(order) + 1, Window.partitionBy("everything")
+    groups = F.array(*(F.dense_rank().over(everything.orderBy(f"value_{index}")) - 1 for index in range(margins)))
+    place = F.row_number().over(everything.orderBy("cell")) - 1
+    numbered = cells.coalesce(1).select(place.alias("place"), groups.alias("groups"), "*")
+    targets = F.array(*(f"target_{index}" for index in range(margins)))
+
+    def in_order(*columns: str) -> Column:
+        return F.sort_array(F.collect_list(F.struct(*columns)))
+
+    members = (
+        numbered.select("*", F.posexplode("groups").alias("margin", "group"))
+        .groupBy("everything", "margin", "group")
+        .agg(F.max(targets[F.col("margin")]).alias("target"), in_order("place", "tokens").alias("members"))
+        .groupBy("everything", "margin")
+        .agg(in_order("group", "target", "members").alias("values"))
+        .groupBy("everything")
+        .agg(in_order("margin", "values")["values"].alias("margins"))
+    )
+
+    def scaled(factors: Column, step: Column) -> Column:
+        def kept(total: Column, member: Column) -> Column:
+            return total + member["tokens"] * F.least(factors[member["place"]], F.lit(1.0))
+
+        def scale(value: Column) -> Column:
+            total = F.aggregate(value["members"], F.lit(0.0), kept)
+            return F.coalesce(F.try_divide(value["target"], total), F.lit(1.0))
+
+        def applied(scales: Column) -> Column:
+            own = F.transform("cells", lambda cell: scales[cell["groups"][step % margins]])
+            return F.zip_with(factors, own, lambda factor, by: F.least(factor * by, F.lit(MAX_FACTOR)))
+
+        return let(F.transform(F.col("margins")[step % margins], scale), applied)
+
+    factors = F.aggregate(F.sequence(F.lit(0), F.lit(len(order) - 1)), F.col("cells.factor"), scaled)
+    listed = numbered.groupBy("everything").agg(in_order("*").alias("cells")).join(members, "everything")
+    swept = F.zip_with("cells", factors, lambda cell, factor: cell.withField("factor", factor))
+    return listed.select(F.inline(swept)).drop("place", "groups").coalesce(1)
+
+
 def _with_target(
     cells: DataFrame, margin: Margin, key: str, target: str, token_share: float, folder: str | None
 ) -> DataFrame:

@@ -7,11 +7,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tierline.llm.arrays import SLICE_BYTES, SPACE, Texts, bounds_of, owners, ranges, release_memory
-from tierline.llm.corpus import id_and_bytes, one_per_id
+from tierline.llm.corpus import id_and_bytes, once, one_per_id, text_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
@@ -36,8 +38,7 @@ def token_pieces(
     """
     if max_tokens < 1:
         raise ValueError("max_tokens must be positive")
-    path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    definition = docs.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
+    definition = _definition(docs.sparkSession, tokenizer_file)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
@@ -54,6 +55,28 @@ def token_pieces(
     return texts.mapInArrow(tokenize, "doc_id long, piece int, start long, length long, ids binary")
 
 
+def token_count(spark: SparkSession, column: str = "text", tokenizer_file: str | None = None) -> Column:
+    """How many ids `token_pieces` makes of each row's whole text, the end id included. Null is the empty text."""
+    definition = _definition(spark, tokenizer_file)
+
+    def counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = None
+        for texts in batches:
+            encoder, sizes = encoder or Encoder(definition.value), np.ones(len(texts), np.int64)
+            for rows, part in Texts.of(texts).slices(2 * SLICE_BYTES):
+                sizes[rows] += np.diff(encoder.encode(part)[1])
+            yield pa.array(sizes)
+        del encoder
+        release_memory()
+
+    return once(F.arrow_udf(counts, "long"))(text_bytes(column))
+
+
+def _definition(spark: SparkSession, tokenizer_file: str | None) -> Broadcast:
+    path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
+    return spark.sparkContext.broadcast(path.read_text(encoding="utf-8"))
+
+
 class Encoder:
     """A tokenizer that encodes each distinct word once, where that gives the same ids as whole texts.
 
