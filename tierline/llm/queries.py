@@ -1,10 +1,11 @@
 """The operators applied to whole tables with production parameters, as functions of `(spark, data_dir)`."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.llm import (
     chat,
+    filter_audit,
     mixing,
     packing,
     passages,
@@ -12,9 +13,12 @@ from tierline.llm import (
     simhash,
     suffix_dedup,
     tokens,
+    toxicity,
     url_filter,
     vector_search,
+    whitening,
 )
+from tierline.llm.corpus import stored
 from tierline.llm.mixing import Margin
 from tierline.llm.url_filter import Rule
 from tierline.sources.tables import read_input
@@ -36,6 +40,12 @@ URL_RULES = (
 MIX_MARGINS = (Margin("source", smoothing=0.0), Margin("lang", smoothing=0.8), Margin("topic", smoothing=0.9))
 MIX_TOKEN_SHARE = 0.5
 
+# The toxicity model never sees the labels of one of this many folds.
+FOLDS = 5
+
+# Embeddings are whitened in fixed point, around an origin far from zero.
+WHITENING_SCALE, WHITENING_ORIGIN, WHITENED_COMPONENTS = 1024, 100_000, 8
+
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest inner products of every fiftieth vector with all others, in fixed point."""
@@ -103,9 +113,58 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents drawn for the target mix, each with the probability it had."""
-    drawn = drawn_for_mix(read_input(spark, data_dir, "documents"))
-    return drawn.select("doc_id", "source", "lang", "topic", "n_tokens", "keep_probability")
+    """The documents drawn for the target mix by their estimated tokens, each with the probability it had."""
+    docs = described_for_mix(read_input(spark, data_dir, "documents"), mixing.estimated_tokens(F.col("text")))
+    drawn = drawn_for_mix(stored(docs.select("doc_id", "source", "lang", "topic", "n_tokens")))
+    return drawn.drop("keep")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity and its offending sentences. The labels of `held_out` ones aren't learned from."""
+    docs, held_out = read_input(spark, data_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
+    model = toxicity.fit(docs, read_input(spark, data_dir, "labels").where(~held_out))
+    judged = toxicity.judge(docs.select("doc_id", "text"), model)
+    return judged.select("doc_id", held_out.alias("held_out"), "score", "predicted", "n_sentences", "offending")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each source at each step of each order, and how much of it is good or toxic.
+
+    They fail a text that is short (A), repetitive (B), full of capitals (C), has symbols (D) or is a copy (E).
+    """
+    measures = filter_audit.text_measures(F.col("text"))
+    docs = read_input(spark, data_dir, "documents").withColumns(measures).select("doc_id", "source", *measures)
+    labels = read_input(spark, data_dir, "labels").groupBy("doc_id")
+    labels = labels.agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    filters = {
+        "A": F.col("n_words") < 200,
+        "B": 100 * F.col("n_distinct_words") < 50 * F.col("n_words"),
+        "C": 100 * F.col("n_capitals") > 2 * F.col("n_chars"),
+        "D": F.col("has_symbols"),
+        "E": F.col("is_copy"),
+    }
+    labelled = filter_audit.with_copy_flag(stored(docs)).join(labels, "doc_id", "left")
+    losses = {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")}
+    return filter_audit.audit(labelled, filters, F.coalesce("source", F.lit("")), losses)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every finite embedding on each of the eight strongest components, with figures that vouch for the fit."""
+    vector = F.transform(vector_search.fixed_point("embedding", WHITENING_SCALE), lambda x: x + WHITENING_ORIGIN)
+    vectors = read_input(spark, data_dir, "embeddings").where(vector_search.is_finite("embedding"))
+    vectors = vectors.select("vec_id", vector.alias("vector"))
+    model = whitening.fit(vectors, WHITENED_COMPONENTS)
+    described = model.deviation(F.col("vector")).alias("deviation"), model.whitened(F.col("vector")).alias("whitened")
+    rows = stored(vectors.select("vec_id", *described))
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("index", "whitened")).select(
+        "vec_id",
+        (F.col("index") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(model.explained).cast("array<double>")[F.col("index")].alias("explained"),
+        F.lit(whitening.identity_error(rows)).alias("identity_error"),
+    )
 
 
 def graded_by_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -117,8 +176,11 @@ def graded_by_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return quality.grade(docs, quality.fit(docs, ratings, grades=CLEAN + 1), min_grade=CLEAN)
 
 
-def drawn_for_mix(docs: DataFrame) -> DataFrame:
-    """Sample documents to the target mix, with words as tokens and topics found by keyword."""
-    text = F.col("text")
-    described = docs.withColumns({"n_tokens": mixing.word_count(text), "topic": mixing.keyword_topic(text)})
+def described_for_mix(docs: DataFrame, n_tokens: Column) -> DataFrame:
+    """Add `n_tokens`, and a `topic` found by keyword."""
+    return docs.withColumns({"n_tokens": n_tokens, "topic": mixing.keyword_topic(F.col("text"))})
+
+
+def drawn_for_mix(described: DataFrame) -> DataFrame:
+    """Sample documents to the target mix."""
     return mixing.mix(described, MIX_MARGINS, MIX_TOKEN_SHARE).where("keep")
