@@ -1,8 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` holds the input tables, and works on all that
-the stage before it kept. All but the last return the columns of `docs`. Rows without a `doc_id` go no
-further than the second stage, where rows that share one become one document. Run it with:
+the stage before it kept. All but the last return the columns of `docs`. Run it with:
 
     spark-submit corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
 """
@@ -18,18 +17,30 @@ from tierline.sources.tables import read_input
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier takes for junk or toxic text. Null and blank texts go too."""
+    """Drop what the classifier takes for junk or toxic text.
+
+    Each row is judged alone on its whole text, however long, so repeated rows and null ids stay. Null and
+    blank texts go. Other columns pass through whatever their names, and no rows give no rows.
+    """
     graded = queries.graded_by_labels(_boxed(docs), read_input(spark, sf_dir, "labels"))
     return graded.where("keep").select("document.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group whose 4-word SimHashes link at 4 bits or fewer."""
+    """Keep the smallest id of each group whose 4-word SimHashes link at 4 bits or fewer.
+
+    Whole texts are hashed, and null or blank ones form one group. Rows without an id go, and of rows that share
+    one, the text that sorts last stays. Other columns pass through whatever their names, and no rows give no rows.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4).select(*_columns(docs))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that nearly repeat an earlier document, and drop the documents that this empties."""
+    """Cut passages that nearly repeat a document with a smaller id, and drop the documents that this empties.
+
+    Whole texts are searched, and null, blank and short ones stay as they are. Ids are treated as in
+    `drop_near_copies`. `n_chars` is counted anew, other columns pass through, and no rows give no rows.
+    """
     cleaned = passages.remove_repeated_passages(_boxed(docs))
     cleaned = cleaned.where((F.col("n_removed_words") == 0) | F.col("text").rlike(r"\S"))
     document = F.col("document").withField("text", F.col("text"))
@@ -40,12 +51,21 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample documents to the target shares of source, language and topic."""
-    return queries.drawn_for_mix(_boxed(docs, "source", "lang")).select("document.*")
+    """Sample documents to the target shares of source, language and topic, in the tokens that will be packed.
+
+    Whole texts are counted, and a null one as empty. A null source or language keeps its share. Rows that share an
+    id, or have none, share their draw. Other columns pass through whatever their names, and no rows give no rows.
+    """
+    described = queries.described_for_mix(_boxed(docs, "source", "lang"), tokens.token_count(spark))
+    return queries.drawn_for_mix(stored(described.drop("text"))).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize, and place each piece with its `ids` at an `offset` of a 2,048-token sequence."""
+    """Tokenize, and place each piece with its `ids` at an `offset` of a 2,048-token sequence.
+
+    A long text is cut into pieces, and a null or empty one is the end id alone. Ids are treated as in
+    `drop_near_copies`. Of the documents' columns only `doc_id` is returned, and no rows give no rows.
+    """
     return packing.pack(tokens.token_pieces(docs))
 
 
