@@ -5,8 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import by_id, documents, odd_rows, prose, words
+from tierline.llm import passage_search
 from tierline.llm.passage_rule import PassageRule
 from tierline.llm.passages import compact_windows, remove_repeated_passages
+from tierline.llm.sliding_sets import SlidingSets
 
 
 def subsequences(text: str) -> list[frozenset]:
@@ -139,6 +141,76 @@ def test_a_verbatim_copy_goes_whole_when_an_earlier_document_has_most_of_it(spar
     assert {doc_id: row.text for doc_id, row in found.items()} == texts | cleaned
 
 
+def near_copies(rng: random.Random, count: int) -> list[list[str]]:
+    """Copies of one text, each with a few words dropped, replaced by a common one, or misspelt."""
+    original, copies = words(rng, 110), []
+    for number in range(count):
+        copy = list(original)
+        for _ in range(rng.randint(1, 4)):
+            place = rng.randrange(len(copy))
+            copy[place : place + 1] = rng.choice([[], ["the"], [f"typo{number}"]])
+        copies.append(copy)
+    return copies
+
+
+def runs_of_one_word(rng: random.Random, count: int) -> list[list[str]]:
+    return [[word for word in rng.sample("abcdefg", 4) for _ in range(rng.randint(10, 60))] for _ in range(count)]
+
+
+def removable_words(texts: list[list[str]]) -> set[tuple[int, int]]:
+    """By comparing all pairs of subsequences: the words between shared shingles, in passages of fifty or more."""
+    earlier, removable = set(), set()
+    for doc_id, text in enumerate(texts):
+        own, covered = subsequences(" ".join(text)), np.zeros(len(text) + 1, bool)
+        for start, a in enumerate(own):
+            shared = set().union(*(b for b in earlier if 9 * len(a & b) >= 4 * (len(a) + len(b))))
+            if places := [at for at in range(start, start + 46) if tuple(text[at : at + 5]) in shared]:
+                covered[places[0] : places[-1] + 5] = True
+        for low, high in np.flatnonzero(np.diff(covered, prepend=False)).reshape(-1, 2):
+            removable |= {(doc_id, word) for word in range(low, high) if high - low >= 50}
+        earlier.update(own)
+    return removable
+
+
+def test_recall_by_words_among_near_copies_and_runs_even_in_many_turns(spark, monkeypatch):
+    monkeypatch.setattr(passage_search, "RUNS_PER_TILE", 2)
+    rng = random.Random(8)
+    texts = [*near_copies(rng, 40), *runs_of_one_word(rng, 25)]
+    found = remove_repeated_passages(documents(spark, dict(enumerate(map(" ".join, texts))))).collect()
+    passages = [(row.doc_id, passage) for row in found for passage in row.removed_passages]
+    removed = {(doc_id, word) for doc_id, passage in passages for word in range(passage.first_word, passage.end_word)}
+    expected = removable_words(texts)
+    assert removed <= expected and len(removed) >= 0.98 * len(expected) > 4_000
+
+
+@pytest.mark.parametrize("corpus", [near_copies, runs_of_one_word])
+def test_the_search_grows_in_proportion_to_a_group(spark, monkeypatch, corpus):
+    search, shuffled = passage_search.tiled_runs, []
+
+    def counted(*arguments):
+        rows = search(*arguments)
+        shuffled[-1] += rows.count()
+        return rows
+
+    monkeypatch.setattr(passage_search, "tiled_runs", counted)
+    for count in (1_000, 4_000):
+        shuffled.append(0)
+        remove_repeated_passages(documents(spark, dict(enumerate(map(" ".join, corpus(random.Random(9), count))))))
+    assert 0 < shuffled[1] < 6 * shuffled[0]
+
+
+def test_sliding_sets_agree_with_python_sets():
+    rng, width = np.random.default_rng(0), 12
+    tokens = rng.integers(0, 2**64, 14, np.uint64)[rng.integers(0, 14, 150)]
+    plain = [frozenset(tokens[start : start + width].tolist()) for start in range(len(tokens) - width + 1)]
+    sets, (left, right) = SlidingSets(tokens, width), np.triu_indices(len(plain))
+    pairs = [(plain[a], plain[b]) for a, b in zip(left, right)]
+    assert sets.sizes[: len(plain)].tolist() == list(map(len, plain))
+    assert (sets.keys[left] == sets.keys[right]).tolist() == [a == b for a, b in pairs]
+    similar = [index for index, (a, b) in enumerate(pairs) if len(a & b) / len(a | b) >= 0.8]
+    assert sets.similar(left, right, 0.8).tolist() == similar
+
+
 def test_clashing_columns_and_empty_input(spark):
     docs = documents(spark, {1: "a b"}).withColumns(
         {name: F.lit("mine") for name in ("n_removed_words", "passages", "source_id")}

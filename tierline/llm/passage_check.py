@@ -1,21 +1,35 @@
-"""Verifying proposed passages: each is laid against its source, and its Jaccard similarity computed exactly."""
+"""Verifying proposed passages by laying each against its source, shingle by shingle.
+
+A subsequence with `n` distinct shingles, which differs from the one opposite in `d` places, has a Jaccard
+similarity of at least (n - d) / (n + d). That proves copies and substitutions at little cost. What it
+can't prove, such as a subsequence across an inserted word, is left to `passage_search`.
+"""
 
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierline.llm.arrays import SpanHasher, Texts, Words, bounds_of, merged, owners, ranges, release_memory
+from tierline.llm.arrays import (
+    SpanHasher,
+    Texts,
+    Words,
+    bounds_of,
+    cut_by_weight,
+    owners,
+    ranges,
+    release_memory,
+    struct_lists,
+)
 from tierline.llm.corpus import join_few, stored
 from tierline.llm.passage_rule import PassageRule
-from tierline.llm.sliding_sets import distinct_counts, steps
+from tierline.llm.sliding_sets import SlidingSets
 
 # Sources are fetched in blocks of this many tokens, so each is read once however many documents cite it.
 BLOCK_TOKENS = 64
+TOKENS_PER_STEP = 100_000
 
 # A half-open range of a document's words that resembles a part of an earlier one.
 MATCH_FIELDS = ("doc_id", "first_word", "end_word", "source_id")
@@ -63,56 +77,49 @@ def _verify(batches: Iterable[pa.RecordBatch], rule: PassageRule) -> Iterator[pa
     hasher = SpanHasher()
     for batch in batches:
         for rows, texts in Texts.of(batch["text"]).slices():
-            (tokens, bounds), found = rule.tokens_of(Words.of(texts), hasher), []
-            for row, evidence in enumerate(batch[rows].drop_columns("text").to_pylist()):
-                found += _matches(tokens[bounds[row] : bounds[row + 1]], evidence, rule)
-            yield pa.record_batch(list(np.array(found, np.int64).reshape(-1, len(MATCH_FIELDS)).T), MATCH_FIELDS)
+            yield from _matches(batch[rows], *rule.tokens_of(Words.of(texts), hasher), rule)
     release_memory()
 
 
-def _matches(tokens: np.ndarray, evidence: dict, rule: PassageRule) -> Iterator[tuple[int, int, int, int]]:
-    """Verify one document's alignments."""
-    blocks = defaultdict(bytes, {(b["source_id"], b["block"]): b["tokens"] for b in evidence["blocks"]})
-    for alignment in evidence["alignments"]:
-        source_id, first = alignment["source_id"], alignment["first"]
-        own = tokens[first : alignment["last"] + rule.tokens]
-        low_block, skip = divmod(first + alignment["shift"], BLOCK_TOKENS)
-        covered = range(low_block, low_block + (skip + len(own) - 1) // BLOCK_TOKENS + 1)
-        theirs = np.frombuffer(
-            b"".join(blocks[source_id, block] for block in covered), np.uint64
-        )[skip : skip + len(own)]
-        for low, high in _similar_stretches(own[: len(theirs)], theirs, rule):
-            yield evidence["doc_id"], first + low, first + high + rule.shingle_words - 1, source_id
-
-
-def _similar_stretches(own: np.ndarray, theirs: np.ndarray, rule: PassageRule) -> Iterator[tuple[int, int]]:
-    """Ranges of tokens covered by subsequences that resemble the one opposite, trimmed to shared tokens."""
-    width = rule.tokens
-    if len(own) < width:
-        return
-    agree = bounds_of(own == theirs)
-    if agree[-1] == len(own):
-        yield 0, len(own)
-        return
-    ordered = np.sort(theirs)
-    shared = ordered[np.searchsorted(ordered, own) % len(ordered)] == own
-    similar = agree[width:] - agree[:-width] == width
-    undecided = np.flatnonzero(~similar & _may_resemble(own, shared, rule))
-    for step in steps(len(undecided)):
-        starts = undecided[step]
-        left, right = sliding_window_view(own, width)[starts], sliding_window_view(theirs, width)[starts]
-        union = distinct_counts(np.hstack([left, right]))
-        similar[starts] = (distinct_counts(left) + distinct_counts(right) - union) / union >= rule.similarity
-    starts = np.flatnonzero(similar)
-    for low, high in zip(*merged(starts, starts + width)):
-        inside = np.flatnonzero(shared[low:high])
-        yield low + inside[0], low + inside[-1] + 1
-
-
-def _may_resemble(own: np.ndarray, shared: np.ndarray, rule: PassageRule) -> np.ndarray:
-    """Rule out the subsequences that have too many distinct tokens which the other side lacks altogether."""
-    lacking = np.zeros(len(own), bool)
-    lacking[np.unique(own, return_index=True)[1]] = True
-    lacking, common = bounds_of(lacking & ~shared), bounds_of(shared)
-    lacking, common = lacking[rule.tokens :] - lacking[: -rule.tokens], common[rule.tokens :] - common[: -rule.tokens]
-    return (common > 0) & (common / np.maximum(common + lacking, 1) >= rule.similarity)
+def _matches(
+    docs: pa.RecordBatch, tokens: np.ndarray, bounds: np.ndarray, rule: PassageRule
+) -> Iterator[pa.RecordBatch]:
+    listed, fields = struct_lists(docs["alignments"])
+    row = owners(np.diff(listed))
+    source_id, shift, first, last = (fields[name].to_numpy() for name in ("source_id", "shift", "first", "last"))
+    sources, opposite, source_ends = _located(docs["blocks"], source_id, first + shift, last + shift + rule.tokens - 1)
+    own = bounds[row] + first
+    lengths = np.minimum.reduce([last - first + rule.tokens, bounds[row + 1] - own, source_ends - opposite]).clip(0)
+
+    sizes = SlidingSets(tokens, rule.tokens).sizes
+    tolerated = (sizes * ((1 - rule.similarity) / (1 + rule.similarity)) + 1e-9).astype(np.int64)
+    for part in cut_by_weight(bounds_of(lengths), TOKENS_PER_STEP):
+        places = ranges(own[part], lengths[part])
+        agree = tokens[places] == sources[ranges(opposite[part], lengths[part])]
+        low, high = _proven(agree, tolerated[places], lengths[part], rule.tokens)
+        alignment = part.start + np.searchsorted(bounds_of(lengths[part]), low, "right") - 1
+        first_word, last_word = (places[ends] - bounds[row[alignment]] for ends in (low, high))
+        doc_id = docs["doc_id"].to_numpy()[row[alignment]]
+        yield pa.record_batch([doc_id, first_word, last_word + rule.shingle_words, source_id[alignment]], MATCH_FIELDS)
+
+
+def _located(
+    blocks: pa.Array, source_id: np.ndarray, first: np.ndarray, last: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lay the sources' blocks end to end, and find where each range of tokens starts and its last block ends."""
+    fields = struct_lists(blocks)[1]
+    source_ids, source = np.unique(fields["source_id"].to_numpy(), return_inverse=True)
+    keys, distinct = np.unique(source << 32 | fields["block"].to_numpy(), return_index=True)
+    packed, cited = Texts.of(fields["tokens"].take(distinct)), np.searchsorted(source_ids, source_id) << 32
+    low, high = (np.searchsorted(keys, cited | position // BLOCK_TOKENS) for position in (first, last))
+    return packed.data.view(np.uint64), packed.bounds[low] // 8 + first % BLOCK_TOKENS, packed.bounds[high + 1] // 8
+
+
+def _proven(agree: np.ndarray, tolerated: np.ndarray, lengths: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last agreeing token of each run of subsequences that differ in few enough places."""
+    agreed = bounds_of(agree)
+    starts = ranges(bounds_of(lengths)[:-1], np.maximum(lengths - width + 1, 0))
+    starts = starts[agreed[starts + width] - agreed[starts] >= width - tolerated[starts]]
+    opens = (np.diff(starts, prepend=-2) > 1) | np.isin(starts, bounds_of(lengths))
+    agreeing = np.flatnonzero(agree)
+    return agreeing[agreed[starts[opens]]], agreeing[agreed[starts[np.roll(opens, -1)] + width] - 1]

@@ -64,7 +64,7 @@ def remaining_matches(blocks: DataFrame, rule: PassageRule, folder: str) -> Data
     asking, offered = (paired.where(F.col("role") == role) for role in (ASKS, OFFERS))
     tiles = range(1)
     while not asking.isEmpty():
-        turn = stored(_search(asking, offered, tiles, rule), f"{folder}/{tiles.start}/found")
+        turn = stored(_search(tiled_runs(asking, offered, tiles), rule), f"{folder}/{tiles.start}/found")
         found.append(turn.select(*MATCH_FIELDS))
         waiting = asking.where(F.col("source_tiles") > tiles.stop)
         if waiting.isEmpty():
@@ -202,7 +202,7 @@ def _with_tokens(runs: DataFrame, blocks: DataFrame, rule: PassageRule) -> DataF
     return together.applyInArrow(attach, f"{RUNS}, source_tiles long, tokens binary").drop("block", "offset")
 
 
-def _search(asking: DataFrame, offered: DataFrame, tiles: range, rule: PassageRule) -> DataFrame:
+def tiled_runs(asking: DataFrame, offered: DataFrame, tiles: range) -> DataFrame:
     """Let every asking run meet some `tiles` of its key's offers. The asking runs of a key are tiled too."""
     spread = F.xxhash64("doc_id", "position")
     demand = asking.groupBy("key").agg(F.ceil(F.count("*") / RUNS_PER_TILE).alias("asking_tiles"))
@@ -215,7 +215,10 @@ def _search(asking: DataFrame, offered: DataFrame, tiles: range, rule: PassageRu
     right = offered.withColumn("source_tile", F.pmod(spread, "source_tiles"))
     right = join_totals(right.where(F.col("source_tile").between(tiles.start, tiles.stop - 1)), demand, "key")
     right = right.withColumn("asking_tile", F.explode(F.sequence(F.lit(0), F.col("asking_tiles") - 1)))
-    rows = left.unionByName(right).withColumn("tile", F.xxhash64("key", "asking_tile", "source_tile"))
+    return left.unionByName(right).withColumn("tile", F.xxhash64("key", "asking_tile", "source_tile"))
+
+
+def _search(rows: DataFrame, rule: PassageRule) -> DataFrame:
     bucket = F.pmod("tile", F.lit(bucket_count(rows.sparkSession, rows.count(), RUNS_PER_BUCKET)))
     rows = rows.select(bucket.alias("bucket"), "tile", "role", *RUN_ID, "count", "tokens")
     found = f"{MATCHES}, key long, position long, settled boolean"

@@ -58,7 +58,7 @@ class SlidingSets:
         members, holds = sliding_window_view(self.tokens, self.width), np.zeros(len(pairs), bool)
         for step in steps(len(pairs)):
             own, theirs = left[pairs[step]], right[pairs[step]]
-            union = distinct_counts(np.hstack([members[own], members[theirs]]))
+            union = _distinct_counts(np.hstack([members[own], members[theirs]]))
             holds[step] = (self.sizes[own] + self.sizes[theirs] - union) / union >= similarity
         return pairs[holds]
 
@@ -86,6 +86,6 @@ def steps(count: int) -> list[slice]:
     return [slice(first, min(first + SETS_PER_STEP, count)) for first in range(0, count, SETS_PER_STEP)]
 
 
-def distinct_counts(rows: np.ndarray) -> np.ndarray:
+def _distinct_counts(rows: np.ndarray) -> np.ndarray:
     ordered = np.sort(rows, axis=1)
     return 1 + np.count_nonzero(ordered[:, 1:] != ordered[:, :-1], axis=1)
