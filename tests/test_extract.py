@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 import pytest
@@ -10,7 +11,7 @@ from tests.builders import item, march, recording
 from tests.compare import bag
 from tierline.plans import extract, refresh
 from tierline.sources import paging
-from tierline.sources.api import LiveApi, RateLimit, plan_runs
+from tierline.sources.api import LiveApi, RateLimit, RecordedApi, fetch_once, plan_runs
 
 A, B = "https://a.example/", "https://b.example"
 
@@ -70,6 +71,43 @@ def test_the_live_client_runs_in_tasks_and_keeps_the_key_out_of_the_plan(spark,
     assert "made-up" not in api.fetch(plan_runs(spark, A, "2025-03-01"), "made-up")._jdf.queryExecution().toString()
 
 
+@pytest.mark.parametrize(("pages_per_leg", "asked_again"), [(1, [5]), (3, [3, 4, 5])])
+def test_a_run_that_is_lost_goes_on_from_its_saved_cursor(zone, tmp_path, pages_per_leg, asked_again):
+    requests, outage = tmp_path / "requests", tmp_path / "outage"
+
+    def eight_pages(request):
+        page = int(request.params.get("page_token", 0))
+        with requests.open("a") as log:
+            print(page, file=log)
+        if page == 5 and not outage.exists():
+            outage.touch()
+            raise RuntimeError("The task is lost")
+        body = json.dumps({"items": [{"event_id": str(page)}], "next_page_token": page + 1 if page < 7 else None})
+        return paging.Answer(200, paging.read_page(body), {"body": body})
+
+    api = LiveApi(transport=eight_pages, sleep=False, pages_per_leg=pages_per_leg)
+    with pytest.raises(Exception, match="The task is lost"):
+        extract.extract(api, zone, A, march(1), "made-up")
+    assert zone.dates() == []
+    result = extract.extract(api, zone, A, march(1), "made-up")
+    assert list(map(int, requests.read_text().split())) == [*range(6), *asked_again, 6, 7]
+    assert landed_ids(zone) == list("01234567")
+    assert bag(result.outcomes.select("outcome", "requests", "pages")) == [("ok", 8, 8)]
+
+    requests.write_text("")
+    extract.extract(replace(api, pages_per_leg=8), zone, A, march(1), "made-up")
+    assert list(map(int, requests.read_text().split())) == list(range(8))
+
+
+def test_pausing_after_every_page_changes_no_page_outcome_or_counter(spark, awkward_dir, tmp_path):
+    api = RecordedApi(spark.read.parquet(f"{awkward_dir}/api_responses.parquet"))
+    whole, paused = (
+        bag(fetch_once(replace(api, pages_per_leg=pages), api.runs(), "made-up", f"{tmp_path}/{pages}"))
+        for pages in (100, 1)
+    )
+    assert whole == paused and any("token_loop" in row for row in paused)
+
+
 def test_a_backfill_fetches_only_what_has_not_landed(spark, zone, lake):
     runs = plan_runs(spark, A, ["2025-03-01", "2025-03-02"])
     extract.backfill(recording(spark, {(A, 1): [item("1")], (A, 2): 401}), zone, runs, "made-up", lake.log)

@@ -1,7 +1,10 @@
 """Extraction: from the API to JSON Lines in the raw zone."""
 
 import logging
-from collections.abc import Iterable
+import time
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,14 +17,19 @@ from tierline.operators.pages import Lineage, stamped_items
 from tierline.plans.layers import Dates
 from tierline.plans.runlog import RunLog
 from tierline.plans.scope import Scope
-from tierline.runtime import checkpointed, staging_folder
+from tierline.runtime import checkpointed
 from tierline.schema import ENDPOINT
-from tierline.sources.api import EventsApi, fetch_once, outcomes_of, pages_of, plan_runs
+from tierline.sources import files
+from tierline.sources.api import RUN_KEYS, EventsApi, fetch_once, outcomes_of, pages_of, plan_runs
 from tierline.sources.paging import ApiKey, EnvironmentKey, key_text
 from tierline.sources.raw import RawZone, endpoint_of
 
 logger = logging.getLogger(__name__)
 
+# Where an extraction keeps its pages in the raw zone until they have landed, and for how long a retry trusts them.
+FETCHING = "_fetching"
+RESUMABLE_SECONDS = 24 * 3_600
+
 
 class ExtractionError(RuntimeError):
     """Some runs ended without having received all their pages."""
@@ -65,11 +73,13 @@ def extract_runs(
 
     A run replaces what it landed before, and leaves other endpoints' lines for that date in
     place. A run that fails lands nothing, not even its first pages, and keeps its earlier output.
+
+    If the job itself dies, a retry of the same runs within a day goes on from their saved cursors.
     """
     if not isinstance(key, EnvironmentKey):
         key = key_text(key)
-    with staging_folder(zone.spark, "fetched") as folder:
-        fetched = fetch_once(api, runs, key, f"{folder}/pages")
+    with _progress_folder(zone, runs) as folder:
+        fetched = fetch_once(api, runs, key, folder)
         outcomes = checkpointed(outcomes_of(fetched))
         complete = outcomes.where(F.col("outcome") == "ok")
         landed = Scope.of_units(complete.select("dt", F.col("base_url").alias(ENDPOINT)))
@@ -102,6 +112,24 @@ def backfill(
     return [extract_runs(api, zone, wanted.where(on_dates("dt", step)), key, log) for step in steps]
 
 
+@contextmanager
+def _progress_folder(zone: RawZone, runs: DataFrame) -> Iterator[str]:
+    """The folder in which a recent job was fetching exactly these runs when it died, or else a new one."""
+    spark, parent = zone.spark, f"{zone.path}/{FETCHING}"
+    digest = runs.agg(F.hex(F.bit_xor(F.xxhash64(*RUN_KEYS)))).first()[0]
+    attempts = files.matching(spark, parent, f"{digest}-*")
+    recent = (f"{parent}/{name}" for name in attempts if time.time() - int(name.split("-")[1]) < RESUMABLE_SECONDS)
+    inherited = next((folder for folder in recent if not files.exists(spark, f"{folder}/closed")), None)
+    if inherited:
+        yield inherited
+        files.publish_text(spark, f"{inherited}/closed", "")
+        logger.warning("Finished an interrupted extraction; %s is no longer needed", inherited)
+    else:
+        folder = f"{parent}/{digest}-{int(time.time())}-{uuid.uuid4().hex}"
+        yield folder
+        files.remove_own(spark, folder)
+
+
 def _other_endpoints(zone: RawZone, dates: list[str], landed: Scope) -> DataFrame:
     """The lines that other runs have landed for the same dates."""
     lineage = json_text.object_fields(F.col("line"), {ENDPOINT: "string", "_source": "string"})

@@ -2,8 +2,10 @@
 
 A run is the extraction of one date (`dt`) from one endpoint (`base_url`). Runs are spread over
 tasks. Nothing but following the tokens happens there; items are unpacked later, in parallel.
+A long run is fetched in legs, each stored with the cursor from which the next goes on.
 """
 
+import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
@@ -20,7 +22,7 @@ from tierline.functions.reuse import evaluated_once, let
 from tierline.functions.times import iso_dates
 from tierline.operators.frames import dates_frame
 from tierline.runtime import staged
-from tierline.sources import paging
+from tierline.sources import files, paging
 from tierline.sources.paging import ApiKey, Transport
 
 cloudpickle.register_pickle_by_value(paging)
@@ -28,10 +30,13 @@ cloudpickle.register_pickle_by_value(paging)
 RUN_KEYS = ("base_url", "dt")
 FETCHED = from_arrow_schema(paging.FETCHED)
 
+# How many pages of a run a lost task can cost. Fewer mean more Spark jobs.
+PAGES_PER_LEG = 1_000
+
 
 class EventsApi(Protocol):
     def fetch(self, runs: DataFrame, key: ApiKey) -> DataFrame:
-        """Walk the runs. Every action on the result asks the API again, so store it once."""
+        """Walk one leg of each run, from its `cursor` if it has one. Every action asks the API again."""
 
 
 def plan_runs(
@@ -47,9 +52,27 @@ def plan_runs(
 
 
 def fetch_once(api: EventsApi, runs: DataFrame, key: ApiKey, folder: str) -> DataFrame:
-    """Fetch the runs into a new folder, so that later steps and retried tasks don't ask again."""
-    # A page can take a megabyte, and Spark reads thousands of a row group's rows at a time.
-    return staged(api.fetch(runs, key), folder, row_group_mb=8)
+    """Fetch the runs to their ends, leg by leg, into a folder, so that later steps don't ask again.
+
+    A leg counts once its marker names it. A lost task thus repeats only its own leg, and a call with the
+    folder of one that died goes on after the last leg stored there. Each page is returned once.
+    """
+    spark, legs = runs.sparkSession, []
+    is_paused = F.col("outcome").eqNullSafe(paging.PAUSED)
+    while not legs or not runs.isEmpty():
+        marker = f"{folder}/leg-{len(legs)}"
+        if not files.exists(spark, marker):
+            name = f"pages-{uuid.uuid4().hex}"
+            # A page can take a megabyte, and Spark reads thousands of a row group's rows at a time.
+            staged(api.fetch(runs, key), f"{folder}/{name}", row_group_mb=8)
+            files.publish_text(spark, marker, name)
+        legs.append(files.literal(f"{folder}/{files.read_text(spark, marker)}"))
+        runs = spark.read.schema(FETCHED).parquet(legs[-1]).where(is_paused).select(*RUN_KEYS, "cursor")
+    return spark.read.schema(FETCHED).parquet(*legs).where(~is_paused)
+
+
+def _with_cursor(runs: DataFrame) -> DataFrame:
+    return runs.select(*RUN_KEYS, "cursor" if "cursor" in runs.columns else F.lit(None).cast("string").alias("cursor"))
 
 
 def outcomes_of(fetched: DataFrame) -> DataFrame:
@@ -109,13 +132,13 @@ class LiveApi:
     limit: RateLimit | None = None
     transport: Transport = paging.http_get
     sleep: bool = True
+    pages_per_leg: int = PAGES_PER_LEG
 
     def fetch(self, runs: DataFrame, key: ApiKey) -> DataFrame:
         tasks, interval = _tasks_and_interval(runs, self.limit)
-        walk = partial(
-            paging.fetch_live, key=key, send=self.transport, interval=interval, sleep=self.sleep
-        )
-        return runs.select(*RUN_KEYS).repartition(tasks).mapInArrow(walk, FETCHED)
+        pace = {"interval": interval, "sleep": self.sleep, "max_pages": self.pages_per_leg}
+        walk = partial(paging.fetch_live, key=key, send=self.transport, **pace)
+        return _with_cursor(runs).repartition(tasks).mapInArrow(walk, FETCHED)
 
 
 @dataclass(frozen=True)
@@ -128,6 +151,7 @@ class RecordedApi:
 
     responses: DataFrame
     limit: RateLimit | None = None
+    pages_per_leg: int = PAGES_PER_LEG
 
     def runs(self) -> DataFrame:
         return self.responses.select(*RUN_KEYS).distinct()
@@ -139,7 +163,7 @@ class RecordedApi:
         asked = runs.select(*RUN_KEYS).distinct().join(spellings, list(RUN_KEYS), "left")
         return asked.withColumn("recorded_url", F.coalesce("recorded_url", "base_url"))
 
-    def walk(self, runs: DataFrame, key: ApiKey) -> DataFrame:
+    def walk(self, runs: DataFrame, key: ApiKey, max_pages: int | None = None) -> DataFrame:
         """Walk the runs without their bodies, so that even a huge run moves only its tokens."""
         tasks, interval = _tasks_and_interval(runs, self.limit)
         summaries = (
@@ -149,13 +173,13 @@ class RecordedApi:
             .select(*RUN_KEYS, "response_id", "page_token", "status", "page.next_token", "page.items")
         )
         return (
-            summaries.unionByName(runs.select(*RUN_KEYS), allowMissingColumns=True)
+            summaries.unionByName(_with_cursor(runs), allowMissingColumns=True)
             .repartition(tasks, *RUN_KEYS)
             .sortWithinPartitions(*RUN_KEYS, F.asc_nulls_first("response_id"))
-            .mapInArrow(partial(paging.fetch_recorded, key=key, interval=interval), FETCHED)
+            .mapInArrow(partial(paging.fetch_recorded, key=key, interval=interval, max_pages=max_pages), FETCHED)
         )
 
     def fetch(self, runs: DataFrame, key: ApiKey) -> DataFrame:
         bodies = self.responses.select("response_id", "body")
-        walked = self.walk(runs, key).drop("body")
+        walked = self.walk(runs, key, self.pages_per_leg).drop("body")
         return walked.join(bodies, "response_id", "left").select(FETCHED.names)

@@ -1,10 +1,12 @@
 """The part of an extraction that runs inside a Spark task: following one run's page tokens.
 
-Each page names the next, so a run can't be split. A task keeps only the tokens it has seen and
-hands every page on as it arrives. This module imports nothing from the package, because it is
-sent to the executors along with the tasks.
+Each page names the next, so a run can't be split, but it can be paused: a task that has fetched its share
+of pages hands on a cursor, from which another goes on. A task keeps only digests of the tokens it has seen,
+and hands every page on as it arrives. This module imports nothing from the package, because it is sent to the
+executors along with the tasks.
 """
 
+import hashlib
 import json
 import os
 import time
@@ -12,7 +14,7 @@ import urllib.error
 import urllib.parse
 import urllib.request
 from collections import defaultdict, deque
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from http.client import HTTPException
 from itertools import groupby
 from typing import Any, NamedTuple
@@ -33,7 +35,10 @@ OUTPUT_BATCH_CHARACTERS = 4 << 20
 
 RUN_COUNTERS = ("requests", "transient_answers", "pages", "items")
 
-# One row for each page that a run received, and then one with the run's outcome.
+# The outcome of a run that has more pages than one task fetches.
+PAUSED = "paused"
+
+# One row for each page that a run received, and then one with the run's outcome and, if it is paused, its cursor.
 FETCHED = pa.schema(
     [
         ("base_url", pa.string()),
@@ -44,6 +49,7 @@ FETCHED = pa.schema(
         ("outcome", pa.string()),
         *((name, pa.int64()) for name in RUN_COUNTERS),
         ("waited_seconds", pa.float64()),
+        ("cursor", pa.string()),
     ]
 )
 
@@ -69,6 +75,15 @@ class Answer(NamedTuple):
     content: Record | None = None
 
 
+class Cursor(NamedTuple):
+    """How far a run has got: the next `token`, digests of those it has `requested`, and its counters."""
+
+    token: str | None = None
+    requested: Sequence[str] = ()
+    counts: Sequence[int] = (0,) * len(RUN_COUNTERS)
+    waited_seconds: float = 0.0
+
+
 Transport = Callable[[Request], Answer | None]
 
 
@@ -182,16 +197,19 @@ def _ask(request: Request, send: Transport, pacer: Pacer, counts: dict[str, int]
     return "retries_exhausted"
 
 
-def walk_run(run: Record, key: ApiKey, send: Transport, pacer: Pacer) -> Iterator[Record]:
-    """Yield the pages of the run with this `base_url` and `dt`, and then how it ended."""
+def walk_run(run: Record, key: ApiKey, send: Transport, pacer: Pacer, max_pages: int | None = None) -> Iterator[Record]:
+    """Yield the pages of the run with this `base_url` and `dt`, from its `cursor` if it has one, and then how it ended.
+
+    After `max_pages`, it ends as paused. Counters and loop detection carry over, as if there had been no pause.
+    """
     identity = {"base_url": run["base_url"], "dt": run["dt"]}
     url = run["base_url"].rstrip("/") + "/events"
     headers = {"Authorization": f"Bearer {key_text(key)}"}
-    counts = dict.fromkeys(RUN_COUNTERS, 0)
-    waited_before = pacer.waited
-    cursor, requested, outcome = {}, set(), None
+    start = Cursor(*json.loads(run.get("cursor") or "[]"))
+    token, requested, counts = start.token, set(start.requested), dict(zip(RUN_COUNTERS, start.counts))
+    first_page, waited_before, outcome = counts["pages"], pacer.waited - start.waited_seconds, None
     while outcome is None:
-        params = {"date": run["dt"].isoformat(), "limit": PAGE_SIZE, **cursor}
+        params = {"date": run["dt"].isoformat(), "limit": PAGE_SIZE, **({"page_token": token} if token else {})}
         answer = _ask(Request(url, headers, params), send, pacer, counts)
         if isinstance(answer, str):
             outcome = answer
@@ -200,11 +218,20 @@ def walk_run(run: Record, key: ApiKey, send: Transport, pacer: Pacer) -> Iterato
         counts["pages"] += 1
         counts["items"] += answer.page.items
         token = answer.page.next_token
-        if token is None or token in requested:
-            outcome = "ok" if token is None else "token_loop"
-        requested.add(token)
-        cursor = {"page_token": token}
-    yield {**identity, "outcome": outcome, **counts, "waited_seconds": pacer.waited - waited_before}
+        if token is None:
+            outcome = "ok"
+        elif _digest(token) in requested:
+            outcome = "token_loop"
+        else:
+            requested.add(_digest(token))
+            outcome = PAUSED if counts["pages"] - first_page == max_pages else None
+    reached = Cursor(token, sorted(requested), list(counts.values()), pacer.waited - waited_before)
+    cursor = json.dumps(reached) if outcome == PAUSED else None
+    yield {**identity, "outcome": outcome, **counts, "waited_seconds": reached.waited_seconds, "cursor": cursor}
+
+
+def _digest(token: str) -> str:
+    return hashlib.blake2b(token.encode(errors="surrogatepass"), digest_size=10).hexdigest()
 
 
 def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[Record]:
@@ -224,15 +251,15 @@ def _batches(records: Iterable[Record]) -> Iterator[pa.RecordBatch]:
 
 
 def fetch_live(
-    runs: Iterable[pa.RecordBatch], key: ApiKey, send: Transport, interval: float, sleep: bool
+    runs: Iterable[pa.RecordBatch], key: ApiKey, send: Transport, interval: float, sleep: bool, max_pages: int | None
 ) -> Iterator[pa.RecordBatch]:
     """Walk a task's runs one after the other."""
     pacer = Pacer(interval, sleep)
-    return _batches(row for run in _records(runs) for row in walk_run(run, key, send, pacer))
+    return _batches(row for run in _records(runs) for row in walk_run(run, key, send, pacer, max_pages))
 
 
 def fetch_recorded(
-    recording: Iterable[pa.RecordBatch], key: ApiKey, interval: float
+    recording: Iterable[pa.RecordBatch], key: ApiKey, interval: float, max_pages: int | None
 ) -> Iterator[pa.RecordBatch]:
     """Walk runs against their recorded answers, which are sorted by run and `response_id`.
 
@@ -245,6 +272,6 @@ def fetch_recorded(
             run = next(rows)
             if run["response_id"] is None:
                 answers = (row for row in rows if row["response_id"] is not None)
-                yield from walk_run(run, key, Replay(answers), pacer)
+                yield from walk_run(run, key, Replay(answers), pacer, max_pages)
 
     return _batches(walk_all())
