@@ -2,8 +2,6 @@
 
 from collections.abc import Iterable
 from datetime import date, timedelta
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -108,13 +106,13 @@ def runs_of_days(days: Iterable[str]) -> list[tuple[str, str]]:
 
 
 def on_utc_days(ts: str, days: Iterable[str]) -> Column:
-    """Whether a time falls on one of some UTC days, as ranges by which Parquet can skip row groups."""
-    ranges = (
-        (F.col(ts) >= utc_midnight(date_literal(first)))
-        & (F.col(ts) < shifted(utc_midnight(date_literal(last)), timedelta(days=1)))
-        for first, last in runs_of_days(days)
-    )
-    return reduce(or_, ranges, F.lit(False))
+    """Whether a time falls on one of some UTC days: a range by which Parquet can skip row groups, and a set lookup."""
+    numbers = sorted((date.fromisoformat(day) - date(1970, 1, 1)).days for day in days)
+    if not numbers:
+        return F.lit(False)
+    start, end = (F.timestamp_seconds(F.lit(number * SECONDS_PER_DAY)) for number in (numbers[0], numbers[-1] + 1))
+    listed = F.expr(f"floor(unix_seconds({ts}) / {SECONDS_PER_DAY}) IN ({', '.join(f'{n}L' for n in numbers)})")
+    return (F.col(ts) >= start) & (F.col(ts) < end) & listed
 
 
 def shift_date(day: date | str, days: int) -> str:

@@ -36,6 +36,16 @@ def file_statistics(table: Table) -> DataFrame:
     )
 
 
+def has_large_file(target_bytes: float) -> Column:
+    """Among `file_statistics`, whether a file exceeds twice the target."""
+    return F.col("largest_bytes") > 2 * target_bytes
+
+
+def has_too_many_files(target_bytes: float) -> Column:
+    """Among `file_statistics`, whether there are more files than the bytes would fill at half the target."""
+    return F.col("file_count") > F.ceil(F.col("total_bytes") / (target_bytes / 2))
+
+
 def spread(
     rows: DataFrame, keys: Sequence[str], tasks: Mapping[tuple, int], row_hash: Column
 ) -> DataFrame:
@@ -64,12 +74,10 @@ def compact(table: Table, target_file_mb: float = DEFAULT_FILE_MB, sort_by: str
     """
     table.recover()
     target = target_file_mb * MEGABYTE
-    too_many = F.col("file_count") > F.ceil(F.col("total_bytes") / (target / 2))
-    too_large = F.col("largest_bytes") > 2 * target
     keys = table.partition_by
     rewritten = set()
     for attempt in count():
-        misfits = file_statistics(table).where(too_many | too_large).collect()
+        misfits = file_statistics(table).where(has_too_many_files(target) | has_large_file(target)).collect()
         if not misfits:
             break
         if attempt == MAX_REWRITES:

@@ -6,10 +6,14 @@ import re
 import uuid
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 logger = logging.getLogger(__name__)
 
+# File systems on which a folder's modification time changes whenever an entry comes or goes.
+TIMED_FOLDER_SCHEMES = ("file", "hdfs", "viewfs")
+
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Return Hadoop's file system and path objects for a path."""
@@ -44,11 +48,45 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     statuses = filesystem.globStatus(resolved)
     if not statuses:
         return []
-    # One call for the whole listing, since each call into the JVM costs more than a name does.
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
-    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
     depth = pattern.count("/") + 1
-    return sorted("/".join(path.split("/")[-depth:]) for path in listing.split("\n"))
+    return sorted("/".join(path.split("/")[-depth:]) for path in _paths(spark, statuses))
+
+
+def folder_times(spark: SparkSession, folder: str, pattern: str) -> dict[str, int] | None:
+    """When each matching subfolder last changed, from one listing. None on object stores, which don't keep that."""
+    filesystem, resolved = resolve(spark, f"{literal(folder)}/{pattern}")
+    if filesystem.getUri().getScheme() not in TIMED_FOLDER_SCHEMES:
+        return None
+    statuses = filesystem.globStatus(resolved)
+    if not statuses:
+        return {}
+    names = (path.rpartition("/")[2] for path in _paths(spark, statuses))
+    return {name: status.getModificationTime() for name, status in zip(names, statuses)}
+
+
+def _paths(spark: SparkSession, statuses: JavaObject) -> list[str]:
+    """One call for a whole listing, since each call into the JVM costs more than a name does."""
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+    return spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n").split("\n")
+
+
+def data_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of the files in a folder that readers see."""
+    filesystem, resolved = resolve(spark, f"{literal(folder)}/[^._]*")
+    return sum(status.getLen() for status in filesystem.globStatus(resolved))
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create or overwrite a small file. A crash may leave a part of it, so this is only for caches."""
+    filesystem, resolved = resolve(spark, path)
+    _write(filesystem.create(resolved, True), text)
+
+
+def _write(stream: JavaObject, text: str) -> None:
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -56,6 +94,8 @@ def read_text(spark: SparkSession, path: str) -> str:
     stream = filesystem.open(resolved)
     try:
         return bytes(stream.readAllBytes()).decode()
+    except Py4JJavaError as error:
+        raise OSError(f"{path} can't be read") from error
     finally:
         stream.close()
 
@@ -68,11 +108,7 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """
     filesystem, target = resolve(spark, path)
     _, draft = resolve(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
-    stream = filesystem.create(draft, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
+    _write(filesystem.create(draft, False), text)
     try:
         if not _claim(filesystem, draft, target):
             raise FileExistsError(path)

@@ -1,27 +1,32 @@
 """Tables that are folders of files, laid out by date."""
 
+import hashlib
 import json
 import logging
 import uuid
-from collections.abc import Collection, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierline.operators.frames import distinct_dates, empty_frame, join_null_safe, on_dates
+from tierline.operators.widening import common_schema, conformed
 from tierline.runtime import settings, staged
 from tierline.schema import Fields, ddl, quoted
-from tierline.sources import files
+from tierline.sources import files, footers, sizing
 
 logger = logging.getLogger(__name__)
 
 MEGABYTE = 1 << 20
 DEFAULT_FILE_MB = 256
 
-# Spark sizes write tasks by shuffle bytes, and events take about half as many as Parquet.
+# Where row sizes aren't measured, Spark sizes write tasks by their shuffle bytes.
 SHUFFLE_BYTES_PER_FILE_BYTE = {"parquet": 2.0, "text": 0.4}
 
 # The partition column of tables that a stream fills: the number of the micro-batch.
@@ -31,6 +36,13 @@ LOAD_ID = "load_id"
 EMPTIED_MARK = "_EMPTIED"
 JOURNAL = "_rewrites"
 
+# Where Spark's writers keep their files until they commit.
+UNCOMMITTED = "{.spark-staging-*,_temporary}"
+
+
+class MissingTableError(FileNotFoundError):
+    """A table, or a date of it, that has to be read is not there."""
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the input table `<data_dir>/<name>.parquet`."""
@@ -51,9 +63,14 @@ class Table:
     overwrite mode, and none deletes a partition's folder: all changes go through Spark's writer. A
     partition that loses its rows keeps an empty file and a mark, and is no longer listed.
 
-    `fields` is the schema of the table while it has no files. If `fixed_schema` is set, it is
-    the only schema read; otherwise files with different columns read back as one table.
-    `target_file_mb=None` writes a single file for each partition.
+    `fields` is the schema of the table while it has no files. If `fixed_schema` is set, it is the only
+    schema read. Otherwise files with different columns and types read back as one table, in which the columns
+    named in `always` are there with the types of `fields`. If `required` is set, a table that doesn't even
+    have its folder is not empty but absent, and reading it raises `MissingTableError`.
+
+    Writes return the number of rows that they wrote. `target_file_mb=None` gives a single file for each
+    partition. With `cluster_by`, files are sized by measuring the rows, and each holds one sorted range of that
+    column; that takes a pass to count each folder's rows, unless `expected_rows` has them.
     """
 
     spark: SparkSession
@@ -63,6 +80,21 @@ class Table:
     target_file_mb: float | None = DEFAULT_FILE_MB
     fixed_schema: bool = False
     format: str = "parquet"
+    always: tuple[str, ...] = ()
+    required: bool = False
+    cluster_by: str | None = None
+    expected_rows: Mapping[str, int] | None = field(default=None, repr=False)
+
+    def exists(self) -> bool:
+        return files.exists(self.spark, self.path)
+
+    def create(self) -> None:
+        """Make an absent table an empty one."""
+        files.make_folder(self.spark, self.path)
+
+    def require(self) -> None:
+        if not self.exists():
+            raise MissingTableError(f"There is no table at {self.path}")
 
     def partitions(self, **where: Collection[str]) -> list[str]:
         """List the partitions that haven't been emptied, as folders relative to the table."""
@@ -89,60 +121,77 @@ class Table:
         """List the files that readers see; unfinished writes are hidden from them."""
         return self._matching(where, "[^._]*")
 
+    def versions(self) -> dict[str, str]:
+        """For each value of the first partition column, a text that changes whenever its folder is written."""
+        times = files.folder_times(self.spark, self.path, f"{self.partition_by[0]}=*")
+        if times is not None:
+            return {name.partition("=")[2]: str(time) for name, time in times.items()}
+        digests = defaultdict(hashlib.sha1)
+        for name in self.data_files():
+            digests[first_values([name])[0]].update(name.encode())
+        return {value: digest.hexdigest() for value, digest in digests.items()}
+
+    def uncommitted(self) -> list[str]:
+        """The folders in which writers that were killed have left their files. Readers don't see those."""
+        return [f"{self.path}/{name}" for name in files.matching(self.spark, self.path, UNCOMMITTED)]
+
     def read(self, fields: Fields | None = None, **where: Collection[str]) -> DataFrame:
-        """Read the table. Naming the `fields` saves the pass over the files' footers."""
+        """Read the table, or only some `fields`, as these types whatever the files hold."""
         fields = fields or (self.fields if self.fixed_schema else None)
         if where:
-            paths = [files.literal(f"{self.path}/{folder}") for folder in self.folders(**where)]
+            paths = [f"{self.path}/{folder}" for folder in self.folders(**where)]
         else:
-            paths = [files.literal(self.path)] if self.has_folders() else []
-        if not paths:
+            paths = [self.path] if self.has_folders() else []
+        if not paths and self.required:
+            self.require()
+        if paths and self.fixed_schema:
+            return self._load(self._reader().schema(ddl(fields)), paths).selectExpr(*map(quoted, fields))
+        alike = self._by_schema(paths, where) if paths else []
+        if not alike:
             return empty_frame(self.spark, fields or self.fields)
-        reader = self.spark.read.format(self.format).options(basePath=self.path, lineSep="\n")
-        if fields:
-            rows = self._load(reader.schema(ddl(fields)), paths)
-            return rows.selectExpr(*map(quoted, fields))
-        rows = self._load(reader.option("mergeSchema", "true"), paths)
-        return rows.withColumns({name: F.col(name).cast(self.fields[name]) for name in self.partition_by})
+        typed = fields or {name: self.fields[name] for name in (*self.always, *self.partition_by)}
+        declared = StructType.fromDDL(ddl(typed))
+        schema = declared if fields else common_schema((rows.schema for rows in alike), declared)
+        return reduce(DataFrame.union, (conformed(rows, schema) for rows in alike))
 
     def file_sizes(self) -> DataFrame:
         """The partition columns and the `bytes` of every data file, without opening any."""
         columns = {name: self.fields[name] for name in self.partition_by}
         if not self.has_folders():
             return empty_frame(self.spark, {**columns, "bytes": "bigint"})
-        listing = self._load(self.spark.read.format("binaryFile"), [files.literal(self.path)])
+        listing = self._load(self.spark.read.format("binaryFile"), [self.path])
         keys = [F.col(name).cast(kind) for name, kind in columns.items()]
-        folder = F.concat_ws("/", *(F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in columns))
+        folder = sizing.folder_of(self.partition_by)
         return listing.where(~folder.isin(sorted(self.emptied()))).select(*keys, F.col("length").alias("bytes"))
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame) -> int:
         """Replace the partitions that occur in `rows`, and leave all others as they are."""
-        self.write_as_is(self._clustered(rows), "overwrite")
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows. An emptied date is overwritten instead, which takes its mark away."""
-        emptied = first_values(self.emptied()) if len(self.partition_by) == 1 else []
-        if emptied:
-            refills = on_dates(self.partition_by[0], emptied)
-            self.overwrite(rows.where(refills))
-            rows = rows.where(~refills.eqNullSafe(True))
-        self.write_as_is(self._clustered(rows), "append")
-
-    def replace(self, rows: DataFrame, **where: Collection[str]) -> None:
+        return self._write(rows, "overwrite")
+
+    def append(self, rows: DataFrame) -> int:
+        """Add rows. An emptied partition is overwritten instead, which takes its mark away."""
+        dates = {} if self.expected_rows is None else {self.partition_by[0]: first_values(self.expected_rows)}
+        emptied = self.emptied(**dates)
+        if not emptied:
+            return self._write(rows, "append")
+        refills = sizing.folder_of(self.partition_by).isin(sorted(emptied))
+        return self.overwrite(rows.where(refills)) + self._write(rows.where(~refills), "append")
+
+    def replace(self, rows: DataFrame, **where: Collection[str]) -> int:
         """Like `overwrite`, but selected partitions, by default all, lose their old rows even if they get none."""
         before = self.data_files(**where)
-        self.overwrite(rows)
+        written = self.overwrite(rows)
         if before:
             # Every write names its files anew, so a name that is still there wasn't written.
             where = {**where, self.partition_by[0]: first_values(before)}
             untouched = set(before).intersection(self.data_files(**where))
-            for folder in sorted({name.rpartition("/")[0] for name in untouched} - self.emptied(**where)):
-                self.write_empty(folder)
+            self.write_empty(*sorted({name.rpartition("/")[0] for name in untouched} - self.emptied(**where)))
+        return written
 
-    def rewrite(self, rows: DataFrame, **where: Collection[str]) -> None:
+    def rewrite(self, rows: DataFrame, **where: Collection[str]) -> int:
         """Like `replace`, for rows that were read from this table and so may have no other copy."""
         with self.journaled(rows, **where) as saved:
-            self.replace(saved, **where)
+            return self.replace(saved, **where)
 
     @contextmanager
     def journaled(self, rows: DataFrame, **where: Collection[str]) -> Iterator[DataFrame]:
@@ -162,18 +211,24 @@ class Table:
         files.remove_own(self.spark, folder)
 
     def recover(self) -> None:
-        """Finish any rewrite that was cut short. Its copy is marked as applied, and left for you to delete."""
-        entries = files.matching(self.spark, f"{self.path}/{JOURNAL}", "*/{plan,applied}")
-        for name in (entry.removesuffix("/plan") for entry in entries if entry.endswith("/plan")):
-            if f"{name}/applied" not in entries:
-                folder = f"{self.path}/{JOURNAL}/{name}"
+        """Finish any rewrite that was cut short, and retire its copy of the rows.
+
+        A copy that stayed would outlive later erasures. So once it has been applied, or if it never got a plan,
+        it is overwritten with no rows, as an emptied partition is.
+        """
+        entries = files.matching(self.spark, f"{self.path}/{JOURNAL}", "*/{rows,plan,applied,retired}")
+        for name in sorted({entry.partition("/")[0] for entry in entries}):
+            folder = f"{self.path}/{JOURNAL}/{name}"
+            if f"{name}/plan" in entries and f"{name}/applied" not in entries:
                 plan = json.loads(files.read_text(self.spark, f"{folder}/plan"))
-                rows = self.spark.read.schema(StructType.fromJson(plan["schema"])).parquet(
-                    files.literal(f"{folder}/rows")
-                )
-                replace(self, partition_by=tuple(plan["partition_by"])).replace(rows, **plan["where"])
+                reader = self.spark.read.schema(StructType.fromJson(plan["schema"]))
+                as_planned = replace(self, partition_by=tuple(plan["partition_by"]))
+                as_planned.replace(reader.parquet(files.literal(f"{folder}/rows")), **plan["where"])
                 files.publish_text(self.spark, f"{folder}/applied", "")
-                logger.warning("Finished an interrupted rewrite; %s is no longer needed", folder)
+                logger.warning("Finished an interrupted rewrite of %s", self.path)
+            if f"{name}/retired" not in entries:
+                self.spark.range(0).write.mode("overwrite").parquet(f"{folder}/rows")
+                files.publish_text(self.spark, f"{folder}/retired", "")
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], drop: Column | None = None) -> None:
         """Replace stored rows by key, rewriting only the dates that `changes` has.
@@ -190,16 +245,20 @@ class Table:
             write = self.rewrite if self.partitions(**where) else self.replace
             write(kept.unionByName(added.select(*kept.columns)), **where)
 
-    def write_empty(self, folder: str) -> None:
-        """Make a partition hold one file without rows, with the columns that it had, and mark it."""
-        path = f"{self.path}/{folder}"
-        if self.fixed_schema:
-            nothing = empty_frame(self.spark, self.fields).drop(*self.partition_by)
-        else:
-            nothing = empty_frame(self.spark, self.spark.read.format(self.format).load(files.literal(path)).schema)
-        with settings(self.spark, self._write_settings()):
+    def write_empty(self, *folders: str) -> None:
+        """Make each partition hold one file without rows, with the columns that they had, and mark it."""
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        if not paths:
+            return
+        stored = None if self.fixed_schema else self.spark.read.format(self.format).load(files.literal(paths[0])).schema
+        nothing = empty_frame(self.spark, stored or self.fields).drop(*self.partition_by)
+
+        def write(path: str) -> None:
             nothing.write.format(self.format).mode("overwrite").save(path)
-        files.publish_text(self.spark, f"{path}/{EMPTIED_MARK}", "")
+            files.publish_text(self.spark, f"{path}/{EMPTIED_MARK}", "")
+
+        with settings(self.spark, self._write_settings()), ThreadPoolExecutor(footers.JOBS_AT_ONCE) as pool:
+            list(pool.map(write, paths))
 
     def write_as_is(self, rows: DataFrame, mode: str) -> None:
         """Write without moving rows: each task makes one file for each partition it holds."""
@@ -207,11 +266,27 @@ class Table:
             writer = rows.write.format(self.format).mode(mode).partitionBy(*self.partition_by)
             writer.option("partitionOverwriteMode", "dynamic").save(self.path)
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together. Rebalancing splits a large one across tasks."""
+    def _write(self, rows: DataFrame, mode: str) -> int:
+        """The rows are counted after the shuffle, in the tasks that write them, where no retry counts twice."""
+        counted = Observation()
+        with settings(rows.sparkSession, self._write_settings()):
+            rows, max_file_rows = self._placed(rows)
+        rows = rows.observe(counted, F.count("*").alias("rows"))
+        if self.cluster_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, self.cluster_by)
+        with settings(rows.sparkSession, {"spark.sql.files.maxRecordsPerFile": max_file_rows}):
+            self.write_as_is(rows, mode)
+        # Spark drops the whole plan, the count included, when it finds that there are no rows.
+        return counted.get["rows"] if counted._jo.getRow().size() else 0
+
+    def _placed(self, rows: DataFrame) -> sizing.Placement:
+        """Bring each partition's rows together, and split a large one across tasks."""
         if self.target_file_mb is None:
-            return rows.repartition(*self.partition_by)
-        return rows.hint("rebalance", *self.partition_by)
+            return sizing.Placement(rows.repartition(*self.partition_by))
+        if self.cluster_by is None:
+            return sizing.Placement(rows.hint("rebalance", *self.partition_by))
+        counts = sizing.rows_by_folder(rows, self.partition_by) if self.expected_rows is None else self.expected_rows
+        return sizing.placed(rows, self.partition_by, self.cluster_by, self.target_file_mb * MEGABYTE, counts)
 
     def _write_settings(self) -> dict[str, object]:
         file_bytes = (self.target_file_mb or DEFAULT_FILE_MB) * MEGABYTE
@@ -221,16 +296,30 @@ class Table:
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": task_bytes,
             # Opening a file costs more than a few rows do, so small dates share out the cores too.
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": 1024,
-            "spark.sql.files.maxRecordsPerFile": 0,
             # Unlike the default, this type has statistics, so filters on times skip row groups.
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+            # Readers that don't know variants would refuse a file that declares one.
+            "spark.sql.parquet.variant.annotateLogicalType.enabled": "false",
+            "spark.sql.variant.writeShredding.enabled": "false",
         }
 
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.format(self.format).options(basePath=self.path, lineSep="\n")
+
     def _load(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
         """Load with one listing task for each core. Spark would start one for each folder."""
         tasks = self.spark.sparkContext.defaultParallelism
         with settings(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}):
-            return reader.load(paths)
+            return reader.load([files.literal(path) for path in paths])
+
+    def _by_schema(self, paths: list[str], where: dict[str, Collection[str]]) -> list[DataFrame]:
+        """The rows under some paths: as one frame if Spark can merge their files, else as one for each schema."""
+        try:
+            return footers.merged(lambda: self._load(self._reader().option("mergeSchema", "true"), paths))
+        except footers.TypeConflictError:
+            groups = footers.by_schema(self.spark, [f"{self.path}/{folder}" for folder in self.folders(**where)])
+            logger.info("%s: files of %d schemas are read with wider types", self.path, len(groups))
+            return [self._load(self._reader().schema(schema), alike) for schema, alike in groups.items()]
 
     def _matching(self, where: dict[str, Collection[str]], *below: str) -> list[str]:
         unknown = set(where).difference(self.partition_by)
