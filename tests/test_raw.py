@@ -1,4 +1,3 @@
-import json
 from dataclasses import replace
 
 import pyarrow as pa
@@ -51,7 +50,7 @@ def test_new_fields_are_carried_and_can_be_declared_later(zone, lake):
         bronze_job(zone.with_inferred_fields([day], stored=lake.bronze.read().schema), lake, day)
 
     rows = {row.event_id: row for row in lake.bronze.read().collect()}
-    assert json.loads(rows["a"]["_extra"]) == {"consent": True, "offer": {"id": 1}}
+    assert rows["a"]["_extra"].toPython() == {"consent": True, "offer": {"id": 1}}
     assert rows["b"]["_extra"] is None
     assert [rows[name].consent for name in "abcd"] == [None, None, False, True]
     assert rows["c"]["utm.source"]["sent by"] == "mail"

@@ -5,6 +5,7 @@ next one glued on would pass for an event. Text is therefore parsed inside an ar
 a mark. The mark is the second and last element only if the text was exactly one value.
 """
 
+import re
 import uuid
 from collections.abc import Callable
 
@@ -24,6 +25,18 @@ END_MARK = f"_end_{uuid.uuid4().hex}"
 # What `tagged_members` puts at the start of every string.
 STRING_TAG = "s"
 
+# The Spark types that each JSON type stands for, other than a string, and how a value of each JSON type can begin.
+SPARK_TYPES = {
+    "object": ("struct", "map"),
+    "array": ("array",),
+    "boolean": ("boolean",),
+    "number": ("tinyint", "smallint", "int", "bigint", "long", "float", "double", "decimal"),
+}
+FIRST_CHARACTERS = {"object": "{", "array": r"\[", "boolean": "tf", "number": r"\-0-9", "string": '"'}
+
+# An escape that could spell a letter of a field's name.
+ESCAPED_ASCII = r"\\u00[2-7]"
+
 # Options for writing JSON. By default, Spark cuts times to milliseconds.
 EXACT_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
@@ -88,6 +101,26 @@ def is_lossy(text: Column, value: Column, kind: str) -> Column:
     return text.isNotNull() & value.isNull()
 
 
+def retyped_fields(text: Column, fields: Fields) -> Column:
+    """The names of the fields whose JSON type in an object is not the one that stands for their Spark type.
+
+    Typed columns can't show that, as `5` and `"5"` read alike. A search of the text spares usual objects a parse.
+    """
+    usual = {name: _usual_json_type(kind) for name, kind in fields.items()}
+    surprises = [rf'{re.escape(name)}"\s*+:\s*+[^n{FIRST_CHARACTERS[kind]}]' for name, kind in usual.items()]
+    may_be_retyped = text.rlike(f'"(?:{"|".join(surprises)})|{ESCAPED_ASCII}') | F.lit(not "".join(usual).isascii())
+    usual_type = F.map_from_arrays(F.lit(list(usual)), F.lit(list(usual.values())))
+
+    def is_retyped(member: Column) -> Column:
+        return (member["json_type"] != "null") & (member["json_type"] != F.try_element_at(usual_type, member["field"]))
+
+    return F.coalesce(F.when(may_be_retyped, F.filter(field_types(text), is_retyped)["field"]), F.array())
+
+
+def _usual_json_type(kind: str) -> str:
+    return next((name for name, kinds in SPARK_TYPES.items() if kind.lower().startswith(kinds)), "string")
+
+
 def unquoted(text: Column, name: str, convert: Callable[[Column], Column]) -> Column:
     """Convert the text of an object's field, such as a number's digits; null if it is a string."""
     value = object_fields(text, {name: "variant"})[name]

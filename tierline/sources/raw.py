@@ -14,6 +14,7 @@ from tierline.functions import json_text
 from tierline.functions.reuse import evaluated_once
 from tierline.functions.times import epoch_as_iso_text
 from tierline.operators.frames import distinct_dates, on_dates
+from tierline.operators.widening import object_variant
 from tierline.schema import (
     ENDPOINT,
     EVENT_FIELDS,
@@ -30,9 +31,12 @@ logger = logging.getLogger(__name__)
 
 LINE_FIELDS = {"value": "string", "dt": "date"}
 
-# The column with the fields of a line that nobody declared or that don't fit their type, as one JSON object.
+# The variant column with the fields of a line that nobody declared or that their columns can't reproduce.
 UNDECLARED = "_extra"
 
+# Whether a line named its endpoint, which is otherwise derived from its source.
+HAS_ENDPOINT = "_has_endpoint"
+
 
 class MissingBatchError(FileNotFoundError):
     """A batch was asked for that has not been delivered."""
@@ -65,15 +69,12 @@ def parse_lines(lines: DataFrame, optional_fields: Fields, epoch_times: bool = T
     gives a row of nulls with its text in `corrupt_line`. The two times stay text; with
     `epoch_times`, one that was sent as a number of seconds is written out as ISO-8601.
 
-    No field is lost: `_extra` has the original JSON of the undeclared ones, and of any declared one
-    whose typed value doesn't hold all of it.
+    No field is lost. The variant `_extra` has the undeclared ones as they were delivered, and any declared one
+    whose typed value doesn't hold all of it or, outside the core fields, had another JSON type. A variant can't
+    hold an object that repeats a name, so there it is a string with the JSON text.
     """
-    declared = {
-        **EVENT_FIELDS,
-        **dict.fromkeys(TIME_FIELDS, "string"),
-        **optional_fields,
-        **dict.fromkeys((*LINEAGE_FIELDS, ENDPOINT), "string"),
-    }
+    open_fields = {**optional_fields, **dict.fromkeys((*LINEAGE_FIELDS, ENDPOINT), "string")}
+    declared = {**EVENT_FIELDS, **dict.fromkeys(TIME_FIELDS, "string"), **open_fields}
     line, members, names = F.col("line"), F.col("_members"), F.col("_names")
     texts = {name: json_text.last_value(members, names, name) for name in declared}
     for name in TIME_FIELDS:
@@ -96,16 +97,29 @@ def parse_lines(lines: DataFrame, optional_fields: Fields, epoch_times: bool = T
         .withColumn("_names", F.reverse(F.map_keys(members)))
         .withColumns({original: texts[name] for name, original in originals.items()})
         .withColumns({name: json_text.typed(F.col(originals[name]), kind) for name, kind in converted.items()})
-        .withColumn("_lossy", F.array_compact(F.array(*lossy)))
+        .withColumn("_lossy", F.concat(F.array_compact(F.array(*lossy)), json_text.retyped_fields(line, open_fields)))
+        .withColumn("_others", others)
         .select(
             *(F.col(quoted(name)) if name in converted else texts[name].alias(name) for name in declared),
-            others.alias(UNDECLARED),
+            object_variant(F.col("_others")).alias(UNDECLARED),
+            json_text.last_value(members, names, ENDPOINT).isNotNull().alias(HAS_ENDPOINT),
             *carried,
             F.when(members.isNull(), line).alias("corrupt_line"),
         )
     )
 
 
+def open_fields_json(optional_fields: Iterable[str] = OPTIONAL_FIELDS) -> Column:
+    """All that a parsed line had outside its core fields, with the delivered types, as the text of one JSON object.
+
+    A name that both a typed column and `_extra` have comes last from `_extra`, and so counts.
+    """
+    endpoint = F.when(F.col(HAS_ENDPOINT), F.col(ENDPOINT)).alias(ENDPOINT)
+    objects = F.to_json(F.struct(*map(quoted, optional_fields), *LINEAGE_FIELDS, endpoint)), F.col(UNDECLARED)
+    members = (F.regexp_replace(each.cast("string"), r"\A\s*\{\s*|\}\s*\z", "") for each in objects)
+    return F.concat(F.lit("{"), F.concat_ws(",", *(F.nullif(each, F.lit("")) for each in members)), F.lit("}"))
+
+
 def endpoint_of(endpoint: Column, source: Column) -> Column:
     """The endpoint that a line came from. Other extractors only record the URL they called, as `_source`."""
     return F.coalesce(endpoint, F.regexp_replace(source, r"/events\z", ""))
@@ -121,7 +135,8 @@ def as_lines(events: DataFrame) -> DataFrame:
 class RawZone:
     """JSON Lines files in one folder for each batch.
 
-    `optional_fields` are read as typed columns. Any other field is carried in `_extra`.
+    `optional_fields` are read as typed columns. Any other field is carried in the variant `_extra`, from which
+    `try_variant_get(_extra, '$.device.os', 'string')` reads it.
     """
 
     spark: SparkSession
@@ -142,7 +157,12 @@ class RawZone:
         )
 
     def dates(self, among: Sequence[str] | None = None) -> list[str]:
-        """List the batches with a file that Spark can see; it skips names like `.jsonl`."""
+        """List the batches with a file that Spark can see; it skips names like `.jsonl`.
+
+        Asking for all batches of a zone that doesn't exist is an error.
+        """
+        if among is None and not self.table.exists():
+            raise MissingBatchError(f"There is no raw zone at {self.path}")
         found = self.table.data_files(**({} if among is None else {"dt": among}))
         dates = {name.partition("/")[0].removeprefix("dt=") for name in found}
         for day in sorted(set(first_values(self.table.folders())) - dates) if among is None else ():
@@ -186,7 +206,7 @@ class RawZone:
         folders = [files.literal(f"{self.path}/dt={day}") for day in self.dates(dates)]
         found = self.spark.read.json(folders).schema if folders else []
         taken = {*EVENT_FIELDS, *LINEAGE_FIELDS, ENDPOINT, UNDECLARED, "dt", "event_date", "line", "corrupt_line"}
-        taken.update((*self.optional_fields, self.spark.conf.get("spark.sql.columnNameOfCorruptRecord")))
+        taken.update((HAS_ENDPOINT, *self.optional_fields, self.spark.conf.get("spark.sql.columnNameOfCorruptRecord")))
         types = {column.name: column.dataType for column in (*found, *(stored or ()))}
         inferred = {
             name: StructType().add("x", kind).toDDL().removeprefix("x ")

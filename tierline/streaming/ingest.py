@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tierline.functions.events import any_null
 from tierline.functions.times import SECONDS_PER_DAY, utc_midnight
+from tierline.operators.dedupe import orderable_row, variants_of
 from tierline.operators.layers import to_bronze
 from tierline.runtime import cached
 from tierline.schema import CORE_FIELDS, OPTIONAL_FIELDS, STORED_FIELDS, Fields, quoted
@@ -65,7 +66,7 @@ def drop_resent(events: DataFrame, days: int = 7) -> DataFrame:
     """
     block_seconds = (days + 1) * SECONDS_PER_DAY
     in_block = F.unix_seconds("blocks.end") - F.unix_seconds(utc_midnight("dt")) <= block_seconds
-    arrival = F.struct("dt", "_trigger", F.struct(*map(quoted, events.columns)).alias("event"))
+    arrival = F.struct("dt", "_trigger", orderable_row(events).alias("event"))
     return (
         events.withColumns({"_arrived": utc_midnight("dt"), "_trigger": F.current_timestamp()})
         .withWatermark("_arrived", "0 seconds")
@@ -76,6 +77,7 @@ def drop_resent(events: DataFrame, days: int = 7) -> DataFrame:
         .where(F.col("first._trigger") == F.current_timestamp())
         .where(F.isnull("before") | (F.datediff("first.dt", "before") > days))
         .select("first.event.*")
+        .withColumns(variants_of(events))
     )
 
 
