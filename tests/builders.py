@@ -1,14 +1,18 @@
 """Small inputs for tests. All events, users and keys in the tests are made up."""
 
 import json
+import shutil
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tierline.plans import refresh
+from tierline.plans.lake import Lake
 from tierline.sources.api import RecordedApi
-from tierline.sources.raw import RawZone
+from tierline.sources.raw import RawFrame, RawZone
+from tierline.sources.tables import Table
 
 TIMESTAMP = pa.timestamp("us", tz="UTC")
 DEVICE = pa.struct([("id", pa.string()), ("app_version", pa.string()), ("tags", pa.list_(pa.string()))])
@@ -100,3 +104,23 @@ def write_batch(zone: RawZone, day: int, lines: list[dict | str], name: str = "e
 def files_under(path: str) -> set[str]:
     """The data files of a table. Every write names its files anew, so equal sets mean no write."""
     return {str(file.relative_to(path)) for file in Path(path).rglob("part-*")}
+
+
+def load(lake: Lake, batches: dict[int, list[dict]]) -> None:
+    """Take batches, by their day of March, to gold."""
+    days = [str(march(day)) for day in batches]
+    refresh.incremental_refresh(RawFrame(raw_frame(lake.spark, batches), days), lake, days)
+
+
+def lose(day: int, *paths: str) -> None:
+    """Delete a date from some tables of a test, as a careless hand or a storage rule would."""
+    for path in paths:
+        shutil.rmtree(f"{path}/event_date={march(day)}")
+
+
+def events_by_day(lake: Lake) -> dict[int, int]:
+    return {day.day: events for day, events in lake.gold.read().groupBy("event_date").sum("events").collect()}
+
+
+def ids(table: Table) -> list[str]:
+    return sorted(row.event_id for row in table.read({"event_id": "string"}).collect())

@@ -1,13 +1,22 @@
 import os
+import sys
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward_tables
-from tierline.plans.lake import Lake
+from tierline.plans.lake import BY_BATCH, BY_DAY, Lake
 from tierline.sources.raw import RawZone
 
+# Tests run many tiny jobs, which never repay the optimising compiler, and start a process for each file they write.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseSerialGC",
+    "-Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else "",
+)
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -19,6 +28,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "3g")
+        .config("spark.driver.extraJavaOptions", " ".join(JVM_OPTIONS))
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .getOrCreate()
@@ -47,6 +57,11 @@ def lake(spark, tmp_path) -> Lake:
     return Lake.under(spark, str(tmp_path / "lake"))
 
 
+@pytest.fixture(params=[BY_DAY, BY_BATCH], ids=["by day", "by batch"])
+def any_lake(spark, tmp_path, request) -> Lake:
+    return Lake.under(spark, str(tmp_path / "lake"), event_layout=request.param)
+
+
 @pytest.fixture
 def zone(spark, tmp_path) -> RawZone:
     return RawZone(spark, str(tmp_path / "raw"))

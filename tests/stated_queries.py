@@ -39,6 +39,7 @@ STATED_QUERIES = [
     (loads.refresh_with_quarantine, loads.GOLD_OF_VALID_EVENTS_SQL),
     (loads.atomic_layer_publish, loads.RELEASED_DAYS_SQL),
     (loads.adopt_existing_layers, loads.ADOPTED_GOLD_SQL),
+    (loads.load_after_expiry, loads.GOLD_UNDER_RETENTION_SQL),
     (storage.expire_old_events, storage.EXPIRY_SQL),
     (storage.scan_parquet, storage.STORED_BRONZE_SQL),
     (storage.scan_parquet_date, storage.STORED_BRONZE_SQL),

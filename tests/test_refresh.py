@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import at, files_under, frame, item, march, raw_frame, stored_event, write_batch
+from tests.builders import at, events_by_day, files_under, frame, item, march, raw_frame, stored_event, write_batch
 from tests.compare import assert_same_rows, bag
 from tierline.operators.quality import DataQualityError
 from tierline.plans import layers, quarantine, refresh
@@ -44,10 +44,6 @@ def all_files(lake) -> list[set[str]]:
     return [files_under(table.path) for table in (lake.bronze, lake.silver, lake.gold)]
 
 
-def events_by_day(lake) -> dict:
-    return {day.day: events for day, events in lake.gold.read().groupBy("event_date").sum("events").collect()}
-
-
 def test_full_refresh_and_what_a_failed_gate_leaves(two_batches, lake):
     assert [result.rows for result in refresh.full_refresh(two_batches, lake)] == [9, 9, 5]
     assert_same_rows(lake.gold.read(), GOLD)

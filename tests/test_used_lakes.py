@@ -8,7 +8,20 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import at, files_under, frame, item, march, raw_frame, recording, stored_event, write_batch
+from tests.builders import (
+    at,
+    events_by_day,
+    files_under,
+    frame,
+    ids,
+    item,
+    load,
+    march,
+    raw_frame,
+    recording,
+    stored_event,
+    write_batch,
+)
 from tests.compare import assert_same_rows, bag
 from tierline import cli
 from tierline.plans import compaction, layers, maintenance, refresh
@@ -22,18 +35,6 @@ from tierline.sources.tables import Table
 A = "https://a.example"
 
 
-def load(spark, lake, batches: dict[int, list[dict]]) -> None:
-    refresh.incremental_refresh(RawFrame(raw_frame(spark, batches)), lake, [march(day) for day in batches])
-
-
-def events_by_day(lake) -> dict:
-    return {day.day: events for day, events in lake.gold.read().groupBy("event_date").sum("events").collect()}
-
-
-def ids(table) -> list[str]:
-    return [event_id for (event_id,) in bag(table.read().select("event_id"))]
-
-
 @pytest.mark.parametrize("layout", [BY_DAY, BY_BATCH])
 def test_a_dated_gold_run_counts_events_filed_a_month_off(spark, lake, layout):
     events = [
@@ -45,7 +46,7 @@ def test_a_dated_gold_run_counts_events_filed_a_month_off(spark, lake, layout):
     ) == 0
     assert events_by_day(lake) == {5: 2}
     assert Path(f"{lake.gold_path}_state").is_dir()
-    plan = layers.silver_on_days(lake, ["2025-03-05"])._jdf.queryExecution().executedPlan().toString()
+    plan = lake.silver.on_days(["2025-03-05"])._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(event_ts" in plan
 
 
@@ -59,32 +60,31 @@ def test_a_table_with_both_layouts_is_an_error(spark, lake):
 def test_gold_survives_lost_and_stale_subtotals(spark, lake, tmp_path):
     elsewhere = replace(lake, state_path=str(tmp_path / "other state"))
     load(
-        spark,
         lake,
         {1: [item(name) for name in "abc"], 2: [item("refused"), item("by gold", 2, platform=None)], 3: [item("d", 3)]},
     )
-    load(spark, elsewhere, {4: [item("late")], 3: [item("d", 4)]})
+    load(elsewhere, {4: [item("late")], 3: [item("d", 4)]})
     assert events_by_day(lake) == {1: 4, 4: 1}
-    load(spark, lake, {5: [item("later")]})
+    load(lake, {5: [item("later")]})
     assert events_by_day(lake) == {1: 5, 4: 1}
 
 
 def test_erasure_survives_lost_subtotals(spark, lake, tmp_path):
-    load(spark, lake, {1: [item("gone", user_id="asks"), item("stays")]})
+    load(lake, {1: [item("gone", user_id="asks"), item("stays")]})
     requests = spark.createDataFrame(pa.table({"user_id": ["asks"], "requested_at": [at(9)]}))
     maintenance.erase_users(replace(lake, state_path=str(tmp_path / "other state")), requests)
     assert events_by_day(lake) == {1: 1}
 
 
 def test_a_full_refresh_forgets_withdrawn_batches_and_lists_no_emptied_date(spark, lake):
-    load(spark, lake, {1: [item("moves", 2), item("withdrawn", 1)], 2: [item("stays", 2)]})
+    load(lake, {1: [item("moves", 2), item("withdrawn", 1)], 2: [item("stays", 2)]})
     refresh.full_refresh(RawFrame(raw_frame(spark, {2: [item("moves", 2), item("stays", 2)]})), lake)
     assert ids(lake.bronze) == ids(lake.silver) == ["moves", "stays"]
     assert events_by_day(lake) == {2: 2}
     assert lake.bronze.dates() == lake.silver.dates() == lake.gold.dates() == ["2025-03-02"]
     assert bag(compaction.file_statistics(lake.silver).select("event_date", "dt")) == [(march(2), march(2))]
 
-    load(spark, lake, {3: [item("late", 1)]})
+    load(lake, {3: [item("late", 1)]})
     assert events_by_day(lake) == {1: 1, 2: 2} and lake.gold.dates() == ["2025-03-01", "2025-03-02"]
 
 
@@ -111,14 +111,14 @@ def test_a_repair_that_dies_is_finished_by_the_next(spark, tmp_path, monkeypatch
 
 
 def test_compaction_merges_batches_and_a_redelivery_still_replaces_its_own(spark, lake):
-    load(spark, lake, {1: [item("a")], 2: [item("b"), item("c", 2)], 3: [item("d")]})
+    load(lake, {1: [item("a")], 2: [item("b"), item("c", 2)], 3: [item("d")]})
     compaction.compact_lake(lake)
     assert len(files_under(lake.bronze_path)) == len(files_under(lake.silver_path)) == 2
 
-    load(spark, lake, {2: [item("b2"), item("e", 4)]})
+    load(lake, {2: [item("b2"), item("e", 4)]})
     assert ids(lake.bronze) == ids(lake.silver) == ["a", "b2", "d", "e"]
     before = files_under(f"{lake.silver_path}/event_date=2025-03-01")
-    load(spark, lake, {5: [item("late"), item("refills", 2)]})
+    load(lake, {5: [item("late"), item("refills", 2)]})
     assert before < files_under(f"{lake.silver_path}/event_date=2025-03-01")
     assert events_by_day(lake) == {1: 4, 2: 1, 4: 1}
     compaction.compact_lake(lake)
@@ -141,7 +141,7 @@ def test_bronze_keeps_what_does_not_fit_a_declared_type(zone, lake):
     ]
     write_batch(zone, 1, lines)
     layers.bronze_job(zone, lake)
-    assert {row.event_id: json.loads(row._extra or "null") for row in lake.bronze.read().collect()} == {
+    assert {row.event_id: row._extra and row._extra.toPython() for row in lake.bronze.read().collect()} == {
         "nested": {"device": {"id": "d", "os": "ios 17"}},
         "mistyped": {"product_id": "p-1", "device": "phone", "value": "free"},
         "fits": None,
@@ -181,14 +181,14 @@ def test_adopted_layers_take_late_events_but_not_into_a_day_they_left_out(spark,
     by_day.bronze.overwrite(frame(spark, [stored_event("a", at(1)), stored_event("bad", at(2), country="fr")]))
     layers.silver_job(by_day, [march(1), march(2)])
     layers.gold_job(by_day)
-    load(spark, lake, {5: [item("late", 1), item("later", 2)], 6: [item("refused", 1, platform=None)]})
+    load(lake, {5: [item("late", 1), item("later", 2)], 6: [item("refused", 1, platform=None)]})
     assert events_by_day(lake) == {1: 2}
-    load(spark, lake, {2: [item("mended", 2)]})
+    load(lake, {2: [item("mended", 2)]})
     assert events_by_day(lake) == {1: 2, 2: 2} and lake.silver.partition_by == BY_DAY
 
 
 def test_expired_days_keep_their_metrics_and_unpublished_ones_their_events(spark, lake):
-    load(spark, lake, {1: [item("old")], 2: [item("held", 2, platform=None)], 9: [item("new", 9)]})
+    load(lake, {1: [item("old")], 2: [item("held", 2, platform=None)], 9: [item("new", 9)]})
     report = maintenance.expire_events(lake, keep_days=3)
     assert bag(report.select("action", "rows_before")) == [("expired", 1), ("held", 1), ("kept", 1)]
     layers.gold_job(lake, march(1))
@@ -198,8 +198,11 @@ def test_expired_days_keep_their_metrics_and_unpublished_ones_their_events(spark
 def test_nested_and_retyped_values_come_back_from_bronze(spark, tmp_path):
     nested = item("a", _source="s", page=5, device={"os": {"v/~": [1.5, None, [True], {}]}, "id": "[7"}, none=None)
     repeated = json.dumps(item("b"))[:-1] + ', "o": {"x": 1, "x": "2"}, "O": false}'
-    lines = [json.dumps(nested), repeated, json.dumps(item("c"))]
-    table = pa.table({"line_id": [1, 2, 3], "dt": [march(1)] * 3, "line": lines})
+    lineage = item("d", _source=5, _request_id={"x": 1, "y": [True]}, _endpoint="e", product_id="7", search_text="7")
+    usual = json.dumps(item("e", product_id=8, device={"id": "1", "tags": ["t"]}), separators=(",", ":"))
+    escaped = json.dumps(item("f"))[:-1] + r', "p\u0061ge": true}'
+    lines = [json.dumps(nested), repeated, json.dumps(item("c")), json.dumps(lineage), usual, escaped]
+    table = pa.table({"line_id": range(len(lines)), "dt": [march(1)] * len(lines), "line": lines})
     pq.write_table(table, tmp_path / "raw_lines.parquet")
     expected = [
         ("a", "/_source", "string", "s", None),
@@ -209,5 +212,15 @@ def test_nested_and_retyped_values_come_back_from_bronze(spark, tmp_path):
         ("a", "/device/os/v~1~0/2/0", "boolean", "true", None),
         ("b", "/o/x", "string", "2", None),
         ("b", "/O", "boolean", "false", None),
+        ("d", "/_source", "number", None, 5.0),
+        ("d", "/_request_id/x", "number", None, 1.0),
+        ("d", "/_request_id/y/0", "boolean", "true", None),
+        ("d", "/_endpoint", "string", "e", None),
+        ("d", "/product_id", "string", "7", None),
+        ("d", "/search_text", "string", "7", None),
+        ("e", "/product_id", "number", None, 8.0),
+        ("e", "/device/id", "string", "1", None),
+        ("e", "/device/tags/0", "string", "t", None),
+        ("f", "/page", "boolean", "true", None),
     ]
     assert_same_rows(carry_nested_fields(spark, str(tmp_path)).drop("dt"), expected)

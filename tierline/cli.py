@@ -10,16 +10,16 @@ from pyspark.sql import SparkSession
 
 from tierline.functions.times import iso_dates
 from tierline.operators.quality import DataQualityError
-from tierline.plans import compaction, extract, layers, maintenance, refresh
+from tierline.plans import compaction, extract, layers, maintenance, refresh, restore
 from tierline.plans.extract import Extraction
-from tierline.plans.gates import GateResult
+from tierline.plans.gates import GateResult, RowCountError
 from tierline.plans.lake import Lake
 from tierline.plans.releases import ReleasedLake, ReleaseError
 from tierline.schema import ENDPOINT
 from tierline.sources.api import EventsApi, LiveApi, RateLimit, plan_runs
 from tierline.sources.paging import EnvironmentKey
 from tierline.sources.raw import MissingBatchError, RawZone
-from tierline.sources.tables import DEFAULT_FILE_MB
+from tierline.sources.tables import DEFAULT_FILE_MB, MissingTableError
 
 logger = logging.getLogger("tierline")
 
@@ -45,7 +45,8 @@ COMMANDS = {
     "compact": "merge the batches' files in bronze and silver to the target size",
     "repair": "move bronze and silver events to the folder of their UTC date",
     "erase": "delete the events that --requests names from the layers, and from --releases if given",
-    "expire": "delete silver events more than --keep-days older than the newest batch",
+    "expire": "delete from --layers the events more than --keep-days older than the date or the newest batch",
+    "restore": "restore the days that silver or gold have lost from the layer before",
     "publish": "release raw batches to all layers under --releases at once; without dates, every batch",
     "rollback": "make a new release with the content of release --to",
 }
@@ -56,7 +57,16 @@ NEEDED_OPTIONS = {
     "publish": ("releases",),
     "rollback": ("releases", "to"),
 }
-REFUSALS = (DataQualityError, MissingBatchError, ReleaseError, extract.ExtractionError, compaction.CompactionError)
+REFUSALS = (
+    DataQualityError,
+    MissingBatchError,
+    MissingTableError,
+    ReleaseError,
+    RowCountError,
+    compaction.CompactionError,
+    extract.ExtractionError,
+    maintenance.LeftoverFilesError,
+)
 
 
 def date_range(text: str) -> list[date]:
@@ -101,7 +111,9 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     parser.add_argument("--requests-per-second", type=float, help="the API's rate limit")
     parser.add_argument("--key-on-executors", action="store_true", help="read $EVENTS_API_KEY there, not here")
     parser.add_argument("--requests", metavar="PATH", help="a Parquet table of user_id and requested_at")
-    parser.add_argument("--keep-days", type=whole_number, help="the retention period of silver")
+    parser.add_argument("--keep-days", type=whole_number, help="the retention period")
+    parser.add_argument("--layers", nargs="+", choices=("bronze", "silver"), default=["silver"], help="to expire")
+    parser.add_argument("--trust-input", action="store_true", help="let silver or gold shrink to incomplete input")
     parser.add_argument(
         "--releases",
         default=os.environ.get("TIERLINE_RELEASES_PATH") or None,
@@ -137,7 +149,8 @@ def _call_api(
 def _with_fields(zone: RawZone, lake: Lake, options: argparse.Namespace) -> RawZone:
     if not options.infer_fields:
         return zone
-    return zone.with_inferred_fields(options.dates and iso_dates(options.dates), lake.bronze.read().schema)
+    stored = lake.bronze.read().schema if lake.bronze.exists() else None
+    return zone.with_inferred_fields(options.dates and iso_dates(options.dates), stored)
 
 
 def _print_status(lake: Lake) -> None:
@@ -149,6 +162,12 @@ def _print_status(lake: Lake) -> None:
         print(batch.dt, batch[ENDPOINT] or "-", batch.outcome, f"at {batch.stage}", failures)
 
 
+def _restore(lake: Lake) -> None:
+    report = restore.restore_lost_days(lake).where("action != 'unchanged' OR refused_by IS NOT NULL")
+    for day in report.orderBy("event_date").collect():
+        print(day.event_date, day.action, *(["refused by", day.refused_by] if day.refused_by else []))
+
+
 def _publish(options: argparse.Namespace, zone: RawZone, released: ReleasedLake) -> GateResult:
     dates = iso_dates(options.dates) if options.dates else zone.dates()
     zone.require(dates)
@@ -163,9 +182,9 @@ def _run_job(options: argparse.Namespace, zone: RawZone, lake: Lake) -> list[Gat
         case "bronze":
             return [layers.bronze_job(zone, lake, options.dates)]
         case "silver":
-            return [layers.silver_job(lake, options.dates)]
+            return [layers.silver_job(lake, options.dates, options.trust_input)]
         case "gold":
-            return [layers.gold_job(lake, options.dates)]
+            return [layers.gold_job(lake, options.dates, trust_input=options.trust_input)]
         case "refresh" if options.dates:
             return refresh.incremental_refresh(zone, lake, options.dates)
         case "refresh":
@@ -186,9 +205,11 @@ def _run_job(options: argparse.Namespace, zone: RawZone, lake: Lake) -> list[Gat
             if released:
                 maintenance.erase_released_users(released, requests)
         case "expire":
-            days = maintenance.expire_events(lake, options.keep_days).groupBy("action").count()
-            for action, count in sorted(days.collect()):
+            days = maintenance.expire_events(lake, options.keep_days, options.layers, max(options.dates or [None]))
+            for action, count in sorted(days.groupBy("action").count().collect()):
                 print(f"{action}: {count}")
+        case "restore":
+            _restore(lake)
         case "publish":
             return [_publish(options, zone, released)]
         case "rollback":

@@ -10,6 +10,8 @@ from tierline.functions.money import sum_money
 from tierline.functions.times import parse_time, utc_date
 from tierline.schema import GOLD_KEYS, TIME_FIELDS
 
+COUNTS = ("events", "rows_with_user_id", "purchases")
+
 
 def parse_times(events: DataFrame) -> DataFrame:
     """Make timestamps of `event_ts` and `ingest_ts`. What is no time, or is missing, is null."""
@@ -72,6 +74,6 @@ def daily_metrics(silver: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def add_up_metrics(metrics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Combine daily metrics of separate batches, as if their events had been measured together."""
-    counts = [F.sum(name).alias(name) for name in ("events", "rows_with_user_id", "purchases")]
+    counts = [F.sum(name).alias(name) for name in COUNTS]
     keys = dict.fromkeys([*GOLD_KEYS, *by])
     return metrics.groupBy(*keys).agg(*counts, sum_money("revenue").alias("revenue"))

@@ -18,12 +18,22 @@ from tierline.sources.tables import Table
 logger = logging.getLogger(__name__)
 
 
+class RowCountError(RuntimeError):
+    """Rows were lost or gained between two steps that must keep all of them."""
+
+
+def reconcile(step: str, expected: int, found: int) -> None:
+    if found != expected:
+        raise RowCountError(f"{step}: expected {expected} rows, but found {found}")
+
+
 @dataclass(frozen=True)
 class GateResult:
     """What a gate decided.
 
     `verdicts` has each unit's keys, `passed`, `row_count` and `failures`. `rows` counts the rows
-    of the accepted units, and `failures` totals each check over the refused ones.
+    of the accepted units, and `failures` totals each check over the refused ones. `written` is the
+    number of rows that the write behind the gate was seen to store.
     """
 
     name: str
@@ -31,6 +41,7 @@ class GateResult:
     accepted: Scope
     rows: int
     failures: tuple[Failure, ...] = ()
+    written: int = 0
 
     def raise_if_failed(self) -> None:
         if self.failures:

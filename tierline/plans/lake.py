@@ -1,22 +1,19 @@
 """The stored layers and where they are."""
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from tierline.plans.event_layer import EventLayer, ShareTable
 from tierline.plans.runlog import RunLog
-from tierline.schema import ENDPOINT, GOLD_FIELDS, STORED_FIELDS
+from tierline.schema import EVENT_FIELDS, GOLD_FIELDS, STORED_FIELDS
 from tierline.sources import files
 from tierline.sources.tables import DEFAULT_FILE_MB, Table
 
 BY_DAY, BY_BATCH = ("event_date",), ("event_date", "dt")
 
-# Marks inside the tables, which readers skip and which therefore go wherever a table goes.
+# A mark inside bronze, which readers skip and which therefore goes wherever the table goes.
 MERGED_BATCHES_MARK = "_MERGED_BATCHES"
-EXPIRED_DAYS = "_expired"
-
-BATCH_METRICS_FIELDS = {**GOLD_FIELDS, "dt": "date", ENDPOINT: "string", "event_month": "date"}
 
 
 @dataclass(frozen=True)
@@ -28,6 +25,8 @@ class Lake:
     also be laid out by event date alone, as compaction leaves it; a new batch then adds files, and a
     redelivery rewrites the dates that held it. A table's layout is read from its folders, and
     `event_layout` only applies to a lake that has none yet.
+
+    Reading a layer that has no folder is an error. All that is under `state_path`, but for the log, is a cache.
     """
 
     spark: SparkSession
@@ -45,32 +44,22 @@ class Lake:
         return cls(spark, *(f"{root}/{place}" for place in places), **options)
 
     @property
-    def bronze(self) -> Table:
-        return self._events(self.bronze_path, self._layout(self.bronze_path))
+    def bronze(self) -> EventLayer:
+        return self._events("bronze", self.bronze_path, laid_out_like=(self.bronze_path, self.silver_path))
 
     @property
-    def silver(self) -> Table:
-        return self._events(self.silver_path, self._layout(self.silver_path) or self._layout(self.bronze_path))
+    def silver(self) -> EventLayer:
+        return self._events("silver", self.silver_path, laid_out_like=(self.silver_path, self.bronze_path))
 
     @property
     def gold(self) -> Table:
         """The daily metrics, in one file for each date."""
-        return Table(self.spark, self.gold_path, GOLD_FIELDS, target_file_mb=None, fixed_schema=True)
+        return Table(self.spark, self.gold_path, GOLD_FIELDS, target_file_mb=None, fixed_schema=True, required=True)
 
     @property
-    def batch_metrics(self) -> Table:
-        """What each published batch contributes to gold.
-
-        A day is rebuilt by adding these up, without reading that day's older events again. They
-        are only a cache: where they don't add up to gold, the day is measured from silver.
-        """
-        return Table(
-            self.spark,
-            f"{self.state_path}/batch_metrics",
-            BATCH_METRICS_FIELDS,
-            partition_by=("event_month",),
-            fixed_schema=True,
-        )
+    def batch_metrics(self) -> ShareTable:
+        """Each published batch's share of gold."""
+        return ShareTable.at(self.spark, f"{self.state_path}/batch_metrics", f"{self.state_path}/index/batch_metrics")
 
     @property
     def log(self) -> RunLog:
@@ -83,27 +72,36 @@ class Lake:
         return self.bronze.partition_by == BY_DAY and not merged
 
     def mark_merged_batches(self) -> None:
-        self._mark(f"{self.bronze_path}/{MERGED_BATCHES_MARK}")
+        mark = f"{self.bronze_path}/{MERGED_BATCHES_MARK}"
+        if not files.exists(self.spark, mark):
+            files.publish_text(self.spark, mark, "")
 
-    def expired_days(self) -> set[str]:
-        """The days whose events have left silver, so that gold can't be measured again."""
-        return set(files.matching(self.spark, f"{self.silver_path}/{EXPIRED_DAYS}", "[^.]*"))
-
-    def mark_expired(self, days: Iterable[str]) -> None:
-        for day in days:
-            self._mark(f"{self.silver_path}/{EXPIRED_DAYS}/{day}")
-
-    def _mark(self, path: str) -> None:
-        if not files.exists(self.spark, path):
-            files.publish_text(self.spark, path, "")
+    def create(self) -> "Lake":
+        """Make the absent layers empty ones."""
+        for path in (self.bronze_path, self.silver_path, self.gold_path):
+            files.make_folder(self.spark, path)
+        return self
 
     def recover(self) -> None:
         """Finish the rewrites of bronze and silver that a crash cut short."""
-        for path in (self.bronze_path, self.silver_path):
-            self._events(path, None).recover()
+        for layer in (self._events("bronze", self.bronze_path), self._events("silver", self.silver_path)):
+            layer.expired.recover()
+            layer.recover()
 
-    def _events(self, path: str, layout: tuple[str, ...] | None) -> Table:
-        return Table(self.spark, path, STORED_FIELDS, layout or self.event_layout, self.target_file_mb)
+    def _events(self, name: str, path: str, laid_out_like: tuple[str, ...] = ()) -> EventLayer:
+        layout = next(filter(None, map(self._layout, laid_out_like)), self.event_layout)
+        return EventLayer(
+            self.spark,
+            path,
+            STORED_FIELDS,
+            layout,
+            self.target_file_mb,
+            always=(*EVENT_FIELDS, "dt"),
+            required=True,
+            cluster_by="event_ts",
+            index_path=f"{self.state_path}/index/{name}",
+            name=name,
+        )
 
     def _layout(self, path: str) -> tuple[str, ...] | None:
         """Tell a stored table's layout from its first and last date."""

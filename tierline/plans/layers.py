@@ -1,27 +1,31 @@
 """The bronze, silver and gold jobs.
 
-Bronze and silver read their input twice, once for the gate and once for the write, however many dates
-they are given; JSON is parsed only once. Gold reads it once. Every requested date is gated on its own: a
-bad one is left as it was and doesn't hold up the others. Without dates, all input is gated as one.
+Bronze and silver read their input whole only to write it; the gate and the count by date read a few columns,
+however many dates there are, and JSON is parsed only once. Every requested date is gated on its own: a bad
+one is left as it was and doesn't hold up the others. Without dates, all input is gated as one.
+
+An input layer or a requested date that is absent raises `MissingTableError` before anything is written.
 """
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tierline.functions.events import any_null
-from tierline.functions.times import iso_dates, on_utc_days
+from tierline.functions.times import iso_dates
 from tierline.operators.frames import distinct_dates, join_null_safe, on_dates
-from tierline.operators.layers import add_up_metrics, daily_metrics, to_bronze, to_silver
-from tierline.operators.quality import BRONZE_CHECKS, GOLD_CHECKS, SILVER_CHECKS, Check
-from tierline.plans.gates import GateResult, gate
-from tierline.plans.lake import BY_BATCH, Lake
+from tierline.operators.layers import to_bronze, to_silver
+from tierline.operators.quality import BRONZE_CHECKS, SILVER_CHECKS
+from tierline.operators.shares import shares_of
+from tierline.plans import publishing
+from tierline.plans.event_layer import EventLayer
+from tierline.plans.gates import GateResult, gate, reconcile
+from tierline.plans.lake import Lake
 from tierline.plans.scope import Scope
-from tierline.runtime import checkpointed, staged, staging_folder
-from tierline.schema import ENDPOINT, EVENT_FIELDS, GOLD_FIELDS, GOLD_KEYS, Fields
+from tierline.runtime import staged, staging_folder
 from tierline.sources.raw import RawSource, RawZone
 from tierline.sources.tables import Table, first_values
 
@@ -29,183 +33,125 @@ logger = logging.getLogger(__name__)
 
 Dates = date | str | Iterable[date | str]
 
-BATCH_KEYS = ("dt", ENDPOINT)
-METRIC_INPUTS = {**EVENT_FIELDS, ENDPOINT: "string", "dt": "date", "event_date": "date"}
-
 
 def bronze_job(raw: RawSource, lake: Lake, dates: Dates | None = None) -> GateResult:
-    """Type and check raw batches, and put each in place of its earlier load."""
+    """Type and check raw batches, and put each in place of its earlier load. Expired rows don't come back."""
     batches = Scope.of_dates(lake.spark, "dt", raw.dates() if dates is None else iso_dates(dates))
+    lake.recover()
     return load_bronze(raw, lake, batches, as_one=dates is None)
 
 
-def silver_job(lake: Lake, dates: Dates | None = None) -> GateResult:
-    """Standardise and check bronze event dates, and replace those dates in silver."""
+def silver_job(lake: Lake, dates: Dates | None = None, trust_input: bool = False) -> GateResult:
+    """Standardise and check bronze event dates, and replace those dates in silver.
+
+    Where bronze is known to have lost or expired rows, silver keeps the batches that bronze lacks. `trust_input`
+    declares the dates complete in bronze, so that only the expired ones are kept.
+    """
     lake.recover()
-    wanted = first_values(lake.bronze.folders(**({} if dates is None else {"event_date": iso_dates(dates)})))
-    return load_silver(lake, Scope.of_dates(lake.spark, "event_date", wanted), as_one=dates is None)
+    bronze = lake.bronze
+    wanted = bronze.stored_dates() if dates is None else iso_dates(dates)
+    bronze.require_dates(wanted)
+    if trust_input:
+        bronze.mark_incomplete(complete=wanted)
+    return load_silver_dates(lake, wanted, as_one=dates is None)
 
 
-def gold_job(
-    lake: Lake, dates: Dates | None = None, day_by_day: bool = False, also_replace: Iterable[str] = ()
-) -> GateResult:
+def gold_job(lake: Lake, dates: Dates | None = None, day_by_day: bool = False, trust_input: bool = False) -> GateResult:
     """Measure and check UTC days of silver, and replace those days in gold.
 
-    An event counts on the UTC day of its time, whichever folder holds it; the files' statistics let
-    a dated run skip all others. `day_by_day` gates each day separately even though no dates are
-    given. The days in `also_replace` are replaced even if silver has nothing for them. Days that
-    have expired from silver keep their metrics.
+    An event counts on the UTC day of its time, whichever folder holds it, and a dated run opens only the
+    folders that can. `day_by_day` gates each day separately even though no dates are given.
+
+    Events that have expired from silver still count. So do those that it is known to have lost, unless
+    `trust_input` declares the days complete.
     """
     lake.recover()
-    metrics = batch_metrics(silver_on_days(lake, None if dates is None else iso_dates(dates)))
-    days = distinct_dates(metrics, "event_date") if dates is None else iso_dates(dates)
-    expired = lake.expired_days()
-    scope = Scope.of_dates(lake.spark, "event_date", sorted({*days, *also_replace} - expired))
-    metrics = scope.inside(metrics) if expired else metrics
-    return publish_metrics(lake, metrics, scope, as_one=dates is None and not day_by_day)
-
-
-def load_bronze(
-    raw: RawSource, lake: Lake, scope: Scope, as_one: bool = False, replace_all: bool = False
-) -> GateResult:
-    """Load raw batches. With `replace_all`, they take the place of everything that bronze holds."""
-    lake.recover()
-    with staging_folder(lake.spark, "parsed") as folder:
-        rows = to_bronze(raw.read(scope.dates))
-        if isinstance(raw, RawZone):
-            rows = staged(rows, f"{folder}/rows")
-        return _load_events("bronze", rows, BRONZE_CHECKS, lake.bronze, scope, as_one, replace_all)
+    silver, wanted = lake.silver, None if dates is None else iso_dates(dates)
+    silver.require_dates(wanted or (), wherever_filed=True)
+    shares = publishing.measured_shares(silver, wanted)
+    days = distinct_dates(shares, "event_date") if wanted is None else wanted
+    if trust_input:
+        silver.mark_incomplete(complete=days)
+    else:
+        _note_gaps(silver, lake.gold, days)
+    return publishing.publish_days(lake, shares, days, as_one=dates is None and not day_by_day)
 
 
-def load_silver(lake: Lake, scope: Scope, as_one: bool = False) -> GateResult:
-    lake.recover()
-    return _load_events("silver", to_silver(_read(lake.bronze, scope)), SILVER_CHECKS, lake.silver, scope, as_one)
+@contextmanager
+def typed_batches(raw: RawSource, batches: Scope) -> Iterator[DataFrame]:
+    """Raw batches as bronze rows. Files are parsed once, into a copy that lasts for the block."""
+    rows = to_bronze(raw.read(batches.dates))
+    with staging_folder(rows.sparkSession, "parsed") as folder:
+        yield batches.inside(staged(rows, f"{folder}/rows") if isinstance(raw, RawZone) else rows)
 
 
-def load_gold(lake: Lake, batches: Scope, as_one: bool = False) -> GateResult:
-    """Add batches that are in silver to gold, in place of what they gave it before."""
-    lake.recover()
-    rows = batches.inside(_read(lake.silver, batches, METRIC_INPUTS))
-    return publish_metrics(lake, batch_metrics(rows), batches, as_one)
-
-
-def restate_gold(lake: Lake, silver: DataFrame, days: Sequence[str]) -> GateResult:
-    """Measure some days again from the given events, counting only batches already published."""
-    keys = ["event_date", *BATCH_KEYS]
-    published = _subtotals(lake, days, BATCH_KEYS).select(keys)
-    metrics = join_null_safe(daily_metrics(silver, by=BATCH_KEYS), published, keys, "left_semi")
-    scope = Scope.of_dates(lake.spark, "event_date", days)
-    return publish_metrics(lake, checkpointed(scope.inside(metrics)), scope)
-
-
-def silver_on_days(lake: Lake, days: Sequence[str] | None) -> DataFrame:
-    """What gold needs of the events that happened on some UTC days, or on any."""
-    events = lake.silver.read(METRIC_INPUTS)
-    return events if days is None else events.where(on_utc_days("event_ts", days))
-
-
-def batch_metrics(silver: DataFrame) -> DataFrame:
-    """Compute the daily metrics of each batch. They are small, and are kept for further use."""
-    return checkpointed(daily_metrics(silver, by=BATCH_KEYS))
-
-
-def publish_metrics(lake: Lake, metrics: DataFrame, scope: Scope, as_one: bool = False) -> GateResult:
-    """Gate batch metrics, then rebuild the gold days that the accepted units touch or touched."""
-    groups = add_up_metrics(metrics, by=[] if as_one else scope.keys)
-    result = gate("gold", groups, GOLD_CHECKS, scope, as_one)
-    accepted, by_day = result.accepted, scope.keys[0] == "event_date"
-    fresh = accepted.inside(metrics)
-    days = accepted.dates if by_day else _days_touched(lake, fresh, accepted)
-    if days:
-        stored = _stored_subtotals(lake, days) if by_day else _subtotals(lake, days, scope.keys)
-        current = accepted.outside(stored).unionByName(fresh)
-        # Gold goes first: until the subtotals change, a retry still finds the old days.
-        lake.gold.replace(add_up_metrics(current.where(on_dates("event_date", days))), event_date=days)
-        filed = current.withColumn("event_month", F.trunc("event_date", "month"))
-        lake.batch_metrics.replace(filed, event_month=_months(days))
-    logger.info("gold: %d groups accepted, %d days rewritten", result.rows, len(days))
-    return result
-
-
-def _days_touched(lake: Lake, fresh: DataFrame, batches: Scope) -> list[str]:
-    """The days that batches have events on now, or had before by the subtotals or by silver's folders."""
-    earlier = batches.inside(lake.batch_metrics.read())
-    days = distinct_dates(fresh.select("event_date").union(earlier.select("event_date")), "event_date")
-    silver = lake.silver
-    emptied = silver.emptied(**batches.folders) if silver.partition_by == BY_BATCH else ()
-    return sorted({*days, *first_values(emptied)})
-
-
-def _months(days: Iterable[str]) -> set[str]:
-    return {f"{day[:-2]}01" for day in days}
-
-
-def _stored_subtotals(lake: Lake, days: Sequence[str]) -> DataFrame:
-    return lake.batch_metrics.read(event_month=_months(days)).drop("event_month")
-
-
-def _subtotals(lake: Lake, days: Sequence[str], batch_keys: Sequence[str]) -> DataFrame:
-    """The subtotals of some days' months, made good from silver on those days where gold disagrees."""
-    stored = _stored_subtotals(lake, days)
-    if not lake.gold.partitions(event_date=days) and not lake.batch_metrics.partitions(event_month=_months(days)):
-        return stored
-    expected = add_up_metrics(stored.where(on_dates("event_date", days)))
-    sides = expected.unionByName(lake.gold.read(event_date=days)).groupBy(*GOLD_FIELDS).count()
-    doubtful = distinct_dates(sides.where(F.col("count") != 2), "event_date")
-    if lost := lake.expired_days().intersection(doubtful):
-        raise ValueError(f"Gold can't be rebuilt for {', '.join(sorted(lost))}: no subtotals, and expired from silver")
-    if not doubtful:
-        return stored
-    logger.warning("gold: the subtotals of %d days are missing or stale, and are measured from silver", len(doubtful))
-    measured = batch_metrics(silver_on_days(lake, doubtful))
-    # Silver also holds the batches that gold refused, wherever their faulty rows may be.
-    batches = lake.silver.read(METRIC_INPUTS).where(on_dates("dt", distinct_dates(measured, "dt")))
-    refused = batches.where(any_null(GOLD_KEYS)).select(*batch_keys).distinct()
-    published = join_null_safe(measured.where(~any_null(GOLD_KEYS)), refused, batch_keys, "left_anti")
-    return checkpointed(stored.where(~on_dates("event_date", doubtful)).unionByName(published))
-
-
-def days_holding(table: Table, batches: Scope) -> list[str]:
-    """Find batches in a table without folders for them. The files' statistics rule out most."""
-    rows = table.read({"dt": "date", ENDPOINT: "string", "event_date": "date"})
-    return distinct_dates(batches.inside(rows), "event_date")
-
-
-def _read(table: Table, scope: Scope, fields: Fields | None = None) -> DataFrame:
-    """Read the folders that hold a scope's units."""
-    has_folders = scope.keys[0] in table.partition_by
-    return table.read(fields, **(scope.folders if has_folders else {"event_date": days_holding(table, scope)}))
-
-
-def _load_events(
-    layer: str,
-    rows: DataFrame,
-    checks: Sequence[Check],
-    table: Table,
-    scope: Scope,
-    as_one: bool,
-    replace_all: bool = False,
-) -> GateResult:
-    result = gate(layer, scope.inside(rows), checks, scope, as_one)
-    if replace_all:
-        table.replace(rows)
-    elif result.accepted.size:
-        _put(table, result.accepted.inside(rows), result.accepted)
-    logger.info("%s: %d rows written", layer, result.rows)
-    return result
-
-
-def _put(table: Table, rows: DataFrame, units: Scope) -> None:
-    """Store the rows of some units in place of their earlier ones. Other rows in the same folders stay."""
-    if units.keys[0] not in table.partition_by:
-        held = days_holding(table, units)
-        if held:
-            others = units.outside(table.read(event_date=held))
-            returning = rows.where(on_dates("event_date", held))
-            table.rewrite(returning.unionByName(others, allowMissingColumns=True), event_date=held)
-        table.append(rows.where(~on_dates("event_date", held)))
-    elif not units.whole_dates and table.partitions(**units.folders):
-        others = units.outside(table.read(**units.folders))
-        table.rewrite(rows.unionByName(others, allowMissingColumns=True), **units.folders)
-    else:
-        table.replace(rows, **units.folders)
+def load_bronze(raw: RawSource, lake: Lake, batches: Scope, as_one: bool = False) -> GateResult:
+    bronze = lake.bronze
+    with typed_batches(raw, batches) as rows:
+        result = gate("bronze", rows, BRONZE_CHECKS, batches, as_one)
+        rows = bronze.without_expired(result.accepted.inside(rows))
+        parts = bronze.parts_of(rows)
+        _note_gaps(bronze, lake.silver, {part.folder for part in parts})
+        return _counted(result, sum(part.rows for part in parts), bronze.put_batches(rows, result.accepted, parts))
+
+
+def load_silver(raw: RawSource, lake: Lake, batches: Scope, leave_out: Collection[str] = ()) -> GateResult:
+    """Put batches that are in bronze in place of their earlier rows in silver, on all dates but those to `leave_out`.
+
+    No other batch's rows are read from bronze, so it doesn't matter whether bronze still has them.
+    """
+    bronze, silver = lake.bronze, lake.silver
+    # Bronze doesn't take expired rows back, so it can't supply a batch that has had any.
+    is_partial = bronze.expired.folders_of(batches.dates)
+    rows = to_silver(batches.inside(to_bronze(raw.read(batches.dates))) if is_partial else bronze.of_batches(batches))
+    result = gate("silver", rows, SILVER_CHECKS, batches)
+
+    accepted, whole = result.accepted, result.accepted.inside(rows)
+    rows = silver.without_expired(whole).where(~on_dates("event_date", leave_out))
+    parts, holdings = silver.parts_of(rows), silver.holdings()
+    earlier = {day for folder in silver.folders_of(accepted.dates) for day in holdings[folder].days}
+    has_expired = silver.expired.folders_of(accepted.dates)
+    if has_expired:
+        earlier.update(distinct_dates(silver.expired.of_batches(accepted), "event_date"))
+    silver.create()
+    publishing.settle(lake, earlier.union(part.day for part in parts), batches.keys)
+    _note_gaps(silver, lake.gold, {part.folder for part in parts})
+    if has_expired:
+        silver.restate_expired(accepted, shares_of(whole))
+    return _counted(result, sum(part.rows for part in parts), silver.put_batches(rows, accepted, parts))
+
+
+def load_silver_dates(lake: Lake, dates: Collection[str], as_one: bool = False) -> GateResult:
+    bronze, silver = lake.bronze, lake.silver
+    rows = to_silver(bronze.read(event_date=dates))
+    result = gate("silver", rows, SILVER_CHECKS, Scope.of_dates(lake.spark, "event_date", dates), as_one)
+    dates, rows = set(result.accepted.dates), silver.without_expired(rows)
+
+    silver.create()
+    publishing.settle(lake, _note_gaps(silver, lake.gold, dates))
+    expired = bronze.expired.days()
+    partial = dates.intersection([*bronze.incomplete_days(), *(silver.folders_on(expired) if expired else ())])
+    written = silver.put_dates(rows.where(on_dates("event_date", dates - partial)), dates - partial)
+    if partial:
+        rows, keys = rows.where(on_dates("event_date", partial)), ["event_date", "dt"]
+        kept = join_null_safe(silver.read(event_date=partial), rows.select(*keys).distinct(), keys, "left_anti")
+        whole_again = partial.difference(distinct_dates(kept, "event_date"))
+        written += silver.rewrite_beside(rows, kept, event_date=partial)
+        bronze.mark_incomplete(complete=whole_again)
+    return _counted(result, written if silver.expired.has_folders() else result.rows, written)
+
+
+def _note_gaps(layer: EventLayer, following: Table, dates: Collection[str]) -> set[str]:
+    """Mark as incomplete those dates that the following layer has, though this one has no trace of them."""
+    gaps = set(first_values(following.partitions(event_date=dates)))
+    gaps -= set(first_values(layer.data_files(event_date=gaps)))
+    if gaps := gaps and gaps - layer.expired.days():
+        logger.warning("%s has lost %s, which the next layer has", layer.name, ", ".join(sorted(gaps)))
+        layer.mark_incomplete(gaps)
+    return gaps
+
+
+def _counted(result: GateResult, expected: int, written: int) -> GateResult:
+    reconcile(f"The write of {result.name}", expected, written)
+    logger.info("%s: %d rows accepted, %d written", result.name, result.rows, written)
+    return replace(result, written=written)

@@ -4,20 +4,31 @@ Each job first scans a few columns to find the dates that change, then rewrites
 is journaled, so a job that dies at any point only has to be run again.
 """
 
+import logging
+from collections.abc import Collection
+from datetime import date
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions.events import any_null
-from tierline.functions.times import on_utc_days, utc_date
+from tierline.functions.times import shift_date, utc_date
 from tierline.operators.dedupe import keep_greatest
-from tierline.operators.frames import date_span, distinct_dates, join_totals, on_dates
-from tierline.operators.layers import daily_metrics, to_bronze, with_event_date
+from tierline.operators.frames import distinct_dates, join_null_safe, join_totals, on_dates
+from tierline.operators.layers import daily_metrics, to_bronze, to_silver, with_event_date
+from tierline.operators.shares import SHARE_KEYS, differences, excess, shares_of
+from tierline.operators.widening import union_widened
+from tierline.plans import publishing
+from tierline.plans.event_layer import EventLayer
 from tierline.plans.lake import Lake
-from tierline.plans.layers import restate_gold, silver_on_days
 from tierline.plans.releases import ReleasedLake
 from tierline.runtime import checkpointed, new_folder, staged
-from tierline.schema import CORE_FIELDS
-from tierline.sources.tables import Table
+from tierline.schema import CORE_FIELDS, GOLD_KEYS
+from tierline.sources.indexed import UNDATED
+from tierline.sources.tables import Table, first_values
+
+logger = logging.getLogger(__name__)
 
 # Among the versions of an event, the greatest by these columns wins a merge.
 PRECEDENCE = (
@@ -32,6 +43,10 @@ PRECEDENCE = (
 )
 
 
+class LeftoverFilesError(RuntimeError):
+    """Writers that were killed have left files, which may hold rows that have since been removed."""
+
+
 def repair_event_dates(table: Table) -> DataFrame:
     """Move events that are filed under another date to the folder of their UTC date.
 
@@ -65,7 +80,7 @@ def upsert_events(table: Table, raw: DataFrame) -> DataFrame:
     table.recover()
     stored = table.read().withColumn("_stored", F.lit(True))
     incoming = to_bronze(raw).where(~any_null(CORE_FIELDS)).withColumn("_stored", F.lit(False))
-    versions = stored.unionByName(incoming, allowMissingColumns=True)
+    versions = union_widened([stored, incoming])
     decisions = staged(_decide(versions), new_folder(table.spark, "merge-decisions"))
     days = distinct_dates(decisions, F.explode("changed_dates"))
     if days:
@@ -108,7 +123,9 @@ def erase_users(lake: Lake, requests: DataFrame) -> DataFrame:
     """Remove from bronze and silver what users did up to their `requested_at`, and restate gold.
 
     Returns `rows_before`, `rows_erased` and `users_erased` for each layer and stored date. The raw
-    zone is not touched, so run this again after reloading old batches.
+    zone is not touched, so run this again after reloading old batches. Events that have expired stay
+    counted in gold. If a killed writer has left files in a layer, the erasure is carried out, and
+    `LeftoverFilesError` then names them for you to delete.
     """
     lake.recover()
     cutoffs = _cutoffs(requests)
@@ -117,17 +134,28 @@ def erase_users(lake: Lake, requests: DataFrame) -> DataFrame:
         "silver": _erasure_report(lake.silver, cutoffs),
     }
     # Gold goes first: once silver is rewritten, a retry could no longer tell which days changed.
-    days = sorted(set(distinct_dates(reports["silver"], F.explode("erased_days"))) - lake.expired_days())
-    if days:
-        restate_gold(lake, _spared(silver_on_days(lake, days), cutoffs), days)
+    erased_days = distinct_dates(reports["silver"], F.explode("erased_days"))
+    if days := first_values(lake.gold.partitions(event_date=erased_days)):
+        _restate_gold(lake, days, cutoffs)
     for table, report in zip((lake.bronze, lake.silver), reports.values()):
         folders = distinct_dates(report.where(F.col("rows_erased") > 0), "event_date")
         if folders:
             table.rewrite(_spared(table.read(event_date=folders), cutoffs), event_date=folders)
+    if leftovers := [*lake.bronze.uncommitted(), *lake.silver.uncommitted()]:
+        raise LeftoverFilesError(f"The erasure is complete only once you delete {', '.join(leftovers)}")
     bronze, silver = (report.select(F.lit(name).alias("layer"), "*") for name, report in reports.items())
     return bronze.unionByName(silver).drop("erased_days")
 
 
+def _restate_gold(lake: Lake, days: Collection[str], cutoffs: DataFrame) -> None:
+    """Measure the published batches again without the erased events. What silver no longer has stays counted."""
+    publishing.settle(lake, days)
+    events, stored = lake.silver.on_days(days, publishing.METRIC_INPUTS), lake.batch_metrics.on_days(days)
+    before, after = (lake.silver.without_expired(shares_of(rows)) for rows in (events, _spared(events, cutoffs)))
+    published = join_null_safe(after, stored.select(*SHARE_KEYS), SHARE_KEYS, "left_semi").where(~any_null(GOLD_KEYS))
+    publishing.write_days(lake, days, checkpointed(published.unionByName(excess(stored, before))))
+
+
 def erase_released_users(lake: ReleasedLake, requests: DataFrame) -> None:
     """Like `erase_users`, in every load of a released lake, so that no rollback brings an event back.
 
@@ -151,35 +179,68 @@ def erase_released_users(lake: ReleasedLake, requests: DataFrame) -> None:
         table.rewrite(_spared(table.read(**where), cutoffs), **where)
 
 
-def expire_events(lake: Lake, keep_days: int) -> DataFrame:
-    """Delete the silver events of UTC days more than `keep_days` before the newest batch. Gold keeps its metrics.
+def expire_events(
+    lake: Lake, keep_days: int, layers: Collection[str] = ("silver",), as_of: date | str | None = None
+) -> DataFrame:
+    """Delete from bronze, silver or both the events of UTC days more than `keep_days` before `as_of`.
 
-    A day expires only if gold counts exactly its events, and is held otherwise. Returns each day
-    as `event_date`, with its `action` (kept, expired or held) and its `rows_before`.
+    `as_of` defaults to the newest stored batch. Gold never changes: a batch's events of a day go only if gold
+    counts exactly those, and their share is first recorded in the layer. Later loads go by that record, so late
+    events add to the day, and deleted ones neither return nor count twice.
+
+    Returns each `layer` and day, as `event_date`, with its `rows_before`, its `rows_expired` and its `action`:
+    kept if it is recent, expired if it lost rows, and held if gold doesn't vouch for any.
     """
-    if keep_days < 0:
-        raise ValueError("keep_days must not be negative")
+    if keep_days < 0 or not layers or set(layers) - {"bronze", "silver"}:
+        raise ValueError("Expected keep_days of at least 0, and bronze, silver or both as layers")
     lake.recover()
-    silver = lake.silver
-    events = silver.read({"event_ts": "timestamp", "dt": "date", "event_date": "date"})
-    days = checkpointed(
-        events.groupBy(utc_date("event_ts").alias("day")).agg(
-            F.count("*").alias("rows_before"), F.max("dt").alias("dt"), F.collect_set("event_date").alias("folders")
-        )
+    tables = [table for table in (lake.silver, lake.bronze) if table.name in layers]
+    for table in (lake.silver, *tables):
+        table.require()
+    as_of = as_of or max({batch for table in tables for batch in table.batches()}, default=UNDATED)
+    if as_of == UNDATED and any(table.days() for table in tables):
+        raise ValueError("These layers don't record their batches, so as_of has to be given")
+    cutoff = shift_date(as_of or date.min, -keep_days)
+
+    old = {day for table in tables for day in table.days() if day < cutoff}
+    old = first_values(lake.gold.partitions(event_date=old))
+    publishing.settle(lake, old)
+    counted = lake.batch_metrics.on_days(old)
+    if old:
+        unsound = differences(counted, lake.gold.read(event_date=old), [*GOLD_KEYS, "events"])
+        counted = counted.where(~on_dates("event_date", distinct_dates(unsound, "event_date")))
+    return reduce(DataFrame.union, [_expire(table, _events_by_batch(counted), cutoff) for table in tables])
+
+
+def _events_by_batch(shares: DataFrame) -> DataFrame:
+    return shares.groupBy(*SHARE_KEYS).agg(F.sum("events").alias("events"))
+
+
+def _expire(layer: EventLayer, counted: DataFrame, cutoff: str) -> DataFrame:
+    """The record goes first, so a run that dies leaves rows that the next one deletes, and none that is uncounted."""
+    shares = checkpointed(shares_of(to_silver(layer.read(publishing.METRIC_INPUTS))))
+    vouched = join_null_safe(_events_by_batch(shares), counted, counted.columns, "left_semi").select(*SHARE_KEYS)
+    due = checkpointed(layer.without_expired(join_null_safe(shares, vouched, SHARE_KEYS, "left_semi")))
+    if days := distinct_dates(due, "event_date"):
+        layer.expired.replace_days(days, layer.expired.on_days(days).unionByName(due), journaled=True)
+
+    going = checkpointed(layer.only_expired(shares).groupBy("event_date").agg(F.sum("events").alias("rows_expired")))
+    if folders := layer.folders_on(distinct_dates(going, "event_date")):
+        keys = layer.only_expired(layer.read(publishing.METRIC_INPUTS, event_date=folders))
+        folders = distinct_dates(keys, "event_date")
+        layer.rewrite(layer.without_expired(layer.read(event_date=folders)), event_date=folders)
+    for folder in layer.uncommitted():
+        logger.warning("%s was left by a killed writer, and may hold expired rows", folder)
+
+    old = F.when(F.isnotnull("rows_expired"), "expired").otherwise("held")
+    days = shares.groupBy("event_date").agg(F.sum("events").alias("rows_before")).join(going, "event_date", "left")
+    return days.select(
+        F.lit(layer.name).alias("layer"),
+        "event_date",
+        F.when(F.col("event_date") < F.lit(cutoff).cast("date"), old).otherwise("kept").alias("action"),
+        "rows_before",
+        F.coalesce("rows_expired", F.lit(0)).alias("rows_expired"),
     )
-    cutoff = F.date_sub(date_span(days, "dt")[1], keep_days)
-    in_gold = lake.gold.read().groupBy(F.col("event_date").alias("day")).agg(F.sum("events").alias("in_gold"))
-    old = F.when(F.col("in_gold") == F.col("rows_before"), "expired").otherwise("held")
-    action = F.when(F.col("day") < cutoff, old).otherwise("kept")
-    report = checkpointed(days.join(in_gold, "day", "left").withColumn("action", action))
-
-    expiring = report.where(F.col("action") == "expired")
-    if expired := distinct_dates(expiring, "day"):
-        lake.mark_expired(expired)
-        folders = distinct_dates(expiring, F.explode("folders"))
-        spared = silver.read(event_date=folders).where(~on_utc_days("event_ts", expired))
-        silver.rewrite(spared, event_date=folders)
-    return report.select(F.col("day").alias("event_date"), "action", "rows_before")
 
 
 def _cutoffs(requests: DataFrame) -> DataFrame:

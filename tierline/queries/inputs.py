@@ -19,12 +19,12 @@ def silver_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_lake(spark: SparkSession) -> Lake:
-    return Lake.under(spark, new_folder(spark, "lake"))
+    return Lake.under(spark, new_folder(spark, "lake")).create()
 
 
 def new_lake_by_day(spark: SparkSession) -> Lake:
     """A lake for jobs that work by event date, with no folders for batches."""
-    return Lake.under(spark, new_folder(spark, "lake"), event_layout=("event_date",))
+    return Lake.under(spark, new_folder(spark, "lake"), event_layout=("event_date",)).create()
 
 
 def new_zone(spark: SparkSession, optional_fields: Fields = OPTIONAL_FIELDS) -> RawZone:

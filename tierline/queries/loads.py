@@ -8,17 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.functions.money import sum_money
+from tierline.functions.times import shift_date
 from tierline.operators.layers import with_event_date
 from tierline.operators.leaves import json_leaves
 from tierline.operators.quality import DataQualityError
-from tierline.plans import layers, quarantine, refresh
+from tierline.plans import layers, maintenance, quarantine, refresh
 from tierline.plans.releases import Release, ReleasedLake
 from tierline.queries import inputs, sql_parts
 from tierline.runtime import checkpointed, new_folder
-from tierline.schema import EVENT_FIELDS, GOLD_KEYS, LINEAGE_FIELDS, OPTIONAL_FIELDS, STORED_FIELDS
-from tierline.sources.raw import UNDECLARED, RawFrame
+from tierline.schema import ENDPOINT, EVENT_FIELDS, GOLD_KEYS, OPTIONAL_FIELDS, STORED_FIELDS
+from tierline.sources.raw import HAS_ENDPOINT, UNDECLARED, RawFrame, open_fields_json
 from tierline.sources.tables import read_input
 
+RETENTION_DAYS = 7
+
 GATED_RAW = sql_parts.with_gates(sql_parts.STANDARD_RAW)
 GATED_LATEST = sql_parts.with_gates(sql_parts.standardised(sql_parts.typed(sql_parts.LATEST_DELIVERIES)), "")
 
@@ -258,15 +261,10 @@ GROUP BY ALL"""
 
 def carry_nested_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value outside the core fields, at any depth and with its delivered type, read back from bronze."""
-    zone, lake = inputs.landed_lines(spark, data_dir, optional_fields={}), inputs.new_lake(spark)
+    zone, lake = inputs.landed_lines(spark, data_dir), inputs.new_lake(spark)
     layers.bronze_job(zone, lake, zone.dates())
-    fields = dict.fromkeys(("event_id", UNDECLARED, *LINEAGE_FIELDS), "string")
-    bronze = lake.bronze.read({**fields, "dt": "date", "event_date": "date"})
-    # One object of both, in which a name that `_extra` has too comes last and so counts.
-    lineage, extra = F.to_json(F.struct(*LINEAGE_FIELDS)), F.regexp_replace(UNDECLARED, r"\A\s*\{", "")
-    both = F.concat(F.left(lineage, F.length(lineage) - 1), F.when(lineage != "{}", ",").otherwise(""), extra)
-    members = F.when(extra.contains(":"), both).otherwise(lineage)
-    leaves = json_leaves(bronze.select("dt", "event_id", members.alias("members")), "members")
+    bronze = lake.bronze.read({**STORED_FIELDS, ENDPOINT: "string", HAS_ENDPOINT: "boolean", UNDECLARED: "variant"})
+    leaves = json_leaves(bronze.select("dt", "event_id", open_fields_json().alias("members")), "members")
     return leaves.where(~F.split_part("path", F.lit("/"), F.lit(2)).isin(*EVENT_FIELDS))
 
 
@@ -294,3 +292,23 @@ WITH passing AS (
     FROM remaining QUALIFY bool_and({sql_parts.VALID}) OVER (PARTITION BY event_ts::DATE)
 )
 FROM {sql_parts.gold("valid_days")}"""
+
+
+def load_after_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold, and each group's rows in silver, after the last week's batches were loaded onto expired layers."""
+    raw, lake = _raw_batches(spark, data_dir), inputs.new_lake_by_day(spark)
+    if dates := raw.dates():
+        cutoff = shift_date(dates[-1], -RETENTION_DAYS)
+        earlier, later = [day for day in dates if day < cutoff], [day for day in dates if day >= cutoff]
+        refresh.incremental_refresh(raw, lake, earlier)
+        maintenance.expire_events(lake, RETENTION_DAYS, ("bronze", "silver"), as_of=dates[-1])
+        refresh.incremental_refresh(RawFrame(raw.read(later), later), lake, later)
+    in_silver = lake.silver.read(STORED_FIELDS).groupBy(*GOLD_KEYS).agg(F.count("*").alias("silver_rows"))
+    gold = lake.gold.read().drop("rows_with_user_id")
+    return gold.join(in_silver, list(GOLD_KEYS), "left").fillna({"silver_rows": 0})
+
+
+GOLD_UNDER_RETENTION_SQL = f"""
+SELECT event_date, country, platform, count(*) AS events, {sql_parts.PURCHASES} AS purchases, sum(value) AS revenue,
+       count(*) FILTER (greatest(dt, event_date) >= (SELECT max(dt) FROM raw_events) - {RETENTION_DAYS}) AS silver_rows
+FROM {GATED_RAW} WHERE in_gold GROUP BY event_date, country, platform"""
