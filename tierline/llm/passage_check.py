@@ -11,115 +11,114 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tierline.llm.arrays import (
-    SpanHasher,
-    Texts,
-    Words,
-    bounds_of,
-    cut_by_weight,
-    owners,
-    ranges,
-    release_memory,
-    struct_lists,
-)
+from tierline.llm.arrays import Texts, bounds_of, cut_by_weight, merged, owners, ranges, struct_lists
 from tierline.llm.corpus import join_few, stored
 from tierline.llm.passage_rule import PassageRule
+from tierline.llm.passage_stretches import BLOCK, Spread
 from tierline.llm.sliding_sets import SlidingSets
 
-# Sources are fetched in blocks of this many tokens, so each is read once however many documents cite it.
-BLOCK_TOKENS = 64
+# Sources are fetched in chunks of this many tokens, so each is read once however many documents cite it.
+CHUNK_TOKENS = 64
 TOKENS_PER_STEP = 100_000
 
 # A half-open range of a document's words that resembles a part of an earlier one.
 MATCH_FIELDS = ("doc_id", "first_word", "end_word", "source_id")
 MATCHES = ", ".join(f"{name} long" for name in MATCH_FIELDS)
 
+VERIFIED = BLOCK.append(pa.field("matches", pa.list_(pa.struct([(name, pa.int64()) for name in MATCH_FIELDS]))))
 
-def verified_matches(alignments: DataFrame, texts: DataFrame, rule: PassageRule, folder: str) -> DataFrame:
-    """Store the `MATCHES` among some alignments.
 
-    An alignment proposes that the subsequences of `doc_id` from `first` to `last` resemble those of
-    `source_id` that start `shift` tokens later. Only the blocks that alignments cover are moved.
+def verify(suspects: DataFrame, colliding: DataFrame, rule: PassageRule, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The `MATCHES` among the suspects' `alignments`, and blocks of the colliding subsequences that are no exact copy.
+
+    An alignment proposes that a document's subsequences from `first` to `last` resemble those of `source_id`
+    that start `shift` tokens later. Only the chunks of the sources that alignments cover are moved.
     """
-    alignments = stored(alignments, f"{folder}/alignments")
-    blocks = f"sequence((first + shift) div {BLOCK_TOKENS}, (last + shift + {rule.tokens - 1}) div {BLOCK_TOKENS})"
-    needed = alignments.selectExpr("doc_id", "source_id", f"explode({blocks}) AS block").distinct()
-    wanted = needed.groupBy(F.col("source_id").alias("doc_id")).agg(F.collect_set("block").alias("blocks"))
-    sources = join_few(texts, stored(wanted, f"{folder}/wanted"), "inner")
-    tokens = sources.mapInArrow(lambda rows: _token_blocks(rows, rule), "source_id long, block long, tokens binary")
-
-    def listed(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("doc_id").agg(F.collect_list(F.struct(*rows.drop("doc_id").columns)).alias(name))
-
-    evidence = listed(alignments, "alignments").join(
-        listed(needed.join(tokens, ["source_id", "block"]), "blocks"), "doc_id"
-    )
-    suspects = join_few(texts, evidence, "inner", ids=alignments)
-    return stored(suspects.mapInArrow(lambda rows: _verify(rows, rule), MATCHES), f"{folder}/matches")
-
-
-def _token_blocks(batches: Iterable[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
-    hasher = SpanHasher()
-    for batch in batches:
-        for rows, texts in Texts.of(batch["text"]).slices():
-            tokens, bounds = rule.tokens_of(Words.of(texts), hasher)
-            wanted = batch["blocks"][rows]
-            row, block = owners(wanted.value_lengths().to_numpy()), wanted.flatten().to_numpy()
-            starts = bounds[row] + block * BLOCK_TOKENS
-            sizes = np.clip(bounds[row + 1] - starts, 0, BLOCK_TOKENS)
-            packed = Texts(tokens[ranges(starts, sizes)].view(np.uint8), bounds_of(sizes) * tokens.itemsize)
-            source_ids = batch["doc_id"][rows].take(row)
-            yield pa.record_batch({"source_id": source_ids, "block": block, "tokens": packed.to_arrow()})
-
-
-def _verify(batches: Iterable[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
-    hasher = SpanHasher()
-    for batch in batches:
-        for rows, texts in Texts.of(batch["text"]).slices():
-            yield from _matches(batch[rows], *rule.tokens_of(Words.of(texts), hasher), rule)
-    release_memory()
-
-
-def _matches(
-    docs: pa.RecordBatch, tokens: np.ndarray, bounds: np.ndarray, rule: PassageRule
-) -> Iterator[pa.RecordBatch]:
+    chunks = f"sequence((first + shift) div {CHUNK_TOKENS}, (last + shift + {rule.tokens - 1}) div {CHUNK_TOKENS})"
+    needed = suspects.select("doc_id", F.inline("alignments"))
+    needed = needed.selectExpr("doc_id", "source_id", f"explode({chunks}) AS chunk")
+    wanted = needed.groupBy(F.col("source_id").alias("doc_id")).agg(F.collect_set("chunk").alias("chunks"))
+    sources = join_few(colliding, stored(wanted, f"{folder}/wanted"), "inner")
+    tokens = sources.mapInArrow(lambda rows: _chunks(rows, rule), "source_id long, chunk long, tokens binary")
+
+    # A source whose own windows never overlap has no tokens, and gives empty chunks.
+    cited = needed.distinct().join(tokens, ["source_id", "chunk"], "left")
+    cited = cited.withColumn("tokens", F.coalesce("tokens", F.lit(b"")))
+    cited = cited.groupBy("doc_id").agg(F.collect_list(F.struct(*tokens.columns)).alias("chunks"))
+    docs = colliding.join(suspects.select("doc_id", "alignments"), "doc_id").join(cited, "doc_id", "left")
+    found = docs.mapInArrow(lambda rows: _verified(rows, rule), from_arrow_schema(VERIFIED))
+    found = stored(found.withColumn("block", F.monotonically_increasing_id()), f"{folder}/found")
+    return found.select(F.inline("matches")), found.where(F.isnotnull("size")).drop("matches")
+
+
+def _chunks(batches: Iterable[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
+    for docs, spread in Spread.each(batches, rule):
+        row, chunk = owners(docs["chunks"].value_lengths().to_numpy()), docs["chunks"].flatten().to_numpy()
+        starts = spread.bounds[row] + chunk * CHUNK_TOKENS
+        sizes = np.clip(spread.bounds[row + 1] - starts, 0, CHUNK_TOKENS)
+        packed = Texts(spread.tokens[ranges(starts, sizes)].view(np.uint8), bounds_of(sizes) * 8)
+        yield pa.record_batch({"source_id": spread.doc_id[row], "chunk": chunk, "tokens": packed.to_arrow()})
+
+
+def _verified(batches: Iterable[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
+    """For each step, one row with its matches and one for each of its blocks."""
+    for docs, spread in Spread.each(batches, rule):
+        (lows, highs, source_ids), is_copy = _matches(docs, spread, rule)
+        order, is_open = np.argsort(lows), np.ones(len(spread.tokens), bool)
+        starts, ends = merged(lows[order], highs[order])
+        is_cut = ends - starts >= rule.min_words
+        is_open[ranges(starts[is_cut], (ends - starts)[is_cut] - rule.shingle_words + 1)] = False
+
+        doc_ids, first_words = spread.locate(lows)
+        matches = zip(*(column.tolist() for column in (doc_ids, first_words, first_words + highs - lows, source_ids)))
+        blocks = spread.blocks(spread.starts[~is_copy[spread.starts]], is_open, rule)
+        yield pa.RecordBatch.from_pylist([{"matches": list(matches)}, *blocks], VERIFIED)
+
+
+def _matches(docs: pa.RecordBatch, spread: Spread, rule: PassageRule) -> tuple[np.ndarray, np.ndarray]:
+    """The first word, end and source of each match, and a mark on each subsequence that equals its source."""
     listed, fields = struct_lists(docs["alignments"])
-    row = owners(np.diff(listed))
+    row, bounds = owners(np.diff(listed)), spread.bounds
     source_id, shift, first, last = (fields[name].to_numpy() for name in ("source_id", "shift", "first", "last"))
-    sources, opposite, source_ends = _located(docs["blocks"], source_id, first + shift, last + shift + rule.tokens - 1)
+    sources, opposite, source_ends = _located(docs["chunks"], source_id, first + shift, last + shift + rule.tokens - 1)
     own = bounds[row] + first
     lengths = np.minimum.reduce([last - first + rule.tokens, bounds[row + 1] - own, source_ends - opposite]).clip(0)
 
-    sizes = SlidingSets(tokens, rule.tokens).sizes
-    tolerated = (sizes * ((1 - rule.similarity) / (1 + rule.similarity)) + 1e-9).astype(np.int64)
+    sizes, tolerated = np.zeros(len(spread.tokens), np.int16), np.full(len(spread.tokens), -1, np.int16)
+    sizes[spread.held] = SlidingSets(spread.tokens[spread.held], rule.tokens).sizes
+    tolerated[spread.starts] = sizes[spread.starts] * np.float64((1 - rule.similarity) / (1 + rule.similarity)) + 1e-9
+    found, is_copy = [np.empty((3, 0), np.int64)], np.zeros(len(spread.tokens), bool)
     for part in cut_by_weight(bounds_of(lengths), TOKENS_PER_STEP):
         places = ranges(own[part], lengths[part])
-        agree = tokens[places] == sources[ranges(opposite[part], lengths[part])]
-        low, high = _proven(agree, tolerated[places], lengths[part], rule.tokens)
-        alignment = part.start + np.searchsorted(bounds_of(lengths[part]), low, "right") - 1
-        first_word, last_word = (places[ends] - bounds[row[alignment]] for ends in (low, high))
-        doc_id = docs["doc_id"].to_numpy()[row[alignment]]
-        yield pa.record_batch([doc_id, first_word, last_word + rule.shingle_words, source_id[alignment]], MATCH_FIELDS)
+        agree = spread.tokens[places] == sources[ranges(opposite[part], lengths[part])]
+        low, high, copies = _proven(agree, tolerated[places], lengths[part], rule.tokens)
+        alignment = np.searchsorted(bounds_of(lengths[part]), low, "right") - 1
+        found.append(np.stack([places[low], places[high] + rule.shingle_words, source_id[part][alignment]]))
+        is_copy[places[copies]] = True
+    return np.hstack(found), is_copy
 
 
 def _located(
-    blocks: pa.Array, source_id: np.ndarray, first: np.ndarray, last: np.ndarray
+    chunks: pa.Array, source_id: np.ndarray, first: np.ndarray, last: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Lay the sources' blocks end to end, and find where each range of tokens starts and its last block ends."""
-    fields = struct_lists(blocks)[1]
+    """Lay the sources' chunks end to end, and find where each range of tokens starts and its last chunk ends."""
+    fields = struct_lists(chunks)[1]
     source_ids, source = np.unique(fields["source_id"].to_numpy(), return_inverse=True)
-    keys, distinct = np.unique(source << 32 | fields["block"].to_numpy(), return_index=True)
+    keys, distinct = np.unique(source << 32 | fields["chunk"].to_numpy(), return_index=True)
     packed, cited = Texts.of(fields["tokens"].take(distinct)), np.searchsorted(source_ids, source_id) << 32
-    low, high = (np.searchsorted(keys, cited | position // BLOCK_TOKENS) for position in (first, last))
-    return packed.data.view(np.uint64), packed.bounds[low] // 8 + first % BLOCK_TOKENS, packed.bounds[high + 1] // 8
-
-
-def _proven(agree: np.ndarray, tolerated: np.ndarray, lengths: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first and last agreeing token of each run of subsequences that differ in few enough places."""
-    agreed = bounds_of(agree)
-    starts = ranges(bounds_of(lengths)[:-1], np.maximum(lengths - width + 1, 0))
-    starts = starts[agreed[starts + width] - agreed[starts] >= width - tolerated[starts]]
-    opens = (np.diff(starts, prepend=-2) > 1) | np.isin(starts, bounds_of(lengths))
-    agreeing = np.flatnonzero(agree)
-    return agreeing[agreed[starts[opens]]], agreeing[agreed[starts[np.roll(opens, -1)] + width] - 1]
+    low, high = (np.searchsorted(keys, cited | position // CHUNK_TOKENS) for position in (first, last))
+    return packed.data.view(np.uint64), packed.bounds[low] // 8 + first % CHUNK_TOKENS, packed.bounds[high + 1] // 8
+
+
+def _proven(agree: np.ndarray, tolerated: np.ndarray, lengths: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """The first and last agreeing token of each run of subsequences that differ little, and those that don't at all."""
+    agreed, counts = bounds_of(agree), np.maximum(lengths - width + 1, 0)
+    starts = ranges(bounds_of(lengths)[:-1], counts)
+    differing = width - (agreed[starts + width] - agreed[starts])
+    similar = differing <= tolerated[starts]
+    proven, agreeing = starts[similar], np.flatnonzero(agree)
+    opens = np.diff(proven + owners(counts)[similar], prepend=-2) > 1
+    firsts, lasts = proven[opens], proven[np.roll(opens, -1)]
+    return agreeing[agreed[firsts]], agreeing[agreed[lasts + width] - 1], starts[differing == 0]

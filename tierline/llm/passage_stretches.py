@@ -1,7 +1,4 @@
-"""The stretches of text whose compact windows collide although their first holder didn't match them.
-
-Their tokens are hashed once and stored in blocks of bounded size, so the search that follows reads no text.
-"""
+"""The stretches of text whose compact windows collide. They are hashed once, so that later steps read no text."""
 
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -9,32 +6,82 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructType
 
 from tierline.llm.arrays import (
-    POSITION_BITS,
     SpanHasher,
     Texts,
     Words,
     bounds_of,
-    covered,
     cut_by_weight,
-    merged,
     owners,
     ranges,
     release_memory,
-    row_origins,
+    run_heads,
+    runs_of,
     struct_lists,
 )
-from tierline.llm.corpus import join_few, stored
-from tierline.llm.occurrences import FOLLOWER, place_parts
+from tierline.llm.corpus import join_few
 from tierline.llm.passage_rule import PassageRule
 
+# Hashing takes several arrays of eight bytes for each byte of text, which at this size stay in the cache.
+HASHED_BYTES = 1 << 18
+
+PLACES_PER_STEP = 500_000
 STARTS_PER_STRETCH = 1_000
 TOKENS_PER_BLOCK = 200_000
 
 STRETCH = np.dtype([("doc_id", "<i8"), ("position", "<i8"), ("length", "<i8")])
-BLOCKS = "size long, stretches binary, tokens binary, is_open binary"
+BLOCK = pa.schema([("size", pa.int64()), *((name, pa.binary()) for name in ("stretches", "tokens", "is_open"))])
+
+
+class Spread(NamedTuple):
+    """Some documents laid end to end, with their colliding tokens at their places and zeros between.
+
+    Document `i` begins at `bounds[i]`. `held` lists the places that have a token, and `starts` those at which a
+    whole subsequence does.
+    """
+
+    doc_id: np.ndarray
+    bounds: np.ndarray
+    tokens: np.ndarray
+    held: np.ndarray
+    starts: np.ndarray
+
+    @classmethod
+    def each(cls, batches: Iterable[pa.RecordBatch], rule: PassageRule) -> Iterator[tuple[pa.RecordBatch, "Spread"]]:
+        """Spread out the rows of `with_colliding_tokens`, a bounded number of places or one document at a time."""
+        for batch in batches:
+            listed, runs = struct_lists(batch["runs"])
+            lows, highs = runs["start"].to_numpy(), runs["end"].to_numpy()
+            # The words of a document's last shingle get places too, so no passage touches the next document.
+            extents = highs[listed[1:] - 1] + rule.shingle_words
+            for rows in cut_by_weight(bounds_of(extents), PLACES_PER_STEP):
+                docs, bounds, own = batch[rows], bounds_of(extents[rows]), slice(listed[rows.start], listed[rows.stop])
+                firsts, lengths = np.repeat(bounds[:-1], np.diff(listed)[rows]) + lows[own], highs[own] - lows[own]
+                tokens, held = np.zeros(bounds[-1], np.uint64), ranges(firsts, lengths)
+                tokens[held] = Texts.of(docs["tokens"]).data.view(np.uint64)
+                starts = ranges(firsts, lengths - rule.tokens + 1)
+                yield docs, cls(docs["doc_id"].to_numpy(), bounds, tokens, held, starts)
+        release_memory()
+
+    def locate(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The document of each place, and the position in it."""
+        row = np.searchsorted(self.bounds, places, "right") - 1
+        return self.doc_id[row], places - self.bounds[row]
+
+    def blocks(self, starts: np.ndarray, is_open: np.ndarray, rule: PassageRule) -> Iterator[dict]:
+        """Pack the subsequences at some ascending places as rows of `BLOCK`, in stretches of bounded length."""
+        heads, counts = runs_of(run_heads(starts - np.arange(len(starts))))
+        pieces = -(-counts // STARTS_PER_STRETCH)
+        run, skipped = owners(pieces), ranges(np.zeros_like(pieces), pieces) * STARTS_PER_STRETCH
+        firsts = starts[heads[run]] + skipped
+        lengths = np.minimum(counts[run] - skipped, STARTS_PER_STRETCH) + rule.tokens - 1
+        stretches = np.rec.fromarrays([*self.locate(firsts), lengths], STRETCH)
+        for part in cut_by_weight(bounds_of(lengths), TOKENS_PER_BLOCK):
+            places = ranges(firsts[part], lengths[part])
+            packed = (array.tobytes() for array in (stretches[part], self.tokens[places], is_open[places]))
+            yield dict(zip(BLOCK.names, (len(places), *packed)))
 
 
 class Block(NamedTuple):
@@ -63,80 +110,22 @@ class Block(NamedTuple):
         )
 
 
-def by_document(matches: DataFrame) -> DataFrame:
-    return matches.groupBy("doc_id").agg(F.collect_set(F.struct(*matches.drop("doc_id").columns)).alias("matches"))
-
-
-def colliding_stretches(
-    windows: DataFrame, matches: DataFrame, texts: DataFrame, rule: PassageRule, folder: str
-) -> DataFrame:
-    """Store the subsequences that collide and aren't wholly matched, and all that collide with them, as `BLOCKS`."""
-    enough = F.size("places") >= rule.min_collisions
-    matched = by_document(matches)
-    later = windows.where((F.col("role") == FOLLOWER) | (F.col("first_doc_id") < F.col("doc_id")))
-    later = later.groupBy("doc_id").agg(F.collect_list(F.struct("key", "place")).alias("places")).where(enough)
-    keys = later.join(matched, "doc_id", "left").mapInArrow(lambda rows: _open_keys(rows, rule), "key long")
-    keys = stored(keys.distinct(), f"{folder}/keys")
-
-    holders = windows.join(keys.hint("shuffle_hash"), "key", "left_semi")
-    holders = holders.groupBy("doc_id").agg(F.collect_list("place").alias("places")).where(enough)
-    suspects = join_few(texts, stored(holders.join(matched, "doc_id", "left"), f"{folder}/holders"), "inner")
-    blocks = suspects.mapInArrow(lambda rows: _blocks(rows, rule), BLOCKS)
-    return stored(blocks.withColumn("block", F.monotonically_increasing_id()), f"{folder}/blocks")
-
-
-def _removed(matches: pa.Array, rule: PassageRule) -> tuple[np.ndarray, np.ndarray]:
-    """The ranges of words, moved by `row_origins`, that the matches so far remove."""
-    fields, origin = struct_lists(matches)[1], row_origins(matches)
-    starts, ends = (origin + fields[name].to_numpy() for name in ("first_word", "end_word"))
-    order = np.argsort(starts)
-    starts, ends = merged(starts[order], ends[order])
-    long_enough = ends - starts >= rule.min_words
-    return starts[long_enough], ends[long_enough]
-
-
-def _window_starts(places: np.ndarray, origins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    node, to_first, to_last = place_parts(places)
-    return origins + node - to_first, origins + node - to_last + 1
-
-
-def _open_keys(batches: Iterable[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
-    """The min-hashes of the subsequences that collide often enough and aren't wholly removed."""
-    for batch in batches:
-        windows = struct_lists(batch["places"])[1]
-        starts, ends = _window_starts(windows["place"].to_numpy(), row_origins(batch["places"]))
-        cut_starts, cut_ends = _removed(batch["matches"], rule)
-        weights = np.repeat([1, -rule.hashes], [len(starts), len(cut_starts)])
-        edges = np.append(starts, cut_starts), np.append(ends, cut_ends - rule.min_words + 1)
-        lows, highs = covered(*edges, weights, rule.min_collisions)
-        is_open = np.searchsorted(lows, ends) > np.searchsorted(highs, starts, "right")
-        yield pa.record_batch({"key": np.unique(windows["key"].to_numpy()[is_open])})
-    release_memory()
-
-
-def _blocks(batches: Iterable[pa.RecordBatch], rule: PassageRule) -> Iterator[pa.RecordBatch]:
-    hasher = SpanHasher()
-    for batch in batches:
-        for rows, texts in Texts.of(batch["text"]).slices():
-            (tokens, bounds), docs = rule.tokens_of(Words.of(texts), hasher), batch[rows]
-            firsts, lengths = _stretches(docs["places"], rule)
-            row, position = np.divmod(firsts, 1 << POSITION_BITS)
-            stretches = np.rec.fromarrays([docs["doc_id"].to_numpy()[row], position, lengths], STRETCH)
-            cut_starts, cut_ends = _removed(docs["matches"], rule)
-            cuts = np.column_stack([cut_starts, cut_ends - rule.shingle_words + 1]).ravel()
-            for part in cut_by_weight(bounds_of(lengths), TOKENS_PER_BLOCK):
-                held = tokens[ranges(bounds[row[part]] + position[part], lengths[part])]
-                is_open = np.searchsorted(cuts, ranges(firsts[part], lengths[part]), "right") % 2 == 0
-                packed = [[array.tobytes()] for array in (stretches[part], held, is_open)]
-                yield pa.record_batch([[len(held)], *packed], ["size", "stretches", "tokens", "is_open"])
-    release_memory()
-
-
-def _stretches(places: pa.Array, rule: PassageRule) -> tuple[np.ndarray, np.ndarray]:
-    """Sweep the windows for the subsequences that enough of them cover, and cut those runs to a bounded length."""
-    starts, ends = _window_starts(places.flatten().to_numpy(), row_origins(places))
-    lows, highs = covered(starts, ends, np.ones(len(starts), np.int64), rule.min_collisions)
-    pieces = -((lows - highs) // STARTS_PER_STRETCH)
-    run = owners(pieces)
-    firsts = lows[run] + ranges(np.zeros_like(pieces), pieces) * STARTS_PER_STRETCH
-    return firsts, np.minimum(highs[run] - firsts, STARTS_PER_STRETCH) + rule.tokens - 1
+def with_colliding_tokens(suspects: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """Give stored rows of `doc_id` and `runs`, which are ascending ranges of shingles, the `tokens` in those."""
+
+    def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = SpanHasher()
+        for batch in filter(len, batches):
+            listed, runs = struct_lists(batch["runs"])
+            row, starts, chosen = owners(np.diff(listed)), runs["start"].to_numpy(), []
+            lengths = runs["end"].to_numpy() - starts
+            for rows, part in Texts.of(batch["text"]).slices(HASHED_BYTES):
+                tokens, bounds = rule.tokens_of(Words.of(part), hasher)
+                own = slice(listed[rows.start], listed[rows.stop])
+                chosen.append(tokens[ranges(bounds[row[own] - rows.start] + starts[own], lengths[own])])
+            packed = Texts(np.concatenate(chosen).view(np.uint8), bounds_of(lengths)[listed] * 8)
+            yield batch.select(["doc_id", "runs"]).append_column("tokens", packed.to_arrow())
+        release_memory()
+
+    schema = StructType(list(suspects.schema)).add("tokens", BinaryType())
+    return join_few(texts, suspects, "inner").mapInArrow(hashed, schema)

@@ -13,11 +13,13 @@ compact window, and only the nodes wide enough to hold a subsequence are built.
    isn't removed is searched for among all earlier subsequences that it collides with, in `passage_search`.
 """
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from tierline.llm.arrays import (
     GOLDEN,
@@ -25,19 +27,21 @@ from tierline.llm.arrays import (
     SpanHasher,
     Texts,
     Words,
+    covered,
     merged,
     owners,
     release_memory,
     row_origins,
+    run_heads,
     scrambled,
     struct_lists,
 )
 from tierline.llm.corpus import id_and_bytes, join_few, once, one_per_id, stored, text_bytes, unused_name, with_fields
-from tierline.llm.occurrences import Pieces, place_columns, place_of, shared_pieces, total_bytes, with_first_piece
-from tierline.llm.passage_check import verified_matches
+from tierline.llm.occurrences import Pieces, place_of, place_parts, shared_pieces, total_bytes, with_first_piece
+from tierline.llm.passage_check import verify
 from tierline.llm.passage_rule import PassageRule
 from tierline.llm.passage_search import remaining_matches
-from tierline.llm.passage_stretches import by_document, colliding_stretches
+from tierline.llm.passage_stretches import HASHED_BYTES, with_colliding_tokens
 from tierline.runtime import staging_folder
 
 TYPICAL_WORD_BYTES = 5
@@ -46,6 +50,10 @@ TYPICAL_WORD_BYTES = 5
 SHUFFLE = GOLDEN >> 32 | 1
 UNSHUFFLE = pow(SHUFFLE, -1, 1 << 32)
 
+RUN = pa.struct([(name, pa.int64()) for name in ("start", "end")])
+ALIGNMENT = pa.struct([(name, pa.int64()) for name in ("source_id", "shift", "first", "last")])
+SUSPECT = pa.schema([("doc_id", pa.int64()), ("runs", pa.list_(RUN)), ("alignments", pa.list_(ALIGNMENT))])
+
 # A passage as half-open ranges of bytes and of words.
 PASSAGE = pa.struct(
     [*((name, pa.int64()) for name in ("start", "end", "first_word", "end_word")), ("source_ids", pa.list_(pa.int64()))]
@@ -71,11 +79,12 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     expected = 2 * rule.hashes / (rule.tokens + 1) * total_bytes(texts) / TYPICAL_WORD_BYTES
     with staging_folder(docs.sparkSession, "passages") as folder:
         windows = shared_pieces(texts, lambda rows, hasher: _windows(rows, hasher, rule), expected, f"{folder}/windows")
-        first = verified_matches(_interval_join(_collisions(windows), rule), texts, rule, f"{folder}/first")
-        stretches = colliding_stretches(windows, first, texts, rule, f"{folder}/stretches")
-        matches = first.union(remaining_matches(stretches, rule, f"{folder}/search"))
-        name = unused_name(docs, "passages")
-        found = stored(by_document(matches).toDF("doc_id", name))
+        suspects = stored(_interval_join(windows, rule), f"{folder}/suspects")
+        colliding = stored(with_colliding_tokens(suspects.drop("alignments"), texts, rule), f"{folder}/colliding")
+        proven, blocks = verify(suspects, colliding, rule, f"{folder}/verified")
+        matches = proven.union(remaining_matches(blocks, rule, f"{folder}/search"))
+        name, match = unused_name(docs, "passages"), F.struct("first_word", "end_word", "source_id")
+        found = stored(matches.groupBy("doc_id").agg(F.collect_set(match).alias(name)))
 
     cut = once(F.arrow_udf(lambda text, matched: _cut(text, matched, rule), from_arrow_type(REMOVAL)))
     suspect_text = F.when(F.isnotnull(name), text_bytes()).otherwise(b"")
@@ -117,46 +126,58 @@ def _windows(rows: pa.RecordBatch, hasher: SpanHasher, rule: PassageRule) -> Pie
     return tuple(np.concatenate(column) for column in zip(*found))
 
 
-def _collisions(shared: DataFrame) -> DataFrame:
-    """Pair the subsequences from `first` to `last` with those `shift` tokens later in an earlier document."""
-    node, to_first, to_last = place_columns("place")
-    return (
-        with_first_piece(shared)
-        .where(F.col("first_doc_id") < F.col("doc_id"))
-        .select(
-            "doc_id",
-            F.col("first_doc_id").alias("source_id"),
-            (place_columns("first_place")[0] - node).alias("shift"),
-            (node - to_first).alias("first"),
-            (node - to_last).alias("last"),
-        )
-    )
-
-
-def _interval_join(collisions: DataFrame, rule: PassageRule) -> DataFrame:
-    """Keep the collisions that enough hash functions agree on, merged to one alignment for each shift.
+def _interval_join(windows: DataFrame, rule: PassageRule) -> DataFrame:
+    """Each document's `runs` of shingles that collide under enough hash functions, and its proposed `alignments`.
 
     Under one hash function a subsequence lies in exactly one window, so the number of colliding
     windows over it is the number of functions that agree. A sweep over their ends counts those.
     """
-    edges = collisions.repartition("doc_id").selectExpr(
-        "*", "inline(array(named_struct('at', first, 'step', 1), named_struct('at', last + 1, 'step', -1)))"
-    )
-    pair = Window.partitionBy("doc_id", "source_id")
-    edges = edges.withColumn("agreeing", F.sum("step").over(pair.orderBy("at")))
-    next_peak = F.min(F.when(F.col("agreeing") >= rule.min_collisions, F.col("at"))).over(pair.orderBy(F.desc("at")))
-    supported = edges.withColumn("next_peak", next_peak).where("step = 1 AND next_peak <= last")
 
+    def sweep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place, source_id, source_place = (field.to_numpy() for field in struct_lists(batch["windows"])[1].values())
+            (node, to_first, to_last), origin = place_parts(place), row_origins(batch["windows"])
+            starts, ends = origin + node - to_first, origin + node - to_last + 1
+            lows, highs = covered(starts, ends, np.ones_like(starts), rule.min_collisions)
+            lows, highs = merged(lows, highs + rule.tokens - 1)
+            row, start = np.divmod(lows, 1 << POSITION_BITS)
+            runs = _listed(len(batch), RUN, row, start, start + highs - lows)
+
+            row = origin >> POSITION_BITS
+            collisions = row, source_id, place_parts(source_place)[0] - node, node - to_first, node - to_last
+            later = source_id < batch["doc_id"].to_numpy()[row]
+            alignments = _listed(len(batch), ALIGNMENT, *_alignments(np.stack(collisions)[:, later], rule))
+            yield pa.record_batch([batch["doc_id"], runs, alignments], SUSPECT)
+        release_memory()
+
+    listed = F.collect_list(F.struct("place", "first_doc_id", "first_place")).alias("windows")
+    docs = with_first_piece(windows).repartition("doc_id").groupBy("doc_id").agg(listed)
+    return docs.mapInArrow(sweep, from_arrow_schema(SUSPECT)).where(F.size("runs") > 0)
+
+
+def _alignments(collisions: np.ndarray, rule: PassageRule) -> tuple[np.ndarray, ...]:
+    """Keep the collisions whose source enough hash functions agree on, merged to one alignment for each shift."""
+    collisions = collisions[:, np.lexsort(collisions[2::-1])]
+    row, source_id, _, first, last = collisions
+    pair = np.cumsum(run_heads(row, source_id)) << POSITION_BITS
+    lows, highs = covered(pair + first, pair + last + 1, np.ones_like(pair), rule.min_collisions)
+    supported = np.searchsorted(lows, pair + last + 1) > np.searchsorted(highs, pair + first, "right")
+
+    row, source_id, shift, first, last = collisions[:, supported]
+    heads = np.flatnonzero(run_heads(row, source_id, shift))
     # A passage may reach past its last collision, where other documents had the min-hashes first.
-    return supported.groupBy("doc_id", "source_id", "shift").agg(
-        F.greatest(F.min("first") - rule.tokens, -F.col("shift"), F.lit(0)).alias("first"),
-        (F.max("last") + rule.tokens).alias("last"),
-    )
+    first = np.maximum(np.minimum.reduceat(first, heads) - rule.tokens, np.maximum(-shift[heads], 0))
+    return row[heads], source_id[heads], shift[heads], first, np.maximum.reduceat(last, heads) + rule.tokens
+
+
+def _listed(rows: int, kind: pa.StructType, row: np.ndarray, *fields: np.ndarray) -> pa.Array:
+    bounds = np.searchsorted(row, np.arange(rows + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, kind.names))
 
 
 def _cut(texts: pa.Array, matches: pa.Array, rule: PassageRule) -> pa.Array:
     removals = [(None, 0, [])] * len(texts)
-    for rows, part in Texts.of(texts).slices():
+    for rows, part in Texts.of(texts).slices(HASHED_BYTES):
         for row, passages in _passages(Words.of(part), matches[rows], rule).items():
             removals[rows.start + row] = _without(texts[rows.start + row].as_py(), passages)
     release_memory()

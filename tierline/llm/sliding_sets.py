@@ -16,9 +16,12 @@ class SlidingSets:
 
     def __init__(self, tokens: np.ndarray, width: int) -> None:
         self.tokens, self.width = tokens, width
-        order = np.argsort(tokens, kind="stable")
+        # A quick sort and a second one of packed integers are faster than one stable sort.
+        order = np.argsort(tokens)
+        is_new = run_heads(tokens[order])
+        order = np.sort(np.cumsum(is_new) << 32 | order) & 0xFFFFFFFF
         self.previous = np.empty(len(tokens), np.int64)
-        self.previous[order] = np.where(run_heads(tokens[order]), -width, np.roll(order, 1))
+        self.previous[order] = np.where(is_new, -width, np.roll(order, 1))
 
     @cached_property
     def sizes(self) -> np.ndarray:
