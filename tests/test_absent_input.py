@@ -72,6 +72,22 @@ def test_a_late_event_adds_to_a_day_that_cannot_be_rebuilt(any_lake, zone, tmp_p
     assert events_by_day(lake) == {1: 4} and ids(lake.bronze) == ids(lake.silver) == ["a", "b", "c", "late"]
 
 
+def test_a_late_event_does_not_pass_for_a_whole_day_that_gold_lost(any_lake, tmp_path):
+    load(any_lake, {1: THREE})
+    lose(1, any_lake.gold_path)
+    load(replace(any_lake, state_path=str(tmp_path / "new state")), {5: [item("late")]})
+    assert events_by_day(any_lake) == {1: 4}
+
+
+def test_a_stopped_batch_that_vanished_is_not_published_as_empty(spark, lake):
+    raw = RawFrame(raw_frame(spark, {1: THREE}))
+    refresh.incremental_refresh(raw, lake, march(1), stop_after="bronze")
+    lose(1, lake.bronze_path)
+    with pytest.raises(MissingTableError, match="lost the batches of 2025-03-01"):
+        refresh.resume(raw, lake)
+    assert lake.log.status().first().outcome == "pending"
+
+
 def test_the_jobs_one_by_one_add_too_and_shrink_a_day_only_when_told(lake, zone):
     load(lake, {1: THREE})
     lose(1, lake.bronze_path, lake.silver_path)

@@ -11,10 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from tests.builders import at, events_by_day, files_under, ids, item, load, march, write_batch
+from tests.builders import at, events_by_day, files_under, ids, item, load, march, recording, write_batch
 from tests.compare import bag
 from tierline.operators.widening import common_type
-from tierline.plans import compaction, layers, maintenance, quarantine
+from tierline.plans import compaction, layers, maintenance, quarantine, refresh
 
 
 def store(path: str, day: int, *events: dict, name: str = "part-0") -> None:
@@ -112,3 +112,15 @@ def test_a_rerun_displaces_undated_rows_of_the_same_id_and_day(lake, tmp_path):
         assert events_by_day(lake) == {1: 4 + run, 2: 1, 3: 1}
     assert bag(lake.gold.read(event_date=["2025-03-01"]).select("country", "revenue")) == [("CA", 5.0), ("US", 2.0)]
     assert apart <= files_under(str(tmp_path))
+
+
+def test_a_run_from_the_api_replaces_rows_that_name_only_its_url(spark, lake, zone):
+    a, b = ({"dt": march(2), "_source": f"https://{name}.example/events"} for name in "ab")
+    store(lake.bronze_path, 1, {"event_id": "withdrawn", **a})
+    store(lake.bronze_path, 2, {"event_id": "old", **a}, {"event_id": "other", **b})
+    layers.silver_job(lake)
+    layers.gold_job(lake)
+    api = recording(spark, {("https://a.example", 2): [item("new", 2)]})
+    # The key is made up for the test.
+    refresh.daily_run(api, zone, lake, "https://a.example", march(2), "made-up")
+    assert ids(lake.bronze) == ids(lake.silver) == ["new", "other"] and events_by_day(lake) == {2: 2}

@@ -19,7 +19,7 @@ from tierline.schema import ENDPOINT
 from tierline.sources.api import EventsApi, LiveApi, RateLimit, plan_runs
 from tierline.sources.paging import EnvironmentKey
 from tierline.sources.raw import MissingBatchError, RawZone
-from tierline.sources.tables import DEFAULT_FILE_MB, MissingTableError
+from tierline.sources.tables import DEFAULT_FILE_MB, MissingTableError, Table
 
 logger = logging.getLogger("tierline")
 
@@ -162,6 +162,11 @@ def _print_status(lake: Lake) -> None:
         print(batch.dt, batch[ENDPOINT] or "-", batch.outcome, f"at {batch.stage}", failures)
 
 
+def _stored_layers(lake: Lake) -> list[Table]:
+    lake.recover()
+    return [table for table in (lake.bronze, lake.silver) if table.exists()]
+
+
 def _restore(lake: Lake) -> None:
     report = restore.restore_lost_days(lake).where("action != 'unchanged' OR refused_by IS NOT NULL")
     for day in report.orderBy("event_date").collect():
@@ -196,12 +201,12 @@ def _run_job(options: argparse.Namespace, zone: RawZone, lake: Lake) -> list[Gat
         case "compact":
             compaction.compact_lake(lake)
         case "repair":
-            lake.recover()
-            for table in (lake.bronze, lake.silver):
+            for table in _stored_layers(lake) or [lake.bronze]:
                 maintenance.repair_event_dates(table)
         case "erase":
             requests = lake.spark.read.parquet(options.requests)
-            maintenance.erase_users(lake, requests)
+            if not released or _stored_layers(lake):
+                maintenance.erase_users(lake, requests)
             if released:
                 maintenance.erase_released_users(released, requests)
         case "expire":

@@ -172,7 +172,7 @@ class EventLayer(IndexedTable):
     ) -> list[str]:
         if not holding and not undated:
             return []
-        keys = {name: self.fields.get(name, "string") for name in ("event_id", "event_ts", *SHARE_KEYS)}
+        keys = {name: self.fields.get(name, "string") for name in ("event_id", "event_ts", "_source", *SHARE_KEYS)}
         earlier = batches.inside(self.read(keys, event_date=holding))
         if undated:
             earlier = earlier.unionByName(_displaced(self.read(keys, event_date=undated), rows, "left_semi"))

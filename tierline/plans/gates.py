@@ -32,8 +32,8 @@ class GateResult:
     """What a gate decided.
 
     `verdicts` has each unit's keys, `passed`, `row_count` and `failures`. `rows` counts the rows
-    of the accepted units, and `failures` totals each check over the refused ones. `written` is the
-    number of rows that the write behind the gate was seen to store.
+    of the accepted units and `refused_rows` the others, and `failures` totals each check over the
+    refused ones. `written` is the number of rows that the write behind the gate was seen to store.
     """
 
     name: str
@@ -41,6 +41,7 @@ class GateResult:
     accepted: Scope
     rows: int
     failures: tuple[Failure, ...] = ()
+    refused_rows: int = 0
     written: int = 0
 
     def raise_if_failed(self) -> None:
@@ -80,6 +81,7 @@ def gate(
         Scope(verdicts.where("passed").select(*scope.keys), passing),
         sum(total.accepted_rows for total in totals.values()),
         tuple(Failure(check, count) for check, count in failed_rows.items() if count),
+        sum(total.row_count - total.accepted_rows for total in totals.values()),
     )
 
 

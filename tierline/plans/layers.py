@@ -95,16 +95,21 @@ def load_bronze(raw: RawSource, lake: Lake, batches: Scope, as_one: bool = False
         return _counted(result, sum(part.rows for part in parts), bronze.put_batches(rows, result.accepted, parts))
 
 
-def load_silver(raw: RawSource, lake: Lake, batches: Scope, leave_out: Collection[str] = ()) -> GateResult:
+def load_silver(
+    raw: RawSource, lake: Lake, batches: Scope, after: GateResult | None = None, leave_out: Collection[str] = ()
+) -> GateResult:
     """Put batches that are in bronze in place of their earlier rows in silver, on all dates but those to `leave_out`.
 
-    No other batch's rows are read from bronze, so it doesn't matter whether bronze still has them.
+    No other batch's rows are read from bronze, so it doesn't matter whether bronze still has them. `after` is the
+    result of the batches' load into bronze, all of whose rows must be found.
     """
     bronze, silver = lake.bronze, lake.silver
     # Bronze doesn't take expired rows back, so it can't supply a batch that has had any.
     is_partial = bronze.expired.folders_of(batches.dates)
     rows = to_silver(batches.inside(to_bronze(raw.read(batches.dates))) if is_partial else bronze.of_batches(batches))
     result = gate("silver", rows, SILVER_CHECKS, batches)
+    if after:
+        reconcile("Reading bronze back", after.rows, result.rows + result.refused_rows)
 
     accepted, whole = result.accepted, result.accepted.inside(rows)
     rows = silver.without_expired(whole).where(~on_dates("event_date", leave_out))
@@ -114,11 +119,13 @@ def load_silver(raw: RawSource, lake: Lake, batches: Scope, leave_out: Collectio
     if has_expired:
         earlier.update(distinct_dates(silver.expired.of_batches(accepted), "event_date"))
     silver.create()
-    publishing.settle(lake, earlier.union(part.day for part in parts), batches.keys)
+    expected = () if lake.is_kept_by_day else silver.days()
+    publishing.settle(lake, earlier.union(part.day for part in parts), batches.keys, expected)
     _note_gaps(silver, lake.gold, {part.folder for part in parts})
+    written = silver.put_batches(rows, accepted, parts)
     if has_expired:
         silver.restate_expired(accepted, shares_of(whole))
-    return _counted(result, sum(part.rows for part in parts), silver.put_batches(rows, accepted, parts))
+    return _counted(result, sum(part.rows for part in parts), written)
 
 
 def load_silver_dates(lake: Lake, dates: Collection[str], as_one: bool = False) -> GateResult:

@@ -185,7 +185,7 @@ def expire_events(
     """Delete from bronze, silver or both the events of UTC days more than `keep_days` before `as_of`.
 
     `as_of` defaults to the newest stored batch. Gold never changes: a batch's events of a day go only if gold
-    counts exactly those, and their share is first recorded in the layer. Later loads go by that record, so late
+    counts them all, and their share is first recorded in the layer. Later loads go by that record, so late
     events add to the day, and deleted ones neither return nor count twice.
 
     Returns each `layer` and day, as `event_date`, with its `rows_before`, its `rows_expired` and its `action`:
@@ -209,18 +209,16 @@ def expire_events(
     if old:
         unsound = differences(counted, lake.gold.read(event_date=old), [*GOLD_KEYS, "events"])
         counted = counted.where(~on_dates("event_date", distinct_dates(unsound, "event_date")))
-    return reduce(DataFrame.union, [_expire(table, _events_by_batch(counted), cutoff) for table in tables])
-
-
-def _events_by_batch(shares: DataFrame) -> DataFrame:
-    return shares.groupBy(*SHARE_KEYS).agg(F.sum("events").alias("events"))
+    counted = checkpointed(counted)
+    return reduce(DataFrame.union, [_expire(table, counted, cutoff) for table in tables])
 
 
 def _expire(layer: EventLayer, counted: DataFrame, cutoff: str) -> DataFrame:
     """The record goes first, so a run that dies leaves rows that the next one deletes, and none that is uncounted."""
     shares = checkpointed(shares_of(to_silver(layer.read(publishing.METRIC_INPUTS))))
-    vouched = join_null_safe(_events_by_batch(shares), counted, counted.columns, "left_semi").select(*SHARE_KEYS)
-    due = checkpointed(layer.without_expired(join_null_safe(shares, vouched, SHARE_KEYS, "left_semi")))
+    present = join_null_safe(counted, shares.select(*SHARE_KEYS), SHARE_KEYS, "left_semi")
+    due = join_null_safe(present, excess(shares, counted).select(*SHARE_KEYS), SHARE_KEYS, "left_anti")
+    due = checkpointed(layer.without_expired(due))
     if days := distinct_dates(due, "event_date"):
         layer.expired.replace_days(days, layer.expired.on_days(days).unionByName(due), journaled=True)
 

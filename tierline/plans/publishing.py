@@ -18,7 +18,7 @@ from tierline.operators.layers import add_up_metrics, to_silver
 from tierline.operators.quality import GOLD_CHECKS
 from tierline.operators.shares import BATCH_KEYS, differences, excess, shares_of, unattributed
 from tierline.plans.event_layer import EventLayer
-from tierline.plans.gates import GateResult, gate
+from tierline.plans.gates import GateResult, gate, reconcile
 from tierline.plans.lake import Lake
 from tierline.plans.scope import Scope
 from tierline.runtime import checkpointed
@@ -40,28 +40,38 @@ def measured_shares(silver: EventLayer, days: Collection[str] | None, among: Col
     return checkpointed(shares if among is None else shares.where(among))
 
 
-def publish_batches(lake: Lake, batches: Scope, leave_out: Collection[str] = (), settled: bool = False) -> GateResult:
+def publish_batches(
+    lake: Lake, batches: Scope, after: GateResult | None = None, leave_out: Collection[str] = ()
+) -> GateResult:
     """Gate batches that are in silver, and add them to gold in place of what they gave it before.
 
-    The days in `leave_out` aren't touched. `settled` says that `settle` has just run for the batches' days.
+    `after` is the result of their load into silver, if that has only just settled their days. If it stored them
+    whole, all their rows must be found. The days in `leave_out` aren't touched.
     """
     silver, stored = lake.silver, lake.batch_metrics
     fresh = shares_of(silver.of_batches(batches, METRIC_INPUTS))
     if silver.expired.folders_of(batches.dates):
         fresh = silver.without_expired(fresh).unionByName(silver.expired.of_batches(batches).where("events > 0"))
     fresh = checkpointed(fresh)
+    if after and after.written == after.rows:
+        reconcile("Reading silver back", after.rows, total_events(fresh))
     result = gate("gold", add_up_metrics(fresh, by=batches.keys), GOLD_CHECKS, batches)
 
-    fresh, earlier = result.accepted.inside(fresh), stored.of_batches(result.accepted)
+    # The batches may have displaced rows that don't record their date or endpoint, whose shares are then stale.
+    accepted, is_vague = result.accepted, F.isnull("dt")
+    fresh, earlier = accepted.inside(fresh), stored.of_batches(accepted)
+    if not batches.whole_dates:
+        is_vague |= on_dates("dt", accepted.dates) & F.isnull(ENDPOINT)
+        earlier = earlier.union(stored.of_batches(Scope.of_dates(lake.spark, "dt", accepted.dates)).where(is_vague))
     days = sorted(set(distinct_dates(fresh.unionByName(earlier), "event_date")).difference(leave_out))
-    if not settled:
+    if not after:
         settle(lake, days, batches.keys)
-    fresh, others = fresh.where(on_dates("event_date", days)), result.accepted.outside(stored.on_days(days))
-    if UNDATED in stored.batches() and (mixed := distinct_dates(others.where(F.isnull("dt")), "event_date")):
-        # The batches may have displaced rows that didn't record their batch.
-        fresh = fresh.unionByName(measured_shares(silver, mixed, among=F.isnull("dt") & ~any_null(GOLD_KEYS)))
+    fresh, others = fresh.where(on_dates("event_date", days)), accepted.outside(stored.on_days(days))
+    may_be_vague = stored.batches().intersection([UNDATED, *(() if batches.whole_dates else accepted.dates)])
+    if may_be_vague and (mixed := distinct_dates(others.where(is_vague), "event_date")):
+        fresh = fresh.unionByName(measured_shares(silver, mixed, among=is_vague & ~any_null(GOLD_KEYS)))
         still_lost = _not_back(lake, fresh, silver.incomplete_days().intersection(mixed))
-        others = others.where(F.isnotnull("dt")).unionByName(still_lost)
+        others = others.where(~is_vague).unionByName(still_lost)
     return replace(result, written=write_days(lake, days, others.unionByName(fresh)))
 
 
@@ -97,18 +107,22 @@ def write_days(lake: Lake, days: Collection[str], shares: DataFrame) -> int:
     return written
 
 
-def settle(lake: Lake, days: Collection[str], batch_keys: Sequence[str] = BATCH_KEYS) -> None:
+def settle(
+    lake: Lake, days: Collection[str], batch_keys: Sequence[str] = BATCH_KEYS, expected: Collection[str] = ()
+) -> None:
     """Measure again the stored shares of those days on which they are missing or stale.
 
-    Loads call this before they change silver, while gold and silver still describe the same batches.
+    Loads call this before they change silver, while gold and silver still describe the same batches. A day
+    that is `expected` in gold is measured even if gold has lost it along with its shares.
     """
     stored, silver = lake.batch_metrics, lake.silver
     in_gold = first_values(lake.gold.partitions(event_date=days))
-    if not in_gold and not stored.days().intersection(days):
+    doubtful = stored.days().union(expected).intersection(days).difference(in_gold)
+    if not in_gold and not doubtful:
         return
     lake.gold.create()
     gold = lake.gold.read(event_date=in_gold)
-    doubtful = distinct_dates(differences(stored.on_days(days), gold), "event_date")
+    doubtful.update(distinct_dates(differences(stored.on_days(in_gold), gold), "event_date"))
     if not doubtful:
         return
     logger.warning("gold: the shares of %d days are missing or stale, and are measured from silver", len(doubtful))
@@ -126,6 +140,10 @@ def settle(lake: Lake, days: Collection[str], batch_keys: Sequence[str] = BATCH_
     stored.replace_days(doubtful, found)
 
 
+def total_events(metrics: DataFrame) -> int:
+    return metrics.agg(F.sum("events")).first()[0] or 0
+
+
 def days_with_more_events(metrics: DataFrame, others: DataFrame) -> list[str]:
     signed = metrics.select("event_date", "events").union(others.select("event_date", -F.col("events")))
     balance = signed.groupBy("event_date").agg(F.sum("events").alias("more"))

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.operators.frames import dates_frame, on_dates
+from tierline.schema import ENDPOINT
+from tierline.sources.raw import endpoint_of
 
 # A unit is a date and at most a URL, so this many take a few megabytes.
 MAX_BROADCAST_UNITS = 100_000
@@ -65,7 +67,10 @@ class Scope:
         return rows.where(~on_dates(self.keys[0], self.dates) | F.isnull(self.keys[0]))
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        """Rows that don't have one of the key columns belong to no unit."""
-        absent = {key: F.lit(None).cast("string") for key in self.keys if key not in rows.columns}
-        units = F.broadcast(self.units) if self.size <= MAX_BROADCAST_UNITS else self.units
-        return rows.withColumns(absent).join(units, self.keys, how)
+        """Rows that record no endpoint go by their `_source`, and without that belong to no unit."""
+        unknown = F.lit(None).cast("string")
+        rows = rows if ENDPOINT in rows.columns else rows.withColumn(ENDPOINT, unknown)
+        endpoint = endpoint_of(F.col(ENDPOINT), F.col("_source") if "_source" in rows.columns else unknown)
+        units = self.units.toDF("_unit_dt", "_unit_endpoint")
+        same = (F.col("dt") == F.col("_unit_dt")) & (endpoint == F.col("_unit_endpoint"))
+        return rows.join(F.broadcast(units) if self.size <= MAX_BROADCAST_UNITS else units, same, how)

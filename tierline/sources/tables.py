@@ -174,8 +174,8 @@ class Table:
         emptied = self.emptied(**dates)
         if not emptied:
             return self._write(rows, "append")
-        refills = sizing.folder_of(self.partition_by).isin(sorted(emptied))
-        return self.overwrite(rows.where(refills)) + self._write(rows.where(~refills), "append")
+        refills, table = sizing.folder_of(self.partition_by).isin(sorted(emptied)), replace(self, expected_rows=None)
+        return table.overwrite(rows.where(refills)) + table._write(rows.where(~refills), "append")
 
     def replace(self, rows: DataFrame, **where: Collection[str]) -> int:
         """Like `overwrite`, but selected partitions, by default all, lose their old rows even if they get none."""
