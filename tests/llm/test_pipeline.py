@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,6 +52,32 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert packed.keys() == mixed.keys()
 
 
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("quality_classifier", [903, 904, 904, 905, 905, 905, 906, None]),
+        ("simhash_near_dedup", [900, 903, 904, 905, 906]),
+        ("substring_dedup", [900, 901, 902, 903, 904, 905, 906]),
+        ("source_mixing", None),
+        ("best_fit_packing", [900, 901, 902, 903, 904, 905, 906]),
+    ],
+)
+def test_each_stage_alone_on_odd_rows(spark, tmp_path, name, expected):
+    pairs = [*odd_rows(random.Random(1))[0], (905, "zzz sorts last")]
+    rows = [(doc_id, text, None, None, None) for doc_id, text in pairs]
+    folder = write_tables(spark, tmp_path, rows, [])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    if name == "best_fit_packing":
+        found = result.where("piece = 0").collect()
+    else:
+        found = result.collect()
+        assert result.dtypes == docs.dtypes and all(row[:5] in rows and set(row[5:]) == {"mine"} for row in found)
+    kept = [row.doc_id for row in found]
+    # A draw keeps or drops all rows of an id together.
+    assert Counter(kept) == Counter(expected or [doc_id for doc_id, _ in pairs if doc_id in kept])
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None, None, None, None)]])
 def test_nothing_in_gives_nothing_out(spark, tmp_path, rows):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, rows, [])).count() == 0

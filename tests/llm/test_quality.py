@@ -1,4 +1,7 @@
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -7,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, odd_rows, words
 from tierline.llm import quality
-from tierline.llm.arrays import SpanHasher, Texts
+from tierline.llm.arrays import GOLDEN, SpanHasher, Texts, scrambled
 from tierline.llm.cumulative_link import Features, fit_cumulative_link
 
 
@@ -51,6 +54,37 @@ def test_forms_of_a_word_share_their_stems_but_not_the_word():
     assert not word_values("grol").keys() & word_values("grolked").keys()
 
 
+def plain_hash(token: bytes) -> int:
+    total = sum(byte * pow(GOLDEN, power, 2**64) for power, byte in enumerate(token.lower(), 1))
+    return int(scrambled(np.array([total % 2**64], np.uint64))[0])
+
+
+def plain_features(text: str) -> dict[int, float]:
+    tokens = re.findall(rb"[0-9A-Za-z\x80-\xff]+", text.encode())
+    stems = [word[:size] for word in tokens for size in quality.STEM_BYTES if len(word) > size]
+    slots = Counter(h % quality.WORD_SLOTS for h in [*map(plain_hash, tokens), *(plain_hash(s) + 1 for s in stems)])
+    symbols = re.findall(rb"[^0-9A-Za-z\x80-\xff\s]+", text.encode())
+    shapes = Counter(2 + plain_hash(run) % (quality.SHAPE_SLOTS - 2) for run in symbols)
+    shapes[quality.CAPITALS] = sum(len(word) > 1 and word[-1:].isupper() for word in tokens)
+    shapes[quality.ECHO] = sum(word.lower() == following.lower() for word, following in zip(tokens, tokens[1:]))
+    return {slot: min(max(150 * uses / (len(tokens) + 50), 0.2), 2) for slot, uses in slots.items()} | {
+        quality.WORD_SLOTS + shape: 10 * min(uses / (len(tokens) + 10), 1) for shape, uses in shapes.items()
+    }
+
+
+def test_grades_equal_a_plain_computation(spark):
+    rng = random.Random(3)
+    texts = {doc_id: made_up_text(rng, doc_id % 3) for doc_id in range(30)} | {30: "Ab ab AB, été!?\n#", 31: "$"}
+    features = {doc_id: plain_features(text) for doc_id, text in texts.items()}
+    weights = {slot: rng.gauss(0, 0.1) for slot in sorted(set().union(*features.values()))}
+    model = quality.OrdinalModel(np.array(list(weights)), np.array(list(weights.values())), (-0.5, 0.7))
+    for row in quality.grade(documents(spark, texts), model, min_grade=2).collect():
+        score = sum(weights[slot] * value for slot, value in features[row.doc_id].items())
+        tails = [1 / (1 + math.exp(cut - score)) for cut in model.thresholds]
+        assert (row.expected_grade, row.tail_probability) == pytest.approx((sum(tails), tails[1]))
+        assert row.keep == (tails[1] >= 0.5)
+
+
 def test_held_out_documents_are_graded_right(spark):
     rng = random.Random(1)
     grades = {doc_id: rng.choice([0, 1, 2, 2, 2]) for doc_id in range(900)}

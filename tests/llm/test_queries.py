@@ -1,7 +1,9 @@
 """The queries on the sample tables, against SQL, brute force and held-out labels."""
 
 import hashlib
+import re
 import zlib
+from collections import defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -11,10 +13,11 @@ from tokenizers import Tokenizer
 
 from tests.compare import assert_matches_sql
 from tests.llm.corpora import by_id
+from tests.llm.test_mixing import shares
 from tests.llm.test_packing import plain_best_fit, tokenizer_file
 from tests.llm.test_simhash import close, least_reachable, plain_simhash
 from tests.llm.test_suffix_dedup import brute_force
-from tierline.llm import queries
+from tierline.llm import chat, mixing, queries, tokens
 from tierline.sources.tables import read_input
 
 
@@ -32,6 +35,42 @@ def test_nearest_vectors(spark, data_dir):
     assert assert_matches_sql(queries.nearest_vectors(spark, data_dir), data_dir, queries.NEAREST_VECTORS_SQL) > 0
 
 
+def test_formatted_chats(spark, data_dir):
+    messages, found = defaultdict(list), by_id(queries.formatted_chats(spark, data_dir), "conv_id")
+    for message in pq.read_table(f"{data_dir}/conversations.parquet").sort_by("turn").to_pylist():
+        messages[message["conv_id"]].append(message)
+    assert found.keys() == messages.keys()
+    for conv_id, own in messages.items():
+        row, roles = found[conv_id], [(message["role"] or "").strip().lower() for message in own]
+        turns = re.findall(r"<\|im_start\|>(\w+)\n(.*?)<\|im_end\|>\n", row.text, re.DOTALL)
+        assert re.fullmatch("s?(ua)+", "".join(role[0] for role, _ in turns))
+        assert " ".join(text for _, text in turns).split() == " ".join(message["text"] or "" for message in own).split()
+        assert row.repair_cost == chat.repair([role if role in chat.ROLES else None for role in roles])[0]
+
+
+def test_the_source_mix_meets_its_targets_and_its_estimate_is_near_the_real_tokens(spark, sample_root):
+    data_dir = str(sample_root / "sf0.1")
+    docs = queries.described_for_mix(read_input(spark, data_dir, "documents"), mixing.estimated_tokens(F.col("text")))
+    docs = by_id(docs.withColumn("real", tokens.token_count(spark)).drop("text"))
+    for lang in {doc.lang for doc in docs.values()}:
+        own = [doc for doc in docs.values() if doc.lang == lang]
+        assert sum(doc.n_tokens for doc in own) == pytest.approx(sum(doc.real for doc in own), rel=0.06)
+
+    drawn = [docs[row.doc_id] for row in queries.source_mix(spark, data_dir).collect()]
+    assert sum(doc.real for doc in drawn) == pytest.approx(sum(doc.real for doc in docs.values()) / 2, rel=0.06)
+    for margin in queries.MIX_MARGINS:
+        weights = {k: v**margin.smoothing for k, v in shares(docs.values(), margin.column, lambda d: d.real).items()}
+        targets = {value: weight / sum(weights.values()) for value, weight in weights.items()}
+        assert shares(drawn, margin.column, lambda doc: doc.real) == pytest.approx(targets, abs=0.025)
+
+
+def test_token_counts_are_those_of_the_tokenizer(spark, data_dir, texts):
+    tokenizer = Tokenizer.from_file(str(tokenizer_file()))
+    counts = read_input(spark, data_dir, "documents").select("doc_id", tokens.token_count(spark))
+    expected = {doc_id: len(tokenizer.encode(text, add_special_tokens=False)) + 1 for doc_id, text in texts.items()}
+    assert dict(counts.collect()) == expected
+
+
 def test_packed_pieces(spark, data_dir, texts):
     tokenizer, expected = Tokenizer.from_file(str(tokenizer_file())), []
     for doc_id, text in texts.items():

@@ -1,11 +1,16 @@
 """All hosts and pages here are made up for the tests."""
 
+import re
+from collections import defaultdict
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.llm.corpora import by_id
 from tierline.llm import url_filter
-from tierline.llm.queries import URL_RULES
+from tierline.llm.queries import URL_RULES, url_verdicts
+from tierline.sources.tables import read_input
 
 
 def outcomes(spark, counts: dict[str, tuple[int, int]]):
@@ -65,6 +70,61 @@ def test_shrinkage_finds_the_true_prior_and_beats_raw_rates(spark):
     assert np.mean((shrunk - rates) ** 2) < 0.7 * np.mean((raw - rates) ** 2)
 
 
+def plain_posteriors(pages: list[tuple[str, bool]]) -> dict[str, tuple[float, float]]:
+    """Each host's alpha and beta, going down from the last label of the names to the last two to the whole."""
+    bad = sum(is_bad for _, is_bad in pages)
+    posteriors, parent_of = {"": (bad + 0.5, len(pages) - bad + 0.5)}, {host: "" for host, _ in pages}
+    for labels in (1, 2, 99):
+        families = defaultdict(lambda: defaultdict(list))
+        name_of = {host: ".".join(host.split(".")[-labels:]) for host in parent_of}
+        for host, is_bad in pages:
+            families[parent_of[host]][name_of[host]].append(float(is_bad))
+        between = within = size = groups = freedom = 0
+        for family in (list(map(np.array, family.values())) for family in families.values() if len(family) > 1):
+            pooled = np.concatenate(family)
+            between += sum(len(group) * (group.mean() - pooled.mean()) ** 2 for group in family)
+            within += sum(len(group) * group.var() for group in family)
+            size += len(pooled) - sum(len(group) ** 2 for group in family) / len(pooled)
+            groups, freedom = groups + len(family) - 1, freedom + len(pooled) - len(family)
+        strength = 2
+        if groups and freedom:
+            spread = (between - groups * within / freedom) / size
+            strength = np.clip(within / freedom / spread, 1, 1_000) if spread > 0 else 1_000
+        means = {name: alpha / (alpha + beta) for name, (alpha, beta) in posteriors.items()}
+        posteriors = {
+            name: (strength * means[parent] + sum(own), strength * (1 - means[parent]) + len(own) - sum(own))
+            for parent, family in families.items()
+            for name, own in family.items()
+        }
+        parent_of = name_of
+    return posteriors
+
+
+def test_the_samples_verdicts_equal_plain_rules_and_posteriors(spark, sample_root):
+    data_dir, rng = str(sample_root / "sf0.1"), np.random.default_rng(0)
+    pages = read_input(spark, data_dir, "pages").withColumn("bad", url_filter.looks_bad(F.col("html"))).drop("html")
+    pages, found = by_id(pages, "page_id"), by_id(url_verdicts(spark, data_dir), "page_id")
+    parts = {page_id: re.search(r"://([^/?#]*)([^?#]*)", page.url).groups() for page_id, page in pages.items()}
+    posteriors = plain_posteriors([(host.lower(), pages[page_id].bad) for page_id, (host, _) in parts.items()])
+    quantiles = {host: np.quantile(rng.beta(*shape, 20_000), 0.05) for host, shape in posteriors.items()}
+    assert found.keys() == pages.keys()
+    for page_id, (host, path) in parts.items():
+        row, host = found[page_id], host.lower()
+        fitting = [rule for rule in URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+        rule = max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
+        verdict = rule.verdict if rule else "block" if quantiles[host] > 0.3 else "allow"
+        assert (row.host, row.path, row.rule, row.verdict) == (host, path, rule and rule.host + rule.path, verdict)
+        assert row.bad_rate == pytest.approx(posteriors[host][0] / sum(posteriors[host]))
+        # The bound only approximates the quantile, most loosely near 1, but it gives the same verdicts.
+        assert row.bad_rate_bound == pytest.approx(quantiles[host], abs=0.05)
+
+
+def test_block_wins_between_rules_of_one_length(spark):
+    rules = [url_filter.Rule("allow", "a.test", "/"), url_filter.Rule("block", "test", "/xy")]
+    (row,) = judged(spark, ["http://a.test/xy"], url_filter.reputations(outcomes(spark, {})), rules)
+    assert (row.rule, row.verdict) == ("test/xy", "block")
+
+
 def test_weak_labels_and_empty_input(spark):
     pages = spark.createDataFrame(
         [("Best CASINO",), ("a!! b!! c!! ",), ("Alphabets are fine!",), (None,)], "html string"

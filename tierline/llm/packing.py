@@ -68,7 +68,7 @@ def pack(pieces: DataFrame, max_tokens: int = 2048, pieces_per_shard: int = PIEC
 
     Pieces are dealt by hash into shards of about `pieces_per_shard`, whatever their source. Every
     shard has the corpus's mix of lengths and is packed by itself, which costs about one sequence
-    for each shard. Only ids and lengths reach the packer.
+    for each shard. Only ids and lengths reach the packer. No pieces give no rows.
     """
     pieces = stored(pieces.drop("sequence_id", "offset"))
     shards = pieces.count() // pieces_per_shard + 1

@@ -88,7 +88,8 @@ def grade(docs: DataFrame, model: OrdinalModel, min_grade: int, min_probability:
     """Add `expected_grade`, `tail_probability` (of reaching `min_grade`) and `keep` to every row.
 
     Columns of those names are replaced. Rows are judged one by one on their whole `text`, so
-    repeated rows and null ids stay. A null or blank text gets grade 0 for certain.
+    repeated rows and null ids stay. A null or blank text gets grade 0 for certain, a long one needs
+    memory in proportion to its length, and an empty table stays empty.
     """
     if not 1 <= min_grade <= len(model.thresholds):
         raise ValueError(f"min_grade must be between 1 and {len(model.thresholds)}")

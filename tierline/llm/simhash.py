@@ -48,7 +48,8 @@ def near_duplicate_groups(
     Documents link if their fingerprints differ in at most `max_distance` bits, and a group is named
     by the least id that links lead to. Equal fingerprints are one node, however many documents have
     them. Null and blank texts have the fingerprint zero and link like any other. Ids are made unique
-    as in `one_per_id`, and other columns are ignored.
+    as in `one_per_id`, and other columns are ignored. Texts of any length are hashed whole, and an empty
+    table gives no rows.
     """
     if shingle_words < 1 or not 0 <= max_distance < 32:
         raise ValueError("A shingle needs a word, and max_distance must be between 0 and 31")

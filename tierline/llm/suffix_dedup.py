@@ -79,6 +79,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, crowded_above: int = SEGM
     `removed_spans` (maximal half-open byte ranges), replacing columns of those names. A null text is
     empty, a text shorter than `length` is kept whole, and ids are made unique as in `one_per_id`.
     An anchor with more than `crowded_above` segments is spread over all tasks, window by window.
+    A long text needs memory in proportion to its length, and an empty table stays empty.
     """
     if not 1 <= length < 4096:
         raise ValueError("length must be between 1 and 4095")

@@ -86,7 +86,8 @@ def with_fingerprints(
 ) -> DataFrame:
     """Add the fingerprint of each row's whole text as `name`, in place of any such column.
 
-    Rows are handled one by one, so repeated rows and null ids stay. A null text is empty.
+    Rows are handled one by one, so repeated rows and null ids stay, and an empty table stays empty.
+    A null text is empty, and a long one has a fingerprint in proportion to its length.
     """
     return docs.withColumn(name, syncmers.fingerprint(F.col(text)))
 

@@ -107,7 +107,8 @@ def judge(
     bound of the posterior from `reputations` does. `judged_by` is the level that supplied it.
 
     Rows stay as they are, repeats included, and columns of those names are replaced. A null or
-    malformed URL has an empty host and path, and is judged like the crawl as a whole.
+    malformed URL has an empty host and path, and is judged like the crawl as a whole. A URL of any
+    length is read whole, and an empty table stays empty.
     """
     if any(rule.verdict not in ("allow", "block") for rule in rules):
         raise ValueError("A rule's verdict is allow or block")
