@@ -35,6 +35,20 @@ def test_a_passage_has_the_same_anchors_in_any_context(spark):
     assert region.right_start - region.left_start == 31 and region.length >= 94
 
 
+def test_regions_equal_a_plain_match_of_first_occurrences(spark):
+    rng, scheme = random.Random(4), Syncmers(3, 1, CHARACTERS)
+    texts = [None, "", "a", *("".join(rng.choices("abcd", k=size)) for size in (5, 40, 40, 300, 300))]
+    rows = [(8 * a + b, left, right) for a, left in enumerate(texts) for b, right in enumerate(texts)]
+    pairs, expected = spark.createDataFrame(rows, "pair_id int, left string, right string"), []
+    for pair_id, *sides in pairs.select("pair_id", *(scheme.anchors(F.col(n)) for n in ("left", "right"))).collect():
+        left, right = ({anchor.hash: anchor.position for anchor in reversed(side)} for side in sides)
+        diagonals = {}
+        for digest in left.keys() & right.keys():
+            diagonals.setdefault(right[digest] - left[digest], []).append(left[digest])
+        expected += [(pair_id, min(on), min(on) + by, max(on) - min(on) + 3, len(on)) for by, on in diagonals.items()]
+    assert sorted(map(tuple, matching_regions(pairs, scheme, min_anchors=1).collect())) == sorted(expected)
+
+
 def test_likeness_follows_the_share_of_text_in_common(spark):
     rng = random.Random(2)
     start, chinese = prose(rng, 600), "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(400))

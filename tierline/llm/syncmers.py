@@ -20,7 +20,8 @@ UNSPACED = r"฀-๿぀-ヿ㐀-鿿"
 WORDS = rf"[^\s{UNSPACED}]+|[{UNSPACED}]"
 CHARACTERS = r"(?s)."
 
-DIGITS = 8
+# A mark packs an anchor into one integer: 31 bits of hash, a spare bit, and 31 bits of position.
+SPARE = 1 << 31
 
 
 @dataclass(frozen=True)
@@ -40,13 +41,16 @@ class Syncmers:
 
         A text that has no anchor, because it is null, empty or very short, is itself its only one.
         """
-        return self._each_anchor(text, lambda at, digest: F.struct(at.alias("position"), digest.alias("hash")))
+        return F.transform(
+            self.marks(text), lambda mark: F.struct(_position(mark).alias("position"), _digits(mark).alias("hash"))
+        )
 
     def fingerprint(self, text: Column) -> Column:
         """The hashes of all anchors, in order and separated by spaces. Equal texts have equal fingerprints."""
-        return F.array_join(self._each_anchor(text, lambda _, digest: digest), " ")
+        return fingerprint_of(self.marks(text))
 
-    def _each_anchor(self, text: Column, make) -> Column:
+    def marks(self, text: Column) -> Column:
+        """The `anchors` as integers, for `fingerprint_of` and `shared_regions`."""
         inner_count = self.k - self.s + 1
 
         def starts(items: Column, span: int) -> Column:
@@ -61,13 +65,15 @@ class Syncmers:
 
         def chosen(inner: Column) -> Column:
             closed = F.filter(starts(inner, inner_count), lambda at: is_closed(_run(inner, at, inner_count)))
-            return F.transform(closed, lambda at: make(at, _digest(*_run(inner, at, inner_count))))
+            return F.transform(closed, lambda at: _mark(at, *_run(inner, at, inner_count)))
 
         whole = F.coalesce(text, F.lit(""))
         found = let(let(F.regexp_extract_all(whole, F.lit(self.symbols), 0), inner_hashes), chosen)
-        return let(
-            found, lambda listed: F.when(F.size(listed) > 0, listed).otherwise(F.array(make(F.lit(0), _digest(whole))))
-        )
+        return let(found, lambda listed: F.when(F.size(listed) > 0, listed).otherwise(F.array(_mark(F.lit(0), whole))))
+
+
+def fingerprint_of(marks: Column) -> Column:
+    return F.array_join(F.transform(marks, _digits), " ")
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -92,32 +98,67 @@ def with_fingerprints(
     return docs.withColumn(name, syncmers.fingerprint(F.col(text)))
 
 
-def matching_regions(pairs: DataFrame, syncmers: Syncmers = Syncmers(), min_anchors: int = 3) -> DataFrame:
-    """Locate what two texts share. `pairs` has `pair_id`, `left` and `right`.
+def shared_regions(left: Column, right: Column, syncmers: Syncmers = Syncmers(), min_anchors: int = 3) -> Column:
+    """Locate what two texts share, given their `marks`.
 
-    Each anchor on the left is matched with its first occurrence on the right. Matches with the same
-    shift lie on one diagonal, and each diagonal with at least `min_anchors` is a region: `left_start`,
-    `right_start`, `length` (all in symbols) and its number of `anchors`.
+    The first occurrences of an anchor on both sides match. Matches with the same shift lie on one diagonal, and
+    each diagonal with at least `min_anchors` is a region: `left_start`, `right_start`, `length` (all in symbols)
+    and its number of `anchors`. Two sorts within the row find them, so long texts cost no more than n log n.
     """
 
-    def side(name: str) -> DataFrame:
-        return pairs.select("pair_id", F.inline(syncmers.anchors(F.col(name))))
+    def places(items: Column) -> Column:
+        return F.transform(items, lambda _, at: at)
+
+    def matches(both: Column) -> Column:
+        # Equal hashes sort together, the right side's backwards and first, so the first occurrences are neighbours.
+        def meets(at: Column) -> Column:
+            return F.shiftright(both[at].bitwiseXOR(F.get(both, at - 1)), 31) == 1
+
+        def on_diagonal(at: Column) -> Column:
+            own, opposite = _position(both[at]), SPARE - 1 - _position(both[at - 1])
+            return F.shiftleft((opposite - own).cast("long"), 32) + own
+
+        return F.sort_array(F.transform(F.filter(places(both), meets), on_diagonal))
+
+    def regions(found: Column) -> Column:
+        def shift(at: Column) -> Column:
+            return F.shiftright(F.get(found, at), 32)
 
-    firsts = side("right").groupBy("pair_id", "hash").agg(F.min("position").alias("opposite"))
-    matches = side("left").join(firsts, ["pair_id", "hash"])
-    regions = matches.groupBy("pair_id", (F.col("opposite") - F.col("position")).alias("shift")).agg(
-        F.min("position").alias("left_start"),
-        F.min("opposite").alias("right_start"),
-        (F.max("position") - F.min("position") + syncmers.k).alias("length"),
-        F.count("*").alias("anchors"),
-    )
-    return regions.where(F.col("anchors") >= min_anchors).drop("shift")
+        def region(first: Column, last: Column) -> Column:
+            start = _position(found[first])
+            return F.struct(
+                start.alias("left_start"),
+                (start + shift(first)).cast("int").alias("right_start"),
+                (_position(found[last]) - start + syncmers.k).alias("length"),
+                (last - first + 1).alias("anchors"),
+            )
+
+        firsts = F.filter(places(found), lambda at: ~shift(at).eqNullSafe(shift(at - 1)))
+        lasts = F.filter(places(found), lambda at: ~shift(at).eqNullSafe(shift(at + 1)))
+        return F.filter(F.zip_with(firsts, lasts, region), lambda each: each["anchors"] >= min_anchors)
+
+    sides = F.transform(left, lambda mark: mark + SPARE), F.transform(right, lambda mark: mark.bitwiseXOR(SPARE - 1))
+    return let(let(F.sort_array(F.concat(*sides)), matches), regions)
+
+
+def matching_regions(pairs: DataFrame, syncmers: Syncmers = Syncmers(), min_anchors: int = 3) -> DataFrame:
+    """One row for each of the `shared_regions` of each pair of texts. `pairs` has `pair_id`, `left` and `right`."""
+    left, right = (syncmers.marks(F.col(side)) for side in ("left", "right"))
+    return pairs.select("pair_id", F.inline(shared_regions(left, right, syncmers, min_anchors)))
 
 
 def _run(items: Column, at: Column, count: int) -> list[Column]:
     return [items[at + step] if step else items[at] for step in range(count)]
 
 
-def _digest(*parts: Column) -> Column:
-    """Hash to a fixed number of hex digits: the top bit is set, so none is a leading zero."""
-    return F.hex(F.shiftrightunsigned(F.xxhash64(*parts), 64 - 4 * DIGITS).bitwiseOR(1 << 4 * DIGITS - 1))
+def _mark(at: Column, *parts: Column) -> Column:
+    return F.xxhash64(*parts).bitwiseAND((SPARE - 1) << 32) + at
+
+
+def _position(mark: Column) -> Column:
+    return mark.bitwiseAND(SPARE - 1).cast("int")
+
+
+def _digits(mark: Column) -> Column:
+    """A mark's hash as eight hex digits: the top bit is set, so none is a leading zero."""
+    return F.hex(F.shiftright(mark, 32) + SPARE)
