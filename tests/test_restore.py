@@ -46,8 +46,9 @@ def test_each_kind_of_loss_is_restored_or_reported(spark, lake):
 
 
 def test_refused_batches_and_expired_rows_are_not_losses(lake, capsys):
-    refused = {3: [item("with", 2), item("bad", 3, country="fr")], 4: [item("beside", 2), item("odd", 4, platform=None)]}
-    load(lake, {1: [item("expired")], 2: [item("lost", 2)], **refused})
+    by_silver = [item("with", 2), item("bad", 3, country="fr")]
+    by_gold = [item("beside", 2), item("odd", 4, platform=None)]
+    load(lake, {1: [item("expired")], 2: [item("lost", 2)], 3: by_silver, 4: by_gold})
     maintenance.expire_events(lake, 0, as_of=march(2))
     lose(2, lake.silver_path, lake.gold_path)
     paths = {name: getattr(lake, f"{name}_path") for name in ("bronze", "silver", "gold", "state")}

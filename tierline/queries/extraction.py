@@ -62,10 +62,10 @@ RUN_OUTCOMES_SQL = f"{sql_parts.API_RUNS} SELECT * FROM runs"
 def live_api_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """A rate-limited backfill that is stopped halfway and started again for all dates.
 
-    `tries` shows that the restart fetches only what hasn't landed. The recording answers in place
-    of the live API, through the same client.
+    `tries` shows that the restart fetches only what hasn't landed, and a long run saves its cursor every
+    25 pages. The recording answers in place of the live API, through the same client.
     """
-    api = replace(inputs.recorded_api(spark, data_dir), limit=RateLimit(requests_per_second=50))
+    api = replace(inputs.recorded_api(spark, data_dir), limit=RateLimit(requests_per_second=50), pages_per_leg=25)
     zone, log = inputs.new_zone(spark), RunLog(spark, new_folder(spark, "log"))
     runs = api.runs()
     before_stop, _ = inputs.halves(distinct_dates(runs, "dt"))

@@ -4,8 +4,10 @@ import logging
 import os
 import re
 import uuid
+from collections.abc import Callable
+from functools import cache, reduce
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaObject, JVMView
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -15,9 +17,15 @@ logger = logging.getLogger(__name__)
 TIMED_FOLDER_SCHEMES = ("file", "hdfs", "viewfs")
 
 
+@cache
+def _java(jvm: JVMView, *names: str) -> Callable:
+    """A Java class or one of its static methods. Looking one up takes several calls into the JVM."""
+    return reduce(getattr, names, jvm)
+
+
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Return Hadoop's file system and path objects for a path."""
-    resolved = spark._jvm.org.apache.hadoop.fs.Path(path)
+    resolved = _java(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
 
 
@@ -66,8 +74,8 @@ def folder_times(spark: SparkSession, folder: str, pattern: str) -> dict[str, in
 
 def _paths(spark: SparkSession, statuses: JavaObject) -> list[str]:
     """One call for a whole listing, since each call into the JVM costs more than a name does."""
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
-    return spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n").split("\n")
+    paths = _java(spark._jvm, "org.apache.hadoop.fs.FileUtil", "stat2Paths")(statuses)
+    return _java(spark._jvm, "scala.Predef", "genericWrapArray")(paths).mkString("\n").split("\n")
 
 
 def data_bytes(spark: SparkSession, folder: str) -> int:

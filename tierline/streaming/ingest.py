@@ -11,7 +11,7 @@ from tierline.functions.times import SECONDS_PER_DAY, utc_midnight
 from tierline.operators.dedupe import orderable_row, variants_of
 from tierline.operators.layers import to_bronze
 from tierline.runtime import cached
-from tierline.schema import CORE_FIELDS, OPTIONAL_FIELDS, STORED_FIELDS, Fields, quoted
+from tierline.schema import CORE_FIELDS, OPTIONAL_FIELDS, STORED_FIELDS, Fields
 from tierline.sources.raw import parse_lines
 from tierline.sources.tables import LOAD_ID, Table
 from tierline.streaming.runner import append_once, start_query
