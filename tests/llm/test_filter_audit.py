@@ -37,7 +37,8 @@ def by_applying_every_order(docs: list[dict], labels: list[dict]) -> list[tuple]
         for order in permutations("ABCDE"):
             left = own
             for step, name in enumerate(order, 1):
-                removed, left = [doc_id for doc_id, fails in left if name in fails], [d for d in left if name not in d[1]]
+                removed = [doc_id for doc_id, fails in left if name in fails]
+                left = [(doc_id, fails) for doc_id, fails in left if name not in fails]
                 redundant = sum(name in fails for _, fails in own) - len(removed)
                 alone = sum(fails == {name} for _, fails in own)
                 lost = (sum(doc_id in marked for doc_id in removed) for marked in (good, toxic))
@@ -81,7 +82,7 @@ def test_shapley_values_share_out_each_row_among_the_filters_it_fails(spark):
 
 
 def test_the_copy_flag_keeps_other_columns_and_no_rows_give_no_parts(spark):
-    rows = spark.range(3).select(F.col("id").alias("doc_id"), *(F.lit("x").alias(n) for n in ("digest", "first", "key")))
+    rows = spark.range(3).toDF("doc_id").withColumns(dict.fromkeys(("digest", "first", "key"), F.lit("x")))
     assert sorted(map(tuple, with_copy_flag(rows).collect())) == [(n, "x", "x", "x", n > 0) for n in range(3)]
     assert audit(rows.limit(0), {"A": F.lit(True)}, F.col("key")).count() == 0
     with pytest.raises(ValueError):
