@@ -1,9 +1,21 @@
 from dataclasses import replace
 
-from tests.builders import at, events_by_day, files_under, frame, ids, item, load, lose, march, stored_event
+from tests.builders import (
+    at,
+    events_by_day,
+    files_under,
+    frame,
+    ids,
+    item,
+    load,
+    lose,
+    march,
+    stored_event,
+    write_batch,
+)
 from tests.compare import bag
 from tierline import cli
-from tierline.plans import layers, maintenance
+from tierline.plans import layers, maintenance, refresh
 from tierline.plans.lake import BY_DAY
 from tierline.plans.restore import restore_lost_days
 
@@ -59,6 +71,12 @@ def test_refused_batches_and_expired_rows_are_not_losses(lake, capsys):
     assert ids(lake.silver) == ["beside", "lost", "odd"] and events_by_day(lake) == {1: 1, 2: 1}
 
 
+def test_a_date_that_was_refused_as_one_stays_out_with_all_its_endpoints(lake, zone):
+    write_batch(zone, 1, [item("fine", _source="https://a.example/events"), item("bad", country="fr", _source="b")])
+    refresh.incremental_refresh(zone, lake, march(1))
+    assert bag(restore_lost_days(lake).select("action", "silver_rows", "refused_by")) == [("unchanged", 0, "silver")]
+
+
 def test_a_restored_day_forgets_what_gold_carried_and_one_without_a_source_keeps_it(spark, lake, tmp_path):
     lake = replace(lake, event_layout=BY_DAY)
     load(lake, {1: [item("a")], 2: [item("b"), item("c", 2), item("d", 2)]})

@@ -41,8 +41,8 @@ class ShareTable(IndexedTable):
 
     def replace_days(self, days: Collection[str], shares: DataFrame, journaled: bool = False) -> None:
         """Put shares, which may have been read from this table, in place of all that some days have."""
-        months = _months(days)
-        rows = self._of_months(months).where(~on_dates("event_date", days)).unionByName(shares)
+        months, is_replaced = _months(days), on_dates("event_date", days)
+        rows = self._of_months(months).where(~is_replaced).unionByName(shares.where(is_replaced))
         write = self.rewrite if journaled else self.replace
         write(rows.withColumn("event_month", F.trunc("event_date", "month")), event_month=months)
 
@@ -95,9 +95,13 @@ class EventLayer(IndexedTable):
         return self._matching_expired(rows, "left_semi")
 
     def restate_expired(self, batches: Scope, shares: DataFrame) -> None:
-        """Give redelivered batches these shares among the expired ones. A share that they lost stays, as zeros."""
-        earlier, restated = self.expired.of_batches(batches), self.only_expired(shares)
+        """Give redelivered batches these shares among the expired ones. A share that they lost stays, as zeros.
+
+        A share that doesn't record its endpoint can be restated only with its whole date.
+        """
+        earlier = self.expired.of_batches(batches)
         days = distinct_dates(earlier, "event_date")
+        restated = shares.join(earlier, ["event_date", *batches.keys], "left_semi")
         closed = earlier.select(*SHARE_KEYS).distinct().withColumns(dict.fromkeys(COUNTS, F.lit(0)))
         rest = batches.outside(self.expired.on_days(days)).unionByName(closed, allowMissingColumns=True)
         self.expired.replace_days(days, rest.unionByName(restated), journaled=True)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierline.functions.events import any_null
-from tierline.functions.times import shift_date, utc_date
+from tierline.functions.times import date_literal, shift_date, utc_date
 from tierline.operators.dedupe import keep_greatest
 from tierline.operators.frames import distinct_dates, join_null_safe, join_totals, on_dates
 from tierline.operators.layers import daily_metrics, to_bronze, to_silver, with_event_date
@@ -189,7 +189,8 @@ def expire_events(
     events add to the day, and deleted ones neither return nor count twice.
 
     Returns each `layer` and day, as `event_date`, with its `rows_before`, its `rows_expired` and its `action`:
-    kept if it is recent, expired if it lost rows, and held if gold doesn't vouch for any.
+    kept if it is recent, expired if it lost rows, and held if gold doesn't vouch for any. Recent days are
+    read only if the result is, so read it before the layers change again.
     """
     if keep_days < 0 or not layers or set(layers) - {"bronze", "silver"}:
         raise ValueError("Expected keep_days of at least 0, and bronze, silver or both as layers")
@@ -215,7 +216,8 @@ def expire_events(
 
 def _expire(layer: EventLayer, counted: DataFrame, cutoff: str) -> DataFrame:
     """The record goes first, so a run that dies leaves rows that the next one deletes, and none that is uncounted."""
-    shares = checkpointed(shares_of(to_silver(layer.read(publishing.METRIC_INPUTS))))
+    old = layer.on_days([day for day in layer.days() if day < cutoff], publishing.METRIC_INPUTS)
+    shares = checkpointed(shares_of(to_silver(old)))
     present = join_null_safe(counted, shares.select(*SHARE_KEYS), SHARE_KEYS, "left_semi")
     due = join_null_safe(present, excess(shares, counted).select(*SHARE_KEYS), SHARE_KEYS, "left_anti")
     due = checkpointed(layer.without_expired(due))
@@ -230,12 +232,13 @@ def _expire(layer: EventLayer, counted: DataFrame, cutoff: str) -> DataFrame:
     for folder in layer.uncommitted():
         logger.warning("%s was left by a killed writer, and may hold expired rows", folder)
 
-    old = F.when(F.isnotnull("rows_expired"), "expired").otherwise("held")
-    days = shares.groupBy("event_date").agg(F.sum("events").alias("rows_before")).join(going, "event_date", "left")
-    return days.select(
+    is_recent = F.col("event_date") >= date_literal(cutoff)
+    recent = with_event_date(layer.read({"event_ts": "timestamp"})).where(is_recent).select("event_date", F.lit(1))
+    days = shares.select("event_date", "events").union(recent).groupBy("event_date")
+    return days.agg(F.sum("events").alias("rows_before")).join(going, "event_date", "left").select(
         F.lit(layer.name).alias("layer"),
         "event_date",
-        F.when(F.col("event_date") < F.lit(cutoff).cast("date"), old).otherwise("kept").alias("action"),
+        F.when(is_recent, "kept").when(F.isnotnull("rows_expired"), "expired").otherwise("held").alias("action"),
         "rows_before",
         F.coalesce("rows_expired", F.lit(0)).alias("rows_expired"),
     )

@@ -131,7 +131,7 @@ def settle(
     if off := distinct_dates(differences(found, gold, [*GOLD_KEYS, "events"]), "event_date"):
         if not lake.is_kept_by_day:
             is_off = on_dates("event_date", off)
-            published = without_refused(found.where(is_off), silver, any_null(GOLD_KEYS), batch_keys)
+            published = without_refused(lake, found.where(is_off), silver, any_null(GOLD_KEYS), batch_keys)
             found = checkpointed(found.where(~is_off).unionByName(published))
         lost = checkpointed(excess(unattributed(gold), unattributed(found)))
         short = days_with_more_events(gold, found)
@@ -150,11 +150,18 @@ def days_with_more_events(metrics: DataFrame, others: DataFrame) -> list[str]:
     return distinct_dates(balance.where("more > 0"), "event_date")
 
 
-def without_refused(rows: DataFrame, layer: EventLayer, fault: Column, batch_keys: Sequence[str]) -> DataFrame:
-    """Leave out the batches that the next gate refused: those with a `fault` in any of the layer's rows, on any day."""
+def without_refused(
+    lake: Lake, rows: DataFrame, layer: EventLayer, fault: Column, batch_keys: Sequence[str] = BATCH_KEYS
+) -> DataFrame:
+    """Leave out the batches that the next gate refused: those with a `fault` in any of the layer's rows, on any day.
+
+    A date that the log shows to have been loaded as one batch goes with all its endpoints.
+    """
     batches = Scope.of_dates(layer.spark, "dt", distinct_dates(rows, "dt"))
-    refused = to_silver(layer.of_batches(batches, METRIC_INPUTS)).where(fault).select(*batch_keys).distinct()
-    return join_null_safe(rows, refused, batch_keys, "left_anti")
+    faulty = to_silver(layer.of_batches(batches, METRIC_INPUTS)).where(fault)
+    refused = checkpointed(faulty.select(*batch_keys).distinct())
+    whole_dates = refused.join(lake.log.table.read().where(F.isnull(ENDPOINT)), "dt", "left_semi").select("dt")
+    return join_null_safe(join_null_safe(rows, refused, batch_keys, "left_anti"), whole_dates, ["dt"], "left_anti")
 
 
 def _not_back(lake: Lake, fresh: DataFrame, days: Collection[str]) -> DataFrame:

@@ -77,7 +77,7 @@ def _restore_silver(lake: Lake, in_bronze: DataFrame) -> tuple[GateResult, set[s
     if not lake.is_kept_by_day:
         # Such layers refuse batches rather than days, and a refused batch must neither return nor block its days.
         faulty = reduce(or_, (check.violation() for check in SILVER_CHECKS))
-        short = checkpointed(publishing.without_refused(short, bronze, faulty, BATCH_KEYS))
+        short = checkpointed(publishing.without_refused(lake, short, bronze, faulty))
         judged = _joined(rows, short, [], "left_semi")
     days = Scope.of_dates(lake.spark, "event_date", distinct_dates(short, "event_date"))
     result = gate("silver", with_event_date(judged), SILVER_CHECKS, days)
@@ -113,7 +113,7 @@ def _restore_gold(lake: Lake) -> tuple[GateResult, set[str]]:
     silver.mark_incomplete(publishing.days_with_more_events(gold, shares))
     if short and not lake.is_kept_by_day:
         is_short = on_dates("event_date", short)
-        published = publishing.without_refused(shares.where(is_short), silver, any_null(GOLD_KEYS), BATCH_KEYS)
+        published = publishing.without_refused(lake, shares.where(is_short), silver, any_null(GOLD_KEYS))
         shares = checkpointed(shares.where(~is_short).unionByName(published))
         admissible = publishing.days_with_more_events(shares, gold)
 
