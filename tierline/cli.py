@@ -16,7 +16,7 @@ from tierline.plans.gates import GateResult, RowCountError
 from tierline.plans.lake import Lake
 from tierline.plans.releases import ReleasedLake, ReleaseError
 from tierline.schema import ENDPOINT
-from tierline.sources.api import EventsApi, LiveApi, RateLimit, plan_runs
+from tierline.sources.api import PAGES_PER_LEG, EventsApi, LiveApi, RateLimit, plan_runs
 from tierline.sources.paging import EnvironmentKey
 from tierline.sources.raw import MissingBatchError, RawZone
 from tierline.sources.tables import DEFAULT_FILE_MB, MissingTableError, Table
@@ -109,6 +109,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     parser.add_argument("--infer-fields", action="store_true", help="give undeclared raw fields typed columns")
     parser.add_argument("--base-url", action="append", help="repeatable (default: $EVENTS_API_BASE_URL)")
     parser.add_argument("--requests-per-second", type=float, help="the API's rate limit")
+    parser.add_argument("--pages-per-leg", type=whole_number, default=PAGES_PER_LEG, help="between saved cursors")
     parser.add_argument("--key-on-executors", action="store_true", help="read $EVENTS_API_KEY there, not here")
     parser.add_argument("--requests", metavar="PATH", help="a Parquet table of user_id and requested_at")
     parser.add_argument("--keep-days", type=whole_number, help="the retention period")
@@ -232,7 +233,7 @@ def main(argv: Sequence[str] | None = None, api: EventsApi | None = None) -> int
     try:
         if options.command in API_COMMANDS:
             limit = RateLimit(options.requests_per_second) if options.requests_per_second else None
-            results = _call_api(options, api or LiveApi(limit), zone, lake)
+            results = _call_api(options, api or LiveApi(limit, pages_per_leg=options.pages_per_leg), zone, lake)
         else:
             results = _run_job(options, _with_fields(zone, lake, options), lake)
         for result in results:
