@@ -11,7 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierline.llm import packing, passages, queries, simhash, tokens
+from tierline.llm import mixing, packing, passages, queries, simhash, tokens
 from tierline.llm.corpus import stored
 from tierline.sources.tables import read_input
 
@@ -51,13 +51,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample documents to the target shares of source, language and topic, in the tokens that will be packed.
+    """Sample documents to the target shares of source, language and topic, by their estimated tokens.
 
-    Whole texts are counted, and a null one as empty. A null source or language keeps its share. Rows that share an
+    Whole texts are measured, and a null one as empty. A null source or language keeps its share. Rows that share an
     id, or have none, share their draw. Other columns pass through whatever their names, and no rows give no rows.
     """
-    described = queries.described_for_mix(_boxed(docs, "source", "lang"), tokens.token_count(spark))
-    return queries.drawn_for_mix(stored(described.drop("text"))).select("document.*")
+    described = queries.described_for_mix(_boxed(docs, "source", "lang"), mixing.estimated_tokens(F.col("text")))
+    return queries.drawn_for_mix(described).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
