@@ -8,7 +8,7 @@ import logging
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -83,14 +83,15 @@ def _user_states(silver: DataFrame, cutoff: date) -> DataFrame:
 
 def _scored(states: DataFrame, outcome: str) -> DataFrame:
     """Fit a logistic regression to the earlier states and score the current ones."""
-    examples = checkpointed(states).withColumns(
-        {"features": array_to_vector("features"), "label": F.col(outcome).cast("double")}
-    )
+    examples = checkpointed(states).withColumn("label", F.col(outcome).cast("double"))
     training, current = examples.where(F.col("lag") > 0), examples.where(F.col("lag") == 0)
     share = training.agg(F.avg("label")).first()[0] or 0.0
     if share in (0.0, 1.0):
         return current.withColumn("score", F.lit(share))
+    training = training.withColumn("features", array_to_vector("features"))
     model = LogisticRegression(regParam=0.02, maxIter=MAX_ITERATIONS, tol=1e-4).fit(training)
     if model.summary.totalIterations >= MAX_ITERATIONS:
         logger.warning("The regression had not converged after %d iterations", MAX_ITERATIONS)
-    return model.transform(current).withColumn("score", vector_to_array(F.col("probability"))[1])
+    # The model's summary holds the session, which can't be sent to tasks once it has observed a write.
+    terms = (F.col("features")[place] * float(weight) for place, weight in enumerate(model.coefficients.toArray()))
+    return current.withColumn("score", 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept)))))
