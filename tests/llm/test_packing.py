@@ -63,6 +63,19 @@ def test_encoding_by_word_gives_the_ids_of_whole_texts(name):
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [encoding.ids for encoding in whole]
 
 
+@pytest.mark.parametrize("cache_bytes", [0, 4_000, tokens.CACHE_BYTES])
+def test_the_word_cache_changes_no_id_even_among_broken_bytes(monkeypatch, cache_bytes):
+    monkeypatch.setattr(tokens, "CACHE_BYTES", cache_bytes)
+    # The last three fragments are broken UTF-8, made up for the test.
+    rng, fragments = random.Random(2), [*map(str.encode, FRAGMENTS), b"\xff", b"\xc3", b"\xe4\xb8"]
+    encoder, tokenizer = tokens.Encoder(tokenizer_file().read_text()), Tokenizer.from_file(str(tokenizer_file()))
+    batches = [[b"".join(rng.choices(fragments, k=rng.randint(0, 30))) for _ in range(40)] for _ in range(30)]
+    for texts in ([b""], *batches, batches[-1], [b"", b""]):
+        ids, bounds = encoder.encode(Texts.of(pa.array(texts, pa.binary())))
+        whole = [tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids for text in texts]
+        assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == whole
+
+
 @pytest.mark.parametrize("capacity", [1, 7, 64, 100])
 def test_the_segment_tree_leaves_the_rooms_that_a_linear_search_does(capacity):
     sizes = random.Random(capacity).choices(range(1, capacity + 1), k=300)

@@ -3,22 +3,27 @@
 import json
 import os
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tierline.llm.arrays import SLICE_BYTES, SPACE, Texts, bounds_of, owners, ranges, release_memory
 from tierline.llm.corpus import id_and_bytes, once, one_per_id, text_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
-CACHED_WORDS = 600_000
-WORDS_PER_CALL = 200
+CACHE_BYTES = 32 << 20
+WORDS_PER_TEXT = 200
+TEXTS_PER_CALL = 200
+NO_WORDS = pa.array([], pa.large_binary())
 
 STOPS = ".,;:!?\n"
 IS_STOP = np.isin(np.arange(256), list(STOPS.encode()))
@@ -91,7 +96,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _splits_at_words(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        self._words = self._ids = NO_WORDS
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
@@ -99,36 +104,50 @@ class Encoder:
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the bounds of each text among them."""
         if not self._by_word:
-            encoded = Texts.of(pa.array(self._encode_each(texts.to_arrow().to_pylist()), pa.binary()))
-            return encoded.data.view(ID_TYPE), encoded.bounds // ID_TYPE.itemsize
+            return self._encode_each(_decoded(texts.to_arrow()))
         cuts = _word_cuts(texts)
         words = Texts(texts.data, cuts).to_arrow().dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > CACHED_WORDS:
-            self._known.clear()
-        self._learn([word for word in distinct if word not in self._known])
-        encoded = Texts.of(pa.array(list(map(self._known.__getitem__, distinct)), pa.binary()).take(words.indices))
+        encoded = Texts.of(self._ids_of(words.dictionary.cast(NO_WORDS.type)).take(words.indices))
         return encoded.data.view(ID_TYPE), encoded.bounds[np.searchsorted(cuts, texts.bounds)] // ID_TYPE.itemsize
 
-    def _encode_each(self, texts: list[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode new words. Plain ones go many to a call, and are told apart by their tokens' lengths."""
-        plain, others = [], []
-        for word in words:
-            (plain if word[0] == SPACE and word[1:].decode(errors="replace").isalpha() else others).append(word)
-        for first in range(0, len(others), WORDS_PER_CALL):
-            some = others[first : first + WORDS_PER_CALL]
-            self._known.update(zip(some, self._encode_each(some)))
-        for first in range(0, len(plain), WORDS_PER_CALL):
-            some = plain[first : first + WORDS_PER_CALL]
-            (ids,) = self._encode_each([b"".join(some)])
-            token_ends = bounds_of(self._token_bytes[np.frombuffer(ids, ID_TYPE)])
-            bounds = (np.searchsorted(token_ends, bounds_of(list(map(len, some)))) * ID_TYPE.itemsize).tolist()
-            self._known.update(zip(some, map(ids.__getitem__, map(slice, bounds, bounds[1:]))))
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        """The packed ids of distinct words. The cache is probed against them, as they make the smaller hash table."""
+        if self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
+            self._words = self._ids = NO_WORDS
+        wanted = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        hits, places = np.flatnonzero(wanted >= 0), np.full(len(distinct), -1)
+        places[wanted[hits]] = hits
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._words) + np.arange(len(new))
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(distinct.take(new))])
+        self._words = pa.concat_arrays([self._words, distinct.take(new)])
+        return self._ids.take(places)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Words share a text wherever it could be cut between them, and are told apart by their tokens' lengths."""
+        data, bounds = Texts.of(_decoded(words))
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[_word_cuts(Texts(data, bounds[:0]))] = True
+        is_cut[bounds[::WORDS_PER_TEXT]] = False
+        ids, _ = self._encode_each(Texts(data, bounds[~is_cut[bounds]]).to_arrow().cast(pa.string()))
+        firsts = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
+        return Texts(ids.view(np.uint8), firsts * ID_TYPE.itemsize).to_arrow().cast(NO_WORDS.type)
+
+    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids = []
+        for first in range(0, len(texts), TEXTS_PER_CALL):
+            some = texts[first : first + TEXTS_PER_CALL].to_pylist()
+            ids += [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+        bounds = bounds_of(list(map(len, ids)))
+        return np.fromiter(chain.from_iterable(ids), ID_TYPE, bounds[-1]), bounds
+
+
+def _decoded(texts: pa.Array) -> pa.Array:
+    """Bytes as strings, with U+FFFD for whatever is not UTF-8."""
+    try:
+        return texts.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
 
 def _splits_at_words(definition: dict) -> bool:
@@ -142,9 +161,13 @@ def _splits_at_words(definition: dict) -> bool:
         and not (token["lstrip"] or token["rstrip"] or token["single_word"])
         for token in definition["added_tokens"]
     )
-    return bool(
-        byte_level and plain_additions and not definition["normalizer"] and not definition["model"].get("dropout")
+    model = definition["model"]
+    spells_its_bytes = (
+        model.get("type") == "BPE"
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
     )
+    return bool(byte_level and plain_additions and spells_its_bytes and not definition["normalizer"])
 
 
 def _word_cuts(texts: Texts) -> np.ndarray:
