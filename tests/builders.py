@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tierline import cli
 from tierline.plans import refresh
 from tierline.plans.lake import Lake
 from tierline.sources.api import RecordedApi
@@ -112,6 +113,11 @@ def load(lake: Lake, batches: dict[int, list[dict]]) -> None:
     refresh.incremental_refresh(RawFrame(raw_frame(lake.spark, batches), days), lake, days)
 
 
+def command(lake: Lake, zone: RawZone, *arguments: str) -> int:
+    paths = (zone.path, lake.bronze_path, lake.silver_path, lake.gold_path, lake.state_path)
+    return cli.main([*arguments, *(f"--{name}={path}" for name, path in zip(cli.FOLDERS, paths))])
+
+
 def lose(day: int, *paths: str) -> None:
     """Delete a date from some tables of a test, as a careless hand or a storage rule would."""
     for path in paths:

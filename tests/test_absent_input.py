@@ -4,9 +4,8 @@ from dataclasses import replace
 
 import pytest
 
-from tests.builders import events_by_day, files_under, ids, item, load, lose, march, raw_frame, write_batch
+from tests.builders import command, events_by_day, files_under, ids, item, load, lose, march, raw_frame, write_batch
 from tests.compare import bag
-from tierline import cli
 from tierline.plans import layers, refresh
 from tierline.plans.gates import RowCountError
 from tierline.sources.raw import MissingBatchError, RawFrame
@@ -15,11 +14,6 @@ from tierline.sources.tables import MissingTableError, Table
 THREE = [item(name, event_type="purchase", value=1.5) for name in "abc"]
 
 
-def command(lake, zone, *arguments: str) -> int:
-    paths = (zone.path, lake.bronze_path, lake.silver_path, lake.gold_path, lake.state_path)
-    return cli.main([*arguments, *(f"--{name}={path}" for name, path in zip(cli.FOLDERS, paths))])
-
-
 def test_an_absent_layer_or_date_raises_and_changes_nothing(any_lake, zone, tmp_path):
     lake, typo = any_lake, str(tmp_path / "typo")
     load(lake, {1: THREE, 2: [item("d", 2)]})

@@ -19,7 +19,7 @@ from tierline.schema import ENDPOINT
 from tierline.sources.api import PAGES_PER_LEG, EventsApi, LiveApi, RateLimit, plan_runs
 from tierline.sources.paging import EnvironmentKey
 from tierline.sources.raw import MissingBatchError, RawZone
-from tierline.sources.tables import DEFAULT_FILE_MB, MissingTableError, Table
+from tierline.sources.tables import DEFAULT_FILE_MB, MissingTableError, MixedLayoutError, Table
 
 logger = logging.getLogger("tierline")
 
@@ -46,6 +46,7 @@ COMMANDS = {
     "repair": "move bronze and silver events to the folder of their UTC date",
     "erase": "delete the events that --requests names from the layers, and from --releases if given",
     "expire": "delete from --layers the events more than --keep-days older than the date or the newest batch",
+    "verify": "name the days on which bronze or silver has lost files, from their listings alone",
     "restore": "restore the days that silver or gold have lost from the layer before",
     "publish": "release raw batches to all layers under --releases at once; without dates, every batch",
     "rollback": "make a new release with the content of release --to",
@@ -61,6 +62,7 @@ REFUSALS = (
     DataQualityError,
     MissingBatchError,
     MissingTableError,
+    MixedLayoutError,
     ReleaseError,
     RowCountError,
     compaction.CompactionError,
@@ -214,6 +216,8 @@ def _run_job(options: argparse.Namespace, zone: RawZone, lake: Lake) -> list[Gat
             days = maintenance.expire_events(lake, options.keep_days, options.layers, max(options.dates or [None]))
             for action, count in sorted(days.groupBy("action").count().collect()):
                 print(f"{action}: {count}")
+        case "verify":
+            restore.require_whole(lake, options.dates and iso_dates(options.dates))
         case "restore":
             _restore(lake)
         case "publish":

@@ -1,8 +1,10 @@
 """A stored layer of events, bronze or silver, with its record of the rows that it no longer has."""
 
 import json
+import logging
 from collections import Counter
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +19,10 @@ from tierline.plans.scope import Scope
 from tierline.schema import ENDPOINT, Fields
 from tierline.sources import files
 from tierline.sources.indexed import UNDATED, IndexedTable, Part
-from tierline.sources.tables import MissingTableError, first_values
+from tierline.sources.manifest import Entry, Manifest, has_lost_files
+from tierline.sources.tables import MissingTableError, MixedLayoutError, first_values
+
+logger = logging.getLogger(__name__)
 
 # Records inside a layer, which readers skip and which therefore go wherever the layer goes.
 EXPIRED = "_expired"
@@ -56,7 +61,7 @@ class EventLayer(IndexedTable):
 
     The next layer is built from this one, and so must not take a day with missing rows for the whole day.
     `expired` has the shares of the rows that retention deleted, and `incomplete_days` lists the days that
-    lost rows in some other way.
+    lost rows in some other way. The `manifest` finds the dates that have lost only some of their files.
     """
 
     name: str = field(kw_only=True)
@@ -65,6 +70,10 @@ class EventLayer(IndexedTable):
     def expired(self) -> ShareTable:
         return ShareTable.at(self.spark, f"{self.path}/{EXPIRED}", f"{self.index_path}{EXPIRED}")
 
+    @property
+    def manifest(self) -> Manifest:
+        return Manifest(self, f"{self.index_path}_files")
+
     def stored_dates(self, among: Collection[str] | None = None) -> list[str]:
         """The dates that have a file, even an empty one. The others are absent, which is not the same as empty."""
         self.require()
@@ -121,6 +130,48 @@ class EventLayer(IndexedTable):
             number = len(files.matching(self.spark, f"{self.path}/{INCOMPLETE}", "*.json"))
             files.publish_text(self.spark, f"{self.path}/{INCOMPLETE}/{number:08d}.json", json.dumps(sorted(after)))
 
+    def note_losses(self, days: Collection[str] | None = None, any_layout: bool = False) -> set[str]:
+        """Compare the folders of some days, or of all, with the manifest, and then bring that up to date.
+
+        Every day that a folder has held is marked incomplete, and returned, if the folder has lost files. Unless
+        `any_layout` is set, a folder that isn't laid out like the table is an error, since reads would pass over it.
+        """
+        recorded, held = self.manifest.read(), self.last_holdings()
+        days = set(self.versions() if days is None else days)
+        holders = {folder for known in (recorded, held) for folder in known if days.intersection(known[folder].days)}
+        entries, lost = dict(recorded), set()
+        for folder, writes in self.manifest.present(days | holders).items():
+            if not any_layout and any(write.count("/") != len(self.partition_by) for write in writes):
+                raise MixedLayoutError(f"{folder} is not laid out like the other dates of {self.path}")
+            its_days = {folder}.union(*(known[folder].days for known in (recorded, held) if folder in known))
+            if folder in recorded and has_lost_files(recorded[folder].writes, writes):
+                logger.warning("%s has lost some of the files of %s", self.name, folder)
+                lost |= its_days
+            entries[folder] = Entry(writes, sorted(its_days))
+        # The mark goes first: once the manifest is saved, it no longer shows the loss.
+        if lost:
+            self.mark_incomplete(lost)
+        if entries != recorded:
+            self.manifest.save(entries)
+        return lost
+
+    @contextmanager
+    def adding(self, parts: Sequence[Part], replacing: Collection[str] = ()) -> Iterator[None]:
+        """Also look for losses before a write could hide them, and record the files that it leaves."""
+        dates = {*replacing, *(part.folder for part in parts)}
+        self.note_losses(dates)
+        with super().adding(parts, replacing):
+            yield
+        self.note_losses(dates)
+
+    @contextmanager
+    def journaled(self, rows: DataFrame, **where: Collection[str]) -> Iterator[DataFrame]:
+        """Like `adding`, for a rewrite, which may be one that changes the layout."""
+        self.note_losses(where.get("event_date"), any_layout=True)
+        with super().journaled(rows, **where) as saved:
+            yield saved
+        self.note_losses(where.get("event_date"), any_layout=True)
+
     def put_batches(self, rows: DataFrame, batches: Scope, parts: Sequence[Part]) -> int:
         """Store rows in place of their batches' earlier ones, and return how many of them were written.
 

@@ -8,7 +8,7 @@ from tierline.plans.event_layer import EventLayer, ShareTable
 from tierline.plans.runlog import RunLog
 from tierline.schema import EVENT_FIELDS, GOLD_FIELDS, STORED_FIELDS
 from tierline.sources import files
-from tierline.sources.tables import DEFAULT_FILE_MB, Table
+from tierline.sources.tables import DEFAULT_FILE_MB, MixedLayoutError, Table
 
 BY_DAY, BY_BATCH = ("event_date",), ("event_date", "dt")
 
@@ -26,7 +26,8 @@ class Lake:
     redelivery rewrites the dates that held it. A table's layout is read from its folders, and
     `event_layout` only applies to a lake that has none yet.
 
-    Reading a layer that has no folder is an error. All that is under `state_path`, but for the log, is a cache.
+    Reading a layer that has no folder is an error. All that is under `state_path`, but for the log and the
+    manifests of files, is a cache.
     """
 
     spark: SparkSession
@@ -111,5 +112,5 @@ class Lake:
         ]
         layouts = {BY_BATCH if name.startswith("dt=") else BY_DAY for name in names}
         if len(layouts) > 1:
-            raise ValueError(f"{path} has dates both with and without folders for batches")
+            raise MixedLayoutError(f"{path} has dates both with and without folders for batches")
         return layouts.pop() if layouts else None

@@ -4,7 +4,8 @@ Bronze and silver read their input whole only to write it; the gate and the coun
 however many dates there are, and JSON is parsed only once. Every requested date is gated on its own: a bad
 one is left as it was and doesn't hold up the others. Without dates, all input is gated as one.
 
-An input layer or a requested date that is absent raises `MissingTableError` before anything is written.
+An input layer or a requested date that is absent raises `MissingTableError` before anything is written. A date
+that has lost only some of its files is marked incomplete, and the next layer keeps what it has of them.
 """
 
 import logging
@@ -44,13 +45,14 @@ def bronze_job(raw: RawSource, lake: Lake, dates: Dates | None = None) -> GateRe
 def silver_job(lake: Lake, dates: Dates | None = None, trust_input: bool = False) -> GateResult:
     """Standardise and check bronze event dates, and replace those dates in silver.
 
-    Where bronze is known to have lost or expired rows, silver keeps the batches that bronze lacks. `trust_input`
+    Where bronze is known to have lost or expired rows, silver keeps the events that bronze lacks. `trust_input`
     declares the dates complete in bronze, so that only the expired ones are kept.
     """
     lake.recover()
     bronze = lake.bronze
     wanted = bronze.stored_dates() if dates is None else iso_dates(dates)
     bronze.require_dates(wanted)
+    bronze.note_losses(None if dates is None else wanted)
     if trust_input:
         bronze.mark_incomplete(complete=wanted)
     return load_silver_dates(lake, wanted, as_one=dates is None)
@@ -70,6 +72,9 @@ def gold_job(lake: Lake, dates: Dates | None = None, day_by_day: bool = False, t
     silver.require_dates(wanted or (), wherever_filed=True)
     shares = publishing.measured_shares(silver, wanted)
     days = distinct_dates(shares, "event_date") if wanted is None else wanted
+    # The days of a lost file can't be read afterwards, so folders that others wrote are indexed now.
+    silver.holdings()
+    silver.note_losses(wanted)
     if trust_input:
         silver.mark_incomplete(complete=days)
     else:
@@ -136,18 +141,32 @@ def load_silver_dates(lake: Lake, dates: Collection[str], as_one: bool = False)
 
     silver.create()
     publishing.settle(lake, _note_gaps(silver, lake.gold, dates))
-    expired = bronze.expired.days()
-    partial = dates.intersection([*bronze.incomplete_days(), *(silver.folders_on(expired) if expired else ())])
+    expired, incomplete = bronze.expired.days(), dates.intersection(bronze.incomplete_days())
+    partial = dates.intersection([*incomplete, *(silver.folders_on(expired) if expired else ())])
     written = silver.put_dates(rows.where(on_dates("event_date", dates - partial)), dates - partial)
     if partial:
         rows, keys = rows.where(on_dates("event_date", partial)), ["event_date", "dt"]
-        kept = join_null_safe(silver.read(event_date=partial), rows.select(*keys).distinct(), keys, "left_anti")
+        stored, has_lost = silver.read(event_date=partial), on_dates("event_date", incomplete)
+        kept = join_null_safe(stored.where(~has_lost), rows.select(*keys).distinct(), keys, "left_anti")
+        kept = kept.unionByName(_lost_events(stored.where(has_lost), rows))
         whole_again = partial.difference(distinct_dates(kept, "event_date"))
         written += silver.rewrite_beside(rows, kept, event_date=partial)
         bronze.mark_incomplete(complete=whole_again)
     return _counted(result, written if silver.expired.has_folders() else result.rows, written)
 
 
+def _lost_events(stored: DataFrame, source: DataFrame) -> DataFrame:
+    """The stored events that their source lacks, unless another extraction of their batch has taken their place."""
+    event, shared = ["event_date", "dt", "event_id"], set(stored.columns).intersection(source.columns)
+    batch = [name for name in ("event_date", "dt", "_source") if name in shared]
+    delivery = [*batch, *shared.intersection(["_request_id"])]
+    delivered = source.select(*delivery).distinct()
+    gone = join_null_safe(stored.select(*delivery).distinct(), delivered, delivery, "left_anti")
+    superseded = join_null_safe(gone, delivered.select(*batch), batch, "left_semi")
+    lacking = join_null_safe(stored, source.select(*event), event, "left_anti")
+    return join_null_safe(lacking, superseded, delivery, "left_anti")
+
+
 def _note_gaps(layer: EventLayer, following: Table, dates: Collection[str]) -> set[str]:
     """Mark as incomplete those dates that the following layer has, though this one has no trace of them."""
     gaps = set(first_values(following.partitions(event_date=dates)))

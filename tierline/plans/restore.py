@@ -5,6 +5,7 @@ that regain rows are written. A day is never made smaller: where the layer befor
 """
 
 import logging
+from collections.abc import Collection
 from functools import reduce
 from operator import or_
 
@@ -25,10 +26,27 @@ from tierline.plans.lake import Lake
 from tierline.plans.scope import Scope
 from tierline.runtime import checkpointed, staged, staging_folder
 from tierline.schema import ENDPOINT, GOLD_KEYS, quoted
+from tierline.sources.tables import MissingTableError
 
 logger = logging.getLogger(__name__)
 
 
+def require_whole(lake: Lake, days: Collection[str] | None = None) -> None:
+    """Raise `MissingTableError`, naming each layer's days, if bronze or silver has lost files of some days or of any.
+
+    Only names are listed and no file is opened, so this can run far more often than `restore_lost_days`. It knows
+    the files that any job has seen, itself included.
+    """
+    problems = []
+    for layer in (lake.bronze, lake.silver):
+        layer.note_losses(days)
+        damaged = layer.incomplete_days() | layer.manifest.dates().difference(layer.stored_dates(days))
+        if damaged := damaged if days is None else damaged.intersection(days):
+            problems.append(f"{layer.name} has lost files of {', '.join(sorted(damaged))}")
+    if problems:
+        raise MissingTableError("; ".join(problems))
+
+
 def restore_lost_days(lake: Lake) -> DataFrame:
     """Restore silver from bronze, then gold from silver. Each day is gated, and a refused one blocks no other.
 

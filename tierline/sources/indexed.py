@@ -103,15 +103,20 @@ class IndexedTable(Table):
                 after[folder] = known[folder]._replace(version=version)
         self._save(after, parts)
 
-    def _known(self, versions: dict[str, str]) -> dict[str, Holding]:
-        if not versions or not files.exists(self.spark, self.index_path):
+    def last_holdings(self) -> dict[str, Holding]:
+        """The index as it was saved, whatever has been written since."""
+        if not files.exists(self.spark, self.index_path):
             return {}
         try:
             saved = json.loads(files.read_text(self.spark, self.index_path))
         except (OSError, ValueError):
             logger.warning("%s is damaged, and will be built again", self.index_path)
             return {}
-        return {folder: Holding(**held) for folder, held in saved.items() if held["version"] == versions.get(folder)}
+        return {folder: Holding(**held) for folder, held in saved.items()}
+
+    def _known(self, versions: dict[str, str]) -> dict[str, Holding]:
+        saved = self.last_holdings() if versions else {}
+        return {folder: held for folder, held in saved.items() if held.version == versions.get(folder)}
 
     def _save(self, holdings: dict[str, Holding], parts: Iterable[Part]) -> dict[str, Holding]:
         for part in parts:

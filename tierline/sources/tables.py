@@ -44,6 +44,10 @@ class MissingTableError(FileNotFoundError):
     """A table, or a date of it, that has to be read is not there."""
 
 
+class MixedLayoutError(ValueError):
+    """Some dates of a table have a folder for each batch, and others don't."""
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the input table `<data_dir>/<name>.parquet`."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
