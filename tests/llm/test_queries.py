@@ -35,6 +35,11 @@ def test_nearest_vectors(spark, data_dir):
     assert assert_matches_sql(queries.nearest_vectors(spark, data_dir), data_dir, queries.NEAREST_VECTORS_SQL) > 0
 
 
+def test_filter_interactions_equal_walking_every_order(spark, data_dir):
+    found = queries.filter_interactions(spark, data_dir)
+    assert assert_matches_sql(found, data_dir, queries.FILTER_INTERACTIONS_SQL) >= 120 * 5
+
+
 def test_formatted_chats(spark, data_dir):
     messages, found = defaultdict(list), by_id(queries.formatted_chats(spark, data_dir), "conv_id")
     for message in pq.read_table(f"{data_dir}/conversations.parquet").sort_by("turn").to_pylist():

@@ -148,6 +148,43 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_audit.audit(labelled, filters, F.coalesce("source", F.lit("")), losses)
 
 
+FILTER_INTERACTIONS_SQL = r"""
+WITH RECURSIVE orders(filter_order) AS (
+    SELECT '' UNION ALL
+    SELECT filter_order || letter FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) letters(letter)
+    WHERE NOT contains(filter_order, letter)
+), texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS (
+    SELECT part, quality, toxic, concat(
+        if(len(words) < 200, 'A', ''),
+        if(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(body, '[A-Z]')) > 2 * length(body), 'C', ''),
+        if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')
+    ) AS fails
+    FROM texts LEFT JOIN labels USING (doc_id)
+), kinds AS (
+    SELECT *, count(*) AS docs FROM judged GROUP BY part, quality, toxic, fails
+), walked AS (
+    SELECT *, filter_order[step] AS letter,
+        least(6, list_min(list_transform(regexp_extract_all(fails, '.'), lambda f: strpos(filter_order, f)))) AS gone
+    FROM kinds, orders, range(1, 6) steps(step) WHERE length(filter_order) = 5
+), counted AS (
+    SELECT part, filter_order, step::INT AS step, letter,
+        sum(if(gone > step, docs, 0))::BIGINT AS kept,
+        sum(if(gone = step, docs, 0))::BIGINT AS removed,
+        sum(if(gone < step AND contains(fails, letter), docs, 0))::BIGINT AS redundant,
+        sum(if(fails = letter, docs, 0))::BIGINT AS unique_fails,
+        sum(if(gone = step AND quality = 1, docs, 0))::BIGINT AS good_lost,
+        sum(if(gone = step AND toxic = 1, docs, 0))::BIGINT AS toxic_lost
+    FROM walked GROUP BY ALL
+)
+SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley FROM counted"""
+
+
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every finite embedding on each of the eight strongest components, with figures that vouch for the fit."""
     vector = F.transform(vector_search.fixed_point("embedding", WHITENING_SCALE), lambda x: x + WHITENING_ORIGIN)
