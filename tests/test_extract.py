@@ -6,8 +6,9 @@ from dataclasses import replace
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.builders import item, march, recording
+from tests.builders import RESPONSES, frame, item, march, recording
 from tests.compare import bag
 from tierline.plans import extract, refresh
 from tierline.sources import paging
@@ -108,6 +109,44 @@ def test_pausing_after_every_page_changes_no_page_outcome_or_counter(spark, awkw
     assert whole == paused and any("token_loop" in row for row in paused)
 
 
+def chain(url: str, pages: int, first_id: int = 0) -> list[dict]:
+    """The answers of one run, with its last page first."""
+    return [
+        {
+            "response_id": first_id + pages - page,
+            "base_url": url,
+            "dt": march(1),
+            "page_token": str(page) if page else None,
+            "status": 200,
+            "body": json.dumps({"items": [{"page": page}], "next_page_token": page + 1 if page < pages - 1 else None}),
+        }
+        for page in range(pages)
+    ]
+
+
+def test_the_legs_of_a_long_run_do_not_each_read_the_recording(spark, tmp_path):
+    reads, rows = spark.sparkContext.accumulator(0), chain(A, 11)
+    counted = F.udf(lambda body: reads.add(1) or body)
+    api = RecordedApi(frame(spark, rows, RESPONSES).withColumn("body", counted("body")), pages_per_leg=2)
+    fetched = fetch_once(api, api.runs(), "made-up", str(tmp_path))
+    pages = bag(fetched.where("outcome IS NULL").select("page_no", "body"))
+    assert sorted(pages) == [(page, row["body"]) for page, row in enumerate(rows)]
+    assert len(list(tmp_path.glob("leg-*"))) == 6
+    assert reads.value <= 4 * len(rows)
+
+
+def test_a_paused_run_gets_only_its_own_answers_up_to_the_last_that_is_recorded(spark, tmp_path):
+    cut_off, busy = chain(B, 9)[:4], {"response_id": 20, "base_url": f"{B}/", "dt": march(1), "page_token": "2"}
+    rows = [*cut_off, {**busy, "status": 503}, *chain(f"{B}/", 4, first_id=20), *chain(A, 3, first_id=40)]
+    api = RecordedApi(frame(spark, rows, RESPONSES), pages_per_leg=2)
+    runs = api.runs().union(plan_runs(spark, A, march(1)))
+    fetched = fetch_once(api, runs, "made-up", str(tmp_path))
+    assert sorted(bag(fetched.where("outcome IS NOT NULL").select("base_url", "outcome", "requests", "pages"))) == [
+        (A.rstrip("/"), "ok", 3, 3), (A, "ok", 3, 3), (B, "no_answer", 4, 4), (f"{B}/", "ok", 5, 4)
+    ]
+    assert fetched.where("outcome IS NULL").count() == fetched.where("body IS NOT NULL").count() == 14
+
+
 def test_a_backfill_fetches_only_what_has_not_landed(spark, zone, lake):
     runs = plan_runs(spark, A, ["2025-03-01", "2025-03-02"])
     extract.backfill(recording(spark, {(A, 1): [item("1")], (A, 2): 401}), zone, runs, "made-up", lake.log)

@@ -5,8 +5,10 @@ tasks. Nothing but following the tokens happens there; items are unpacked later,
 A long run is fetched in legs, each stored with the cursor from which the next goes on.
 """
 
+import itertools
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -20,8 +22,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tierline.functions import json_text
 from tierline.functions.reuse import evaluated_once, let
 from tierline.functions.times import iso_dates
-from tierline.operators.frames import dates_frame
-from tierline.runtime import staged
+from tierline.operators.frames import dates_frame, empty_frame
+from tierline.runtime import staged, staging_folder
 from tierline.sources import files, paging
 from tierline.sources.paging import ApiKey, Transport
 
@@ -29,15 +31,25 @@ cloudpickle.register_pickle_by_value(paging)
 
 RUN_KEYS = ("base_url", "dt")
 FETCHED = from_arrow_schema(paging.FETCHED)
+ASKED = from_arrow_schema(paging.ASKED)
 
 # How many pages of a run a lost task can cost. Fewer mean more Spark jobs.
 PAGES_PER_LEG = 1_000
 
+# A page can take a megabyte, and Spark reads thousands of a row group's rows at a time.
+PAGE_GROUP_MB = 8
+
+# Like `fetch`, for the runs that are still paused and the number of their next leg, from 0.
+LaterLegs = Callable[[DataFrame, int], DataFrame]
+
 
 class EventsApi(Protocol):
     def fetch(self, runs: DataFrame, key: ApiKey) -> DataFrame:
         """Walk one leg of each run, from its `cursor` if it has one. Every action asks the API again."""
 
+    def later_legs(self, paused: DataFrame, key: ApiKey) -> AbstractContextManager[LaterLegs]:
+        """Get ready to take paused runs to their ends, so that a leg costs only its own pages."""
+
 
 def plan_runs(
     spark: SparkSession, base_urls: str | Iterable[str], dates: date | str | Iterable[date | str]
@@ -59,15 +71,29 @@ def fetch_once(api: EventsApi, runs: DataFrame, key: ApiKey, folder: str) -> Dat
     """
     spark, legs = runs.sparkSession, []
     is_paused = F.col("outcome").eqNullSafe(paging.PAUSED)
-    while not legs or not runs.isEmpty():
-        marker = f"{folder}/leg-{len(legs)}"
-        if not files.exists(spark, marker):
+
+    def marker() -> str:
+        return f"{folder}/leg-{len(legs)}"
+
+    def next_leg(fetched: DataFrame | None = None) -> DataFrame:
+        """Store a leg, or take the one that is stored, and return the runs that it left paused."""
+        if fetched is not None:
             name = f"pages-{uuid.uuid4().hex}"
-            # A page can take a megabyte, and Spark reads thousands of a row group's rows at a time.
-            staged(api.fetch(runs, key), f"{folder}/{name}", row_group_mb=8)
-            files.publish_text(spark, marker, name)
-        legs.append(files.literal(f"{folder}/{files.read_text(spark, marker)}"))
-        runs = spark.read.schema(FETCHED).parquet(legs[-1]).where(is_paused).select(*RUN_KEYS, "cursor")
+            staged(fetched, f"{folder}/{name}", PAGE_GROUP_MB)
+            files.publish_text(spark, marker(), name)
+        legs.append(files.literal(f"{folder}/{files.read_text(spark, marker())}"))
+        return spark.read.schema(FETCHED).parquet(legs[-1]).where(is_paused).select(*RUN_KEYS, "cursor")
+
+    while files.exists(spark, marker()):
+        runs = next_leg()
+    if not legs:
+        runs = next_leg(api.fetch(runs, key))
+    if not runs.isEmpty():
+        with api.later_legs(runs, key) as fetch:
+            for number in itertools.count():
+                runs = next_leg(fetch(runs, number))
+                if runs.isEmpty():
+                    break
     return spark.read.schema(FETCHED).parquet(*legs).where(~is_paused)
 
 
@@ -140,6 +166,9 @@ class LiveApi:
         walk = partial(paging.fetch_live, key=key, send=self.transport, **pace)
         return _with_cursor(runs).repartition(tasks).mapInArrow(walk, FETCHED)
 
+    def later_legs(self, paused: DataFrame, key: ApiKey) -> AbstractContextManager[LaterLegs]:
+        return nullcontext(lambda runs, _: self.fetch(runs, key))
+
 
 @dataclass(frozen=True)
 class RecordedApi:
@@ -163,23 +192,65 @@ class RecordedApi:
         asked = runs.select(*RUN_KEYS).distinct().join(spellings, list(RUN_KEYS), "left")
         return asked.withColumn("recorded_url", F.coalesce("recorded_url", "base_url"))
 
-    def walk(self, runs: DataFrame, key: ApiKey, max_pages: int | None = None) -> DataFrame:
-        """Walk the runs without their bodies, so that even a huge run moves only its tokens."""
-        tasks, interval = _tasks_and_interval(runs, self.limit)
-        summaries = (
+    def _answers(self, runs: DataFrame) -> DataFrame:
+        """All that is recorded for the runs, with a summary in place of each body."""
+        return (
             self.responses.withColumnRenamed("base_url", "recorded_url")
             .join(self._as_recorded(runs), ["recorded_url", "dt"])
             .withColumn("page", evaluated_once(page_summary(F.col("body"))))
             .select(*RUN_KEYS, "response_id", "page_token", "status", "page.next_token", "page.items")
         )
-        return (
-            summaries.unionByName(_with_cursor(runs), allowMissingColumns=True)
-            .repartition(tasks, *RUN_KEYS)
-            .sortWithinPartitions(*RUN_KEYS, F.asc_nulls_first("response_id"))
-            .mapInArrow(partial(paging.fetch_recorded, key=key, interval=interval, max_pages=max_pages), FETCHED)
-        )
+
+    def _replay(self, runs: DataFrame, answers: DataFrame, key: ApiKey, max_pages: int | None) -> DataFrame:
+        tasks, interval = _tasks_and_interval(runs, self.limit)
+        walk = partial(paging.fetch_recorded, key=key, interval=interval, max_pages=max_pages)
+        return _run_by_run(runs, answers, tasks).mapInArrow(walk, FETCHED)
+
+    def _leg(self, runs: DataFrame, answers: DataFrame, bodies: DataFrame, key: ApiKey) -> DataFrame:
+        walked = self._replay(runs, answers, key, self.pages_per_leg).drop("body")
+        return walked.join(bodies.select("response_id", "body"), "response_id", "left").select(FETCHED.names)
+
+    def walk(self, runs: DataFrame, key: ApiKey, max_pages: int | None = None) -> DataFrame:
+        """Walk the runs without their bodies, so that even a huge run moves only its tokens."""
+        return self._replay(runs, self._answers(runs), key, max_pages)
 
     def fetch(self, runs: DataFrame, key: ApiKey) -> DataFrame:
-        bodies = self.responses.select("response_id", "body")
-        walked = self.walk(runs, key, self.pages_per_leg).drop("body")
-        return walked.join(bodies, "response_id", "left").select(FETCHED.names)
+        return self._leg(runs, self._answers(runs), self.responses, key)
+
+    @contextmanager
+    def later_legs(self, paused: DataFrame, key: ApiKey) -> Iterator[LaterLegs]:
+        """File the answers that the runs have yet to ask for by leg, so that no leg searches the whole recording."""
+        spark = paused.sparkSession
+        recording = _run_by_run(paused, self._answers(paused), spark.sparkContext.defaultParallelism)
+        asked = recording.mapInArrow(partial(paging.answers_by_leg, key=key, max_pages=self.pages_per_leg), ASKED)
+        with staging_folder(spark, "recording") as folder:
+            asked = staged(asked, f"{folder}/asked")
+            wanted = asked.where(F.isnotnull("items")).select("response_id", "leg").distinct()
+            answers = _filed_by_leg(asked, f"{folder}/answers")
+            pages = self.responses.select("response_id", "body").join(wanted, "response_id")
+            bodies = _filed_by_leg(pages, f"{folder}/bodies")
+            yield lambda runs, number: self._leg(runs, answers(number), bodies(number), key)
+
+
+def _run_by_run(runs: DataFrame, answers: DataFrame, tasks: int) -> DataFrame:
+    """Put each run in one task, followed by its answers in order."""
+    return (
+        answers.unionByName(_with_cursor(runs), allowMissingColumns=True)
+        .repartition(tasks, *RUN_KEYS)
+        .sortWithinPartitions(*RUN_KEYS, F.asc_nulls_first("response_id"))
+    )
+
+
+def _filed_by_leg(rows: DataFrame, folder: str) -> Callable[[int], DataFrame]:
+    """Store rows in a folder for each `leg`, and return what reads one of these."""
+    spark, schema = rows.sparkSession, rows.drop("leg").schema
+    writer = rows.hint("rebalance", "leg").write.option("parquet.block.size", PAGE_GROUP_MB << 20)
+    writer.partitionBy("leg").parquet(folder)
+
+    def read(number: int) -> DataFrame:
+        path = f"{folder}/leg={number}"
+        if not files.exists(spark, path):
+            return empty_frame(spark, schema)
+        return spark.read.schema(schema).parquet(files.literal(path))
+
+    return read

@@ -53,6 +53,20 @@ FETCHED = pa.schema(
     ]
 )
 
+# One row for each recorded answer that a run asks for, without its body, and the number of the leg that asks.
+ASKED = pa.schema(
+    [
+        ("base_url", pa.string()),
+        ("dt", pa.date32()),
+        ("response_id", pa.int64()),
+        ("page_token", pa.string()),
+        ("status", pa.int64()),
+        ("next_token", pa.string()),
+        ("items", pa.int64()),
+        ("leg", pa.int64()),
+    ]
+)
+
 Record = dict[str, Any]
 
 
@@ -239,15 +253,15 @@ def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[Record]:
         yield from batch.to_pylist()
 
 
-def _batches(records: Iterable[Record]) -> Iterator[pa.RecordBatch]:
+def _batches(records: Iterable[Record], schema: pa.Schema = FETCHED) -> Iterator[pa.RecordBatch]:
     pending, characters = [], 0
     for record in records:
         pending.append(record)
         characters += len(record.get("body", "")) + 200
         if characters >= OUTPUT_BATCH_CHARACTERS:
-            yield pa.RecordBatch.from_pylist(pending, FETCHED)
+            yield pa.RecordBatch.from_pylist(pending, schema)
             pending, characters = [], 0
-    yield pa.RecordBatch.from_pylist(pending, FETCHED)
+    yield pa.RecordBatch.from_pylist(pending, schema)
 
 
 def fetch_live(
@@ -258,20 +272,39 @@ def fetch_live(
     return _batches(row for run in _records(runs) for row in walk_run(run, key, send, pacer, max_pages))
 
 
+def _replays(recording: Iterable[pa.RecordBatch]) -> Iterator[tuple[Record, Replay]]:
+    """Pair runs with their recorded answers, which are sorted by run and `response_id`.
+
+    A run is asked for by a first row that has no `response_id`.
+    """
+    for _, rows in groupby(_records(recording), lambda row: (row["base_url"], row["dt"])):
+        run = next(rows)
+        if run["response_id"] is None:
+            yield run, Replay(row for row in rows if row["response_id"] is not None)
+
+
 def fetch_recorded(
     recording: Iterable[pa.RecordBatch], key: ApiKey, interval: float, max_pages: int | None
 ) -> Iterator[pa.RecordBatch]:
-    """Walk runs against their recorded answers, which are sorted by run and `response_id`.
+    """Walk a task's runs against their recorded answers."""
+    pacer = Pacer(interval, sleep=False)
+    return _batches(row for run, replay in _replays(recording) for row in walk_run(run, key, replay, pacer, max_pages))
 
-    A run is asked for by a first row that has no `response_id`.
-    """
 
-    def walk_all() -> Iterator[Record]:
-        pacer = Pacer(interval, sleep=False)
-        for _, rows in groupby(_records(recording), lambda row: (row["base_url"], row["dt"])):
-            run = next(rows)
-            if run["response_id"] is None:
-                answers = (row for row in rows if row["response_id"] is not None)
-                yield from walk_run(run, key, Replay(answers), pacer, max_pages)
+def answers_by_leg(recording: Iterable[pa.RecordBatch], key: ApiKey, max_pages: int) -> Iterator[pa.RecordBatch]:
+    """Follow recorded runs from their cursors to their ends, to find which leg, from 0, will ask for each answer."""
+
+    def asked_by(run: Record, replay: Replay) -> Iterator[Record]:
+        identity, asked = {"base_url": run["base_url"], "dt": run["dt"]}, []
+
+        def send(request: Request) -> Answer | None:
+            if answer := replay(request):
+                row = {"page_token": request.params.get("page_token"), "status": answer.status, **answer.content}
+                asked.append(row | answer.page._asdict() if answer.page else row)
+            return answer
+
+        for pages_before, _ in enumerate(walk_run(run, key, send, Pacer(0, sleep=False))):
+            yield from ({**identity, **row, "leg": pages_before // max_pages} for row in asked)
+            asked.clear()
 
-    return _batches(walk_all())
+    return _batches((row for run, replay in _replays(recording) for row in asked_by(run, replay)), ASKED)
