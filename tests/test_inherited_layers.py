@@ -8,13 +8,17 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from tests.builders import at, events_by_day, files_under, ids, item, load, march, recording, write_batch
+from tests.builders import at, events_by_day, files_under, ids, item, load, march, raw_frame, recording, write_batch
 from tests.compare import bag
 from tierline.operators.widening import common_type
 from tierline.plans import compaction, layers, maintenance, quarantine, refresh
+from tierline.runtime import settings
+from tierline.sources import positions
+from tierline.sources.raw import RawFrame
 
 
 def store(path: str, day: int, *events: dict, name: str = "part-0") -> None:
@@ -114,6 +118,44 @@ def test_a_rerun_displaces_undated_rows_of_the_same_id_and_day(lake, tmp_path):
     assert apart <= files_under(str(tmp_path))
 
 
+def test_a_rerun_rewrites_undated_rows_without_shuffling_them(spark, lake, monkeypatch):
+    for day in (1, 2):
+        store(lake.bronze_path, day, {"event_id": f"again {day}"}, {"event_id": f"stays {day}"})
+    layers.silver_job(lake)
+    layers.gold_job(lake)
+    plans, partition_by = [], DataFrameWriter.partitionBy
+
+    def noting_the_plan(writer, *columns):
+        if "event_id" in writer._df.columns:
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        return partition_by(writer, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", noting_the_plan)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        load(lake, {2: [item(f"again {day}", day) for day in (1, 2)]})
+    assert plans and not [plan for plan in plans if " Exchange " in plan]
+    for layer in (lake.bronze, lake.silver):
+        assert ids(layer) == ["again 1", "again 2", "stays 1", "stays 2"]
+        tasks = [Path(name).name.split("-")[1] for name in files_under(layer.path)]
+        assert len(tasks) == len(set(tasks)) == 2
+
+
+@pytest.mark.parametrize("broadcast_blocks", [100, 0], ids=["broadcast", "shuffled"])
+def test_exactly_the_displaced_rows_leave_long_files_of_any_type(spark, lake, monkeypatch, broadcast_blocks):
+    monkeypatch.setattr(positions, "MAX_BROADCAST_BLOCKS", broadcast_blocks)
+    stored = {(1, "a"): 1, (1, "b"): 0.5, (2, "a"): "1"}
+    for (day, name), value in stored.items():
+        store(lake.bronze_path, day, *({"event_id": f"{name}{row}", "value": value} for row in range(2_100)), name=name)
+    again = [(1, f"a{row}") for row in (0, 63, 64, 1_023, 1_024, 2_099)] + [(1, "b1"), (2, "a65")]
+    batch = raw_frame(spark, {3: [item(event_id, day) for day, event_id in again]})
+    layers.bronze_job(RawFrame(batch), lake)
+
+    events = [(day, f"{name}{row}") for day, name in stored for row in range(2_100)]
+    found = lake.bronze.read().select(F.dayofmonth("event_date"), "event_id", F.isnotnull("dt"))
+    assert sorted(found.collect()) == sorted((*event, event in again) for event in events)
+    assert not set(positions.POSITION_FIELDS).intersection(lake.bronze.read().columns)
+
+
 def test_a_run_from_the_api_replaces_rows_that_name_only_its_url(spark, lake, zone):
     a, b = ({"dt": march(2), "_source": f"https://{name}.example/events"} for name in "ab")
     store(lake.bronze_path, 1, {"event_id": "withdrawn", **a})
